@@ -120,8 +120,9 @@ def scan_groups(
         nothing = F.lit(None)
         return rows.withColumns({name: scan.combine(scan.within(group), nothing) for name, scan in scans.items()})
 
-    sliced = _with_slice(rows, keys, place, cuts)
-    carries = _carries(sliced, keys, place, scans, descending)
+    hot_rows = _with_slice(null_safe_join(rows, F.broadcast(cuts), keys, "inner"), place)
+    carries = _carries(hot_rows, keys, place, scans, descending)
+    sliced = _with_slice(null_safe_join(rows, F.broadcast(cuts), keys, "left"), place)
     one_slice = Window.partitionBy(*keys, "_slice").orderBy(*sort_order)
     scanned = sliced.withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
     completed = {name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()}
@@ -192,20 +193,19 @@ def _cuts_of_hot_groups(rows: DataFrame, keys: Sequence[str], place: Column) ->
     return None if cuts.isEmpty() else cuts
 
 
-def _with_slice(rows: DataFrame, keys: Sequence[str], place: Column, cuts: DataFrame) -> DataFrame:
-    """Add ``_slice``, the number of the group's cuts at or below the row; null in groups without cuts.
+def _with_slice(rows: DataFrame, place: Column) -> DataFrame:
+    """Replace ``_cuts`` by ``_slice``, the number of cuts at or below the row; null where there are none.
 
-    The binary search is unrolled into plain projections, which keeps it inside generated code.
+    The binary search is unrolled into plain projections, which keeps it inside generated code. Its result
+    passes through a generator, or the optimizer would trace it back by inlining every step into the next.
     """
     found = F.col("_slice")
-    sliced = null_safe_join(rows, F.broadcast(cuts), keys, "left").withColumns(
-        {"_key": place, "_slice": F.when(F.isnotnull("_cuts"), 0)}
-    )
+    sliced = rows.withColumns({"_key": place, "_slice": F.when(F.isnotnull("_cuts"), 0)})
     for power in reversed(range(MAX_SLICES.bit_length())):
         step = 1 << power
         is_passed = F.get("_cuts", found + (step - 1)) <= F.col("_key")
         sliced = sliced.withColumn("_slice", F.when(is_passed, found + step).otherwise(found))
-    return sliced.drop("_key", "_cuts")
+    return sliced.drop("_key", "_cuts").withColumn("_slice", F.explode(F.array(found)))
 
 
 def _carries(
@@ -220,10 +220,8 @@ def _carries(
         return F.max_by(value, place)
 
     first, last = (highest, lowest) if descending else (lowest, highest)
-    digests = (
-        sliced.where(F.isnotnull("_slice"))
-        .groupBy(*keys, "_slice")
-        .agg(*[scan.digest(first, last).alias(name) for name, scan in scans.items()])
+    digests = sliced.groupBy(*keys, "_slice").agg(
+        *[scan.digest(first, last).alias(name) for name, scan in scans.items()]
     )
     slices = Window.partitionBy(*keys).orderBy(F.desc("_slice") if descending else F.asc("_slice"))
     carry = F.struct(*[scan.carry(F.col(name), slices).alias(name) for name, scan in scans.items()])
