@@ -49,7 +49,7 @@ MERGED_POLICIES_SQL = _merged_view("policy_changes")
 
 def build_merged_views(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:
     """Register the change tables where they lie, publish a merged view on each and sum the views up."""
-    lake, feed = Lake.scratch(spark), Feed(data_dir, "EXPORT", "RAW", "MERGED")
+    lake, feed = Lake.scratch(spark), Feed(data_dir, "EXPORT", "RAW", "MERGED", feed_id=1)
     raw = lake.namespace(feed.database_name, feed.raw_schema)
     for name, changes in read_change_tables(spark, data_dir).items():
         location = Folder(spark, table_path(data_dir, CHANGE_TABLES[name]))

@@ -1,26 +1,19 @@
 """Every query that has a SQL definition must return exactly what that definition returns."""
 
-import importlib
 import inspect
-import pkgutil
 
 import pytest
 
-from landfall import queries
+from landfall.queries import all_queries
 from tests.support import assert_matches_sql
 
+DEFINED_QUERIES = [
+    pytest.param(query, sql, id=name)
+    for name, query in all_queries().items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+]
 
-def defined_queries() -> list:
-    found = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    return [
-        pytest.param(function, sql, id=name)
-        for module in (importlib.import_module(info.name) for info in found)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if (sql := getattr(module, f"{name.upper()}_SQL", None))
-    ]
-
-
-pytestmark = pytest.mark.parametrize(("query", "sql"), defined_queries())
+pytestmark = pytest.mark.parametrize(("query", "sql"), DEFINED_QUERIES)
 
 
 def test_on_a_realistic_export(spark, export, query, sql):
