@@ -28,15 +28,18 @@ def event_field(name: str) -> Column:
 def latest_events(log: DataFrame) -> DataFrame:
     """When each procedure last ran for each feed, and how often; an unstamped event hides the time."""
     return (
-        log.groupBy("feed_id", event_field("SP_NAME"))
-        .agg(latest_time("event_timestamp").alias("event_timestamp"), F.count("*").alias("n_events"))
-        .where(F.isnotnull("sp_name"))
+        log.select("feed_id", event_field("SP_NAME"), "event_timestamp")
+        .groupBy("feed_id", "sp_name")
+        .agg(latest_time("event_timestamp").alias("event_timestamp"), F.count("sp_name").alias("n_events"))
+        # A filter on the name itself would be pushed down and parse every payload again.
+        .where(F.col("n_events") > 0)
     )
 
 
 def event_times(log: DataFrame, procedure: str, alias: str) -> DataFrame:
     """``feed_id`` and, as ``alias``, the time of each stamped event of ``procedure``."""
-    is_wanted = F.isnotnull("event_timestamp") & event_field("SP_NAME").eqNullSafe(procedure)
+    name = F.try_variant_get("log_info", "$.SP_NAME", "string")
+    is_wanted = F.isnotnull("event_timestamp") & name.eqNullSafe(procedure)
     return log.where(is_wanted).select("feed_id", F.col("event_timestamp").alias(alias))
 
 

@@ -120,9 +120,10 @@ def scan_groups(
         nothing = F.lit(None)
         return rows.withColumns({name: scan.combine(scan.within(group), nothing) for name, scan in scans.items()})
 
-    hot_rows = _with_slice(null_safe_join(rows, F.broadcast(cuts), keys, "inner"), place)
-    carries = _carries(hot_rows, keys, place, scans, descending)
-    sliced = _with_slice(null_safe_join(rows, F.broadcast(cuts), keys, "left"), place)
+    # Spark pushes a semi join below the steps that made the rows, so the digests redo only the hot groups.
+    hot_rows = null_safe_join(rows, F.broadcast(cuts.select(*keys)), keys, "left_semi")
+    carries = _carries(_with_slice(hot_rows, keys, place, cuts), keys, place, scans, descending)
+    sliced = _with_slice(rows, keys, place, cuts)
     one_slice = Window.partitionBy(*keys, "_slice").orderBy(*sort_order)
     scanned = sliced.withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
     completed = {name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()}
@@ -193,14 +194,15 @@ def _cuts_of_hot_groups(rows: DataFrame, keys: Sequence[str], place: Column) ->
     return None if cuts.isEmpty() else cuts
 
 
-def _with_slice(rows: DataFrame, place: Column) -> DataFrame:
-    """Replace ``_cuts`` by ``_slice``, the number of cuts at or below the row; null where there are none.
+def _with_slice(rows: DataFrame, keys: Sequence[str], place: Column, cuts: DataFrame) -> DataFrame:
+    """Add ``_slice``, the number of the group's cuts at or below the row; null in groups without cuts.
 
     The binary search is unrolled into plain projections, which keeps it inside generated code. Its result
     passes through a generator, or the optimizer would trace it back by inlining every step into the next.
     """
     found = F.col("_slice")
-    sliced = rows.withColumns({"_key": place, "_slice": F.when(F.isnotnull("_cuts"), 0)})
+    with_cuts = null_safe_join(rows, F.broadcast(cuts), keys, "left")
+    sliced = with_cuts.withColumns({"_key": place, "_slice": F.when(F.isnotnull("_cuts"), 0)})
     for power in reversed(range(MAX_SLICES.bit_length())):
         step = 1 << power
         is_passed = F.get("_cuts", found + (step - 1)) <= F.col("_key")

@@ -1,6 +1,6 @@
 """Table schemas worked out from the Parquet footers in a file listing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.names import LOADABLE_ENDING, is_table_file, table_of
@@ -40,30 +40,37 @@ def evolved(files: DataFrame) -> DataFrame:
     """The columns and types that each raw table needs to hold all its files, with the conflicts.
 
     Most files of a table share their footer, so files are counted per distinct footer before any footer
-    is unfolded.
+    is unfolded. The final window holds one row per column of a table.
     """
     table = ["feed_id", "table_name"]
-    layouts = _with_footer(files).groupBy(*table, "footer").agg(F.count("*").alias("files"))
-    all_files = layouts.groupBy(*table).agg(F.sum("files").alias("all_files"))
-    is_first_mention = F.array_position(F.col("columns.name"), F.col("column.name")) == F.col("place") + 1
-    seen = F.col("column.type")
+
+    def mention(column: Column, place: Column) -> Column:
+        is_first = F.array_position("names", column["name"]) == place + 1
+        return column.withField("files", F.when(is_first, F.col("files")))
+
+    # A nameless column that every file has carries the table's number of files through the grouping.
+    nothing = F.lit(None).cast("string")
+    in_every_file = F.struct(nothing.alias("name"), nothing.alias("type"), "files")
+    seen = F.col("type")
     column_type = F.when(F.min(seen) == F.max(seen), F.min(seen))
     for narrow, wide in WIDER_TYPE.items():
         column_type = column_type.when(F.every(seen.isin(narrow, wide)), wide)
+    all_files = F.max("n_files").over(Window.partitionBy(*table))
     return (
-        layouts.withColumn("columns", _complete_columns(F.col("footer")))
-        .select(*table, "files", "columns", F.posexplode("columns").alias("place", "column"))
-        .groupBy(*table, F.col("column.name").alias("column_name"))
-        .agg(column_type.alias("column_type"), F.sum(F.when(is_first_mention, F.col("files"))).alias("n_files"))
-        .join(all_files, table)
-        .select(
-            *table,
-            "column_name",
-            "column_type",
-            F.isnull("column_type").alias("conflict"),
-            "n_files",
-            (F.col("all_files") - F.col("n_files")).alias("n_files_without"),
+        _with_footer(files)
+        .groupBy(*table, "footer")
+        .agg(F.count("*").alias("files"))
+        .withColumn("columns", _complete_columns(F.col("footer")))
+        .withColumn("names", F.col("columns.name"))
+        .select(*table, F.inline(F.array_append(F.transform("columns", mention), in_every_file)))
+        .groupBy(*table, F.col("name").alias("column_name"))
+        .agg(
+            column_type.alias("column_type"),
+            column_type.isNull().alias("conflict"),
+            F.sum("files").alias("n_files"),
         )
+        .withColumn("n_files_without", all_files - F.col("n_files"))
+        .where(F.isnotnull("column_name"))
     )
 
 

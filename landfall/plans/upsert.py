@@ -24,10 +24,12 @@ def upsert_changes(table: KeyedTable, changes: DataFrame, version: int | None =
     """
     version = table.next_version() if version is None else version
     kept = map(quoted, merged_columns(changes.columns))
-    candidates = changes.select(*kept, sequence().alias("sequence"), delete_flag(), F.lit(True).alias("_is_new"))
-    stored = table.rows_for(changes, before=version)
+    order = ["sequence", ARRIVAL] if ARRIVAL in changes.columns else ["sequence"]
+    incoming = changes.select(*kept, sequence().alias("sequence"), delete_flag())
+    candidates = incoming.withColumn("_is_stored", F.lit(False))
+    stored = table.rows_for(incoming, before=version)
     if stored is not None:
-        candidates = candidates.unionByName(stored, allowMissingColumns=True)
-    # A stored row's null in _is_new counts as greatest, so it wins a tie.
-    order = ["sequence", ARRIVAL, "_is_new"] if ARRIVAL in changes.columns else ["sequence", "_is_new"]
-    table.upsert(latest_by(candidates, [ID], order).where("_is_new").drop("_is_new"), version)
+        rivals = stored.select(ID, *order).withColumn("_is_stored", F.lit(True))
+        candidates = candidates.unionByName(rivals, allowMissingColumns=True)
+    winners = latest_by(candidates, [ID], [*order, "_is_stored"])
+    table.upsert(winners.where(~F.col("_is_stored")).drop("_is_stored"), version)
