@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from landfall.errors import LandfallError
 from landfall.plans.cycle import run_cycle
-from landfall.plans.maintenance import compact
+from landfall.plans.maintenance import compact_lake
 from landfall.queries import all_queries
 from landfall.session import build_session
 from landfall.sources.lake import Feed, Lake
@@ -40,19 +40,19 @@ def _cycle(arguments: argparse.Namespace) -> list[str]:
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
-    """Stream one table's files into its raw table."""
+    """Stream one onboarded table's files into its raw table."""
     lake, feed = _lake_and_feed(arguments)
+    table = lake.raw_table(feed, arguments.folder)
+    if not table.exists():
+        raise LandfallError(f"{arguments.folder} has no raw table yet; run a cycle to onboard it")
     landing = Folder(lake.spark, feed.landing_root) / arguments.folder
-    every = LOAD_INTERVAL if arguments.follow else None
-    start_ingest(lake.raw_table(feed, arguments.folder), landing, every).awaitTermination()
+    start_ingest(table, landing, LOAD_INTERVAL if arguments.follow else None).awaitTermination()
 
 
 def _compact(arguments: argparse.Namespace) -> None:
-    """Compact a feed's raw tables and print the folders that are no longer read."""
-    lake, feed = _lake_and_feed(arguments)
-    for table in lake.raw_tables(feed).values():
-        compact(table)
-        print(*table.obsolete_folders(), sep="\n")
+    """Compact a feed's raw tables and the shared tables, and print the folders that are no longer read."""
+    for path in compact_lake(*_lake_and_feed(arguments)):
+        print(path)
 
 
 def _query(arguments: argparse.Namespace) -> None:

@@ -45,11 +45,17 @@ def examples(runs: DataFrame) -> DataFrame:
 
 
 def train(training: DataFrame, folder: Folder) -> None:
-    """Fit a logistic regression to :func:`examples` and store it as ``folder``, if both outcomes occur."""
-    if training.select("failed").distinct().count() < 2:
+    """Fit a logistic regression to :func:`examples` and store it as ``folder``, if both outcomes occur.
+
+    The features take few distinct values, so the examples are counted in one pass, and the optimizer's
+    many passes go over a few thousand weighted rows however long the history is.
+    """
+    label = F.col("failed").cast("double").alias("label")
+    counted = materialize(training.groupBy(_features().alias("values"), label).count())
+    if counted.select("label").distinct().count() < 2:
         return
-    labelled = training.select(_features(), F.col("failed").cast("double").alias("label"))
-    model = LogisticRegression(regParam=RIDGE, maxIter=MAX_PASSES, tol=1e-4).fit(labelled)
+    weighted = counted.withColumn("features", array_to_vector(F.col("values")))
+    model = LogisticRegression(weightCol="count", regParam=RIDGE, maxIter=MAX_PASSES, tol=1e-4).fit(weighted)
     with folder.publishing() as draft:
         model.save(draft.path)
 
@@ -58,7 +64,8 @@ def predict(planned: DataFrame, folder: Folder) -> DataFrame:
     """Add ``failure_probability`` to runs with a track record; without a model, the task's own rate."""
     if not folder.exists():
         return planned.withColumn("failure_probability", _failure_rate())
-    scored = LogisticRegressionModel.load(folder.path).transform(planned.select("*", _features()))
+    model = LogisticRegressionModel.load(folder.path)
+    scored = model.transform(planned.withColumn("features", array_to_vector(_features())))
     # Rounding hides the last bits, which depend on the order in which the tasks' sums were added.
     probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     return scored.select(*planned.columns, probability.alias("failure_probability"))
@@ -75,4 +82,4 @@ def _failure_rate() -> Column:
 def _features() -> Column:
     rate = _failure_rate()
     flags = [F.zeroifnull(F.col("last_run")[name].cast("double")) for name in ("failed", "retryable")]
-    return array_to_vector(F.array(F.log(rate / (1 - rate)), *flags)).alias("features")
+    return F.array(F.round(F.log(rate / (1 - rate)), 2), *flags)

@@ -89,12 +89,12 @@ def shortfall_episodes(history: DataFrame) -> DataFrame:
     is_short = F.col("src_row_count") > F.col("tgt_raw_count")
     # The readings of one episode are those that share their next balanced reading.
     scanned = scan_groups(
-        latest_by(complete, [*AUDITED_TABLE, time], ["src_row_count", "tgt_raw_count"]),
+        complete,
         AUDITED_TABLE,
         [time],
         {"resolved_at": running_min(F.when(~is_short, time))},
         descending=True,
-        sample_from=complete,
+        of_ties_keep=["src_row_count", "tgt_raw_count"],
     )
     return (
         scanned.where(is_short)

@@ -111,7 +111,7 @@ def _is_recent(as_of: datetime) -> Column:
 
 
 def _column_names() -> Column:
-    return F.transform(F.coalesce("column_names", F.array()), lambda name: F.upper(name))
+    return F.transform(F.coalesce(F.array_compact("column_names"), F.array()), lambda name: F.upper(name))
 
 
 def _upper_names(columns: tuple[str, ...]) -> Column:

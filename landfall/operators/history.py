@@ -20,7 +20,6 @@ from landfall.functions.changes import (
 )
 from landfall.functions.clock import DAY, epoch_millis, utc_date
 from landfall.functions.ordering import nulls_greatest, precedence
-from landfall.operators.latest import latest_by
 from landfall.operators.merge import committed_before
 from landfall.operators.ordered import Scan, as_of_join, next_row, position, previous_row, running_max, scan_groups
 
@@ -30,9 +29,7 @@ def scan_versions(changes: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
 
     Of the changes that share an id and a sequence, the last to arrive is the version.
     """
-    identified = changes.where(F.isnotnull(ID)).withColumn("sequence", sequence())
-    versions = latest_by(identified, [ID, "sequence"], [ARRIVAL])
-    return scan_groups(versions, [ID], nulls_greatest("sequence"), scans, sample_from=identified)
+    return scan_groups(changes.where(F.isnotnull(ID)), [ID], nulls_greatest(sequence()), scans, of_ties_keep=[ARRIVAL])
 
 
 def validity() -> list[Column]:

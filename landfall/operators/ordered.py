@@ -2,16 +2,17 @@
 
 A plain window sorts each group in a single task. :func:`scan_groups` cuts hot groups into consecutive
 slices of their order, runs the window in every slice in parallel, and hands one digest per slice across
-the cuts. The result equals that of the plain window, and the rows are still shuffled only once.
+the cuts. The result equals that of the plain window, at the price of reading the hot groups once more.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from landfall.functions.ordering import as_column, sort_key
+from landfall.operators.latest import latest_by
 from landfall.operators.skew import MAX_SLICES, SAMPLES_PER_SLICE, is_small, null_safe_join, slice_sample
 from landfall.sources.storage import materialize
 
@@ -54,10 +55,10 @@ def group_size() -> Scan:
 def running_sum(value: Column | str) -> Scan:
     """The sum of ``value`` up to and including the row; 0 while there is nothing to add."""
     return Scan(
-        within=lambda rows: F.sum(value).over(_so_far(rows)),
+        within=lambda rows: F.zeroifnull(F.sum(value).over(_so_far(rows))),
         digest=lambda first, last: F.sum(value),
         carry=lambda sums, slices: F.sum(sums).over(_before(slices)),
-        combine=lambda own, earlier: F.zeroifnull(own) + F.zeroifnull(earlier),
+        combine=lambda own, earlier: own + F.zeroifnull(earlier),
     )
 
 
@@ -100,38 +101,24 @@ def scan_groups(
     scans: Mapping[str, Scan],
     *,
     descending: bool = False,
-    sample_from: DataFrame | None = None,
+    of_ties_keep: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Add one column per entry of ``scans``, computed over each group of ``keys`` in ``order``.
 
+    Unless ``rows`` is small it is also read to find the hot groups, so store it first if it is costly.
+
     Args:
         order: values without a sort direction; nulls sort lowest. Rows that tie stay in one slice, so
-            the order should end in something unique.
-        sample_from: a cheaper DataFrame with about the same keys and order values, from which to choose
-            the cuts. The choice affects the balance of the work, never the result.
+            the order should end in something unique unless ``of_ties_keep`` is given.
+        of_ties_keep: of the rows that tie in ``order``, scan and return only the one greatest in this.
     """
-    place = sort_key(order)
-    direction = F.desc if descending else F.asc
-    sort_order = [direction(column) for column in order]
-    sampled = rows if sample_from is None else sample_from
-    cuts = None if is_small(rows) else _cuts_of_hot_groups(sampled, keys, place)
+    places = {f"_order{index}": as_column(column) for index, column in enumerate(order)}
+    groups = _Groups(list(keys), list(places), descending, of_ties_keep)
+    rows = rows.withColumns(places)
+    cuts = None if is_small(rows) else _cut_hot_groups(rows, groups)
     if cuts is None:
-        group = Window.partitionBy(*keys).orderBy(*sort_order)
-        nothing = F.lit(None)
-        return rows.withColumns({name: scan.combine(scan.within(group), nothing) for name, scan in scans.items()})
-
-    # Spark pushes a semi join below the steps that made the rows, so the digests redo only the hot groups.
-    hot_rows = null_safe_join(rows, F.broadcast(cuts.select(*keys)), keys, "left_semi")
-    carries = _carries(_with_slice(hot_rows, keys, place, cuts), keys, place, scans, descending)
-    sliced = _with_slice(rows, keys, place, cuts)
-    one_slice = Window.partitionBy(*keys, "_slice").orderBy(*sort_order)
-    scanned = sliced.withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
-    completed = {name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()}
-    return (
-        null_safe_join(scanned, F.broadcast(carries), [*keys, "_slice"], "left")
-        .withColumns(completed)
-        .drop("_slice", "_carry")
-    )
+        return _scan_whole_groups(rows, groups, scans).drop(*places)
+    return _scan_slices(rows, groups, scans, cuts).drop(*places)
 
 
 def as_of_join(
@@ -182,49 +169,102 @@ def _all(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _cuts_of_hot_groups(rows: DataFrame, keys: Sequence[str], place: Column) -> DataFrame | None:
-    """Each hot group's sorted cut points, at most ``MAX_SLICES`` in all; ``None`` if no group is hot.
+@dataclass(frozen=True)
+class _Groups:
+    """How rows are grouped, ordered and rid of ties."""
+
+    keys: list[str]
+    order: list[str]
+    descending: bool
+    of_ties_keep: Sequence[Column | str]
+
+    def window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*map(F.desc if self.descending else F.asc, self.order))
+
+    def without_ties(self, rows: DataFrame) -> DataFrame:
+        return latest_by(rows, [*self.keys, *self.order], self.of_ties_keep) if self.of_ties_keep else rows
+
+    def first(self, value: Column) -> Column:
+        return (F.max_by if self.descending else F.min_by)(value, sort_key(self.order))
+
+    def last(self, value: Column) -> Column:
+        return (F.min_by if self.descending else F.max_by)(value, sort_key(self.order))
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """Where the hot groups are cut.
 
-    They are stored because every later pass, and every retry, must see the same cuts.
+    Attributes:
+        points: each hot group's keys and its sorted ``_cuts``, at most ``MAX_SLICES`` in all.
+        is_hot: a predicate on the keys alone, so that Spark can push it down to the scan.
+        most_per_group: the number of cuts in the hottest group.
+        has_hot_ties: whether the rows of a single place in the order would fill a slice.
     """
-    sample = slice_sample(rows.select(*keys, place.alias("_cut")))
-    ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
+
+    points: DataFrame
+    is_hot: Column
+    most_per_group: int
+    has_hot_ties: bool
+
+
+def _cut_hot_groups(rows: DataFrame, groups: _Groups) -> _Cuts | None:
+    """Choose cuts from a sample, and store them because every pass and every retry must see the same."""
+    sample = slice_sample(rows.select(*groups.keys, sort_key(groups.order).alias("_cut")))
+    ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*groups.keys).orderBy("_cut")))
     chosen = ranked.where(F.col("_rank") % SAMPLES_PER_SLICE == 0).limit(MAX_SLICES)
-    cuts = materialize(chosen.groupBy(*keys).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")))
-    return None if cuts.isEmpty() else cuts
+    points = materialize(chosen.groupBy(*groups.keys).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")))
+
+    key_hash = F.xxhash64(*groups.keys)
+    hot_groups = points.select(key_hash, F.array_size("_cuts"), F.array_size(F.array_distinct("_cuts"))).collect()
+    if not hot_groups:
+        return None
+    hashes, n_cuts, n_distinct_cuts = zip(*hot_groups)
+    return _Cuts(points, key_hash.isin(*hashes), max(n_cuts), has_hot_ties=n_cuts != n_distinct_cuts)
+
+
+def _scan_whole_groups(rows: DataFrame, groups: _Groups, scans: Mapping[str, Scan]) -> DataFrame:
+    if groups.of_ties_keep:
+        # Partitioned by group, the rows need no second shuffle between dropping ties and scanning.
+        rows = groups.without_ties(rows.repartition(*groups.keys))
+    window = groups.window()
+    return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
+
+
+def _scan_slices(rows: DataFrame, groups: _Groups, scans: Mapping[str, Scan], cuts: _Cuts) -> DataFrame:
+    carries = _carries(_with_slice(groups.without_ties(rows.where(cuts.is_hot)), groups, cuts), groups, scans)
+    if cuts.has_hot_ties:
+        rows = groups.without_ties(rows)
+    slices = replace(groups, keys=[*groups.keys, "_slice"])
+    scanned = _scan_whole_groups(_with_slice(rows, groups, cuts), slices, scans)
+    return (
+        null_safe_join(scanned, F.broadcast(carries), slices.keys, "left")
+        .withColumns({name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()})
+        .drop("_slice", "_carry")
+    )
 
 
-def _with_slice(rows: DataFrame, keys: Sequence[str], place: Column, cuts: DataFrame) -> DataFrame:
+def _with_slice(rows: DataFrame, groups: _Groups, cuts: _Cuts) -> DataFrame:
     """Add ``_slice``, the number of the group's cuts at or below the row; null in groups without cuts.
 
     The binary search is unrolled into plain projections, which keeps it inside generated code. Its result
     passes through a generator, or the optimizer would trace it back by inlining every step into the next.
     """
     found = F.col("_slice")
-    with_cuts = null_safe_join(rows, F.broadcast(cuts), keys, "left")
-    sliced = with_cuts.withColumns({"_key": place, "_slice": F.when(F.isnotnull("_cuts"), 0)})
-    for power in reversed(range(MAX_SLICES.bit_length())):
+    with_cuts = null_safe_join(rows, F.broadcast(cuts.points), groups.keys, "left")
+    sliced = with_cuts.withColumns({"_key": sort_key(groups.order), "_slice": F.when(F.isnotnull("_cuts"), 0)})
+    for power in reversed(range(cuts.most_per_group.bit_length())):
         step = 1 << power
         is_passed = F.get("_cuts", found + (step - 1)) <= F.col("_key")
         sliced = sliced.withColumn("_slice", F.when(is_passed, found + step).otherwise(found))
     return sliced.drop("_key", "_cuts").withColumn("_slice", F.explode(F.array(found)))
 
 
-def _carries(
-    sliced: DataFrame, keys: Sequence[str], place: Column, scans: Mapping[str, Scan], descending: bool
-) -> DataFrame:
+def _carries(hot_rows: DataFrame, groups: _Groups, scans: Mapping[str, Scan]) -> DataFrame:
     """What each slice receives from the others of its group: at most twice ``MAX_SLICES`` rows."""
-
-    def lowest(value: Column) -> Column:
-        return F.min_by(value, place)
-
-    def highest(value: Column) -> Column:
-        return F.max_by(value, place)
-
-    first, last = (highest, lowest) if descending else (lowest, highest)
-    digests = sliced.groupBy(*keys, "_slice").agg(
-        *[scan.digest(first, last).alias(name) for name, scan in scans.items()]
+    digests = hot_rows.groupBy(*groups.keys, "_slice").agg(
+        *[scan.digest(groups.first, groups.last).alias(name) for name, scan in scans.items()]
     )
-    slices = Window.partitionBy(*keys).orderBy(F.desc("_slice") if descending else F.asc("_slice"))
+    slices = replace(groups, order=["_slice"]).window()
     carry = F.struct(*[scan.carry(F.col(name), slices).alias(name) for name, scan in scans.items()])
-    return digests.select(*keys, "_slice", carry.alias("_carry"))
+    return digests.select(*groups.keys, "_slice", carry.alias("_carry"))

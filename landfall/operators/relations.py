@@ -27,10 +27,11 @@ def top_ancestors(tree: DataFrame) -> DataFrame:
     """Each live record's top live ancestor and its distance, from :func:`links` within one table.
 
     Every pass lets each unresolved record jump to its ancestor's ancestor, so a chain of length n takes
-    log n passes. A pass that resolves nothing proves that the remaining records lead into cycles.
+    log n passes, and only the records that jumped are written again. A pass that resolves nothing proves
+    that the remaining records lead into cycles.
     """
     has_parent = F.coalesce("parent_is_live", F.lit(False))
-    pointers = materialize(
+    latest = materialize(
         _with_parent_state(tree.where("is_live"), tree).select(
             ID,
             F.when(has_parent, F.col("parent_id")).otherwise(F.col(ID)).alias("ancestor"),
@@ -39,10 +40,10 @@ def top_ancestors(tree: DataFrame) -> DataFrame:
         )
     )
     resolved = F.col("resolved")
-    previously_open, still_open = None, pointers.where(~resolved).count()
-    while still_open not in (0, previously_open):
-        pointers = materialize(pointers.where(resolved).unionByName(_jump(pointers)))
-        previously_open, still_open = still_open, pointers.where(~resolved).count()
+    pointers, previously_open = latest, None
+    while (still_open := latest.where(~resolved).count()) not in (0, previously_open):
+        latest = materialize(_jump(latest.where(~resolved), pointers))
+        pointers, previously_open = pointers.where(resolved).unionByName(latest), still_open
     return pointers.select(
         ID,
         F.when(resolved, F.col("ancestor")).alias("root_id"),
@@ -93,8 +94,8 @@ def _with_parent_state(children: DataFrame, parents: DataFrame) -> DataFrame:
     return lookup_join(children, states, ["parent_id"], spread_by=[ID], how="left")
 
 
-def _jump(pointers: DataFrame) -> DataFrame:
+def _jump(unresolved: DataFrame, pointers: DataFrame) -> DataFrame:
     onward = pointers.select(F.col(ID).alias("ancestor"), F.struct("ancestor", "steps", "resolved").alias("next"))
-    return lookup_join(pointers.where(~F.col("resolved")), onward, ["ancestor"], spread_by=[ID]).select(
+    return lookup_join(unresolved, onward, ["ancestor"], spread_by=[ID]).select(
         ID, "next.ancestor", (F.col("steps") + F.col("next.steps")).alias("steps"), "next.resolved"
     )

@@ -14,7 +14,6 @@ from landfall.plans.loading import run_load_round
 from landfall.plans.monitoring import supervise_round
 from landfall.plans.onboarding import onboard_feed
 from landfall.plans.views import publish_views
-from landfall.session import local_frame
 from landfall.sources.lake import Feed, Lake
 from landfall.sources.landing import MANIFEST_FILE, read_manifest
 from landfall.sources.storage import Folder, materialize
@@ -39,7 +38,7 @@ def run_cycle(lake: Lake, feed: Feed, as_of: datetime | None = None) -> CycleRep
     """
     as_of = as_of or utc_now()
     manifest = fetch_manifest(lake, feed, as_of)
-    lake.register_raw_tables(feed)
+    lake.prepare(feed)
     created = onboard_feed(lake, feed, manifest, as_of)
     run_load_round(lake, feed)
     verdict = supervise_round(lake, feed, as_of)
@@ -47,8 +46,7 @@ def run_cycle(lake: Lake, feed: Feed, as_of: datetime | None = None) -> CycleRep
     try:
         publish_views(lake, feed, as_of)
     except MissingColumnsError as error:
-        failure = {"feed_id": feed.feed_id, "message": str(error)}
-        lake.report_errors("views", local_frame(lake.spark, [failure], lake.errors.schema), as_of)
+        lake.report_errors("views", feed.as_frame(lake.spark).withColumn("message", F.lit(str(error))), as_of)
 
     is_own = F.col("feed_id") == feed.feed_id
     readings = lake.audit.read().where(is_own & (F.col("target_load_timestamp") == instant(as_of)))

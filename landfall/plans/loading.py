@@ -1,13 +1,12 @@
 """Loading: append every landed file to its raw table exactly once."""
 
 import logging
-import uuid
+import secrets
 from collections.abc import Callable, Collection, Iterator
 from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from landfall.errors import NO_FILE_CODE, LoadError, error_code_of
 from landfall.functions.clock import utc_now
@@ -63,8 +62,8 @@ def run_tasks(
     A task that fails is recorded and doesn't stop the others. ``check`` gets each task's name and new
     rows before they are published, and fails the task by raising.
     """
-    in_schema = (F.col("database_name") == feed.database_name) & (F.col("schema_name") == feed.raw_schema)
-    tasks = [task for task in lake.load_tasks.read().where(in_schema).collect() if names is None or task.name in names]
+    registered = lake.load_tasks.read().where(feed.owns_row()).collect()
+    tasks = [task for task in registered if names is None or task.name in names]
     scheduled = {"scheduled_time": utc_now()}
     outcomes = concurrently(lake.spark, [partial(_run_task, lake, feed, task, check) for task in tasks])
     runs = local_frame(lake.spark, (scheduled | outcome for outcome in outcomes), lake.task_history.schema)
@@ -72,7 +71,7 @@ def run_tasks(
 
 
 def _run_task(lake: Lake, feed: Feed, task: Row, check: TaskCheck | None) -> dict:
-    run = task.asDict() | {"run_id": uuid.uuid4().int >> 65, "query_start_time": utc_now()}
+    run = task.asDict() | {"run_id": secrets.randbits(63), "query_start_time": utc_now()}
     try:
         table = lake.raw_table(feed, task.table_name)
         landing = Folder(lake.spark, feed.landing_root) / task.folder

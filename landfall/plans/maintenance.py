@@ -1,6 +1,7 @@
 """Housekeeping of raw changes: compaction, archiving and quarantine."""
 
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from landfall.functions.names import quoted
 from landfall.operators.merge import mark_superseded
 from landfall.operators.quality import with_faults
 from landfall.session import concurrently
+from landfall.sources.lake import Feed, Lake
 from landfall.sources.landing import file_uri
 from landfall.sources.raw_table import RawTable
 from landfall.sources.storage import Folder
@@ -33,6 +35,14 @@ def compact(table: RawTable) -> None:
     table.rewrite({"commit_date": utc_date(F.col(COMMIT_MS))})
 
 
+def compact_lake(lake: Lake, feed: Feed) -> list[str]:
+    """Compact a feed's raw tables and the shared tables, and return the folders that this made obsolete."""
+    raw_tables = list(lake.raw_tables(feed).values())
+    jobs = [partial(compact, table) for table in raw_tables] + [table.compact for table in lake.shared_tables]
+    concurrently(lake.spark, jobs)
+    return [path for table in raw_tables + lake.shared_tables for path in table.obsolete_folders()]
+
+
 def daily_control_totals(table: RawTable, amount: str) -> DataFrame:
     """Per commit date, figures that a compaction must leave as they are, and the files that hold the rows."""
     return (

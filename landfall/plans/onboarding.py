@@ -8,10 +8,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from landfall.errors import LoadError
-from landfall.functions.names import task_of
+from landfall.functions.names import quoted, task_of
 from landfall.operators.discovery import CREATED, EXISTS, new_tables, onboarding_outcomes
 from landfall.operators.latest import latest_by
 from landfall.operators.skew import lookup_join
@@ -66,34 +66,38 @@ def onboard_feed(lake: Lake, feed: Feed, manifest: DataFrame, as_of: datetime) -
     new = discovered.collect()
     if not new:
         return []
-    root = Folder(lake.spark, feed.landing_root)
     folders = [table.folder for table in new if is_plain_name(table.folder)]
-    inspections = concurrently(lake.spark, [partial(_inspect, root, folder) for folder in folders])
-    found = {folder: inspection for folder, inspection in zip(folders, inspections) if inspection}
-    listing = (
-        {"feed_id": feed.feed_id, "relative_path": path, "footer": _footer(schema)} for path, schema in found.values()
-    )
-    files = local_frame(lake.spark, listing, SCHEMAS["stage_files"])
-    outcomes = onboard(lake, feeds, local_frame(lake.spark, new, discovered.schema), catalog, files, as_of)
-    created = outcomes.where(F.col("status") == CREATED).select("folder", "table_name").collect()
-    for folder, table_name in sorted(created, reverse=True):
-        _, schema = found[folder]
-        lake.raw_table(feed, table_name).create(schema)
-    return sorted({table.table_name for table in created})
-
-
-def _inspect(root: Folder, folder: str) -> tuple[str, StructType] | None:
-    """The path and columns of a folder's newest change file; no columns if its footer is of no use."""
-    newest = newest_change_file(root / folder)
+    newest_files = concurrently(lake.spark, [partial(_describe_newest_file, lake, feed, folder) for folder in folders])
+    files = local_frame(lake.spark, filter(None, newest_files), SCHEMAS["stage_files"])
+    onboard(lake, feeds, local_frame(lake.spark, new, discovered.schema), catalog, files, as_of)
+    return create_registered_tables(lake, feed)
+
+
+def create_registered_tables(lake: Lake, feed: Feed) -> list[str]:
+    """Give storage and a catalog entry to the feed's registered tables that have none; return their names."""
+    created = []
+    for definition in lake.table_definitions.read().where(feed.owns_row()).collect():
+        table = lake.raw_table(feed, definition.table_name)
+        if not table.exists():
+            table.create(StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in definition.columns)))
+            created.append(definition.table_name)
+    return sorted(created)
+
+
+def _describe_newest_file(lake: Lake, feed: Feed, folder: str) -> dict | None:
+    """A folder's newest change file as a row of a file listing, without a footer if that is of no use."""
+    newest = newest_change_file(Folder(lake.spark, feed.landing_root) / folder)
     if newest is None:
         return None
+    listed = {"feed_id": feed.feed_id, "relative_path": f"{folder}/{newest.relative_path}"}
     try:
-        schema = schema_of_files(root.spark, [newest.file_uri])
+        schema = schema_of_files(lake.spark, [newest.file_uri])
     except (LoadError, PySparkException, Py4JJavaError):
         _log.warning("Cannot infer a schema from %s", newest.file_uri, exc_info=True)
-        schema = StructType()
-    return f"{folder}/{newest.relative_path}", schema
+        return listed
+    return listed | {"footer": [{"name": field.name, "type": _type_text(field.dataType)} for field in schema]}
 
 
-def _footer(schema: StructType) -> list[dict]:
-    return [{"name": field.name, "type": field.dataType.simpleString()} for field in schema]
+def _type_text(data_type: DataType) -> str:
+    """Unlike ``simpleString``, this quotes the names of nested fields, so it can always be parsed back."""
+    return StructType().add("c", data_type).toDDL().removeprefix("c ")

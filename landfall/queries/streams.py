@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.functions.changes import ARRIVAL, COMMIT_MS, DELETE_FLAG, ID, OPERATION, SENT_MS
+from landfall.functions.changes import ARRIVAL, COMMIT_MS, DELETE_FLAG, ID, OPERATION, REQUIRED_COLUMNS, SENT_MS
 from landfall.operators.merge import stack_tables
 from landfall.queries import sql_fragments as sql
 from landfall.sources.dataset import PERIOD_END, read_change_tables, read_table, read_tables
@@ -83,8 +83,9 @@ FROM {sql.versions("coverage_changes")} WINDOW w AS (PARTITION BY id ORDER BY se
 
 def stream_live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live policies and their premium per product and status, corrected by each update and delete."""
-    job = LiveTotals(Folder.scratch(spark), ["productcode", "status"], "totalpremium")
-    replay(job.start, read_table(spark, data_dir, "policy_changes"))
+    groups, amount = ["productcode", "status"], "totalpremium"
+    job = LiveTotals(Folder.scratch(spark), groups, amount)
+    replay(job.start, read_table(spark, data_dir, "policy_changes").select(ARRIVAL, *REQUIRED_COLUMNS, *groups, amount))
     return job.read().withColumnsRenamed({"n_records": "n_policies", "total": "total_premium"})
 
 

@@ -6,8 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from landfall.session import local_frame
 from landfall.sources.storage import Folder, store
 
+_COMPACTED = "compacted-"
+_REPLACED_FILE = "_replaced.txt"
+
 
 class AppendTable:
     """A table that grows by one folder per append, so appends are all or nothing and may run side by side."""
@@ -16,9 +20,13 @@ class AppendTable:
         self.folder = folder
         self.schema = schema
 
+    def create(self) -> None:
+        """Create the table empty if it is absent."""
+        self.folder.create()
+
     def read(self) -> DataFrame:
-        """All rows so far. A table that is absent is created empty."""
-        return self.folder.create().read_parquet(self.schema)
+        """All rows so far."""
+        return self._read(self.folder.names())
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, matching columns by name, and return them as stored."""
@@ -27,3 +35,33 @@ class AppendTable:
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add only the ``rows`` whose ``keys`` aren't stored yet, so that a rerun adds nothing."""
         return self.append(rows.join(self.read(), list(keys), "left_anti") if self.folder.names() else rows)
+
+    def compact(self) -> None:
+        """Rewrite the appends so far as one folder that replaces them. Appends made meanwhile stay valid."""
+        names = self.folder.names()
+        if len(self._live(names)) > 1:
+            newest = _newest_compaction(names)
+            number = int(newest.removeprefix(_COMPACTED)) + 1 if newest else 0
+            with (self.folder / f"{_COMPACTED}{number:08d}").publishing() as draft:
+                self._read(names).hint("rebalance").write.parquet(draft.path)
+                draft.write_text(_REPLACED_FILE, "\n".join(names))
+
+    def obsolete_folders(self) -> list[str]:
+        """Replaced folders, which a retention job may remove once their readers have finished."""
+        names = self.folder.names()
+        return [f"{self.folder.path}/{name}" for name in sorted(set(names) - set(self._live(names)))]
+
+    def _live(self, names: Sequence[str]) -> list[str]:
+        newest = _newest_compaction(names)
+        replaced = self.folder.read_text(f"{newest}/{_REPLACED_FILE}").splitlines() if newest else []
+        return sorted(set(names) - set(replaced))
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        folders = [f"{self.folder.pattern}/{name}" for name in self._live(names)]
+        if not folders:
+            return local_frame(self.folder.spark, [], self.schema)
+        return self.folder.spark.read.schema(self.schema).parquet(*folders)
+
+
+def _newest_compaction(names: Sequence[str]) -> str | None:
+    return max((name for name in names if name.startswith(_COMPACTED)), default=None)

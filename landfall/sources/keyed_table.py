@@ -52,21 +52,22 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = self._live_parts()
-        if not parts:
+        rows = self.read_before(self.next_version())
+        if rows is None:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder.path}")
-        return self._combine(parts)
+        return rows
 
-    def rows_for(self, wanted: DataFrame, before: int) -> DataFrame | None:
-        """The rows, before upsert ``before``, that match one of ``wanted`` in the key columns that it has.
+    def read_before(self, version: int) -> DataFrame | None:
+        """The rows as they were before upsert number ``version``; ``None`` if that is the first."""
+        parts = self._live_parts(before=version)
+        return self._combine(parts) if parts else None
 
-        ``None`` if nothing was stored before that upsert.
-        """
-        parts = self._live_parts(before)
-        if not parts:
+    def rows_for(self, wanted: DataFrame, before: int) -> DataFrame | None:
+        """:meth:`read_before` for just the keys that occur in ``wanted``."""
+        rows = self.read_before(before)
+        if rows is None:
             return None
-        keys = [key for key in self.keys if key in wanted.columns]
-        return null_safe_join(self._combine(parts), wanted.select(*keys).distinct(), keys, "left_semi")
+        return null_safe_join(rows, wanted.select(*self.keys).distinct(), self.keys, "left_semi")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as upsert number ``version``. Repeating a stored version changes nothing."""

@@ -24,7 +24,7 @@ class Folder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self.spark = spark
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(location)

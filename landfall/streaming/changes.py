@@ -19,7 +19,6 @@ from landfall.functions.changes import (
     sequence,
 )
 from landfall.functions.ordering import nulls_greatest
-from landfall.operators.latest import latest_by
 from landfall.operators.ordered import next_row, scan_groups
 from landfall.operators.skew import computed_once
 from landfall.operators.volume import change_windows
@@ -107,14 +106,16 @@ class VersionHistory:
             delete_flag(),
             *self.columns,
         )
-        stored = self.table.rows_for(versions.select(ID), before=batch_no)
+        stored = self.table.read_before(batch_no)
         if stored is not None:
-            versions = versions.unionByName(stored)
+            ids = changes.select(ID).distinct()
+            touched = lookup_join(stored, ids, [ID], spread_by=[ARRIVAL], how="left_semi")
+            versions = versions.unionByName(computed_once(touched))
         is_stored = F.isnotnull("is_current")
-        distinct = computed_once(latest_by(versions, self.table.keys, [ARRIVAL, is_stored]))
+        successor = {"successor": next_row("valid_from_ms")}
         valid_to, is_current = F.col("successor.valid_from_ms"), F.isnull("successor")
         changed = (
-            scan_groups(distinct, [ID], nulls_greatest("sequence"), {"successor": next_row("valid_from_ms")})
+            scan_groups(versions, [ID], nulls_greatest("sequence"), successor, of_ties_keep=[ARRIVAL, is_stored])
             .where(~(F.equal_null(valid_to, "valid_to_ms") & F.equal_null(is_current, "is_current")))
             .withColumns({"valid_to_ms": valid_to, "is_current": is_current})
         )

@@ -164,12 +164,13 @@ class OddRows(random.Random):
         _, database, raw, merged, *_ = self.choice(FEEDS[:5])
         table = self.choice(TABLES + RARE_TABLES[:2])
         columns = [*REQUIRED_COLUMNS, "status", "Status", "id ", "", None]
-        kept = [name for name in columns if self.random() < 0.85]
+        kept = [name for name in columns if self.random() < (0.85 if name else 0.5)]
+        schema, usual_type = self.one_of((raw, "BASE TABLE"), (merged, "VIEW"))
         return {
             "table_catalog": database,
-            "table_schema": self.one_of(raw, raw, merged),
+            "table_schema": schema,
             "table_name": self.one_of(table.upper(), table.upper(), table),
-            "table_type": self.one_of("BASE TABLE", "BASE TABLE", "VIEW", "VIEW", "EXTERNAL TABLE"),
+            "table_type": self.one_of(*[usual_type] * 4, "BASE TABLE", "VIEW", "EXTERNAL TABLE"),
             "is_temporary": self.one_of("NO", "NO", "NO", "YES"),
             "row_count": self.choice(COUNTS),
             "last_ddl": self.maybe(self.time()),
@@ -227,7 +228,7 @@ ROWS = {
     "manifests": 80,
     "stage_files": 500,
     "load_history": 600,
-    "catalog_tables": 160,
+    "catalog_tables": 260,
     "task_history": 400,
     "procedure_log": 200,
     "audit_history": 500,

@@ -96,9 +96,8 @@ def test_columns_match_by_name_and_are_added_and_widened(land, landing, table, m
 
 
 def test_nested_columns_evolve_too():
-    old, new, both = (
-        StructType.fromDDL(f"s array<struct<{fields}>>") for fields in ("a: int", "A: bigint, b: date", "a: bigint, b: date")
-    )
+    members = ("a: int", "A: bigint, b: date", "a: bigint, b: date")
+    old, new, both = (StructType.fromDDL(f"s array<struct<{fields}>>") for fields in members)
     assert evolve(old, new) == both
 
 

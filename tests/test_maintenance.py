@@ -8,6 +8,7 @@ from landfall.errors import ConcurrentWriteError, RowCountError
 from landfall.operators.merge import merged
 from landfall.plans.loading import load_new_files
 from landfall.plans.maintenance import archive, compact, daily_control_totals, quarantine
+from landfall.sources.append_table import AppendTable
 from landfall.sources.dataset import read_table
 from landfall.sources.raw_table import RawTable
 from tests.support import rows
@@ -47,6 +48,18 @@ def test_a_compaction_that_would_change_the_row_count_replaces_nothing(table, co
     assert sorted(table.read().inputFiles()) == sorted(files)
 
 
+def test_a_compacted_log_has_the_same_rows_in_one_folder_and_takes_further_appends(spark, folder):
+    log = AppendTable(folder, "id bigint")
+    assert log.read().isEmpty()
+    for start in (0, 2, 4):
+        log.append(spark.range(start, start + 2))
+        log.compact()
+    assert rows(log.read()) == [(no,) for no in range(6)]
+    (only_file,) = log.read().inputFiles()
+    assert len(log.obsolete_folders()) == 4
+    assert only_file.split("/")[-2] not in [path.split("/")[-1] for path in log.obsolete_folders()]
+
+
 def test_archiving_loses_no_row_keeps_the_merged_view_and_moves_nothing_twice(folder, coverages):
     kept, archived = archive(coverages, CUTOFF, folder / "first")
     assert not archived.isEmpty()

@@ -63,6 +63,17 @@ def test_rows_that_all_tie_keep_distinct_positions(spark):
     assert rows(scanned, "position") == [(place,) for place in range(1, 501)]
 
 
+@pytest.mark.parametrize("copies_of_one_place", [0, 20_000])
+def test_ties_are_dropped_before_scanning_even_if_they_are_most_of_the_table(spark, copies_of_one_place):
+    number = F.col("id")
+    place = F.when(number < 3000, number % 1000).otherwise(500)
+    table = spark.range(3000 + copies_of_one_place).select(F.lit("hot").alias("key"), place.alias("place"), "id")
+    scans = {"position": ordered.position(), "previous": ordered.previous_row("id")}
+    scanned = ordered.scan_groups(table, ["key"], ["place"], scans, of_ties_keep=["id"])
+    kept = [2999 + copies_of_one_place if no == 2500 and copies_of_one_place else no for no in range(2000, 3000)]
+    assert rows(scanned, "position", "id", "previous.id") == list(zip(range(1, 1001), kept, [None, *kept]))
+
+
 @pytest.mark.parametrize("strictly_before", [False, True])
 def test_as_of_join_equals_a_search_through_all_history(spark, strictly_before):
     pick = random.Random(3)
