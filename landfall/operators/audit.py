@@ -49,18 +49,23 @@ def latest_readings(history: DataFrame) -> DataFrame:
     return with_differences(latest_by(history, AUDITED_TABLE, order))
 
 
-def breaches(feeds: DataFrame, history: DataFrame, *, beyond_percent_range: bool = False) -> DataFrame:
+def breaches(
+    feeds: DataFrame, history: DataFrame, *, two_sided: bool = False, beyond_percent_range: bool = False
+) -> DataFrame:
     """The newest readings that are short by more than their feed's threshold, or have rows without a source.
 
-    With ``beyond_percent_range``, shares too large for the percent column are judged as well.
+    Args:
+        two_sided: let a surplus of rows breach like a shortfall.
+        beyond_percent_range: also judge the shares that are too large for the percent column.
     """
     judged = history.where(F.col(TABLE_NAME) != HEARTBEAT_TABLE).select(*AUDITED_TABLE, *READING)
     unbalanced = computed_once(latest_readings(judged).where(F.col("audit_diff") != 0))
     thresholds = feeds.select("feed_id", F.zeroifnull("threshold_percent").alias("threshold"))
     percent = _percent_missing() if beyond_percent_range else F.col("audit_diff_percent")
+    deviation = F.abs(percent) if two_sided else percent
     return (
         lookup_join(unbalanced, thresholds, ["feed_id"], spread_by=[TABLE_NAME])
-        .where((F.col("src_row_count") == 0) | (percent > F.col("threshold")))
+        .where((F.col("src_row_count") == 0) | (deviation > F.col("threshold")))
         .select(*AUDITED_TABLE, "audit_diff", "audit_diff_percent")
     )
 

@@ -1,6 +1,6 @@
 """Load rounds: a round opens with an event in the log, after which every table's load task should run.
 
-``log`` is always a parsed event log, and ``runs`` a task history.
+``log`` is always a parsed event log, ``runs`` a task history and ``rounds`` the result of :func:`newest_rounds`.
 """
 
 from datetime import timedelta
@@ -43,10 +43,10 @@ def runs_of(feeds: DataFrame, runs: DataFrame, spread_by: str = "run_id") -> Dat
     return lookup_join(runs, schemas, ["database_name", "schema_name"], spread_by=[spread_by])
 
 
-def with_round_start(feeds: DataFrame, log: DataFrame) -> DataFrame:
+def newest_rounds(feeds: DataFrame, log: DataFrame) -> DataFrame:
     """``feeds`` with the ``start_time`` of their newest round, null if they never had one."""
-    starts = event_times(log, LOAD_PROCEDURE, "start_time")
-    return feeds.join(starts.groupBy("feed_id").agg(F.max("start_time").alias("start_time")), "feed_id", "left")
+    starts = event_times(log, LOAD_PROCEDURE, "time").groupBy("feed_id").agg(F.max("time").alias("start_time"))
+    return computed_once(feeds.join(starts, "feed_id", "left"))
 
 
 def expected_tables(feeds: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -59,23 +59,28 @@ def expected_counts(feeds: DataFrame, catalog: DataFrame) -> DataFrame:
     return expected_tables(feeds, catalog).groupBy("feed_id").agg(F.count("*").alias("n_expected"))
 
 
-def latest_status(feeds: DataFrame, log: DataFrame, runs: DataFrame) -> DataFrame:
+def latest_status(rounds: DataFrame, runs: DataFrame) -> DataFrame:
     """Each task's latest run in its feed's newest round; an unfinished run beats a finished one."""
-    latest = latest_by(_round_runs(with_round_start(feeds, log), runs), ["feed_id", "name"], RUN_ORDER)
+    latest = latest_by(_round_runs(rounds, runs), ["feed_id", "name"], RUN_ORDER)
     return latest.select("feed_id", "name", "run_id", "state", "error_code", "error_message")
 
 
-def retryable_tasks(feeds: DataFrame, log: DataFrame, runs: DataFrame) -> DataFrame:
+def status_counts(rounds: DataFrame, runs: DataFrame) -> DataFrame:
+    """The number of each feed's tasks per state of their :func:`latest_status`."""
+    return latest_status(rounds, runs).groupBy("feed_id", "state").agg(F.count("*").alias("n_tasks"))
+
+
+def retryable_tasks(rounds: DataFrame, runs: DataFrame) -> DataFrame:
     """The tasks that failed with the retryable code in the newest round, even if they recovered since."""
     return (
-        _round_runs(with_round_start(feeds, log), runs.where(is_retryable()))
+        _round_runs(rounds, runs.where(is_retryable()))
         .groupBy("feed_id", "name")
         .agg(latest_row(["run_id", "query_start_time"], RUN_ORDER).alias("run"), F.count("*").alias("n_failures"))
         .select("feed_id", "name", "run.*", "n_failures")
     )
 
 
-def verdicts(feeds: DataFrame, log: DataFrame, catalog: DataFrame, runs: DataFrame) -> DataFrame:
+def verdicts(rounds: DataFrame, catalog: DataFrame, runs: DataFrame) -> DataFrame:
     """One verdict on each feed's newest round, with the first task that caused it.
 
     A round passes once every table's task has been seen and none needs an operator; tasks that are
@@ -85,14 +90,13 @@ def verdicts(feeds: DataFrame, log: DataFrame, catalog: DataFrame, runs: DataFra
     def first_task(condition: Column) -> Column:
         return F.min(F.when(condition, F.col("name")))
 
-    started = computed_once(with_round_start(feeds, log))
     culprits = {
         FAILED: first_task(has_failed() & ~has_retryable_code()),
         RETRY: first_task(has_failed()),
         EXECUTING: first_task(F.col("state") == EXECUTING),
     }
     seen = (
-        latest_by(_round_runs(started, runs), ["feed_id", "name"], RUN_ORDER)
+        latest_status(rounds, runs)
         .groupBy("feed_id")
         .agg(F.count("*").alias("n_seen"), *[task.alias(verdict) for verdict, task in culprits.items()])
     )
@@ -101,7 +105,7 @@ def verdicts(feeds: DataFrame, log: DataFrame, catalog: DataFrame, runs: DataFra
     for verdict in culprits:
         status = status.when(F.isnotnull(verdict), verdict)
     return (
-        started.join(expected_counts(feeds, catalog), "feed_id", "left")
+        rounds.join(expected_counts(rounds, catalog), "feed_id", "left")
         .join(seen, "feed_id", "left")
         .fillna(0, ["n_expected", "n_seen"])
         .select(
@@ -116,21 +120,21 @@ def verdicts(feeds: DataFrame, log: DataFrame, catalog: DataFrame, runs: DataFra
     )
 
 
-def missing_tasks(feeds: DataFrame, log: DataFrame, catalog: DataFrame, runs: DataFrame) -> DataFrame:
+def missing_tasks(rounds: DataFrame, catalog: DataFrame, runs: DataFrame) -> DataFrame:
     """The tables whose task hasn't run in the newest round, which extra tasks can hide from a mere count."""
     tasks = (
         runs.where(has_left_schedule())
         .groupBy(*TASK_KEY)
         .agg(F.max("scheduled_time").alias("last_run_time"), last_success_time())
     )
-    expected = expected_tables(feeds, catalog).select(
+    expected = expected_tables(rounds, catalog).select(
         "feed_id",
         "table_name",
         F.col("table_catalog").alias("database_name"),
         F.col("table_schema").alias("schema_name"),
         task_of("table_name").alias("name"),
     )
-    starts = with_round_start(feeds.select("feed_id"), log)
+    starts = rounds.select("feed_id", "start_time")
     has_run = F.coalesce(F.col("last_run_time") >= F.col("start_time"), F.lit(False))
     return (
         lookup_join(computed_once(expected), starts, ["feed_id"], spread_by=["table_name"])
@@ -204,14 +208,14 @@ def round_history(feeds: DataFrame, log: DataFrame, runs: DataFrame) -> DataFram
     return rounds.join(summaries, load_round, "left").fillna(0, ["n_runs", "n_tasks", "n_failed_tasks"])
 
 
-def _round_runs(started_feeds: DataFrame, runs: DataFrame) -> DataFrame:
-    feed_runs = runs_of(started_feeds, runs.where(has_left_schedule()))
+def _round_runs(rounds: DataFrame, runs: DataFrame) -> DataFrame:
+    feed_runs = runs_of(rounds, runs.where(has_left_schedule()))
     return feed_runs.where(F.col("scheduled_time") >= F.col("start_time"))
 
 
 def _with_first_poll(feeds: DataFrame, log: DataFrame) -> DataFrame:
     """The feeds that have a round, with when its monitor first looked; the start if it never logged that."""
-    started = computed_once(with_round_start(feeds, log).where(F.isnotnull("start_time")))
+    started = newest_rounds(feeds, log).where(F.isnotnull("start_time"))
     monitors = computed_once(event_times(log, MONITOR_PROCEDURE, "first_poll").distinct())
     first_polls = (
         lookup_join(monitors, started, ["feed_id"], spread_by=["first_poll"])

@@ -39,7 +39,7 @@ def with_faults(changes: DataFrame) -> DataFrame:
         "CLOCK_SKEW": F.col(SENT_MS) < F.col(COMMIT_MS),
     }
     failed = [F.when(fails, name) for name, fails in checks.items()]
-    return changes.withColumn("faults", F.concat_ws(",", *failed))
+    return changes.select("*", F.concat_ws(",", *failed).alias("faults"))
 
 
 def sequence_conflicts(changes: DataFrame, columns: Sequence[str]) -> DataFrame:

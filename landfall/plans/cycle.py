@@ -16,7 +16,7 @@ from landfall.plans.onboarding import onboard_feed
 from landfall.plans.views import publish_views
 from landfall.sources.lake import Feed, Lake
 from landfall.sources.landing import MANIFEST_FILE, read_manifest
-from landfall.sources.storage import Folder, materialize
+from landfall.sources.storage import Folder, materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,7 @@ class CycleReport:
     errors: DataFrame
 
 
+@scratch_scope()
 def run_cycle(lake: Lake, feed: Feed, as_of: datetime | None = None) -> CycleReport:
     """Onboard, load, monitor, audit and publish one feed, continuing from what the lake holds.
 

@@ -32,7 +32,9 @@ class Split(NamedTuple):
 
 def compact(table: RawTable) -> None:
     """Rewrite the many small files that frequent loads leave into few, in one folder per commit date."""
-    table.rewrite({"commit_date": utc_date(F.col(COMMIT_MS))})
+    if table.has_loads_since_rewrite():
+        has_times = COMMIT_MS in table.state().schema.names
+        table.rewrite("commit_date", utc_date(F.col(COMMIT_MS) if has_times else F.lit(None)))
 
 
 def compact_lake(lake: Lake, feed: Feed) -> list[str]:

@@ -28,12 +28,12 @@ def monitor_rounds(
     verdicts, _ = concurrently(
         lake.spark,
         [
-            lambda: materialize(monitor.verdicts(feeds, log, catalog, runs)),
+            lambda: materialize(monitor.verdicts(monitor.newest_rounds(feeds, log), catalog, runs)),
             lambda: lake.event_log.append(monitor_start_events(feeds, as_of)),
         ],
     )
-    retrying = feeds.join(verdicts.where(F.col("status") == monitor.RETRY), "feed_id", "left_semi")
-    restarts = monitor.retryable_tasks(retrying, log, runs)
+    retrying = feeds.join(verdicts.where(F.col("status") == monitor.RETRY), "feed_id")
+    restarts = monitor.retryable_tasks(retrying, runs)
     concurrently(
         lake.spark,
         [
@@ -52,14 +52,14 @@ def supervise_round(lake: Lake, feed: Feed, as_of: datetime, check: TaskCheck |
     """
     feeds = feed.as_frame(lake.spark)
     lake.event_log.append(monitor_start_events(feeds, utc_now()))
-    log, catalog = lake.event_log.read(), lake.catalog(feed)
+    rounds, catalog = monitor.newest_rounds(feeds, lake.event_log.read()), lake.catalog(feed)
     for restarts_left in reversed(range(MAX_RESTARTS + 1)):
         runs = lake.task_history.read()
-        verdicts = monitor.verdicts(feeds, log, catalog, runs)
+        verdicts = monitor.verdicts(rounds, catalog, runs)
         (verdict,) = verdicts.collect()
         if verdict.status != monitor.RETRY or not restarts_left:
             break
-        failed = monitor.retryable_tasks(feeds, log, runs).select("name").collect()
+        failed = monitor.retryable_tasks(rounds, runs).select("name").collect()
         run_tasks(lake, feed, {task.name for task in failed}, check)
     if verdict.status != SUCCEEDED:
         lake.report_errors("monitor", _as_errors(local_frame(lake.spark, [verdict], verdicts.schema)), as_of)

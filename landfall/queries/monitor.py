@@ -17,6 +17,11 @@ def _feeds_log_and(spark: SparkSession, data_dir: str, *others: str) -> list[Dat
     return [feeds, events.parse_events(submitted), *rest]
 
 
+def _rounds_and(spark: SparkSession, data_dir: str, *others: str) -> list[DataFrame]:
+    feeds, log, *rest = _feeds_log_and(spark, data_dir, *others)
+    return [monitor.newest_rounds(feeds, log), *rest]
+
+
 _EVENTS = """(
     SELECT feed_id, event_timestamp,
            if(json_type(payload -> 'SP_NAME') = 'VARCHAR', payload ->> 'SP_NAME', NULL) AS sp_name,
@@ -61,7 +66,7 @@ FROM {_EVENTS} WHERE sp_name IS NOT NULL GROUP BY feed_id, sp_name
 
 def latest_task_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each load task stands in its feed's newest load round."""
-    return monitor.latest_status(*_feeds_log_and(spark, data_dir, "task_history"))
+    return monitor.latest_status(*_rounds_and(spark, data_dir, "task_history"))
 
 
 LATEST_TASK_STATUS_SQL = f"""
@@ -72,7 +77,7 @@ QUALIFY row_number() OVER (PARTITION BY feed_id, name ORDER BY {sql.LATEST_RUN_F
 
 def task_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each feed's tasks stand in each state in its newest load round."""
-    return latest_task_status(spark, data_dir).groupBy("feed_id", "state").count().toDF("feed_id", "state", "n_tasks")
+    return monitor.status_counts(*_rounds_and(spark, data_dir, "task_history"))
 
 
 TASK_STATUS_COUNTS_SQL = f"""
@@ -93,7 +98,7 @@ WHERE table_name <> 'HEARTBEAT' GROUP BY feed_id
 
 def retryable_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tasks that failed with the retryable code in their feed's newest load round."""
-    return monitor.retryable_tasks(*_feeds_log_and(spark, data_dir, "task_history"))
+    return monitor.retryable_tasks(*_rounds_and(spark, data_dir, "task_history"))
 
 
 RETRYABLE_TASKS_SQL = f"""
@@ -130,7 +135,7 @@ FROM tallies
 
 def missing_load_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw tables whose load task hasn't run in the newest load round."""
-    return monitor.missing_tasks(*_feeds_log_and(spark, data_dir, "catalog_tables", "task_history"))
+    return monitor.missing_tasks(*_rounds_and(spark, data_dir, "catalog_tables", "task_history"))
 
 
 MISSING_LOAD_TASKS_SQL = f"""

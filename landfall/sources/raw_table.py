@@ -1,7 +1,7 @@
 """Raw tables: the append-only history of all changes delivered for a source table."""
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
 from itertools import chain
@@ -114,18 +114,21 @@ class RawTable:
         self.register()
         return added
 
-    def rewrite(self, partitions: Mapping[str, Column]) -> None:
-        """Replace the files by well-sized ones, in one folder per value of ``partitions``.
+    def rewrite(self, folder_name: str, folder_value: Column) -> None:
+        """Replace the files by well-sized ones, in folders called ``<folder_name>=<folder_value>``.
 
         Readers get the old generation until the new one is complete and has the same number of rows.
         """
         before = self.state()
         after = replace(before, generation=before.generation + 1)
-        rows = self._generation(before).read_parquet(before.schema).withColumns(dict(partitions))
+        # Folder names aren't read back, so they must not take the place of one of the table's own columns.
+        while folder_name in before.schema.names:
+            folder_name += "_"
+        rows = self._generation(before).read_parquet(before.schema).withColumn(folder_name, folder_value)
         with self._generation(after).publishing() as draft:
             load = draft / _numbered(after.load_no)
             # Unlike a repartition, a rebalance lets Spark split the partitions that are too large.
-            rows.hint("rebalance", *partitions).write.partitionBy(*partitions).parquet(load.path)
+            rows.hint("rebalance", folder_name).write.partitionBy(folder_name).parquet(load.path)
             self._ledger(before).hint("rebalance").write.parquet((load / _LEDGER).path)
             found = load.read_parquet(after.schema).count()
             if found != before.row_count:
@@ -134,6 +137,10 @@ class RawTable:
             self._require_unchanged(before)
         self.register()
 
+    def has_loads_since_rewrite(self) -> bool:
+        """Whether anything was appended since the table was created or last rewritten."""
+        return len(self._generation(self.state()).names()) > 1
+
     def register(self) -> None:
         """Bring the table's entry in Spark's catalog up to date, if it has a name there."""
         if self.catalog_name:

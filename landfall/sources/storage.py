@@ -5,12 +5,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from landfall.errors import ConcurrentWriteError, LandfallError
 
+_scratch_in_scope: ContextVar[list["Folder"] | None] = ContextVar("scratch_in_scope", default=None)
+
 
 def literal_pattern(path: str) -> str:
     """``path`` escaped for Spark's readers, which take every path for a glob pattern."""
@@ -91,16 +94,40 @@ class Folder:
             yield draft
             draft.move_to(self)
         except Exception:
-            draft._files.delete(draft._location, True)
+            draft._discard()
             raise
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Folder":
-        """A new folder in the cluster's shared checkpoint folder; it is removed when the application ends."""
+        """A new folder in the cluster's shared checkpoint folder.
+
+        It is removed when the enclosing :func:`scratch_scope` ends, or else with the application.
+        """
         folder = cls(spark, f"{_checkpoint_root(spark)}/landfall-{uuid.uuid4().hex}").create()
-        folder._files.deleteOnExit(folder._location)
+        in_scope = _scratch_in_scope.get()
+        if in_scope is None:
+            folder._files.deleteOnExit(folder._location)
+        else:
+            in_scope.append(folder)
         return folder
 
+    def _discard(self) -> None:
+        """Only for the drafts and scratch folders that this run made under a random name."""
+        self._files.delete(self._location, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end, so a long-lived job piles up none."""
+    made: list[Folder] = []
+    outer = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(outer)
+        for folder in made:
+            folder._discard()
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext

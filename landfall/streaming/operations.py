@@ -62,7 +62,10 @@ class LoadedRowCounts:
         self.table = KeyedTable(folder, ["feed_id", "folder"])
 
     def start(self, loads: DataFrame, files: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Add each batch of the ledger ``loads`` to the folders that the listing ``files`` puts it in."""
+        """Add each batch of the ledger ``loads`` to the folders that the listing ``files`` puts it in.
+
+        The listing stands still while the query runs, so restart it to take in newly landed files.
+        """
         places = files.where(is_table_file()).select("file_id", "feed_id", top_folder().alias("folder"))
 
         def apply(batch: DataFrame, batch_no: int) -> None:

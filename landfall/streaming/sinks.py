@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from landfall.operators.skew import computed_once
 from landfall.sources.keyed_table import KeyedTable
-from landfall.sources.storage import Folder
+from landfall.sources.storage import Folder, scratch_scope
 
 
 def start_query(writer: DataStreamWriter, folder: Folder, every: str | None) -> StreamingQuery:
@@ -20,7 +20,12 @@ def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: Folder, every: str | None
 ) -> StreamingQuery:
     """Call ``apply`` with each batch and its number. After a stop, the last batch may come again."""
-    return start_query(stream.writeStream.outputMode("update").foreachBatch(apply), folder, every)
+
+    def apply_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope():
+            apply(batch, batch_no)
+
+    return start_query(stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy), folder, every)
 
 
 def upsert_aggregate(aggregate: DataFrame, table: KeyedTable, every: str | None) -> StreamingQuery:

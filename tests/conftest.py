@@ -8,7 +8,7 @@ from landfall.session import build_session
 from landfall.sources.lake import Lake
 from landfall.sources.storage import Folder
 from tests.odd_export import write_odd_export
-from tests.support import settings
+from tests.support import AS_IF_LARGE, AWAY_FROM_UTC, settings
 
 
 @pytest.fixture(scope="session")
@@ -43,15 +43,13 @@ def empty_export(export, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """No input counts as small, so joins are salted and hot groups sliced as they are on a cluster."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def away_from_utc(spark) -> Iterator[None]:
-    """A zone whose clocks change within the exported period."""
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with settings(spark, AWAY_FROM_UTC):
         yield
 
 

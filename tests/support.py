@@ -13,6 +13,11 @@ from pyspark.sql.types import StructType
 from landfall.functions.changes import COMMIT_MS, OPERATION, SEQUENCE_HEX
 from landfall.session import local_frame
 
+# No input counts as small, so joins are salted and hot groups sliced as they are on a cluster.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# A zone whose clocks change within the exported period.
+AWAY_FROM_UTC = {"spark.sql.session.timeZone": "America/New_York"}
+
 CHANGE_SCHEMA = """
     arrival_no bigint, id bigint, gwcbi___operation string, gwcbi___seqval_hex string, gwcbi___seqval string,
     gwcbi___lsn string, gwcbi___tx_id string, gwcbi___payload_ts_ms bigint, gwcbi___connector_ts_ms bigint,

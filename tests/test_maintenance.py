@@ -11,7 +11,7 @@ from landfall.plans.maintenance import archive, compact, daily_control_totals, q
 from landfall.sources.append_table import AppendTable
 from landfall.sources.dataset import read_table
 from landfall.sources.raw_table import RawTable
-from tests.support import rows
+from tests.support import frame, rows
 
 CUTOFF = datetime(2025, 3, 8)
 
@@ -36,10 +36,20 @@ def test_compaction_leaves_one_file_per_date_the_same_rows_and_the_ledger(folder
     assert all("/commit_date=" in path for path in table.read().inputFiles())
     assert rows(table.read()) == rows(coverages)
     assert load_new_files(table, folder / "landing") == 0
+    compact(table)
     (replaced,) = table.obsolete_folders()
     assert replaced.endswith("raw/00000000")
 
 
+def test_compaction_keeps_a_column_that_is_named_like_its_folders(spark, folder):
+    raw = RawTable(folder / "raw")
+    frame(spark, "commit_date string", ("someday",)).write.parquet((folder / "landing").path)
+    load_new_files(raw, folder / "landing")
+    compact(raw)
+    assert raw.obsolete_folders()
+    assert rows(raw.read()) == [("someday",)]
+
+
 def test_a_compaction_that_would_change_the_row_count_replaces_nothing(table, coverages):
     coverages.limit(1).write.mode("append").parquet(f"{table.folder.path}/00000000/00000001")
     files = table.read().inputFiles()

@@ -1,29 +1,36 @@
 """Every query that has a SQL definition must return exactly what that definition returns."""
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from landfall.queries import all_queries
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, AWAY_FROM_UTC, assert_matches_sql, settings
 
-DEFINED_QUERIES = [
-    pytest.param(query, sql, id=name)
+DEFINED_QUERIES = {
+    name: (query, sql)
     for name, query in all_queries().items()
     if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-]
+}
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), DEFINED_QUERIES)
+# The fixture that gives each export, and the session settings under which it is queried.
+SCENARIOS = {"export": {}, "odd_export": AS_IF_LARGE | AWAY_FROM_UTC, "empty_export": {}}
 
 
-def test_on_a_realistic_export(spark, export, query, sql):
-    assert_matches_sql(query(spark, export), sql, export)
+@pytest.fixture(scope="module", params=SCENARIOS)
+def comparisons(request, spark) -> dict[str, Future]:
+    """The selected queries' finished comparisons. Small queries mostly wait, so they run side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
+    def compare(query, sql):
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
-@pytest.mark.usefixtures("as_if_large", "away_from_utc")
-def test_on_odd_rows_with_the_plans_for_large_tables(spark, odd_export, query, sql):
-    assert_matches_sql(query(spark, odd_export), sql, odd_export)
+    with settings(spark, SCENARIOS[request.param]), ThreadPoolExecutor(8) as pool:
+        return {name: pool.submit(compare, *DEFINED_QUERIES[name]) for name in sorted(selected, reverse=True)}
 
 
-def test_on_empty_tables(spark, empty_export, query, sql):
-    assert_matches_sql(query(spark, empty_export), sql, empty_export)
+@pytest.mark.parametrize("name", DEFINED_QUERIES)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
