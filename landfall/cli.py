@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
@@ -58,7 +59,7 @@ def _compact(arguments: argparse.Namespace) -> None:
 def _query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query over an exported landing zone."""
     spark = _session()
-    result = all_queries()[arguments.name](spark, arguments.data)
+    result = all_queries()[arguments.name](spark, arguments.data, **dict(arguments.time))
     if arguments.output:
         store(result, Folder(spark, arguments.output))
     else:
@@ -66,9 +67,10 @@ def _query(arguments: argparse.Namespace) -> None:
 
 
 def _queries(_arguments: argparse.Namespace) -> None:
-    """List the ready-made queries."""
+    """List the ready-made queries with their time parameters."""
     for name, query in sorted(all_queries().items()):
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        times = ", ".join(list(inspect.signature(query).parameters)[2:])
+        print(f"{name}({times}): {inspect.getdoc(query).splitlines()[0]}")
 
 
 def _session() -> SparkSession:
@@ -88,6 +90,11 @@ def _lake_and_feed(arguments: argparse.Namespace) -> tuple[Lake, Feed]:
     return Lake(Folder(_session(), arguments.lake)), feed
 
 
+def _named_time(text: str) -> tuple[str, datetime]:
+    name, _, time = text.partition("=")
+    return name, datetime.fromisoformat(time)
+
+
 def _parser() -> argparse.ArgumentParser:
     feed = argparse.ArgumentParser(add_help=False)
     feed.add_argument("--lake", required=True, help="root folder of everything that the jobs store")
@@ -116,5 +123,13 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("--data", required=True, help="folder that holds the exported tables")
     query.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+    query.add_argument(
+        "--time",
+        type=_named_time,
+        action="append",
+        default=[],
+        metavar="NAME=UTC",
+        help="one of the query's time parameters, such as as_of=2025-03-15T06:00",
+    )
     add("queries", _queries)
     return parser

@@ -77,6 +77,7 @@ def _stored_beats(lake: Lake, feed: Feed) -> DataFrame:
 
 
 def _as_errors(results: DataFrame) -> DataFrame:
-    breach = F.format_string("Row counts differ from the manifest in %d tables, most of all:\n%s", "n_breaches", "top3")
+    breach = F.format_string("Tables out of balance with the manifest: %d. The worst:\n%s", "n_breaches", "top3")
     silence = F.format_string("The heartbeat check failed: %s", "status")
-    return results.select("feed_id", F.when(F.col("status") == BREACHED, breach).otherwise(silence).alias("message"))
+    message = F.when(F.col("status") == BREACHED, breach).otherwise(silence)
+    return results.select("feed_id", message.alias("message"))

@@ -60,7 +60,10 @@ def fetch_manifest(lake: Lake, feed: Feed, as_of: datetime) -> DataFrame:
 
     The source keeps rewriting the file, and only counts stated before a load can be held against it.
     """
-    manifest = materialize(read_manifest(Folder(lake.spark, feed.landing_root), feed.feed_id, as_of))
+    root = Folder(lake.spark, feed.landing_root)
+    if not (root / MANIFEST_FILE).exists():
+        raise LandfallError(f"{feed.landing_root} has no {MANIFEST_FILE}")
+    manifest = materialize(read_manifest(root, feed.feed_id, as_of))
     if manifest.where(members(F.col("body")).isNotNull()).isEmpty():
         raise LandfallError(f"{feed.landing_root}/{MANIFEST_FILE} isn't a JSON object")
     return manifest

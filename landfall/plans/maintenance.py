@@ -4,14 +4,13 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.errors import RowCountError
 from landfall.functions.amounts import money_total
 from landfall.functions.changes import ARRIVAL, COMMIT_MS, ID
 from landfall.functions.clock import utc_date
-from landfall.functions.names import quoted
 from landfall.operators.merge import mark_superseded
 from landfall.operators.quality import with_faults
 from landfall.session import concurrently
@@ -20,8 +19,6 @@ from landfall.sources.landing import file_uri
 from landfall.sources.raw_table import RawTable
 from landfall.sources.storage import Folder
 
-_KEPT = "kept"
-
 
 class Split(NamedTuple):
     """The two stored outputs of a job that sends each row to exactly one of them."""
@@ -63,34 +60,31 @@ def daily_control_totals(table: RawTable, amount: str) -> DataFrame:
 
 
 def archive(changes: DataFrame, before: datetime, target: Folder) -> Split:
-    """Write the changes superseded before ``before`` to ``target/part=archived``, the rest to ``part=kept``.
+    """Write the changes superseded before ``before`` to ``target/superseded=true``, the rest beside them.
 
     The audit counts both, so nothing is published unless together they hold as many rows as the input.
     """
-    marked = mark_superseded(changes, before)
+
+    def parts_in(folder: Folder) -> Split:
+        parts = ((folder / f"superseded={value}").create() for value in ("false", "true"))
+        return Split(*[part.read_parquet(changes.schema) for part in parts])
+
     with target.publishing() as draft:
-        _write_parts(marked, F.col("superseded"), "archived", changes.columns, draft)
-        expected, found = concurrently(target.spark, [changes.count, draft.read_parquet(changes.schema).count])
+        mark_superseded(changes, before).write.partitionBy("superseded").parquet(draft.path)
+        kept, archived = parts_in(draft)
+        expected, found = concurrently(target.spark, [changes.count, kept.union(archived).count])
         if found != expected:
             raise RowCountError(f"Archiving to {target.path} gave {found} rows, not {expected}")
-    return Split(_read_part(target, _KEPT, changes), _read_part(target, "archived", changes))
+    return parts_in(target)
 
 
 def quarantine(changes: DataFrame, target: Folder) -> Split:
-    """Write faulty changes with their ``faults`` to ``target/part=quarantine``, the rest to ``part=kept``."""
-    checked = with_faults(changes)
-    with target.publishing() as draft:
-        _write_parts(checked, F.col("faults") != "", "quarantine", checked.columns, draft)
-    return Split(_read_part(target, _KEPT, changes), _read_part(target, "quarantine", checked))
-
+    """Write faulty changes with their ``faults`` to ``target/quarantine``, the others as they are to ``target/sound``.
 
-def _write_parts(rows: DataFrame, goes_aside: Column, aside: str, columns: list[str], folder: Folder) -> None:
-    """Both parts come from one pass over the rows."""
-    part = F.when(goes_aside, aside).otherwise(_KEPT).alias("part")
-    rows.select(*map(quoted, columns), part).write.partitionBy("part").parquet(folder.path)
-    for name in (_KEPT, aside):
-        (folder / f"part={name}").create()
-
-
-def _read_part(folder: Folder, name: str, like: DataFrame) -> DataFrame:
-    return (folder / f"part={name}").read_parquet(like.schema)
+    Each output is a filtered copy, which needs neither a shuffle nor a sort.
+    """
+    checked, is_sound = with_faults(changes), F.col("faults") == ""
+    parts = {"sound": checked.where(is_sound).drop("faults"), "quarantine": checked.where(~is_sound)}
+    with target.publishing() as draft:
+        concurrently(target.spark, [partial(rows.write.parquet, (draft / name).path) for name, rows in parts.items()])
+    return Split(*[(target / name).read_parquet(rows.schema) for name, rows in parts.items()])

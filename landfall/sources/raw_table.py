@@ -19,6 +19,7 @@ from landfall.sources.storage import Folder
 type LoadCheck = Callable[[DataFrame], None]
 
 _STATE_FILE = "_state.json"
+_ROWS = "rows"
 _LEDGER = "_ledger/files"
 
 
@@ -103,9 +104,9 @@ class RawTable:
                 schema = evolve(after.schema, rows.schema)
                 if schema != after.schema:
                     after = replace(after, schema=schema, defined_at=utc_now())
-                rows.to(schema).write.mode("append").parquet(draft.path)
+                rows.to(schema).write.mode("append").parquet((draft / _ROWS).path)
                 files.write.mode("append").parquet((draft / _LEDGER).path)
-            written = draft.read_parquet(after.schema)
+            written = (draft / _ROWS).read_parquet(after.schema)
             if check:
                 check(written)
             added = written.count()
@@ -128,9 +129,9 @@ class RawTable:
         with self._generation(after).publishing() as draft:
             load = draft / _numbered(after.load_no)
             # Unlike a repartition, a rebalance lets Spark split the partitions that are too large.
-            rows.hint("rebalance", folder_name).write.partitionBy(folder_name).parquet(load.path)
+            rows.hint("rebalance", folder_name).write.partitionBy(folder_name).parquet((load / _ROWS).path)
             self._ledger(before).hint("rebalance").write.parquet((load / _LEDGER).path)
-            found = load.read_parquet(after.schema).count()
+            found = (load / _ROWS).read_parquet(after.schema).count()
             if found != before.row_count:
                 raise RowCountError(f"Rewriting {self.folder.path} gave {found} rows, not {before.row_count}")
             _write_state(load, after)
@@ -156,8 +157,9 @@ class RawTable:
         return self.folder / _numbered(state.generation)
 
     def _ledger(self, state: TableState) -> DataFrame:
-        reader = self.folder.spark.read.schema("file_uri string")
-        return reader.parquet(f"{self._generation(state).pattern}/[0-9]*/{_LEDGER}")
+        generation = self._generation(state)
+        parts = [f"{generation.pattern}/{load}/{_LEDGER}" for load in generation.names()]
+        return self.folder.spark.read.schema("file_uri string").parquet(*parts)
 
     def _require_unchanged(self, state: TableState) -> None:
         if self.state() != state:

@@ -3,29 +3,33 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators.skew import computed_once
 from landfall.sources.keyed_table import KeyedTable
-from landfall.sources.storage import Folder, scratch_scope
-
-
-def start_query(writer: DataStreamWriter, folder: Folder, every: str | None) -> StreamingQuery:
-    """Start ``writer``. The checkpoint lies inside the output's folder, so neither outlives the other."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder.path}/_checkpoint").trigger(**trigger).start()
+from landfall.sources.storage import Folder, scratch_scope, store
 
 
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: Folder, every: str | None
 ) -> StreamingQuery:
-    """Call ``apply`` with each batch and its number. After a stop, the last batch may come again."""
+    """Call ``apply`` with each batch and its number. After a stop, the last batch may come again.
+
+    The checkpoint lies inside ``folder`` with the output, so that neither outlives the other.
+    """
 
     def apply_and_tidy(batch: DataFrame, batch_no: int) -> None:
         with scratch_scope():
             apply(batch, batch_no)
 
-    return start_query(stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy), folder, every)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(apply_and_tidy)
+        .option("checkpointLocation", f"{folder.path}/_checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def upsert_aggregate(aggregate: DataFrame, table: KeyedTable, every: str | None) -> StreamingQuery:
@@ -33,14 +37,26 @@ def upsert_aggregate(aggregate: DataFrame, table: KeyedTable, every: str | None)
 
     def apply(changed: DataFrame, batch_no: int) -> None:
         if table.has_version(batch_no):
-            # The state store commits a batch only when its output is read.
-            changed.write.format("noop").mode("append").save()
+            _commit_state_only(changed)
         else:
             table.upsert(changed, batch_no)
 
     return for_each_batch(aggregate, apply, table.folder, every)
 
 
+def append_aggregate(aggregate: DataFrame, folder: Folder, every: str | None) -> StreamingQuery:
+    """Store what a streaming aggregate emits in one numbered subfolder of ``folder`` per batch."""
+
+    def apply(emitted: DataFrame, batch_no: int) -> None:
+        target = folder / f"{batch_no:012d}"
+        if target.exists():
+            _commit_state_only(emitted)
+        else:
+            store(emitted, target)
+
+    return for_each_batch(aggregate, apply, folder, every)
+
+
 def accumulate(
     table: KeyedTable, increment: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_no: int
 ) -> None:
@@ -49,3 +65,8 @@ def accumulate(
     stored = table.rows_for(increment, before=batch_no)
     rows = increment if stored is None else increment.unionByName(stored.select(*increment.columns))
     table.upsert(combine(rows), batch_no)
+
+
+def _commit_state_only(batch: DataFrame) -> None:
+    """Read a batch whose output is stored already, because only reading makes the state store commit it."""
+    batch.write.save(format="noop", mode="append")

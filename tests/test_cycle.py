@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from landfall.plans.maintenance import compact
 from landfall.plans.monitoring import MAX_RESTARTS, supervise_round
 from landfall.plans.onboarding import onboard, onboard_feed
 from landfall.plans.views import publish_views, view_name
+from landfall.queries.history import policies_as_of
 from landfall.sources.dataset import read_tables
 from landfall.sources.lake import Feed, Lake
 from tests.support import changes, rows
@@ -172,20 +173,28 @@ def test_a_cycle_serves_views_despite_a_breach_and_the_next_needs_only_stored_st
     assert rows(view, "id", "etl_del_fl") == [(1, "Y"), (2, "N")]
 
 
-def test_the_command_line_exits_with_the_errors_of_a_cycle(spark, lake, source, capsys):
+def test_the_command_line_runs_the_jobs_and_exits_with_their_errors(spark, lake, source, capsys):
     places = ["--lake", lake.root.path, "--landing", str(source.root), "--feed-id", "1"]
-    command = ["cycle", *places, "--database", "CLI", "--raw-schema", "RAW", "--merged-schema", "MERGED"]
+    feed = [*places, "--database", "CLI", "--raw-schema", "RAW", "--merged-schema", "MERGED"]
     # A made-up manifest, cut off on purpose.
     (source.root / "manifest.json").write_text('{"heartbeat": ')
-    assert main(command) == 1
+    assert main(["cycle", *feed]) == 1
     assert "isn't a JSON object" in capsys.readouterr().err
 
     source.beat(spark)
     source.state_counts(heartbeat=1)
-    assert main(command) == 0
+    assert main(["cycle", *feed]) == 0
     assert "audit: BALANCED" in capsys.readouterr().out
 
+    source.beat(spark)
+    assert main(["ingest", "pc_unknown", *feed]) == 1
+    assert main(["ingest", "heartbeat", *feed]) == 0
+    assert main(["compact", *feed]) == 0
+    assert "HEARTBEAT/00000000" in capsys.readouterr().out
+    assert spark.table("cli__raw.heartbeat").count() == 2
+
 
-def test_the_command_line_stores_a_query_result(spark, export, tmp_path):
-    assert main(["query", "derived_names", "--data", export, "--output", str(tmp_path / "names")]) == 0
-    assert spark.read.parquet(str(tmp_path / "names")).count() == spark.read.parquet(f"{export}/feeds.parquet").count()
+def test_the_command_line_stores_a_query_result_as_of_a_given_time(spark, export, tmp_path):
+    output = str(tmp_path / "policies")
+    assert main(["query", "policies_as_of", "--data", export, "--output", output, "--time", "moment=2025-03-02"]) == 0
+    assert rows(spark.read.parquet(output)) == rows(policies_as_of(spark, export, datetime(2025, 3, 2))) != []

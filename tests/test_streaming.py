@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from landfall.sources.dataset import SCHEMAS
 from landfall.sources.keyed_table import KeyedTable
 from landfall.sources.landing import stream_files
-from landfall.sources.storage import Folder
+from landfall.sources.storage import Folder, store
+from landfall.streaming import sinks
 from landfall.streaming.changes import DistinctChanges, LiveTotals, MergedRecords, VersionHistory
 from landfall.streaming.operations import HeartbeatUptime, LoadedRowCounts, OverdueFiles, TaskBoard
 from tests.support import CHANGE_SCHEMA, changes, frame, rows
@@ -61,11 +62,18 @@ def test_merged_records_ignore_a_late_lower_sequence(folder, run_with_stop):
     assert rows(job.read(), "id", "status", "etl_del_fl") == [(1, None, "Y"), (2, "new", "N")]
 
 
-def test_copies_are_recognized_across_a_restart(folder):
+def test_copies_are_recognized_across_restarts_and_repeated_batches(folder, monkeypatch):
+    def store_and_stop(*arguments):
+        store(*arguments)
+        raise RuntimeError("stopped")
+
     inbox = Inbox(folder / "in", CHANGE_SCHEMA)
-    for delivery in ([(1, "a", "4", "x"), (None, None, None)], [(1, "00a", "4", "x"), (1, "a", "4", "X"), (None,)]):
+    for delivery in ([(1, "a", "4", "x"), (None,), (None,)], [(1, "00a", "4", "x"), (1, "a", "4", "X"), (None,)]):
         inbox.send(*delivery)
         job = DistinctChanges(folder / "out", ["status"])
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            patch.setattr(sinks, "store", store_and_stop)
+            job.start(inbox.stream).awaitTermination()
         job.start(inbox.stream).awaitTermination()
     assert rows(job.read(), "id", "status") == [(1, "X"), (1, "x"), (None, None)]
 
