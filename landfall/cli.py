@@ -12,9 +12,11 @@ from pyspark.sql import SparkSession
 from landfall.errors import LandfallError
 from landfall.plans.cycle import run_cycle
 from landfall.plans.maintenance import compact_lake
+from landfall.plans.upsert import catch_up, merged_table
 from landfall.queries import all_queries
 from landfall.session import build_session
 from landfall.sources.lake import Feed, Lake
+from landfall.sources.raw_table import RawTable
 from landfall.sources.storage import Folder, store
 from landfall.streaming.ingest import LOAD_INTERVAL, start_ingest
 
@@ -43,13 +45,17 @@ def _cycle(arguments: argparse.Namespace) -> list[str]:
 def _ingest(arguments: argparse.Namespace) -> None:
     """Stream one onboarded table's files into its raw table."""
     lake, feed = _lake_and_feed(arguments)
-    table = lake.raw_table(feed, arguments.folder)
-    if not table.exists():
-        raise LandfallError(f"{arguments.folder} has no raw table yet; run a cycle to onboard it")
+    table = _onboarded_table(lake, feed, arguments.folder)
     landing = Folder(lake.spark, feed.landing_root) / arguments.folder
     start_ingest(table, landing, LOAD_INTERVAL if arguments.follow else None).awaitTermination()
 
 
+def _merge(arguments: argparse.Namespace) -> None:
+    """Bring a stored merged table up to date with a raw table's new loads."""
+    lake, feed = _lake_and_feed(arguments)
+    catch_up(merged_table(Folder(lake.spark, arguments.output)), _onboarded_table(lake, feed, arguments.table))
+
+
 def _compact(arguments: argparse.Namespace) -> None:
     """Compact a feed's raw tables and the shared tables, and print the folders that are no longer read."""
     for path in compact_lake(*_lake_and_feed(arguments)):
@@ -90,6 +96,13 @@ def _lake_and_feed(arguments: argparse.Namespace) -> tuple[Lake, Feed]:
     return Lake(Folder(_session(), arguments.lake)), feed
 
 
+def _onboarded_table(lake: Lake, feed: Feed, name: str) -> RawTable:
+    table = lake.raw_table(feed, name)
+    if not table.exists():
+        raise LandfallError(f"{name} has no raw table yet; run a cycle to onboard it")
+    return table
+
+
 def _named_time(text: str) -> tuple[str, datetime]:
     name, _, time = text.partition("=")
     return name, datetime.fromisoformat(time)
@@ -118,6 +131,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest = add("ingest", _ingest, feed)
     ingest.add_argument("folder", help="the table's folder in the landing zone")
     ingest.add_argument("--follow", action="store_true", help=f"keep loading every {LOAD_INTERVAL}")
+    merge = add("merge", _merge, feed)
+    merge.add_argument("table", help="the raw table's name")
+    merge.add_argument("--output", required=True, help="the merged table's folder")
     add("compact", _compact, feed)
     query = add("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")

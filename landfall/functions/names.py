@@ -44,6 +44,12 @@ def task_of(table_name: Column | str) -> Column:
     return F.concat(table_name, F.lit(TASK_SUFFIX))
 
 
+def table_of_task(task_name: Column | str) -> Column:
+    """The raw table that a load task is named after; null for any other task."""
+    is_load_task = F.endswith(task_name, F.lit(TASK_SUFFIX))
+    return F.when(is_load_task, F.left(task_name, F.length(task_name) - len(TASK_SUFFIX)))
+
+
 def loader_environment(database: Column) -> Column:
     """The database name before its first '_'; empty if it has none."""
     return F.regexp_extract(database, r"\A([^_]*)_", 1)

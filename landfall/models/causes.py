@@ -8,6 +8,7 @@ words around them are common.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.names import table_of_task
 from landfall.functions.runs import TASK_KEY, has_failed, has_retryable_code
 from landfall.operators.skew import computed_once, lookup_join
 
@@ -29,10 +30,12 @@ _VARIABLE_PART = "|".join(
 )
 
 
-def masked(message: Column) -> Column:
+def masked(message: Column, table_name: Column) -> Column:
     """The message on one line without stack frames, quoted values, paths, numbers and table names."""
     without_values = F.regexp_replace(F.regexp_replace(message, _STACK_FRAME, ""), _VARIABLE_PART, PLACEHOLDER)
-    return F.trim(F.regexp_replace(without_values, r"\s+", " "))
+    words = F.split(F.trim(F.regexp_replace(without_values, r"\s+", " ")), " ")
+    own_table = F.nullif(table_name, F.lit(""))
+    return F.array_join(F.transform(words, lambda word: F.when(word == own_table, PLACEHOLDER).otherwise(word)), " ")
 
 
 def learn_templates(shapes: DataFrame) -> DataFrame:
@@ -63,9 +66,10 @@ def group_failures(runs: DataFrame) -> DataFrame:
     Failures without a message can only be told apart by their code.
     """
     unexplained = F.concat_ws(" ", F.lit("(no message)"), "error_code")
+    shape = F.nullif(masked(F.col("error_message"), table_of_task("name")), F.lit(""))
     per_task = computed_once(
         runs.where(has_failed())
-        .groupBy(F.nullif(masked(F.col("error_message")), F.lit("")).alias("shape"), "error_code", *TASK_KEY)
+        .groupBy(shape.alias("shape"), "error_code", *TASK_KEY)
         .agg(
             F.count("*").alias("runs"),
             F.min("scheduled_time").alias("first_seen"),

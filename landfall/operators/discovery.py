@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.names import LOADABLE_ENDING, TASK_SUFFIX, VIEW, is_table_file, table_of, top_folder
+from landfall.functions.names import LOADABLE_ENDING, VIEW, is_table_file, table_of, table_of_task, top_folder
 from landfall.functions.runs import TASK_KEY
 from landfall.operators.catalog import merged_views, raw_objects, raw_tables
 from landfall.operators.files import schema_files
@@ -67,13 +67,12 @@ def wiring_gaps(
     feeds: DataFrame, manifests: DataFrame, files: DataFrame, catalog: DataFrame, runs: DataFrame
 ) -> DataFrame:
     """Tables found in some but not all of manifest, storage, raw schema, load tasks and merged schema."""
-    tasks = runs.where(F.col("name").endswith(TASK_SUFFIX)).select(*TASK_KEY).distinct()
-    task_table = F.upper(F.left("name", F.length("name") - len(TASK_SUFFIX)))
+    tasks = runs.where(table_of_task("name").isNotNull()).select(*TASK_KEY).distinct()
     places = {
         "in_manifest": (newest_entries(manifests), table_of("table_key")),
         "has_files": (files.where(is_table_file(LOADABLE_ENDING)), table_of()),
         "has_raw_table": (raw_tables(feeds, catalog), F.upper("table_name")),
-        "has_task": (runs_of(feeds, computed_once(tasks), spread_by="name"), task_table),
+        "has_task": (runs_of(feeds, computed_once(tasks), spread_by="name"), F.upper(table_of_task("name"))),
         "has_view": (merged_views(feeds, catalog), F.upper("table_name")),
     }
     sightings = (

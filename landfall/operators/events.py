@@ -36,11 +36,17 @@ def latest_events(log: DataFrame) -> DataFrame:
     )
 
 
-def event_times(log: DataFrame, procedure: str, alias: str) -> DataFrame:
-    """``feed_id`` and, as ``alias``, the time of each stamped event of ``procedure``."""
-    name = F.try_variant_get("log_info", "$.SP_NAME", "string")
-    is_wanted = F.isnotnull("event_timestamp") & name.eqNullSafe(procedure)
-    return log.where(is_wanted).select("feed_id", F.col("event_timestamp").alias(alias))
+def procedure_starts(log: DataFrame) -> DataFrame:
+    """``feed_id``, ``procedure`` and ``time`` of each stamped event."""
+    procedure = F.try_variant_get("log_info", "$.SP_NAME", "string")
+    stamped = log.where(F.isnotnull("event_timestamp"))
+    return stamped.select("feed_id", procedure.alias("procedure"), F.col("event_timestamp").alias("time"))
+
+
+def round_starts(log: DataFrame) -> DataFrame:
+    """``feed_id`` and ``start_time`` of each event that opened a load round."""
+    opening = procedure_starts(log).where(F.col("procedure").eqNullSafe(LOAD_PROCEDURE))
+    return opening.select("feed_id", F.col("time").alias("start_time"))
 
 
 def load_start_events(feeds: DataFrame, as_of: datetime) -> DataFrame:

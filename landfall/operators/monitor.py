@@ -23,7 +23,7 @@ from landfall.functions.runs import (
     last_success_time,
 )
 from landfall.operators.catalog import raw_tables
-from landfall.operators.events import LOAD_PROCEDURE, MONITOR_PROCEDURE, event_times
+from landfall.operators.events import LOAD_PROCEDURE, MONITOR_PROCEDURE, procedure_starts, round_starts
 from landfall.operators.latest import latest_by
 from landfall.operators.ordered import as_of_join, running_max
 from landfall.operators.skew import computed_once, lookup_join
@@ -45,7 +45,7 @@ def runs_of(feeds: DataFrame, runs: DataFrame, spread_by: str = "run_id") -> Dat
 
 def newest_rounds(feeds: DataFrame, log: DataFrame) -> DataFrame:
     """``feeds`` with the ``start_time`` of their newest round, null if they never had one."""
-    starts = event_times(log, LOAD_PROCEDURE, "time").groupBy("feed_id").agg(F.max("time").alias("start_time"))
+    starts = round_starts(log).groupBy("feed_id").agg(F.max("start_time").alias("start_time"))
     return computed_once(feeds.join(starts, "feed_id", "left"))
 
 
@@ -146,7 +146,7 @@ def missing_tasks(rounds: DataFrame, catalog: DataFrame, runs: DataFrame) -> Dat
 
 def polls(feeds: DataFrame, log: DataFrame, catalog: DataFrame, runs: DataFrame) -> DataFrame:
     """After how many polls of the newest round every expected task had started, if within the budget."""
-    polled = computed_once(_with_first_poll(feeds, log))
+    polled = computed_once(feeds.join(_first_polls(log), "feed_id"))
     poll_numbers = range(1, MAX_POLLS + 1)
     lag = F.col("query_start_time") - F.col("first_poll")
     seen_by_poll = [F.count_if(F.col("lag") <= F.lit(POLL_INTERVAL * (poll - 1))) for poll in poll_numbers]
@@ -178,7 +178,7 @@ def polls(feeds: DataFrame, log: DataFrame, catalog: DataFrame, runs: DataFrame)
 def round_history(feeds: DataFrame, log: DataFrame, runs: DataFrame) -> DataFrame:
     """Every past round with its runs, tasks, finally failed tasks and end."""
     load_round = ["feed_id", "start_time"]
-    starts = computed_once(event_times(log, LOAD_PROCEDURE, "start_time").distinct())
+    starts = computed_once(round_starts(log).distinct())
     feed_runs = runs_of(feeds, runs.where(has_left_schedule())).select(
         "feed_id", "name", "scheduled_time", *RUN_ORDER, has_failed().alias("failed")
     )
@@ -213,15 +213,14 @@ def _round_runs(rounds: DataFrame, runs: DataFrame) -> DataFrame:
     return feed_runs.where(F.col("scheduled_time") >= F.col("start_time"))
 
 
-def _with_first_poll(feeds: DataFrame, log: DataFrame) -> DataFrame:
-    """The feeds that have a round, with when its monitor first looked; the start if it never logged that."""
-    started = newest_rounds(feeds, log).where(F.isnotnull("start_time"))
-    monitors = computed_once(event_times(log, MONITOR_PROCEDURE, "first_poll").distinct())
-    first_polls = (
-        lookup_join(monitors, started, ["feed_id"], spread_by=["first_poll"])
-        .where(F.col("first_poll") >= F.col("start_time"))
-        .groupBy("feed_id")
-        .agg(F.min("first_poll").alias("first_poll"))
+def _first_polls(log: DataFrame) -> DataFrame:
+    """Each feed's newest start and when its monitor first looked; the start itself if it never logged that."""
+    procedure, time = F.col("procedure"), F.col("time")
+    events = computed_once(procedure_starts(log).distinct())
+    starts = events.groupBy("feed_id").agg(F.max(F.when(procedure == LOAD_PROCEDURE, time)).alias("start_time"))
+    poll = F.when((procedure == MONITOR_PROCEDURE) & (time >= F.col("start_time")), time)
+    return (
+        lookup_join(events, starts.dropna(), ["feed_id"], spread_by=["time"])
+        .groupBy("feed_id", "start_time")
+        .agg(F.coalesce(F.min(poll), "start_time").alias("first_poll"))
     )
-    polled = started.join(first_polls, "feed_id", "left")
-    return polled.withColumn("first_poll", F.coalesce("first_poll", "start_time"))

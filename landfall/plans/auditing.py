@@ -68,7 +68,7 @@ def audit_feed(lake: Lake, feed: Feed, manifest: DataFrame, as_of: datetime) ->
 
 def _stored_beats(lake: Lake, feed: Feed) -> DataFrame:
     table = lake.raw_table(feed, HEARTBEAT_TABLE)
-    if not table.exists():
+    if not table.exists() or "createtime" not in table.state().schema.names:
         return local_frame(lake.spark, [], SCHEMAS["heartbeat"])
     beats = table.read()
     is_zoned = isinstance(beats.schema["createtime"].dataType, TimestampType)

@@ -16,7 +16,7 @@ from landfall.plans.onboarding import onboard_feed
 from landfall.plans.views import publish_views
 from landfall.sources.lake import Feed, Lake
 from landfall.sources.landing import MANIFEST_FILE, read_manifest
-from landfall.sources.storage import Folder, materialize, scratch_scope
+from landfall.sources.storage import Folder, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -56,14 +56,14 @@ def run_cycle(lake: Lake, feed: Feed, as_of: datetime | None = None) -> CycleRep
 
 
 def fetch_manifest(lake: Lake, feed: Feed, as_of: datetime) -> DataFrame:
-    """A fixed copy of the feed's manifest. Raises if it isn't a JSON object, which would audit nothing.
+    """Store and return a snapshot of the feed's manifest. Raises unless it is a JSON object.
 
     The source keeps rewriting the file, and only counts stated before a load can be held against it.
     """
     root = Folder(lake.spark, feed.landing_root)
     if not (root / MANIFEST_FILE).exists():
         raise LandfallError(f"{feed.landing_root} has no {MANIFEST_FILE}")
-    manifest = materialize(read_manifest(root, feed.feed_id, as_of))
+    manifest = lake.manifests.append(read_manifest(root, feed.feed_id, as_of))
     if manifest.where(members(F.col("body")).isNotNull()).isEmpty():
         raise LandfallError(f"{feed.landing_root}/{MANIFEST_FILE} isn't a JSON object")
     return manifest

@@ -71,6 +71,8 @@ def run_tasks(
 
 
 def _run_task(lake: Lake, feed: Feed, task: Row, check: TaskCheck | None) -> dict:
+    # Under the fair scheduler, a pool of its own keeps a small load from queueing behind a huge one.
+    lake.spark.sparkContext.setLocalProperty("spark.scheduler.pool", task.name)
     run = task.asDict() | {"run_id": secrets.randbits(63), "query_start_time": utc_now()}
     try:
         table = lake.raw_table(feed, task.table_name)

@@ -8,6 +8,7 @@ from landfall.functions.names import quoted
 from landfall.operators.latest import latest_by
 from landfall.operators.merge import merged_columns
 from landfall.sources.keyed_table import KeyedTable
+from landfall.sources.raw_table import RawTable
 from landfall.sources.storage import Folder
 
 
@@ -33,3 +34,10 @@ def upsert_changes(table: KeyedTable, changes: DataFrame, version: int | None =
         candidates = candidates.unionByName(rivals, allowMissingColumns=True)
     winners = latest_by(candidates, [ID], [*order, "_is_stored"])
     table.upsert(winners.where(~F.col("_is_stored")).drop("_is_stored"), version)
+
+
+def catch_up(table: KeyedTable, raw: RawTable) -> None:
+    """Upsert the loads that ``raw`` got since the last call, reading no others. Load numbers serve as versions."""
+    if unseen := raw.read_loads(first=table.next_version()):
+        changes, last_load = unseen
+        upsert_changes(table, changes, version=last_load)

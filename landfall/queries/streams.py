@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed with a whole table in several deliveries and restarted between them."""
+"""The streaming jobs, each fed with whole tables in several batches."""
 
 from datetime import datetime
 from functools import partial
@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.functions.changes import ARRIVAL, COMMIT_MS, DELETE_FLAG, ID, OPERATION, REQUIRED_COLUMNS, SENT_MS
 from landfall.operators.merge import stack_tables
 from landfall.queries import sql_fragments as sql
-from landfall.sources.dataset import PERIOD_END, read_change_tables, read_table, read_tables
-from landfall.sources.replay import replay
+from landfall.sources.dataset import CHANGE_TABLES, PERIOD_END, read_tables
+from landfall.sources.replay import Recording, replay
 from landfall.sources.storage import Folder
 from landfall.streaming.changes import ChangeWindows, DistinctChanges, LiveTotals, MergedRecords, VersionHistory
 from landfall.streaming.operations import HeartbeatUptime, LoadedRowCounts, OverdueFiles, TaskBoard
@@ -19,7 +19,7 @@ from landfall.streaming.operations import HeartbeatUptime, LoadedRowCounts, Over
 def stream_merged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored merged table of the accounts, updated with each batch of changes."""
     job = MergedRecords(Folder.scratch(spark))
-    replay(job.start, read_table(spark, data_dir, "account_changes"))
+    replay(job.start, Recording(spark, data_dir, "account_changes"))
     values = ["publicid", "createtime", "parentid", "accountname", "segment"]
     return job.read().select(ID, ARRIVAL, OPERATION, *values, DELETE_FLAG)
 
@@ -34,7 +34,7 @@ FROM {sql.latest_changes("account_changes")}
 def stream_dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coverage change exactly once, although the source delivers some again."""
     job = DistinctChanges(Folder.scratch(spark), ["policyid", "patterncode", "limitamount"])
-    replay(job.start, read_table(spark, data_dir, "coverage_changes"))
+    replay(job.start, Recording(spark, data_dir, "coverage_changes"))
     return job.read()
 
 
@@ -47,12 +47,12 @@ FROM coverage_changes
 def stream_change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change volume and delivery delay per table in five-minute periods, from three streams."""
     job = ChangeWindows(Folder.scratch(spark))
-    tables = read_change_tables(spark, data_dir)
 
     def start(*streams: DataFrame) -> StreamingQuery:
-        return job.start(stack_tables(dict(zip(tables, streams))))
+        return job.start(stack_tables(dict(zip(CHANGE_TABLES, streams))))
 
-    replay(start, *[changes.select(OPERATION, COMMIT_MS, SENT_MS) for changes in tables.values()])
+    columns = [OPERATION, COMMIT_MS, SENT_MS]
+    replay(start, *[Recording(spark, data_dir, name, columns) for name in CHANGE_TABLES.values()])
     return job.read()
 
 
@@ -69,7 +69,7 @@ FROM {sql.ALL_CHANGES} WHERE gwcbi___payload_ts_ms IS NOT NULL GROUP BY ALL
 def stream_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored history of the coverages, with late changes spliced into their validity periods."""
     job = VersionHistory(Folder.scratch(spark), ["policyid", "limitamount"])
-    replay(job.start, read_table(spark, data_dir, "coverage_changes"))
+    replay(job.start, Recording(spark, data_dir, "coverage_changes"))
     return job.read().drop("sequence")
 
 
@@ -85,7 +85,7 @@ def stream_live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live policies and their premium per product and status, corrected by each update and delete."""
     groups, amount = ["productcode", "status"], "totalpremium"
     job = LiveTotals(Folder.scratch(spark), groups, amount)
-    replay(job.start, read_table(spark, data_dir, "policy_changes").select(ARRIVAL, *REQUIRED_COLUMNS, *groups, amount))
+    replay(job.start, Recording(spark, data_dir, "policy_changes", [ARRIVAL, *REQUIRED_COLUMNS, *groups, amount]))
     return job.read().withColumnsRenamed({"n_records": "n_policies", "total": "total_premium"})
 
 
@@ -99,7 +99,7 @@ FROM {sql.live_records("policy_changes")} GROUP BY ALL
 def stream_heartbeat_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken spans in which each feed was alive, tracked from the heartbeat stream."""
     job = HeartbeatUptime(Folder.scratch(spark))
-    replay(job.start, read_table(spark, data_dir, "heartbeat"))
+    replay(job.start, Recording(spark, data_dir, "heartbeat"))
     return job.read()
 
 
@@ -120,7 +120,7 @@ FROM spans GROUP BY feed_id, span
 def stream_task_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of each load task's latest state, from the stream of runs."""
     job = TaskBoard(Folder.scratch(spark))
-    replay(job.start, read_table(spark, data_dir, "task_history"))
+    replay(job.start, Recording(spark, data_dir, "task_history"))
     return job.read()
 
 
@@ -136,9 +136,9 @@ QUALIFY row_number() OVER (task ORDER BY {sql.LATEST_RUN_FIRST}) = 1
 
 def stream_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of loaded rows per table folder, held against the newest manifest."""
-    loads, files, manifests = read_tables(spark, data_dir, "load_history", "stage_files", "manifests")
+    files, manifests = read_tables(spark, data_dir, "stage_files", "manifests")
     job = LoadedRowCounts(Folder.scratch(spark))
-    replay(partial(job.start, files=files), loads)
+    replay(partial(job.start, files=files), Recording(spark, data_dir, "load_history"))
     return job.read(manifests)
 
 
@@ -153,9 +153,9 @@ LEFT JOIN {sql.NEWEST_ENTRIES} e ON e.feed_id = c.feed_id AND table_key = folder
 
 def stream_overdue_files(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:
     """Alerts on files not loaded within a day, from the streams of landed files and of loads."""
-    files, loads = read_tables(spark, data_dir, "stage_files", "load_history")
+    files = Recording(spark, data_dir, "stage_files", ["file_id", "feed_id", "relative_path", "last_modified"])
     job = OverdueFiles(Folder.scratch(spark))
-    replay(job.start, files.drop("footer"), loads)
+    replay(job.start, files, Recording(spark, data_dir, "load_history"))
     job.raise_alerts(as_of)
     return job.read()
 

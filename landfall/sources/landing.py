@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from landfall.functions.clock import epoch_millis, from_epoch_millis, instant
@@ -77,11 +78,15 @@ def read_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*_patterns(uris), recursiveFileLookup=True)
 
 
+def file_stream_reader(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of file streams that takes every file, however old it is when it appears."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_files(folder: Folder, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of a folder's Parquet files as a stream, however old a file is when it appears."""
-    reader = folder.spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The rows of a folder's Parquet files at any depth, as a stream."""
+    reader = file_stream_reader(folder.spark, schema, files_per_batch)
     return reader.parquet(folder.pattern, recursiveFileLookup=True, pathGlobFilter=f"*{LOADABLE_ENDING}")
 
 

@@ -76,6 +76,18 @@ class RawTable:
         state = self.state()
         return self._generation(state).read_parquet(state.schema)
 
+    def read_loads(self, first: int) -> tuple[DataFrame, int] | None:
+        """The rows of the loads from number ``first`` on, and the last one's number; ``None`` without any.
+
+        A rewrite unites all loads before it under the last one's number, so earlier rows may come along.
+        """
+        state = self.state()
+        if state.load_no < max(first, 1):
+            return None
+        generation = self._generation(state)
+        loads = [f"{generation.pattern}/{load}" for load in generation.names() if first <= int(load) <= state.load_no]
+        return self.folder.spark.read.schema(state.schema).parquet(*loads, recursiveFileLookup=True), state.load_no
+
     def loaded_files(self) -> DataFrame:
         """The ledger: the ``file_uri`` of every file whose rows the table holds."""
         return self._ledger(self.state())

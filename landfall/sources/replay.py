@@ -1,38 +1,60 @@
 """Feeding stored tables to streaming jobs, to backfill them or to rehearse them on past data."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.sources.landing import stream_files
+from landfall.sources.dataset import read_table, table_path
+from landfall.sources.landing import file_stream_reader, stream_files
 from landfall.sources.storage import Folder
 
-DELIVERIES = 3
+BATCHES = 3
 
 
-def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = DELIVERIES) -> None:
-    """Send all rows of ``tables`` through a streaming job in several deliveries.
+class Recording:
+    """All rows of an exported table, or some of its ``columns``, as a ``stream`` of several batches.
 
-    ``start`` gets one stream per table and starts a query that ends when it has caught up. It is called
-    anew for every delivery, so the job resumes from its checkpoint as it would under a scheduler. Rows
-    are dealt to the deliveries by hash, hence out of order.
+    A table of enough files is streamed where it lies. The rows of any other are dealt by hash, hence out
+    of order, to deliveries in scratch space that reach the stream one by one.
     """
-    folders = [_deal(table, deliveries) for table in tables]
-    streams = [stream_files(folder / "arrived", table.schema) for folder, table in zip(folders, tables)]
-    for delivery in range(deliveries):
-        for folder in folders:
-            waiting = folder / f"waiting/delivery={delivery}"
-            if waiting.exists():
-                waiting.move_to(folder / f"arrived/{delivery}")
-        start(*streams).awaitTermination()
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)):
+        table = read_table(spark, data_dir, name)
+        n_files = len(table.inputFiles())
+        self._copy = None if n_files >= BATCHES else _deal(table.select(*columns))
+        if self._copy:
+            self.stream = stream_files(self._copy / "arrived", table.select(*columns).schema)
+        else:
+            reader = file_stream_reader(spark, table.schema, files_per_batch=math.ceil(n_files / BATCHES))
+            self.stream = reader.parquet(table_path(data_dir, name)).select(*columns)
+
+    def deliver(self, number: int) -> bool:
+        """Let delivery ``number`` arrive, and tell whether there is such a one."""
+        if not (self._copy and (waiting := self._copy / f"waiting/delivery={number}").exists()):
+            return False
+        waiting.move_to(self._copy / f"arrived/{number}")
+        return True
+
+
+def replay(start: Callable[..., StreamingQuery], *recordings: Recording) -> None:
+    """Send ``recordings`` through a streaming job.
+
+    ``start`` gets their streams and starts a query that ends when it has caught up. It is called anew for
+    every delivery, so the job resumes from its checkpoint as it would under a scheduler.
+    """
+    for number in range(BATCHES):
+        arrivals = [recording.deliver(number) for recording in recordings]
+        if number == 0 or any(arrivals):
+            start(*[recording.stream for recording in recordings]).awaitTermination()
 
 
-def _deal(table: DataFrame, deliveries: int) -> Folder:
+def _deal(table: DataFrame) -> Folder:
     folder = Folder.scratch(table.sparkSession)
     waiting, arrived = folder / "waiting", (folder / "arrived").create()
-    dealt = table.withColumn("delivery", F.pmod(F.xxhash64(*table.columns), F.lit(deliveries)))
+    dealt = table.withColumn("delivery", F.pmod(F.xxhash64(*table.columns), F.lit(BATCHES)))
     dealt.write.partitionBy("delivery").parquet(waiting.path)
     if not waiting.names():
         # Without any file the job would see no batch, and so never create its output.

@@ -109,5 +109,5 @@ def test_an_audit_keeps_breaching_readings_records_none_for_silent_feeds_and_rep
     ]
     assert rows(lake.audit.read().groupBy("feed_id").agg(F.sum("audit_diff"))) == [(1, 0), (2, 13)]
     (_, breach), (_, silence) = rows(lake.errors.read(), "feed_id", "message")
-    assert "4 tables" in breach and "B audit_diff: 5" in breach
+    assert "manifest: 4." in breach and "B audit_diff: 5" in breach
     assert "STALE" in silence

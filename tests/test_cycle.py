@@ -17,6 +17,7 @@ from landfall.plans.loading import load_new_files, run_load_round
 from landfall.plans.maintenance import compact
 from landfall.plans.monitoring import MAX_RESTARTS, supervise_round
 from landfall.plans.onboarding import onboard, onboard_feed
+from landfall.plans.upsert import merged_table
 from landfall.plans.views import publish_views, view_name
 from landfall.queries.history import policies_as_of
 from landfall.sources.dataset import read_tables
@@ -189,6 +190,8 @@ def test_the_command_line_runs_the_jobs_and_exits_with_their_errors(spark, lake,
     source.beat(spark)
     assert main(["ingest", "pc_unknown", *feed]) == 1
     assert main(["ingest", "heartbeat", *feed]) == 0
+    assert main(["merge", "heartbeat", "--output", (lake.root / "beats").path, *feed]) == 0
+    assert merged_table(lake.root / "beats").read().count() == 1
     assert main(["compact", *feed]) == 0
     assert "HEARTBEAT/00000000" in capsys.readouterr().out
     assert spark.table("cli__raw.heartbeat").count() == 2

@@ -120,6 +120,21 @@ def test_a_type_conflict_or_a_damaged_file_fails_the_whole_load_until_it_is_mend
     assert load_new_files(table, landing) == 2
 
 
+@pytest.mark.parametrize(
+    ("error", "code"),
+    [
+        (RuntimeError("Job aborted due to stage failure: ExecutorLostFailure"), errors.RETRYABLE_CODE),
+        (RuntimeError("[FAILED_READ_FILE.CANNOT_READ_FILE_FOOTER] SocketTimeoutException"), errors.RETRYABLE_CODE),
+        (ConcurrentWriteError(), errors.RETRYABLE_CODE),
+        (PermissionError("Permission denied"), errors.ACCESS_DENIED_CODE),
+        (ValueError("anything else"), errors.UNKNOWN_CODE),
+    ],
+)
+def test_only_passing_trouble_gets_the_retryable_code(error, code):
+    # The error texts are made up for the test.
+    assert errors.error_code_of(error) == code
+
+
 def test_readers_never_see_an_unfinished_load_even_if_its_files_stay_behind(land, landing, table):
     land("a.snappy.parquet", id=[1])
 

@@ -75,14 +75,18 @@ def test_messages_from_one_template_form_one_group(spark):
         ("1", "Lease 9 was revoked"),
         ("2", "Value 'a b' in s3://bucket/t/1.parquet isn't valid\nCaused by: overflow"),
         ("2", "Value '' in /tmp/2.parquet isn't valid\nCaused by: overflow"),
+        ("4", "Cannot open PC_POLICY"),
+        ("4", "Cannot open HEARTBEAT"),
         ("5", " "),
         (None, None),
     ]
-    runs = [(no, f"T{no}", "DB", "RAW", "FAILED", code, text, NOON) for no, (code, text) in enumerate(failures)]
+    task = ("HEARTBEAT_COPY_TASK", "DB", "RAW")
+    runs = [(no, *task, "FAILED", code, text, NOON) for no, (code, text) in enumerate(failures)]
     groups = causes.group_failures(frame(spark, SCHEMAS["task_history"], *runs))
     assert rows(groups, "cause", "error_code", "n_runs") == [
         ("(no message)", None, 1),
         ("(no message) 5", "5", 1),
+        ("Cannot open <*>", "4", 2),
         ("Lease <*> was revoked", "1", 1),
         ("Role <*> may not write to <*>", "3", 4),
         ("Value <*> in <*> isn't valid Caused by: overflow", "2", 2),

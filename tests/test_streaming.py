@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from landfall.sources.dataset import SCHEMAS
 from landfall.sources.keyed_table import KeyedTable
 from landfall.sources.landing import stream_files
+from landfall.sources.replay import BATCHES, Recording, replay
 from landfall.sources.storage import Folder, store
 from landfall.streaming import sinks
 from landfall.streaming.changes import DistinctChanges, LiveTotals, MergedRecords, VersionHistory
@@ -53,6 +54,19 @@ def run_with_stop(monkeypatch):
     return run
 
 
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_a_replay_sends_every_row_once_in_several_batches(spark, folder, n_files):
+    spark.range(0, 90, 1, n_files).write.parquet((folder / "numbers.parquet").path)
+    batches = []
+
+    def start(stream):
+        return sinks.for_each_batch(stream, lambda batch, _: batches.append(rows(batch)), folder / "out", None)
+
+    replay(start, Recording(spark, folder.path, "numbers"))
+    assert len(batches) == BATCHES
+    assert sorted(row for batch in batches for row in batch) == [(number,) for number in range(90)]
+
+
 def test_merged_records_ignore_a_late_lower_sequence(folder, run_with_stop):
     inbox, job = Inbox(folder / "in", CHANGE_SCHEMA), MergedRecords(folder / "out")
     inbox.send((1, "9", "1"), (2, "1", "2", "old"))

@@ -3,9 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.plans.upsert import merged_table, upsert_changes
+from landfall.operators.merge import merged
+from landfall.plans.loading import load_new_files
+from landfall.plans.maintenance import compact
+from landfall.plans.upsert import catch_up, merged_table, upsert_changes
 from landfall.sources import keyed_table
 from landfall.sources.keyed_table import KeyedTable
+from landfall.sources.raw_table import RawTable
 from tests.support import changes, frame, physical_plan, rows
 
 
@@ -52,3 +56,23 @@ def test_the_merged_table_takes_on_added_columns(spark, folder):
     upsert_changes(table, changes(spark, (1, "1", "2")))
     upsert_changes(table, changes(spark, (2, "1", "2"), first_arrival=2).withColumn("channel", F.lit("web")))
     assert rows(table.read(), "id", "channel") == [(1, None), (2, "web")]
+
+
+def test_catching_up_with_a_raw_table_reads_only_new_loads_and_equals_its_view(spark, folder):
+    raw, landing, table = RawTable(folder / "raw"), folder / "landing", merged_table(folder / "merged")
+
+    def load(*values):
+        changes(spark, *values).coalesce(1).write.mode("append").parquet(landing.path)
+        load_new_files(raw, landing)
+
+    load((1, "5", "2", "first"), (2, "5", "2", "first"))
+    catch_up(table, raw)
+    catch_up(table, raw)
+    load((1, "6", "4", "second"))
+    unseen, _ = raw.read_loads(first=table.next_version())
+    assert rows(unseen, "status") == [("second",)]
+
+    compact(raw)
+    load((2, "4", "4", "late"), (3, "1", "1"))
+    catch_up(table, raw)
+    assert rows(table.read().drop("sequence")) == rows(merged(raw.read()))
