@@ -25,24 +25,22 @@ def run_audit(
     beats: DataFrame,
     manifests: DataFrame,
     catalog: DataFrame,
+    earlier_readings: DataFrame,
     as_of: datetime,
-    earlier_readings: DataFrame | None = None,
 ) -> DataFrame:
     """Audit any number of feeds and return one result for each.
 
     Nothing is recorded for a feed whose heartbeat is missing or stale, since its manifest can't be
-    trusted. The others' readings are appended first and judged afterwards, together with the lake's
-    older readings and ``earlier_readings`` from elsewhere, so a breach leaves its evidence behind. Every
-    feed that isn't balanced is reported as an error.
+    trusted. The others' readings are appended first and judged afterwards, together with
+    ``earlier_readings``, so a breach leaves its evidence behind. Every feed that isn't balanced is
+    reported as an error.
     """
     is_silent = F.col("status").isin(heartbeat.NO_HEARTBEAT, heartbeat.STALE)
     silent = materialize(heartbeat.freshness(feeds, beats, as_of).where(is_silent).select("feed_id", "status"))
     alive = feeds.join(silent, "feed_id", "left_anti")
     appended = lake.audit.append(audit.take_readings(alive, manifests, catalog, as_of))
 
-    history = lake.audit.read()
-    if earlier_readings is not None:
-        history = history.unionByName(earlier_readings, allowMissingColumns=True)
+    history = appended.unionByName(earlier_readings, allowMissingColumns=True)
     judged = (
         audit.breach_report(alive, audit.breaches(alive, history, beyond_percent_range=True))
         .join(appended.groupBy("feed_id").count(), "feed_id", "left")
@@ -61,8 +59,9 @@ def run_audit(
 
 def audit_feed(lake: Lake, feed: Feed, manifest: DataFrame, as_of: datetime) -> Row:
     """Audit one feed against its raw tables in the lake, and return its result."""
-    feeds = feed.as_frame(lake.spark)
-    (result,) = run_audit(lake, feeds, _stored_beats(lake, feed), manifest, lake.catalog(feed), as_of).collect()
+    feeds, beats = feed.as_frame(lake.spark), _stored_beats(lake, feed)
+    earlier = lake.audit.read().where(feed.has_id())
+    (result,) = run_audit(lake, feeds, beats, manifest, lake.catalog(feed), earlier, as_of).collect()
     return result
 
 

@@ -49,9 +49,8 @@ def run_cycle(lake: Lake, feed: Feed, as_of: datetime | None = None) -> CycleRep
     except MissingColumnsError as error:
         lake.report_errors("views", feed.as_frame(lake.spark).withColumn("message", F.lit(str(error))), as_of)
 
-    is_own = F.col("feed_id") == feed.feed_id
-    readings = lake.audit.read().where(is_own & (F.col("target_load_timestamp") == instant(as_of)))
-    errors = lake.errors.read().where(is_own & (F.col("as_of") == instant(as_of)))
+    readings = lake.audit.read().where(feed.has_id() & (F.col("target_load_timestamp") == instant(as_of)))
+    errors = lake.errors.read().where(feed.has_id() & (F.col("as_of") == instant(as_of)))
     return CycleReport(created, verdict, audit_result, readings, errors)
 
 

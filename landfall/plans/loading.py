@@ -62,7 +62,7 @@ def run_tasks(
     A task that fails is recorded and doesn't stop the others. ``check`` gets each task's name and new
     rows before they are published, and fails the task by raising.
     """
-    registered = lake.load_tasks.read().where(feed.owns_row()).collect()
+    registered = lake.load_tasks.read().where(feed.has_raw_schema()).collect()
     tasks = [task for task in registered if names is None or task.name in names]
     scheduled = {"scheduled_time": utc_now()}
     outcomes = concurrently(lake.spark, [partial(_run_task, lake, feed, task, check) for task in tasks])

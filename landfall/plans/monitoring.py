@@ -52,9 +52,10 @@ def supervise_round(lake: Lake, feed: Feed, as_of: datetime, check: TaskCheck |
     """
     feeds = feed.as_frame(lake.spark)
     lake.event_log.append(monitor_start_events(feeds, utc_now()))
-    rounds, catalog = monitor.newest_rounds(feeds, lake.event_log.read()), lake.catalog(feed)
+    rounds = monitor.newest_rounds(feeds, lake.event_log.read().where(feed.has_id()))
+    catalog = lake.catalog(feed)
     for restarts_left in reversed(range(MAX_RESTARTS + 1)):
-        runs = lake.task_history.read()
+        runs = lake.task_history.read().where(feed.has_raw_schema())
         verdicts = monitor.verdicts(rounds, catalog, runs)
         (verdict,) = verdicts.collect()
         if verdict.status != monitor.RETRY or not restarts_left:

@@ -76,7 +76,7 @@ def onboard_feed(lake: Lake, feed: Feed, manifest: DataFrame, as_of: datetime) -
 def create_registered_tables(lake: Lake, feed: Feed) -> list[str]:
     """Give storage and a catalog entry to the feed's registered tables that have none; return their names."""
     created = []
-    for definition in lake.table_definitions.read().where(feed.owns_row()).collect():
+    for definition in lake.table_definitions.read().where(feed.has_raw_schema()).collect():
         table = lake.raw_table(feed, definition.table_name)
         if not table.exists():
             table.create(StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in definition.columns)))

@@ -16,6 +16,7 @@ RECOMMENDED_SETTINGS = {
     "spark.scheduler.mode": "FAIR",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "512",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,9 +25,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On one machine, small jobs spend their time zeroing large memory pages and forking for file renames.
+# On one machine, small jobs lose time to large memory pages, many listing tasks and a fork per file rename.
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),

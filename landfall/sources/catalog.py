@@ -11,6 +11,7 @@ from landfall.functions.names import BASE_TABLE, VIEW, quoted
 from landfall.sources.storage import Folder
 
 _DEFINED_AT = "landfall.defined_at"
+_FOLDER = "landfall.folder"
 _ROW_COUNT = "landfall.row_count"
 
 
@@ -27,24 +28,29 @@ def create_namespace(namespace: str, location: Folder) -> None:
 def register_table(
     name: str, location: Folder, schema: StructType, defined_at: datetime, row_count: int | None = None
 ) -> None:
-    """Make ``name`` an external table over the Parquet files in ``location``, as they are now."""
+    """Make ``name`` an external table over the Parquet files in ``location``, as they are now.
+
+    ``defined_at`` must change whenever ``schema`` does. An entry that is up to date is left alone, because
+    Spark lists all of a table's files whenever it is created, moved or refreshed.
+    """
     spark = location.spark
-    stated = {_DEFINED_AT: defined_at.isoformat(), _ROW_COUNT: "" if row_count is None else str(row_count)}
-    properties = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in stated.items())
-    if spark.catalog.tableExists(name):
-        if _DEFINED_AT not in dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()):
-            raise LandfallError(f"{name} already exists and isn't a raw table")
-        if spark.table(name).schema == schema:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(location.path)}")
-            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({properties})")
+    wanted = {_DEFINED_AT: defined_at.isoformat(), _FOLDER: location.path, _ROW_COUNT: str(row_count)}
+    properties = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in wanted.items())
+    stored = _stored_properties(spark, name)
+    if stored.get(_DEFINED_AT) != wanted[_DEFINED_AT]:
+        if stored:
+            # Parquet tables can't change a column's type. Dropping an external table leaves its files alone.
+            spark.sql(f"DROP TABLE {name}")
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup true) "
+            f"LOCATION {_text(location.path)} TBLPROPERTIES ({properties})"
+        )
+    elif not wanted.items() <= stored.items():
+        if stored[_FOLDER] == location.path:
             spark.catalog.refreshTable(name)
-            return
-        # Parquet tables can't change a column's type. Dropping an external table leaves its files alone.
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup true) "
-        f"LOCATION {_text(location.path)} TBLPROPERTIES ({properties})"
-    )
+        else:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(location.path)}")
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({properties})")
 
 
 def describe_namespace(spark: SparkSession, namespace: str, database: str, schema: str) -> DataFrame:
@@ -71,5 +77,15 @@ def describe_namespace(spark: SparkSession, namespace: str, database: str, schem
     )
 
 
+def _stored_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties of a registered table; none if it is absent. Raises if it is someone else's."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    if _DEFINED_AT not in properties:
+        raise LandfallError(f"{name} already exists and isn't a raw table")
+    return properties
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

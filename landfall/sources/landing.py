@@ -57,25 +57,27 @@ def newest_change_file(folder: Folder) -> Row | None:
     return list_files(folder, INFERABLE_ENDING).orderBy(F.desc("last_modified"), "relative_path").first()
 
 
-def schema_of_files(spark: SparkSession, uris: Sequence[str]) -> StructType:
-    """The evolved schema of some Parquet files, whose footers the executors read in parallel.
+def read_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """The rows of some Parquet files in a schema that holds them all. The executors read the footers.
 
     Spark merges footers only while their types are equal. Where they aren't, the files are halved until
     they are; sorted paths keep the files of one schema version together, so that takes few steps.
     """
+    uris = sorted(uris)
+    paths = [literal_pattern(unquote(uri)) for uri in uris]
     try:
-        return fold_case(spark.read.parquet(*_patterns(uris), mergeSchema=True, recursiveFileLookup=True).schema)
+        return spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
     except (Py4JJavaError, PySparkException) as error:
         if len(uris) == 1 or "CANNOT_MERGE" not in str(error):
             raise
     middle = len(uris) // 2
-    return evolve(schema_of_files(spark, uris[:middle]), schema_of_files(spark, uris[middle:]))
+    schema = evolve(schema_of_files(spark, uris[:middle]), schema_of_files(spark, uris[middle:]))
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
-def read_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """The rows of some Parquet files in their evolved schema."""
-    schema = schema_of_files(spark, sorted(uris))
-    return spark.read.schema(schema).parquet(*_patterns(uris), recursiveFileLookup=True)
+def schema_of_files(spark: SparkSession, uris: Sequence[str]) -> StructType:
+    """The columns of a table that holds some Parquet files."""
+    return fold_case(read_files(spark, uris).schema)
 
 
 def file_stream_reader(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:
@@ -88,7 +90,3 @@ def stream_files(folder: Folder, schema: StructType, files_per_batch: int | None
     """The rows of a folder's Parquet files at any depth, as a stream."""
     reader = file_stream_reader(folder.spark, schema, files_per_batch)
     return reader.parquet(folder.pattern, recursiveFileLookup=True, pathGlobFilter=f"*{LOADABLE_ENDING}")
-
-
-def _patterns(uris: Sequence[str]) -> list[str]:
-    return [literal_pattern(unquote(uri)) for uri in uris]

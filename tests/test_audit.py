@@ -100,7 +100,7 @@ def test_an_audit_keeps_breaching_readings_records_none_for_silent_feeds_and_rep
     beats = frame(spark, SCHEMAS["heartbeat"], (1, NOW), (2, NOW), (3, NOW - timedelta(hours=1)))
     catalog = frame(spark, SCHEMAS["catalog_tables"], *tables)
 
-    results = run_audit(lake, feeds(spark, 3), beats, snapshots(spark, body, body, body), catalog, NOW)
+    results = run_audit(lake, feeds(spark, 3), beats, snapshots(spark, *[body] * 3), catalog, lake.audit.read(), NOW)
 
     assert rows(results) == [
         (1, "BALANCED", 4, 0, ""),

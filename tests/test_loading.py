@@ -95,6 +95,21 @@ def test_columns_match_by_name_and_are_added_and_widened(land, landing, table, m
     assert sorted(table.read().columns) == ["added", "gone", "n", "price", "rate"]
 
 
+def test_files_that_differ_only_in_the_case_of_their_columns_load_together(land, landing, table):
+    land("a.snappy.parquet", id=[1], Name=["a"])
+    land("b.snappy.parquet", NAME=["b"], ID=[2])
+    load_new_files(table, landing)
+    assert rows(table.read(), "id", "name") == [(1, "a"), (2, "b")]
+
+
+def test_earlier_rows_stay_readable_when_a_nested_column_gains_and_widens_fields(land, landing, table):
+    land("a.snappy.parquet", limits=pa.array([{"Low": 1}], pa.struct([("Low", pa.int32())])))
+    load_new_files(table, landing)
+    land("b.snappy.parquet", limits=[{"high": "x", "low": 2**40}])
+    load_new_files(table, landing)
+    assert rows(table.read(), "limits.low", "limits.high") == [(1, None), (2**40, "x")]
+
+
 def test_nested_columns_evolve_too():
     members = ("a: int", "A: bigint, b: date", "a: bigint, b: date")
     old, new, both = (StructType.fromDDL(f"s array<struct<{fields}>>") for fields in members)
