@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from landfall.functions.ordering import as_column, sort_key
 from landfall.operators.latest import latest_by
-from landfall.operators.skew import MAX_SLICES, SAMPLES_PER_SLICE, is_small, null_safe_join, slice_sample
+from landfall.operators.skew import MAX_SLICES, SAMPLES_PER_SLICE, input_bytes, is_small, null_safe_join, slice_sample
 from landfall.sources.storage import materialize
 
 type Aggregate = Callable[[Column], Column]
 
+# There are few carries, but each is as wide as the values scanned. Beyond this they are joined by shuffle.
+MAX_BROADCAST_CARRY_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -232,13 +235,16 @@ def _scan_whole_groups(rows: DataFrame, groups: _Groups, scans: Mapping[str, Sca
 
 
 def _scan_slices(rows: DataFrame, groups: _Groups, scans: Mapping[str, Scan], cuts: _Cuts) -> DataFrame:
-    carries = _carries(_with_slice(groups.without_ties(rows.where(cuts.is_hot)), groups, cuts), groups, scans)
+    hot_rows = _with_slice(groups.without_ties(rows.where(cuts.is_hot)), groups, cuts)
+    carries = materialize(_carries(hot_rows, groups, scans))
+    if input_bytes(carries) <= MAX_BROADCAST_CARRY_BYTES:
+        carries = F.broadcast(carries)
     if cuts.has_hot_ties:
         rows = groups.without_ties(rows)
     slices = replace(groups, keys=[*groups.keys, "_slice"])
     scanned = _scan_whole_groups(_with_slice(rows, groups, cuts), slices, scans)
     return (
-        null_safe_join(scanned, F.broadcast(carries), slices.keys, "left")
+        null_safe_join(scanned, carries, slices.keys, "left")
         .withColumns({name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()})
         .drop("_slice", "_carry")
     )

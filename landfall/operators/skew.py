@@ -18,12 +18,15 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that ``rows`` reads. Runs no job; an input of unknown size counts as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-    return sum(sizes) <= limit
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def slice_sample(rows: DataFrame) -> DataFrame:

@@ -28,10 +28,14 @@ class Split(NamedTuple):
 
 
 def compact(table: RawTable) -> None:
-    """Rewrite the many small files that frequent loads leave into few, in one folder per commit date."""
+    """Rewrite the many small files that frequent loads leave into few, in one folder per commit date.
+
+    Rows are sorted by id within each file, so that a lookup through the merged view skips most of it.
+    """
     if table.has_loads_since_rewrite():
-        has_times = COMMIT_MS in table.state().schema.names
-        table.rewrite("commit_date", utc_date(F.col(COMMIT_MS) if has_times else F.lit(None)))
+        columns = table.state().schema.names
+        commit_date = utc_date(F.col(COMMIT_MS) if COMMIT_MS in columns else F.lit(None))
+        table.rewrite("commit_date", commit_date, sort_by=[ID] if ID in columns else [])
 
 
 def compact_lake(lake: Lake, feed: Feed) -> list[str]:

@@ -1,7 +1,7 @@
 """Raw tables: the append-only history of all changes delivered for a source table."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from itertools import chain
@@ -127,7 +127,7 @@ class RawTable:
         self.register()
         return added
 
-    def rewrite(self, folder_name: str, folder_value: Column) -> None:
+    def rewrite(self, folder_name: str, folder_value: Column, sort_by: Sequence[str] = ()) -> None:
         """Replace the files by well-sized ones, in folders called ``<folder_name>=<folder_value>``.
 
         Readers get the old generation until the new one is complete and has the same number of rows.
@@ -141,7 +141,8 @@ class RawTable:
         with self._generation(after).publishing() as draft:
             load = draft / _numbered(after.load_no)
             # Unlike a repartition, a rebalance lets Spark split the partitions that are too large.
-            rows.hint("rebalance", folder_name).write.partitionBy(folder_name).parquet((load / _ROWS).path)
+            arranged = rows.hint("rebalance", folder_name).sortWithinPartitions(folder_name, *sort_by)
+            arranged.write.partitionBy(folder_name).parquet((load / _ROWS).path)
             self._ledger(before).hint("rebalance").write.parquet((load / _LEDGER).path)
             found = (load / _ROWS).read_parquet(after.schema).count()
             if found != before.row_count:

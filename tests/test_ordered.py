@@ -21,8 +21,10 @@ def skewed_rows(count: int) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("descending", [False, True])
-def test_every_scan_equals_a_walk_through_the_whole_group(spark, descending):
+@pytest.mark.parametrize(("descending", "carries_fit"), [(False, True), (True, True), (False, False)])
+def test_every_scan_equals_a_walk_through_the_whole_group(spark, monkeypatch, descending, carries_fit):
+    if not carries_fit:
+        monkeypatch.setattr(ordered, "MAX_BROADCAST_CARRY_BYTES", 0)
     data = skewed_rows(3000)
     scans = {
         "position": ordered.position(),
