@@ -42,12 +42,14 @@ def list_files(folder: Folder, ending: str) -> DataFrame:
     listing = folder.spark.read.load(
         folder.pattern, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{ending}"
     )
-    return listing.select(
+    described = listing.select(
         file_uri(),
         F.substr("path", F.lit(len(folder.path.rstrip("/")) + 2)).alias("relative_path"),
         F.col("length").alias("size_bytes"),
         from_epoch_millis(F.unix_millis("modificationTime")).alias("last_modified"),
     )
+    # Spark plans tasks by the files' sizes, which would be far too many for reading only their names.
+    return described.coalesce(folder.spark.sparkContext.defaultParallelism)
 
 
 def newest_change_file(folder: Folder) -> Row | None:
