@@ -29,6 +29,10 @@ class LoadError(LandfallError):
         self.code = code
 
 
+class InvalidNameError(LandfallError):
+    """A database, schema or table name can't be used."""
+
+
 class MissingColumnsError(LandfallError):
     """A raw table lacks columns that its merged view needs."""
 

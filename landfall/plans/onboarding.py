@@ -66,8 +66,7 @@ def onboard_feed(lake: Lake, feed: Feed, manifest: DataFrame, as_of: datetime) -
     new = discovered.collect()
     if not new:
         return []
-    folders = [table.folder for table in new if is_plain_name(table.folder)]
-    newest_files = concurrently(lake.spark, [partial(_describe_newest_file, lake, feed, folder) for folder in folders])
+    newest_files = concurrently(lake.spark, [partial(_describe_newest_file, lake, feed, row.folder) for row in new])
     files = local_frame(lake.spark, filter(None, newest_files), SCHEMAS["stage_files"])
     onboard(lake, feeds, local_frame(lake.spark, new, discovered.schema), catalog, files, as_of)
     return create_registered_tables(lake, feed)
@@ -86,6 +85,9 @@ def create_registered_tables(lake: Lake, feed: Feed) -> list[str]:
 
 def _describe_newest_file(lake: Lake, feed: Feed, folder: str) -> dict | None:
     """A folder's newest change file as a row of a file listing, without a footer if that is of no use."""
+    if not is_plain_name(folder):
+        _log.warning("Not looking into %r: it can't name a table, and may lead out of the landing zone", folder)
+        return None
     newest = newest_change_file(Folder(lake.spark, feed.landing_root) / folder)
     if newest is None:
         return None

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,7 +28,7 @@ class Folder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        location = _java(spark, "org.apache.hadoop.fs.Path")(path)
         self.spark = spark
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(location)
@@ -53,7 +54,10 @@ class Folder:
         """The sorted names of the entries that Spark's readers would see; none for an absent folder."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._location))
+        # One string crosses over from the JVM far faster than one object per entry.
+        paths = _java(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        listing = _java(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size_bytes(self) -> int:
@@ -129,6 +133,10 @@ def scratch_scope() -> Iterator[None]:
             folder._discard()
 
 
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -13,8 +13,9 @@ from tests.support import AS_IF_LARGE, AWAY_FROM_UTC, settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
+    """A local session that, like a cluster, gives a failed task another attempt."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
