@@ -215,6 +215,7 @@ def _cut_hot_groups(rows: DataFrame, groups: _Groups) -> _Cuts | None:
     """Choose cuts from a sample, and store them because every pass and every retry must see the same."""
     sample = slice_sample(rows.select(*groups.keys, sort_key(groups.order).alias("_cut")))
     ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*groups.keys).orderBy("_cut")))
+    # Any choice of cuts gives the same result; the limit only makes the size of their broadcast certain.
     chosen = ranked.where(F.col("_rank") % SAMPLES_PER_SLICE == 0).limit(MAX_SLICES)
     points = materialize(chosen.groupBy(*groups.keys).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")))
 

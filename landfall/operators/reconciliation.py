@@ -8,7 +8,7 @@ from landfall.functions.names import LOADABLE_ENDING, is_table_file, table_of, t
 from landfall.operators.catalog import raw_tables
 from landfall.operators.files import attempts_per_file
 from landfall.operators.manifests import source_counts
-from landfall.operators.skew import lookup_join
+from landfall.operators.skew import computed_once, lookup_join
 
 
 def table_profile(changes: DataFrame) -> DataFrame:
@@ -29,8 +29,10 @@ def delivered_rows(changes: DataFrame, files: DataFrame, manifests: DataFrame) -
     ``changes`` holds the rows of any number of raw tables, told apart by ``table_name``.
     """
     table = ["feed_id", "table_key"]
+    # Stored without the footers, the files' feeds are often small enough to spare the changes a shuffle.
+    feed_of_file = computed_once(files.select("file_id", "feed_id"))
     counts = (
-        lookup_join(changes, files.select("file_id", "feed_id"), ["file_id"], spread_by=[ARRIVAL])
+        lookup_join(changes, feed_of_file, ["file_id"], spread_by=[ARRIVAL])
         .groupBy("feed_id", "table_name", ID, sequence())
         .count()
         .groupBy("feed_id", F.lower("table_name").alias("table_key"))

@@ -70,10 +70,11 @@ def lookup_join(
 def _salts_of_hot_keys(keys: DataFrame) -> DataFrame | None:
     n_salts = F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("_salts")
     shares = slice_sample(keys).groupBy(*keys.columns).agg(n_salts)
+    # A key left without salts is still joined; the limit only makes the size of the broadcast certain.
     hot = materialize(shares.where(F.col("_salts") > 1).limit(MAX_SLICES))
     return None if hot.isEmpty() else F.broadcast(hot)
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
-    """``rows`` for use in several passes: written to scratch space, unless recomputing them is cheaper."""
+    """``rows`` written to scratch space unless they are small: cheap to read again, and of known size."""
     return rows if is_small(rows) else materialize(rows)
