@@ -24,28 +24,27 @@ from landfall.operators.merge import committed_before
 from landfall.operators.ordered import Scan, as_of_join, next_row, position, previous_row, running_max, scan_groups
 
 
-def scan_versions(changes: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+def scan_versions(changes: DataFrame, scans: Mapping[str, Scan], record_key: Sequence[str] = (ID,)) -> DataFrame:
     """Each record's versions, with ``scans`` computed over them in sequence order.
 
-    Of the changes that share an id and a sequence, the last to arrive is the version.
+    Of the changes that share a record and a sequence, the last to arrive is the version.
     """
-    return scan_groups(changes.where(F.isnotnull(ID)), [ID], nulls_greatest(sequence()), scans, of_ties_keep=[ARRIVAL])
+    identified = changes.where(F.isnotnull(ID))
+    return scan_groups(identified, record_key, nulls_greatest(sequence()), scans, of_ties_keep=[ARRIVAL])
 
 
-def validity() -> list[Column]:
-    """A version's validity period and flags, given the commit time of its ``successor``."""
-    return [
+def version_history(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A type 2 history: one numbered validity period per version, with its ``columns``."""
+    return scan_versions(changes, {"version_no": position(), "successor": next_row(COMMIT_MS)}).select(
+        ID,
+        "version_no",
+        ARRIVAL,
         F.col(COMMIT_MS).alias("valid_from_ms"),
         F.col("successor")[COMMIT_MS].alias("valid_to_ms"),
         F.isnull("successor").alias("is_current"),
         delete_flag(),
-    ]
-
-
-def version_history(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A type 2 history: one numbered validity period per version, with its ``columns``."""
-    versions = scan_versions(changes, {"version_no": position(), "successor": next_row(COMMIT_MS)})
-    return versions.select(ID, "version_no", ARRIVAL, *validity(), *columns)
+        *columns,
+    )
 
 
 def column_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -117,8 +117,8 @@ def scan_groups(
     """
     places = {f"_order{index}": as_column(column) for index, column in enumerate(order)}
     groups = _Groups(list(keys), list(places), descending, of_ties_keep)
+    cuts = None if is_small(rows) else _cut_hot_groups(slice_sample(rows).withColumns(places), groups)
     rows = rows.withColumns(places)
-    cuts = None if is_small(rows) else _cut_hot_groups(rows, groups)
     if cuts is None:
         return _scan_whole_groups(rows, groups, scans).drop(*places)
     return _scan_slices(rows, groups, scans, cuts).drop(*places)
@@ -211,10 +211,10 @@ class _Cuts:
     has_hot_ties: bool
 
 
-def _cut_hot_groups(rows: DataFrame, groups: _Groups) -> _Cuts | None:
+def _cut_hot_groups(sample: DataFrame, groups: _Groups) -> _Cuts | None:
     """Choose cuts from a sample, and store them because every pass and every retry must see the same."""
-    sample = slice_sample(rows.select(*groups.keys, sort_key(groups.order).alias("_cut")))
-    ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*groups.keys).orderBy("_cut")))
+    candidates = sample.select(*groups.keys, sort_key(groups.order).alias("_cut"))
+    ranked = candidates.withColumn("_rank", F.row_number().over(Window.partitionBy(*groups.keys).orderBy("_cut")))
     # Any choice of cuts gives the same result; the limit only makes the size of their broadcast certain.
     chosen = ranked.where(F.col("_rank") % SAMPLES_PER_SLICE == 0).limit(MAX_SLICES)
     points = materialize(chosen.groupBy(*groups.keys).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")))

@@ -97,7 +97,10 @@ def late_changes(changes: DataFrame) -> DataFrame:
 
 
 def operation_order_faults(changes: DataFrame) -> DataFrame:
-    """Versions whose operation can't follow the one before, a sign that a change was lost in between."""
+    """Versions whose operation can't follow the one before, a sign that a change was lost in between.
+
+    ``changes`` holds any number of raw tables, told apart by ``table_name``.
+    """
     operation, previous = F.col(OPERATION), F.col("previous")[OPERATION]
     needs_record = operation.isin(UPDATE, DELETE)
     fault = (
@@ -106,10 +109,10 @@ def operation_order_faults(changes: DataFrame) -> DataFrame:
         .when((operation == INSERT) & previous.isin(SNAPSHOT, INSERT, UPDATE), "INSERT_ON_LIVE")
     )
     return (
-        scan_versions(changes, {"previous": previous_row(OPERATION)})
+        scan_versions(changes, {"previous": previous_row(OPERATION)}, record_key=[ID, "table_name"])
         .withColumn("fault", fault)
         .where(F.isnotnull("fault"))
-        .select(ARRIVAL, ID, operation.alias("operation"), previous.alias("previous_operation"), "fault")
+        .select("table_name", ARRIVAL, ID, operation.alias("operation"), previous.alias("previous_operation"), "fault")
     )
 
 

@@ -79,8 +79,7 @@ FROM policy_changes WHERE id IS NOT NULL AND gwcbi___seqval_hex IS NOT NULL QUAL
 
 def operation_order_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impossible orders of insert, update and delete in any table, which betray lost changes."""
-    tables = read_change_tables(spark, data_dir)
-    return stack_tables({name: quality.operation_order_faults(changes) for name, changes in tables.items()})
+    return quality.operation_order_faults(stack_tables(read_change_tables(spark, data_dir)))
 
 
 OPERATION_ORDER_FAULTS_SQL = f"""
