@@ -13,7 +13,7 @@ from landfall.errors import LandfallError
 from landfall.plans.cycle import run_cycle
 from landfall.plans.maintenance import compact_lake
 from landfall.plans.upsert import catch_up, merged_table
-from landfall.queries import all_queries
+from landfall.queries import Query, all_queries
 from landfall.session import build_session
 from landfall.sources.lake import Feed, Lake
 from landfall.sources.raw_table import RawTable
@@ -64,8 +64,11 @@ def _compact(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query over an exported landing zone."""
+    query, times = all_queries()[arguments.name], dict(arguments.time)
+    if unknown := times.keys() - _time_parameters(query):
+        raise LandfallError(f"{arguments.name} has no time parameter {', '.join(sorted(unknown))}")
     spark = _session()
-    result = all_queries()[arguments.name](spark, arguments.data, **dict(arguments.time))
+    result = query(spark, arguments.data, **times)
     if arguments.output:
         store(result, Folder(spark, arguments.output))
     else:
@@ -75,10 +78,14 @@ def _query(arguments: argparse.Namespace) -> None:
 def _queries(_arguments: argparse.Namespace) -> None:
     """List the ready-made queries with their time parameters."""
     for name, query in sorted(all_queries().items()):
-        times = ", ".join(list(inspect.signature(query).parameters)[2:])
+        times = ", ".join(_time_parameters(query))
         print(f"{name}({times}): {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _time_parameters(query: Query) -> list[str]:
+    return list(inspect.signature(query).parameters)[2:]
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 

@@ -93,6 +93,8 @@ class Folder:
 
         Readers see all of the draft or none of it. A draft that fails is removed again.
         """
+        if self.exists():
+            raise ConcurrentWriteError(f"{self.path} exists already")
         draft = Folder(self.spark, f"{self._location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
         try:
             yield draft

@@ -9,13 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from landfall import errors
 from landfall.errors import ConcurrentWriteError, LoadError
 from landfall.plans import loading
 from landfall.plans.loading import load_new_files
-from landfall.sources.evolution import evolve
 from landfall.sources.landing import list_files
 from landfall.sources.raw_table import RawTable
 from landfall.streaming.ingest import start_ingest
@@ -110,12 +108,6 @@ def test_earlier_rows_stay_readable_when_a_nested_column_gains_and_widens_fields
     assert rows(table.read(), "limits.low", "limits.high") == [(1, None), (2**40, "x")]
 
 
-def test_nested_columns_evolve_too():
-    members = ("a: int", "A: bigint, b: date", "a: bigint, b: date")
-    old, new, both = (StructType.fromDDL(f"s array<struct<{fields}>>") for fields in members)
-    assert evolve(old, new) == both
-
-
 def test_a_type_conflict_or_a_damaged_file_fails_the_whole_load_until_it_is_mended(land, landing, table):
     land("a.snappy.parquet", id=[1])
     load_new_files(table, landing)

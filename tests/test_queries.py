@@ -1,12 +1,13 @@
-"""Every query that has a SQL definition must return exactly what that definition returns."""
+"""Every query that has a SQL definition must return exactly its rows, without pairing all rows or calling Python."""
 
 import inspect
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from landfall.queries import all_queries
-from tests.support import AS_IF_LARGE, AWAY_FROM_UTC, assert_matches_sql, settings
+from tests.support import AS_IF_LARGE, AWAY_FROM_UTC, assert_matches_sql, physical_plan, settings
 
 DEFINED_QUERIES = {
     name: (query, sql)
@@ -25,7 +26,9 @@ def comparisons(request, spark) -> dict[str, Future]:
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
     def compare(query, sql):
-        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+        result = query(spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+        assert_matches_sql(result, sql, data_dir)
 
     with settings(spark, SCENARIOS[request.param]), ThreadPoolExecutor(8) as pool:
         return {name: pool.submit(compare, *DEFINED_QUERIES[name]) for name in sorted(selected, reverse=True)}

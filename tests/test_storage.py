@@ -9,12 +9,13 @@ from landfall.session import concurrently
 from landfall.sources.storage import Folder, scratch_scope
 
 
-def test_a_draft_is_invisible_until_published_and_gone_if_it_fails(folder, tmp_path):
-    with (folder / "result").publishing() as draft:
-        draft.write_text("note", "first")
+def test_a_draft_is_invisible_until_published_and_gone_if_another_came_first(folder, tmp_path):
+    result = folder / "result"
+    with pytest.raises(ConcurrentWriteError), result.publishing() as slower:
+        slower.write_text("note", "second")
         assert folder.names() == []
-    with pytest.raises(ConcurrentWriteError), (folder / "result").publishing() as draft:
-        draft.write_text("note", "second")
+        with result.publishing() as faster:
+            faster.write_text("note", "first")
     assert folder.read_text("result/note") == "first"
     assert [path.name for path in tmp_path.iterdir()] == ["result"]
 
