@@ -71,8 +71,12 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small new UTF-8 file into the folder; an existing file is an error."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small new file into the folder; an existing file is an error."""
         with closing(self._files.create(self._location.suffix(f"/{name}"), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def read_parquet(self, schema: StructType | str) -> DataFrame:
         """The rows of the Parquet files that are visible now, at any depth."""
