@@ -7,6 +7,7 @@ axis, which makes every gate one contiguous slice.
 
 import heapq
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from types import SimpleNamespace
 
@@ -18,6 +19,8 @@ END = 0
 _SYMBOLS_PER_WINDOW = 8192
 # The decay rates and the floor of the Adam optimiser.
 _MOMENTUM, _VARIANCE_MOMENTUM, _EPSILON = 0.9, 0.99, 1e-5
+# What the state and the bias may add to a logit at most, so that its exponential fits single precision.
+_MAX_FROM_STATE, _MAX_BIAS = 45, 25
 
 
 @dataclass(frozen=True)
@@ -29,17 +32,13 @@ class Layout:
 
     @property
     def shapes(self) -> dict[str, tuple[int, int]]:
-        """The shape of each matrix. Gates are in the order update, reset, candidate."""
+        """The shape of each matrix. Gates go update, reset, candidate; an extra column is a bias."""
         n_classes, n_symbols, hidden = len(self.class_offsets) - 1, int(self.class_offsets[-1]), self.hidden
         return {
             "embedding": (n_symbols, hidden),
-            "input": (3 * hidden, hidden),
+            "input": (3 * hidden, hidden + 1),
             "recurrent": (3 * hidden, hidden),
-            "gate_bias": (3 * hidden, 1),
-            "class_weights": (n_classes, hidden),
-            "class_bias": (n_classes, 1),
-            "symbol_weights": (n_symbols, hidden),
-            "symbol_bias": (n_symbols, 1),
+            "output": (n_symbols + n_classes, hidden + 1),
         }
 
     def matrices(self, vector: np.ndarray) -> SimpleNamespace:
@@ -63,9 +62,11 @@ class Network:
         weights, random = network._weights, np.random.default_rng(seed)
         for matrix in (weights.embedding, weights.input, weights.recurrent):
             matrix[:] = random.normal(0, layout.hidden**-0.5, matrix.shape)
-        weights.gate_bias[: layout.hidden, 0] = np.linspace(-1, 3, layout.hidden)
-        weights.symbol_bias[:, 0] = np.log(symbol_counts + 0.5)
-        weights.class_bias[:, 0] = np.log(np.add.reduceat(symbol_counts + 0.5, layout.class_offsets[:-1]))
+        # Update gates start out holding the state for anything from one symbol to some twenty.
+        weights.input[: layout.hidden, -1] = np.linspace(-0.5, 1.5, layout.hidden)
+        counts = symbol_counts + 0.5
+        class_counts = np.add.reduceat(counts, layout.class_offsets[:-1])
+        weights.output[:, -1] = np.log(np.append(counts / class_counts[network._class_of], class_counts / counts.sum()))
         return network
 
     def train(self, symbols: np.ndarray, window: int, min_steps: int, rates: tuple[float, float]) -> None:
@@ -79,12 +80,15 @@ class Network:
         inputs, targets = _streams(symbols, np.arange(len(symbols)), n_streams, length)
         state = np.zeros((self.layout.hidden, n_streams), self.parameters.dtype)
         mean, variance = np.zeros_like(self.parameters), np.zeros_like(self.parameters)
+        limits = np.full_like(self._weights.output, _MAX_FROM_STATE / self.layout.hidden)
+        limits[:, -1] = _MAX_BIAS
         for step, start in enumerate(range(0, length, window), 1):
             gradient, state = self.gradient(inputs[start : start + window], targets[start : start + window], state)
             mean += (1 - _MOMENTUM) * (gradient - mean)
             variance += (1 - _VARIANCE_MOMENTUM) * (gradient * gradient - variance)
             rate = (rates[0] + (rates[1] - rates[0]) * start / length) / (1 - _MOMENTUM**step)
             self.parameters -= rate * mean / (np.sqrt(variance / (1 - _VARIANCE_MOMENTUM**step)) + _EPSILON)
+            np.maximum(np.minimum(self._weights.output, limits), -limits, out=self._weights.output)
 
     def log_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, given all before it in its document."""
@@ -113,90 +117,101 @@ class Network:
         slopes = self.layout.matrices(gradient)
         states, tape = self._forward(inputs, state)
         order, rows, wanted = self._by_class(states, targets)
-        from_outputs = np.zeros((targets.size, hidden), gradient.dtype)
-        from_outputs[order] = self._output_gradient(rows, wanted, slopes)
-        from_outputs = from_outputs.reshape(*targets.shape, hidden).transpose(0, 2, 1)
+        row_of_cell = np.full(targets.shape, len(order))
+        row_of_cell.reshape(-1)[order] = np.arange(len(order))
+        from_outputs = self._output_gradient(rows, wanted, slopes.output).take(row_of_cell, axis=0)
 
         to_state, to_gates = np.zeros_like(state), np.empty((3 * hidden, state.shape[1]), gradient.dtype)
-        to_embedded = np.empty((hidden, *inputs.shape), gradient.dtype)
+        to_update, to_reset, to_candidate = np.split(to_gates, 3)
+        to_embedded = np.empty((hidden, *inputs.shape))
         for time, (embedded, continues, before, gates, echo, candidate) in reversed(list(enumerate(tape))):
-            to_state += from_outputs[time]
-            to_candidate = to_state * (1 - gates[:hidden]) * (1 - candidate * candidate)
-            to_gates[:hidden] = to_state * (before - candidate)
-            to_gates[hidden:-hidden] = to_candidate * echo
-            to_gates[:-hidden] *= gates * (1 - gates)
-            to_gates[-hidden:] = to_candidate
+            to_state += from_outputs[time].T
+            held = to_state * gates[:hidden]
+            np.multiply(to_state - held, 1 - candidate * candidate, out=to_candidate)
+            np.multiply(to_state, before - candidate, out=to_update)
+            np.multiply(to_candidate, echo, out=to_reset)
+            to_gates[:-hidden] *= gates * (2 - 2 * gates)
             slopes.input += to_gates @ embedded
-            slopes.gate_bias += to_gates.sum(axis=1, keepdims=True)
-            to_embedded[:, time] = weights.input.T @ to_gates
-            to_gates[-hidden:] *= gates[hidden:]
+            to_embedded[:, time] = weights.input[:, :-1].T @ to_gates
+            to_candidate *= gates[hidden:]
             slopes.recurrent += to_gates @ before.T
-            to_state = (to_state * gates[:hidden] + weights.recurrent.T @ to_gates) * continues
+            to_state = (held + weights.recurrent.T @ to_gates) * continues
         read = inputs.ravel().astype(np.intp)
         for unit, values in enumerate(to_embedded):
             slopes.embedding[:, unit] = np.bincount(read, values.ravel(), len(slopes.embedding))
         return gradient / len(order), states[-1]
 
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-        """The state after each input, and what backpropagation needs of each step."""
-        hidden, weights = self.layout.hidden, self._weights
-        embedded = weights.embedding.take(inputs, axis=0)
-        driven = weights.input @ embedded.transpose(0, 2, 1)
-        driven += weights.gate_bias
-        continues = (inputs != END).astype(state.dtype)
+        """The state after each input, and what backpropagation needs of each step.
+
+        Gates use ``(1 + tanh(x)) / 2``, the logistic function of ``2 * x``.
+        """
+        hidden, weights, half = self.layout.hidden, self._weights, np.array(0.5, state.dtype)
+        embedded = _with_ones(weights.embedding).take(inputs, axis=0)
+        drives = weights.input @ embedded.transpose(0, 2, 1)
         states, tape = np.empty((len(inputs), *state.shape), state.dtype), []
-        for time, drive in enumerate(driven):
-            before = state * continues[time]
-            echo = weights.recurrent @ before
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[:-hidden] + echo[:-hidden]))
-            candidate = np.tanh(drive[-hidden:] + gates[hidden:] * echo[-hidden:])
-            state = np.add(candidate, gates[:hidden] * (before - candidate), out=states[time])
-            tape.append((embedded[time], continues[time], before, gates, echo[-hidden:], candidate))
+        for read, drive, continues, after in zip(embedded, drives, (inputs != END).astype(state.dtype), states):
+            before = state * continues
+            echoes = weights.recurrent @ before
+            gates, candidate, echo = drive[:-hidden], drive[-hidden:], echoes[-hidden:]
+            gates += echoes[:-hidden]
+            np.tanh(gates, out=gates)
+            gates *= half
+            gates += half
+            candidate += gates[hidden:] * echo
+            np.tanh(candidate, out=candidate)
+            state = np.subtract(before, candidate, out=after)
+            state *= gates[:hidden]
+            state += candidate
+            tape.append((read, continues, before, gates, echo, candidate))
         return states, tape
 
     def _by_class(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The cells that are no padding, sorted by the class of their target, with their states and targets."""
         targets = targets.ravel()
         order = np.flatnonzero(targets >= 0)
-        order = order[np.argsort(self._class_of[targets[order]], kind="stable")]
-        return order, states.transpose(0, 2, 1).reshape(len(targets), -1).take(order, axis=0), targets[order]
-
-    def _choices(self, targets: np.ndarray) -> list[tuple[str, slice, slice, np.ndarray]]:
-        """Each softmax that sorted ``targets`` pass: its layer, its outputs, its rows and their right choices."""
-        classes, offsets = self._class_of[targets], self.layout.class_offsets.tolist()
-        bounds = offsets_of(np.bincount(classes)).tolist()
-        within = [
-            ("symbol", slice(low, high), slice(begin, end), targets[begin:end] - low)
-            for low, high, begin, end in zip(offsets, offsets[1:], bounds, bounds[1:])
-            if end > begin and high - low > 1
-        ]
-        return [("class", slice(None), slice(None), classes), *within]
-
-    def _logits(self, layer: str, outputs: slice, rows: np.ndarray) -> np.ndarray:
-        logits = getattr(self._weights, f"{layer}_weights")[outputs] @ rows.T
-        logits += getattr(self._weights, f"{layer}_bias")[outputs]
-        logits -= logits.max(axis=0)
-        return logits
+        order = order[np.argsort(self._class_of.take(targets[order]), kind="stable")]
+        rows = _with_ones(states.transpose(0, 2, 1)).reshape(len(targets), -1)
+        return order, rows.take(order, axis=0), targets[order]
+
+    def _choices(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, tuple[np.ndarray, np.ndarray]]]:
+        """Each softmax that sorted ``targets`` pass: its outputs, its rows, and the cells of the right choices.
+
+        A target is chosen among the classes and then among the symbols of its class, never among all symbols.
+        """
+        classes, offsets = self._class_of.take(targets), self.layout.class_offsets.tolist()
+        bounds, rows = offsets_of(np.bincount(classes)).tolist(), np.arange(len(targets))
+        yield slice(offsets[-1], None), slice(None), (classes, rows)
+        within = targets - self.layout.class_offsets.take(classes)
+        for low, high, begin, end in zip(offsets, offsets[1:], bounds, bounds[1:]):
+            if end > begin and high - low > 1:
+                yield slice(low, high), slice(begin, end), (within[begin:end], rows[: end - begin])
 
     def _predict(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         scores = np.zeros(len(rows), rows.dtype)
-        for layer, outputs, part, chosen in self._choices(targets):
-            logits = self._logits(layer, outputs, rows[part])
-            scores[part] += logits[chosen, np.arange(len(chosen))]
-            scores[part] -= np.log(np.exp(logits, out=logits).sum(axis=0))
+        for outputs, part, chosen in self._choices(targets):
+            logits = self._weights.output[outputs] @ rows[part].T
+            scores[part] += logits[chosen] - np.log(np.exp(logits, out=logits).sum(axis=0))
         return scores
 
-    def _output_gradient(self, rows: np.ndarray, targets: np.ndarray, slopes: SimpleNamespace) -> np.ndarray:
-        """Fill in the ``slopes`` of both output layers and return the gradient with respect to ``rows``."""
-        to_rows = np.zeros_like(rows)
-        for layer, outputs, part, chosen in self._choices(targets):
-            errors = self._logits(layer, outputs, rows[part])
+    def _output_gradient(self, rows: np.ndarray, targets: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+        """Fill in the output layer's ``slopes``; return the gradient of each row's state and a zero for padding."""
+        to_states = np.zeros((len(rows) + 1, self.layout.hidden), rows.dtype)
+        for outputs, part, chosen in self._choices(targets):
+            weights = self._weights.output[outputs]
+            errors = weights @ rows[part].T
             errors *= 1 / np.exp(errors, out=errors).sum(axis=0)
-            errors[chosen, np.arange(len(chosen))] -= 1
-            getattr(slopes, f"{layer}_weights")[outputs] = errors @ rows[part]
-            getattr(slopes, f"{layer}_bias")[outputs] = errors.sum(axis=1, keepdims=True)
-            to_rows[part] += errors.T @ getattr(self._weights, f"{layer}_weights")[outputs]
-        return to_rows
+            errors[chosen] -= 1
+            np.matmul(errors, rows[part], out=slopes[outputs])
+            to_states[:-1][part] += errors.T @ weights[:, :-1]
+        return to_states
+
+
+def _with_ones(values: np.ndarray) -> np.ndarray:
+    """``values`` with a one at the end of the last axis, which meets the bias in a product."""
+    extended = np.ones((*values.shape[:-1], values.shape[-1] + 1), values.dtype)
+    extended[..., :-1] = values
+    return extended
 
 
 def _streams(symbols: np.ndarray, cells: np.ndarray, n_streams: int, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,25 +4,19 @@ import math
 import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
 from landfall.llm.arrays import binary_column, flatten_binary, offsets_of, owners_of, ranges
+from landfall.llm.encoder import shared_encoder
 from landfall.llm.runtime import Columns, map_texts, measure, task_schema, texts_of
-from landfall.llm.words import is_blank
 from landfall.sources.storage import Folder
 
 _ENCODE_BYTES = 4 << 20
-_MEMO_BYTES = 48 << 20
-# The last byte but one of every white-space character beyond ASCII, in UTF-8.
-_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 
 def default_tokenizer_file() -> str:
@@ -30,76 +24,6 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class Encoder:
-    """A tokenizer that encodes each distinct word once and remembers it within a bounded memory.
-
-    A byte-level tokenizer never joins a word with the white space after it, so a text can be cut there
-    without changing its ids. Any other tokenizer gets whole texts.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.largest_id = max(tokenizer.get_vocab().values())
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._word_by_word = (
-            isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and tokenizer.normalizer is None
-            and not any(token.rstrip or any(map(str.isspace, token.content)) for token in added)
-        )
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a binary column's texts, without added special tokens, and the offset of each text."""
-        data, text_offsets = flatten_binary(texts)
-        cuts = np.zeros(len(data) + 1, bool)
-        if self._word_by_word:
-            blanks = np.flatnonzero(is_blank(data[2:]) & (data[1:-1] > ord(" "))) + 2
-            cuts[blanks[~np.isin(data[blanks - 2], _WIDE_SPACE_BYTES)]] = True
-        cuts[text_offsets] = True
-        word_offsets = np.flatnonzero(cuts)
-        words = binary_column(data, word_offsets).dictionary_encode()
-        entries = self._entries(words.dictionary)
-        starts, counts = self._offsets[entries], self._offsets[entries + 1] - self._offsets[entries]
-        places = words.indices.to_numpy()
-        ids = self._ids[ranges(starts[places], counts[places])]
-        return ids, offsets_of(counts[places])[np.searchsorted(word_offsets, text_offsets)]
-
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """The places of distinct ``words`` in the memo, after encoding those that it lacks."""
-        if self._words.nbytes + self._offsets.nbytes + self._ids.nbytes > _MEMO_BYTES:
-            self._forget()
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        entries = np.full(len(words), -1)
-        entries[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new_words = words.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new_words))
-
-        lengths, ids = [np.diff(self._offsets)], [self._ids]
-        for start in range(0, len(new_words), 512):
-            batch = [word.decode(errors="replace") for word in new_words.slice(start, 512).to_pylist()]
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-            lengths.append(np.fromiter(map(len, encoded), np.int64))
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._offsets, self._ids = offsets_of(np.concatenate(lengths)), np.concatenate(ids)
-        return entries
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._offsets, self._ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
-
-
-@cache
-def _encoder(definition: str) -> Encoder:
-    """One encoder per process, so that its memo serves task after task. Spark supplies the parallelism."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
-
-
 @dataclass(frozen=True)
 class Pool:
     """Pieces to pack together, longest first: their rows, and their ids in one array from ``offsets`` on."""
@@ -149,13 +73,13 @@ class Tokenization:
         folder, name = os.path.split(self.tokenizer_file)
         location = folder if "://" in folder else f"file://{os.path.abspath(folder)}"
         definition = spark.sparkContext.broadcast(Folder(spark, location).read_text(name))
-        id_type = "<u2" if max(_encoder(definition.value).largest_id, self.end_id) < 1 << 16 else "<u4"
+        id_type = "<u2" if max(shared_encoder(definition.value).largest_id, self.end_id) < 1 << 16 else "<u4"
         n_documents, n_bytes = measure(texts)
         n_pools = max(1, math.ceil((n_documents + n_bytes / self.sequence_length) / self.pool_pieces))
         arrow_schema = task_schema(spark, schema)
 
         def cut(batch: pa.RecordBatch) -> Columns:
-            ids, offsets = _encoder(definition.value).encode(batch["text"])
+            ids, offsets = shared_encoder(definition.value).encode(batch["text"])
             return self._pieces(batch["doc_id"], ids.astype(id_type), offsets)
 
         def apply(rows: pa.Table) -> pa.Table:
