@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from landfall.functions.clock import from_epoch_millis
 
 _DIGITS = r"\A[0-9]+\z"
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
+_NUMBER_MARK = "number-5f0c9a7e41d3:"
 _ISO_TIMESTAMP = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)Z?\z"
 _KIND_BY_FIRST_CHARACTER = {
     "{": "object",
@@ -42,6 +44,18 @@ def members(text: Column) -> Column:
     return F.from_json(F.when(is_document(text), text), "map<string,variant>")
 
 
+def members_as_text(text: Column) -> Column:
+    """A JSON object as a map from key to JSON text, in which every number keeps the digits that it was given.
+
+    A variant would round long numbers and overflow on huge ones, so they travel through it as marked strings.
+    """
+    marked = F.regexp_replace(F.when(is_document(text), text), _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    return F.transform_values(
+        F.from_json(marked, "map<string,variant>"),
+        lambda _, value: F.regexp_replace(F.to_json(value), f'"{_NUMBER_MARK}([^"]*)"', "$1"),
+    )
+
+
 def field(value: Column | str, name: str) -> Column:
     """The member ``name`` of a variant object, matched case-sensitively; null if absent."""
     return F.try_variant_get(value, f"$.{name}", "variant")
