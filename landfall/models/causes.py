@@ -63,9 +63,10 @@ def learn_templates(shapes: DataFrame) -> DataFrame:
 def group_failures(runs: DataFrame) -> DataFrame:
     """One row per likely cause, with its reach, its period and its latest message.
 
-    Failures without a message can only be told apart by their code.
+    Failures with different codes are different causes, however alike their messages. One without a code joins
+    the coded failures most like it. Failures without a message go by their code alone.
     """
-    unexplained = F.concat_ws(" ", F.lit("(no message)"), "error_code")
+    unexplained = F.concat_ws(" ", F.lit("(no message)"), "code")
     shape = F.nullif(masked(F.col("error_message"), table_of_task("name")), F.lit(""))
     per_task = computed_once(
         runs.where(has_failed())
@@ -73,17 +74,20 @@ def group_failures(runs: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("runs"),
             F.min("scheduled_time").alias("first_seen"),
-            F.max(F.struct("scheduled_time", "run_id", "error_code", "error_message")).alias("latest"),
+            F.max(F.struct("scheduled_time", "run_id", "error_message")).alias("latest"),
         )
         .withColumn("shape_id", F.md5("shape"))
     )
-    templates = learn_templates(per_task.select("shape_id", "shape").dropna().distinct())
-    coded = F.max(F.when(F.isnotnull("error_code"), F.col("latest")))
+    usual_code = F.mode("error_code", deterministic=True).alias("usual_code")
+    shapes = per_task.dropna(subset="shape").groupBy("shape_id", "shape").agg(usual_code)
+    templates = learn_templates(shapes).join(shapes.drop("shape"), "shape_id")
+    of_template = templates.groupBy("template").agg(F.mode("usual_code", deterministic=True).alias("template_code"))
+    templates = lookup_join(templates, of_template, ["template"], spread_by=["shape_id"])
     return (
         lookup_join(per_task, templates, ["shape_id"], spread_by=TASK_KEY, how="left")
-        .groupBy(F.coalesce("template", unexplained).alias("cause"))
+        .withColumn("code", F.coalesce("error_code", "usual_code", "template_code"))
+        .groupBy(F.coalesce("template", unexplained).alias("cause"), "code")
         .agg(
-            coded["error_code"].alias("error_code"),
             F.every(has_retryable_code()).alias("retryable"),
             F.sum("runs").alias("n_runs"),
             F.count_distinct(*TASK_KEY).alias("n_tasks"),
@@ -92,4 +96,5 @@ def group_failures(runs: DataFrame) -> DataFrame:
             F.max("latest")["scheduled_time"].alias("last_seen"),
             F.max("latest")["error_message"].alias("latest_message"),
         )
+        .withColumnRenamed("code", "error_code")
     )

@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 
 from landfall.functions.ordering import as_column, sort_key
 from landfall.operators.latest import latest_by
-from landfall.operators.skew import MAX_SLICES, SAMPLES_PER_SLICE, input_bytes, is_small, null_safe_join, slice_sample
+from landfall.operators.skew import (
+    MAX_SLICES,
+    SAMPLES_PER_SLICE,
+    fits_broadcast,
+    is_small,
+    null_safe_join,
+    slice_sample,
+)
 from landfall.sources.storage import materialize
 
 type Aggregate = Callable[[Column], Column]
 
-# There are few carries, but each is as wide as the values scanned. Beyond this they are joined by shuffle.
-MAX_BROADCAST_CARRY_BYTES = 16 << 20
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -220,11 +224,17 @@ def _cut_hot_groups(sample: DataFrame, groups: _Groups) -> _Cuts | None:
     points = materialize(chosen.groupBy(*groups.keys).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")))
 
     key_hash = F.xxhash64(*groups.keys)
-    hot_groups = points.select(key_hash, F.array_size("_cuts"), F.array_size(F.array_distinct("_cuts"))).collect()
+    sizes = F.array_size("_cuts"), F.array_size(F.array_distinct("_cuts"))
+    plain_keys = [key for key, kind in points.dtypes if kind in ("string", "int", "bigint")]
+    hot_groups = points.select(key_hash, *sizes, *plain_keys).collect()
     if not hot_groups:
         return None
-    hashes, n_cuts, n_distinct_cuts = zip(*hot_groups)
-    return _Cuts(points, key_hash.isin(*hashes), max(n_cuts), has_hot_ties=n_cuts != n_distinct_cuts)
+    hashes, n_cuts, n_distinct_cuts, *key_values = zip(*hot_groups)
+    # The hash picks the groups exactly; the values of each key are what a Parquet scan can skip by.
+    is_hot = key_hash.isin(*hashes)
+    for key, values in zip(plain_keys, key_values):
+        is_hot &= F.col(key).isin(list(set(values) - {None})) | (F.isnull(key) & F.lit(None in values))
+    return _Cuts(points, is_hot, max(n_cuts), has_hot_ties=n_cuts != n_distinct_cuts)
 
 
 def _scan_whole_groups(rows: DataFrame, groups: _Groups, scans: Mapping[str, Scan]) -> DataFrame:
@@ -238,7 +248,8 @@ def _scan_whole_groups(rows: DataFrame, groups: _Groups, scans: Mapping[str, Sca
 def _scan_slices(rows: DataFrame, groups: _Groups, scans: Mapping[str, Scan], cuts: _Cuts) -> DataFrame:
     hot_rows = _with_slice(groups.without_ties(rows.where(cuts.is_hot)), groups, cuts)
     carries = materialize(_carries(hot_rows, groups, scans))
-    if input_bytes(carries) <= MAX_BROADCAST_CARRY_BYTES:
+    # There are few carries, but each is as wide as the values scanned.
+    if fits_broadcast(carries):
         carries = F.broadcast(carries)
     if cuts.has_hot_ties:
         rows = groups.without_ties(rows)

@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.names import quoted
 from landfall.sources.storage import materialize
 
 # A hot key is cut into slices. Their number is capped, which bounds everything that is broadcast here.
 MAX_SLICES = 8192
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -29,6 +31,13 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` take at most ``MAX_BROADCAST_BYTES`` once unpacked, which their stored size can't tell."""
+    widths = (F.zeroifnull(F.octet_length(F.col(quoted(name)).cast("string"))).cast("long") for name in rows.columns)
+    (n_bytes,) = rows.agg(F.sum(sum(widths, F.lit(8 * len(rows.columns))))).first()
+    return (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
 def slice_sample(rows: DataFrame) -> DataFrame:
     """A sample in which every ``SAMPLES_PER_SLICE`` rows stand for one slice, a fraction of a partition."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -48,23 +57,30 @@ def lookup_join(
 ) -> DataFrame:
     """Join many ``facts`` per key with the few ``lookup`` rows of that key (inner, left, semi or anti).
 
-    A small lookup is broadcast. Otherwise each hot key gets salts in proportion to its share: its facts
-    are dealt among them by the hash of ``spread_by``, so a retried task deals alike, and its lookup rows
-    are repeated once per salt. Other keys are joined as usual.
+    Few facts are left to Spark. For many, a lookup is broadcast if it is measured to be small. Otherwise each
+    hot key gets salts in proportion to its share: its facts are dealt among them by the hash of ``spread_by``,
+    so a retried task deals alike, and its lookup rows are repeated once per salt.
     """
     keys = list(keys)
-    if is_small(lookup):
+    if is_small(facts):
+        return facts.join(lookup, keys, how)
+    if is_small(lookup) and fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    salts = None if is_small(facts) else _salts_of_hot_keys(facts.select(*keys))
+
+    def shuffled(side: DataFrame) -> DataFrame:
+        """Spark itself would broadcast a lookup that is small only while it is compressed."""
+        return side.hint("merge") if is_small(lookup) else side
+
+    salts = _salts_of_hot_keys(facts.select(*keys))
     if salts is None:
-        return facts.join(lookup, keys, how)
+        return facts.join(shuffled(lookup), keys, how)
 
     n_salts = F.coalesce("_salts", F.lit(1))
     one_salt = F.pmod(F.xxhash64(*spread_by), n_salts)
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     dealt = null_safe_join(facts, salts, keys, "left").withColumn("_salt", one_salt).drop("_salts")
     repeated = lookup.join(salts, keys, "left").withColumn("_salt", every_salt).drop("_salts")
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(shuffled(repeated), [*keys, "_salt"], how).drop("_salt")
 
 
 def _salts_of_hot_keys(keys: DataFrame) -> DataFrame | None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.relations import top_ancestors
 from landfall.operators.skew import is_small, lookup_join
+from landfall.sources.storage import store
 from tests.support import frame, physical_plan, rows, settings
 
 
@@ -43,6 +44,14 @@ def test_only_a_lookup_within_the_threshold_is_broadcast(spark, facts, lookup):
     assert "Broadcast" not in physical_plan(lookup_join(facts, huge, ["key"], ["id"], "left"))
 
 
+def test_a_lookup_that_is_small_only_while_compressed_is_not_broadcast(spark, folder):
+    bloated = store(spark.range(1000).select(F.col("id").alias("key"), F.lit("x" * 100_000).alias("text")), folder / "t")
+    many = spark.range(5_000_000).withColumn("key", F.col("id"))
+    assert is_small(bloated)
+    assert "BroadcastHashJoin" not in physical_plan(lookup_join(many, bloated, ["key"], ["id"], "left"))
+    assert "BroadcastHashJoin" in physical_plan(lookup_join(many, bloated.drop("text"), ["key"], ["id"], "left"))
+
+
 def test_ancestors_of_a_long_chain_a_cycle_and_a_deleted_parent(spark):
     chain = [(n, n - 1, True) for n in range(1, 71)]
     others = [(0, None, False), (100, 101, True), (101, 100, True), (102, 100, True), (103, 103, True)]
