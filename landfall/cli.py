@@ -10,14 +10,19 @@ from decimal import Decimal
 from pyspark.sql import SparkSession
 
 from landfall.errors import LandfallError
+from landfall.functions.clock import utc_now
+from landfall.functions.runs import SUCCEEDED
 from landfall.plans.cycle import run_cycle
-from landfall.plans.maintenance import compact_lake
+from landfall.plans.maintenance import archive_table, compact_lake
+from landfall.plans.monitoring import supervise_round
+from landfall.plans.repair import repair
+from landfall.plans.tasks import recover_round
 from landfall.plans.upsert import catch_up, merged_table
 from landfall.queries import Query, all_queries
 from landfall.session import build_session
 from landfall.sources.lake import Feed, Lake
 from landfall.sources.raw_table import RawTable
-from landfall.sources.storage import Folder, store
+from landfall.sources.storage import Folder, checkpoint_root, store
 from landfall.streaming.ingest import LOAD_INTERVAL, start_ingest
 
 
@@ -42,6 +47,28 @@ def _cycle(arguments: argparse.Namespace) -> list[str]:
     return [f"{error.job}: {error.message}" for error in report.errors.collect()]
 
 
+def _recover(arguments: argparse.Namespace) -> list[str]:
+    """Finish a feed's load round after a crash."""
+    lake, feed = _lake_and_feed(arguments)
+    recover_round(lake, feed)
+    verdict = supervise_round(lake, feed, utc_now())
+    return [] if verdict.status == SUCCEEDED else [f"load: {verdict.status}"]
+
+
+def _repair(arguments: argparse.Namespace) -> None:
+    """Bring one raw table back in line with its files, and print how many needed what."""
+    lake, feed = _lake_and_feed(arguments)
+    landing = Folder(lake.spark, feed.landing_root) / arguments.folder
+    actions = repair(_onboarded_table(lake, feed, arguments.folder), landing)
+    for action, n_files in sorted(actions.groupBy("action").count().collect()):
+        print(f"{action}: {n_files}")
+
+
+def _archive(arguments: argparse.Namespace) -> None:
+    """Move one raw table's old, superseded changes into its archive."""
+    archive_table(_onboarded_table(*_lake_and_feed(arguments), arguments.table), arguments.before)
+
+
 def _ingest(arguments: argparse.Namespace) -> None:
     """Stream one onboarded table's files into its raw table."""
     lake, feed = _lake_and_feed(arguments)
@@ -57,7 +84,7 @@ def _merge(arguments: argparse.Namespace) -> None:
 
 
 def _compact(arguments: argparse.Namespace) -> None:
-    """Compact a feed's raw tables and the shared tables, and print the folders that are no longer read."""
+    """Compact a feed's raw tables and logs, and print the folders that are no longer read."""
     for path in compact_lake(*_lake_and_feed(arguments)):
         print(path)
 
@@ -83,11 +110,14 @@ def _queries(_arguments: argparse.Namespace) -> None:
 
 
 def _time_parameters(query: Query) -> list[str]:
-    return list(inspect.signature(query).parameters)[2:]
+    return [name for name, parameter in inspect.signature(query).parameters.items() if parameter.annotation is datetime]
 
 
 def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+    """Fails at once on a cluster without a shared folder, rather than when an input first turns out large."""
+    spark = SparkSession.getActiveSession() or build_session()
+    checkpoint_root(spark)
+    return spark
 
 
 def _lake_and_feed(arguments: argparse.Namespace) -> tuple[Lake, Feed]:
@@ -135,6 +165,11 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("cycle", _cycle, feed)
+    add("recover", _recover, feed)
+    add("repair", _repair, feed).add_argument("folder", help="the table's folder in the landing zone")
+    archive = add("archive", _archive, feed)
+    archive.add_argument("table", help="the raw table's name")
+    archive.add_argument("--before", type=datetime.fromisoformat, required=True, metavar="UTC")
     ingest = add("ingest", _ingest, feed)
     ingest.add_argument("folder", help="the table's folder in the landing zone")
     ingest.add_argument("--follow", action="store_true", help=f"keep loading every {LOAD_INTERVAL}")

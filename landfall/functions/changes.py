@@ -24,7 +24,10 @@ UPDATE = "4"
 TRANSPORT_COLUMNS = (SEQUENCE_HEX, SEQUENCE_DECIMAL, LOG_POSITION, TRANSACTION, COMMIT_MS, SENT_MS)
 REQUIRED_COLUMNS = (ID, OPERATION, *TRANSPORT_COLUMNS)
 
+# Lineage that a load adds to the changes that lack it.
 ARRIVAL = "arrival_no"
+FILE_ID = "file_id"
+
 DELETE_FLAG = "etl_del_fl"
 
 # Kept as SQL text because published views need the same expressions as DataFrames.

@@ -10,6 +10,7 @@ INFERABLE_ENDING = ".snappy.parquet"
 # Fixed parts of object names.
 HEARTBEAT_TABLE = "HEARTBEAT"
 TASK_SUFFIX = "_COPY_TASK"
+OTHER_CENTER = "OTHER"
 LOG_TABLE_SUFFIX = "_CDA_LOGGING"
 AUDIT_TABLE_SUFFIX = "_CDA_AUDIT_METRIC_RAW_ABC"
 
@@ -61,6 +62,12 @@ def loader_center(schema: Column) -> Column:
     return F.when(F.array_size(parts) == 3, F.get(parts, 1))
 
 
+def control_center(schema: Column) -> Column:
+    """The center whose log and audit tables show a feed: the loader's if it can be part of a name."""
+    center = loader_center(schema)
+    return F.when(center.rlike(r"\A[A-Za-z0-9]+\z"), F.upper(center)).otherwise(OTHER_CENTER).alias("center")
+
+
 def monitor_environment(database: Column) -> Column:
     """The environment by position, as the monitor logs it."""
     return F.translate(F.left(database, F.lit(4)), "_", "")

@@ -9,6 +9,7 @@ from pyspark.sql.types import TimestampType
 from landfall.functions.clock import from_epoch_millis
 from landfall.functions.names import HEARTBEAT_TABLE
 from landfall.operators import audit, heartbeat
+from landfall.plans.control_tables import breach_query
 from landfall.session import local_frame
 from landfall.sources.dataset import SCHEMAS
 from landfall.sources.lake import Feed, Lake
@@ -39,6 +40,7 @@ def run_audit(
     silent = materialize(heartbeat.freshness(feeds, beats, as_of).where(is_silent).select("feed_id", "status"))
     alive = feeds.join(silent, "feed_id", "left_anti")
     appended = lake.audit.append(audit.take_readings(alive, manifests, catalog, as_of))
+    lake.latest_audit.append(appended)
 
     history = appended.unionByName(earlier_readings, allowMissingColumns=True)
     judged = (
@@ -53,14 +55,17 @@ def run_audit(
         )
     )
     results = materialize(judged.unionByName(silent, allowMissingColumns=True))
-    lake.report_errors("audit", _as_errors(results.where(F.col("status") != BALANCED)), as_of)
+    lake.report_errors("audit", _as_errors(lake, feeds, results.where(F.col("status") != BALANCED)), as_of)
     return results
 
 
 def audit_feed(lake: Lake, feed: Feed, manifest: DataFrame, as_of: datetime) -> Row:
-    """Audit one feed against its raw tables in the lake, and return its result."""
-    feeds, beats = feed.as_frame(lake.spark), _stored_beats(lake, feed)
-    earlier = lake.audit.read().where(feed.has_id())
+    """Audit one feed against its raw tables in the lake, and return its result.
+
+    Each table's latest reading is kept apart, so that an audit never reads the history of earlier ones.
+    """
+    lake, feeds, beats = lake.of(feed), feed.as_frame(lake.spark), _stored_beats(lake, feed)
+    earlier = lake.latest_audit.read().where(feed.has_id())
     (result,) = run_audit(lake, feeds, beats, manifest, lake.catalog(feed), earlier, as_of).collect()
     return result
 
@@ -75,8 +80,9 @@ def _stored_beats(lake: Lake, feed: Feed) -> DataFrame:
     return beats.select(F.lit(feed.feed_id).cast("bigint").alias("feed_id"), in_utc.alias("createtime"))
 
 
-def _as_errors(results: DataFrame) -> DataFrame:
-    breach = F.format_string("Tables out of balance with the manifest: %d. The worst:\n%s", "n_breaches", "top3")
+def _as_errors(lake: Lake, feeds: DataFrame, results: DataFrame) -> DataFrame:
+    text = "Tables out of balance with the manifest: %d. The worst:\n%s\nFor all of them, run: %s"
+    breach = F.format_string(text, "n_breaches", "top3", breach_query(lake))
     silence = F.format_string("The heartbeat check failed: %s", "status")
     message = F.when(F.col("status") == BREACHED, breach).otherwise(silence)
-    return results.select("feed_id", message.alias("message"))
+    return results.join(feeds, "feed_id").select("feed_id", message.alias("message"))

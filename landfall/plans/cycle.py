@@ -10,9 +10,11 @@ from landfall.errors import LandfallError, MissingColumnsError
 from landfall.functions.clock import instant, utc_now
 from landfall.functions.json_values import members
 from landfall.plans.auditing import audit_feed
-from landfall.plans.loading import run_load_round
+from landfall.plans.control_tables import publish_control_tables
+from landfall.plans.maintenance import compact_logs
 from landfall.plans.monitoring import supervise_round
 from landfall.plans.onboarding import onboard_feed
+from landfall.plans.tasks import run_load_round
 from landfall.plans.views import publish_views
 from landfall.sources.lake import Feed, Lake
 from landfall.sources.landing import MANIFEST_FILE, read_manifest
@@ -37,17 +39,19 @@ def run_cycle(lake: Lake, feed: Feed, as_of: datetime | None = None) -> CycleRep
     Failed loads, breaches and unmergeable tables are reported without stopping the later steps, so that
     healthy tables are served regardless. ``as_of`` stamps the audit and is the heartbeat's "now".
     """
-    as_of = as_of or utc_now()
+    lake, as_of = lake.of(feed), as_of or utc_now()
     manifest = fetch_manifest(lake, feed, as_of)
-    lake.prepare(feed)
+    publish_control_tables(lake, feed.as_frame(lake.spark))
+    lake.restore_catalog(feed)
     created = onboard_feed(lake, feed, manifest, as_of)
-    run_load_round(lake, feed)
+    run_load_round(lake, feed, as_of=as_of)
     verdict = supervise_round(lake, feed, as_of)
     audit_result = audit_feed(lake, feed, manifest, as_of)
     try:
         publish_views(lake, feed, as_of)
     except MissingColumnsError as error:
-        lake.report_errors("views", feed.as_frame(lake.spark).withColumn("message", F.lit(str(error))), as_of)
+        lake.report_error("views", feed, str(error), as_of)
+    compact_logs(lake, feed)
 
     readings = lake.audit.read().where(feed.has_id() & (F.col("target_load_timestamp") == instant(as_of)))
     errors = lake.errors.read().where(feed.has_id() & (F.col("as_of") == instant(as_of)))
@@ -62,7 +66,7 @@ def fetch_manifest(lake: Lake, feed: Feed, as_of: datetime) -> DataFrame:
     root = Folder(lake.spark, feed.landing_root)
     if not (root / MANIFEST_FILE).exists():
         raise LandfallError(f"{feed.landing_root} has no {MANIFEST_FILE}")
-    manifest = lake.manifests.append(read_manifest(root, feed.feed_id, as_of))
+    manifest = lake.of(feed).manifests.append(read_manifest(root, feed.feed_id, as_of))
     if manifest.where(members(F.col("body")).isNotNull()).isEmpty():
         raise LandfallError(f"{feed.landing_root}/{MANIFEST_FILE} isn't a JSON object")
     return manifest

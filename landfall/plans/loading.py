@@ -1,28 +1,29 @@
-"""Loading: append every landed file to its raw table exactly once."""
+"""Loading: append every landed file to its raw table exactly once, and keep the lineage of every row."""
 
 import logging
 import secrets
-from collections.abc import Callable, Collection, Iterator
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from landfall.errors import NO_FILE_CODE, LoadError, error_code_of
-from landfall.functions.clock import utc_now
+from landfall.errors import DAMAGED_FILE_CODE, NO_FILE_CODE, LoadError
+from landfall.functions.changes import ARRIVAL, FILE_ID
+from landfall.functions.clock import instant, utc_now
 from landfall.functions.names import INFERABLE_ENDING, LOADABLE_ENDING
-from landfall.functions.runs import FAILED, SUCCEEDED
-from landfall.operators.events import load_start_events
-from landfall.session import concurrently, local_frame
-from landfall.sources.lake import Feed, Lake
-from landfall.sources.landing import list_files, newest_change_file, read_files, schema_of_files
-from landfall.sources.raw_table import Delivery, LoadCheck, RawTable
-from landfall.sources.storage import Folder
-
-type TaskCheck = Callable[[str, DataFrame], None]
+from landfall.operators.files import LOAD_FAILED, LOADED
+from landfall.operators.skew import computed_once, lookup_join
+from landfall.session import local_frame
+from landfall.sources import landing as landing_zone
+from landfall.sources.raw_table import Delivery, LoadCheck, RawTable, TableState
+from landfall.sources.storage import Folder, scratch_scope
 
 # Spark plans a scan from a list of paths, so a backlog is read in scans of at most this many files.
 FILES_PER_SCAN = 20_000
+FILES_IN_REPORT = 10
+# A column of each delivery that isn't stored: the listed file that the row was read from.
+SOURCE_FILE = "_source_file_id"
 
 _log = logging.getLogger(__name__)
 
@@ -31,64 +32,117 @@ def create_from_newest_file(table: RawTable, landing: Folder) -> None:
     """Create ``table``, if it is absent, with the columns of the newest change file in ``landing``."""
     if table.exists():
         return
-    newest = newest_change_file(landing)
+    newest = landing_zone.newest_change_file(landing)
     if newest is None:
         raise LoadError(NO_FILE_CODE, f"No {INFERABLE_ENDING} file in {landing.path} to create a table from")
-    table.create(schema_of_files(landing.spark, [newest.file_uri]))
-
-
-def load_new_files(table: RawTable, landing: Folder, check: LoadCheck | None = None) -> int:
-    """Append the files in ``landing`` that the table's ledger lacks, all or none; return the rows added."""
-    create_from_newest_file(table, landing)
-    return load_files(table, list_files(landing, LOADABLE_ENDING), check)
-
-
-def load_files(table: RawTable, files: DataFrame, check: LoadCheck | None = None) -> int:
-    """Like :func:`load_new_files` for an existing table and files given by their ``file_uri``."""
-    return table.append(_waiting_deliveries(table, files.select("file_uri")), check)
-
-
-def run_load_round(lake: Lake, feed: Feed, check: TaskCheck | None = None) -> DataFrame:
-    """Log the start of a load round, then :func:`run_tasks` for all of the feed's tables."""
-    lake.event_log.append(load_start_events(feed.as_frame(lake.spark), utc_now()))
-    return run_tasks(lake, feed, check=check)
-
-
-def run_tasks(
-    lake: Lake, feed: Feed, names: Collection[str] | None = None, check: TaskCheck | None = None
-) -> DataFrame:
-    """Run the feed's load tasks, or just those named, side by side; return their rows of the task history.
-
-    A task that fails is recorded and doesn't stop the others. ``check`` gets each task's name and new
-    rows before they are published, and fails the task by raising.
+    table.create(landing_zone.schema_of_file(landing, newest))
+
+
+@scratch_scope()
+def load_new_files(
+    table: RawTable,
+    landing: Folder,
+    check: LoadCheck | None = None,
+    *,
+    run_id: int | None = None,
+    among: Column | None = None,
+    report: Callable[[str], None] = _log.warning,
+) -> int:
+    """Append the files in ``landing`` that the table's ledger lacks, all or none; return the rows added.
+
+    A file is known by its path within ``landing``. One that isn't Parquet, an empty one included, fails the
+    load by name. One whose size or time has changed since it was loaded is named to ``report`` and left for a
+    repair. Rows get a ``file_id`` and an ``arrival_no``, rising by load, file and position, unless they bring
+    their own. ``among`` restricts the load to some rows of the listing.
     """
-    registered = lake.load_tasks.read().where(feed.has_raw_schema()).collect()
-    tasks = [task for task in registered if names is None or task.name in names]
-    scheduled = {"scheduled_time": utc_now()}
-    outcomes = concurrently(lake.spark, [partial(_run_task, lake, feed, task, check) for task in tasks])
-    runs = local_frame(lake.spark, (scheduled | outcome for outcome in outcomes), lake.task_history.schema)
-    return lake.task_history.append(runs.coalesce(1))
-
-
-def _run_task(lake: Lake, feed: Feed, task: Row, check: TaskCheck | None) -> dict:
-    # Under the fair scheduler, a pool of its own keeps a small load from queueing behind a huge one.
-    lake.spark.sparkContext.setLocalProperty("spark.scheduler.pool", task.name)
-    run = task.asDict() | {"run_id": secrets.randbits(63), "query_start_time": utc_now()}
+    create_from_newest_file(table, landing)
+    state = table.state()
+    files = compare_with_ledger(table, landing, among).where(~F.col("is_recorded"))
+    found = table.listing.append(landing_zone.with_footers(files, landing))
+    if not found.inputFiles():
+        return 0
+    if rewritten := found.where("was_loaded").select("relative_path").take(FILES_IN_REPORT):
+        report(f"Changed after they were loaded: {', '.join(sorted(path for (path,) in rewritten))}")
+    waiting = found.where("NOT was_loaded").withColumn("first_arrival_no", F.lit(None))
     try:
-        table = lake.raw_table(feed, task.table_name)
-        landing = Folder(lake.spark, feed.landing_root) / task.folder
-        rows = load_new_files(table, landing, partial(check, task.name) if check else None)
-        outcome = {"state": SUCCEEDED, "rows_loaded": rows}
-    except Exception as error:
-        code = error_code_of(error)
-        _log.warning("%s failed with code %s; the task history has the message", task.name, code)
-        outcome = {"state": FAILED, "rows_loaded": 0, "error_code": code, "error_message": str(error)}
-    return run | outcome | {"completed_time": utc_now()}
-
-
-def _waiting_deliveries(table: RawTable, offered: DataFrame) -> Iterator[Delivery]:
-    spark = table.folder.spark
-    waiting = offered.join(table.loaded_files(), "file_uri", "left_anti").hint("rebalance")
-    for files in batched(waiting.toLocalIterator(), FILES_PER_SCAN):
-        rows = read_files(spark, [file.file_uri for file in files])
-        yield Delivery(rows, local_frame(spark, files, offered.schema).coalesce(1))
+        planned = deliveries(waiting, landing, state, run_id)
+        return table.append((d._replace(rows=d.rows.drop(SOURCE_FILE)) for d in planned), check, planned_on=state)
+    except Exception:
+        _record_failure(table, waiting, run_id)
+        raise
+
+
+def compare_with_ledger(table: RawTable, landing: Folder, among: Column | None = None) -> DataFrame:
+    """Every file in ``landing``, with whether it ``was_loaded`` and whether it ``is_recorded`` as it is now."""
+    if not landing.exists():
+        raise LoadError(NO_FILE_CODE, f"{landing.path} doesn't exist")
+    listed = landing_zone.list_files(landing, LOADABLE_ENDING).where(F.lit(True) if among is None else among)
+    version = F.struct("size_bytes", "last_modified")
+    recorded = table.loaded_files().select("path", "first_arrival_no", "rows_loaded", version.alias("recorded"))
+    described = {
+        FILE_ID: F.xxhash64(F.lit(f"{table.feed_id}/{table.folder.name}"), "path"),
+        "feed_id": F.lit(table.feed_id),
+        "relative_path": F.concat(F.lit(f"{landing.name}/"), "path"),
+        "listed_at": instant(utc_now()),
+        "was_loaded": F.isnotnull("recorded"),
+        "is_recorded": version.eqNullSafe(F.col("recorded")),
+    }
+    compared = listed.withColumnRenamed("relative_path", "path").join(recorded, "path", "left")
+    return compared.withColumns(described).drop("recorded")
+
+
+def deliveries(files: DataFrame, landing: Folder, state: TableState, run_id: int | None = None) -> Iterator[Delivery]:
+    """The stamped rows and the ledger rows of listed ``files``. Those with a ``first_arrival_no`` keep it."""
+    needed = [FILE_ID, "path", "size_bytes", "last_modified", "row_count", "first_arrival_no", "was_loaded"]
+    next_arrival_no = state.next_arrival_no
+    for scan in batched(files.select(*needed).hint("rebalance").toLocalIterator(), FILES_PER_SCAN):
+        if damaged := sorted(file.path for file in scan if file.row_count is None):
+            raise LoadError(DAMAGED_FILE_CODE, f"Not Parquet, in {landing.path}: {', '.join(damaged[:FILES_IN_REPORT])}")
+        entries = []
+        for file in sorted(scan, key=lambda file: (file.last_modified, file.path)):
+            outcome = {"load_id": secrets.randbits(63), "run_id": run_id, "status": LOADED}
+            entries.append(file.asDict() | outcome | {"rows_loaded": file.row_count})
+            if file.first_arrival_no is None:
+                entries[-1]["first_arrival_no"] = next_arrival_no
+                next_arrival_no += file.row_count
+        yield Delivery(_stamped_rows(landing, entries), entries, sum(file.row_count for file in scan))
+
+
+def trace_rows(table: RawTable) -> DataFrame:
+    """The rows that loads stamped, each with its file's ``relative_path``, its ``row_no`` there and its load."""
+    loads = table.loaded_files().select(FILE_ID, "run_id", "load_no", "rows_loaded", "first_arrival_no")
+    files = table.stage_files().select(FILE_ID, "relative_path").join(loads, FILE_ID)
+    traced = lookup_join(table.read(), computed_once(files), [FILE_ID], spread_by=[ARRIVAL])
+    return traced.withColumn("row_no", F.col(ARRIVAL) - F.col("first_arrival_no") + 1).drop("first_arrival_no")
+
+
+def _stamped_rows(landing: Folder, entries: Sequence[dict]) -> DataFrame:
+    locations = landing_zone.readable_locations(landing, [entry["path"] for entry in entries])
+    rows = landing_zone.read_files(landing.spark, locations)
+    per_file = (
+        {"_location": location, SOURCE_FILE: entry[FILE_ID], "_first": entry["first_arrival_no"]}
+        for location, entry in zip(locations, entries)
+    )
+    # At most FILES_PER_SCAN rows.
+    stamps = F.broadcast(local_frame(landing.spark, per_file, f"_location string, {SOURCE_FILE} long, _first long"))
+    origin = landing_zone.file_location().alias("_location"), F.col("_metadata.row_index").alias("_index")
+    source = F.coalesce(SOURCE_FILE, F.raise_error(F.concat(F.lit("Read an unlisted file: "), "_location")))
+    lineage = {FILE_ID: source, ARRIVAL: F.col("_first") + F.col("_index")}
+    brought = {name.lower() for name in rows.columns}
+    return (
+        rows.select("*", *origin)
+        .join(stamps, "_location", "left")
+        .withColumns({name: F.coalesce(name, stamp) if name in brought else stamp for name, stamp in lineage.items()})
+        .drop("_location", "_index", "_first")
+    )
+
+
+def _record_failure(table: RawTable, waiting: DataFrame, run_id: int | None) -> None:
+    attempt = {
+        "load_id": F.xxhash64(FILE_ID, F.lit(secrets.randbits(63))),
+        "run_id": F.lit(run_id).cast("bigint"),
+        "status": F.lit(LOAD_FAILED),
+        "rows_loaded": F.lit(0),
+        "load_time": instant(utc_now()),
+    }
+    table.failed_attempts.append(waiting.drop("first_arrival_no").withColumns(attempt))

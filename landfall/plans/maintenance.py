@@ -1,5 +1,6 @@
 """Housekeeping of raw changes: compaction, archiving and quarantine."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -14,11 +15,14 @@ from landfall.functions.clock import utc_date
 from landfall.operators.merge import mark_superseded
 from landfall.operators.quality import with_faults
 from landfall.session import concurrently
+from landfall.sources.append_table import AppendTable
 from landfall.sources.lake import Feed, Lake
-from landfall.sources.landing import file_uri
-from landfall.sources.raw_table import RawTable
+from landfall.sources.raw_table import Part, RawTable, Swap
 from landfall.sources.storage import Folder
 
+# Bounds the list of folders that a raw table's catalog entry names.
+MAX_PARTS = 64
+
 
 class Split(NamedTuple):
     """The two stored outputs of a job that sends each row to exactly one of them."""
@@ -28,29 +32,73 @@ class Split(NamedTuple):
 
 
 def compact(table: RawTable) -> None:
-    """Rewrite the many small files that frequent loads leave into few, in one folder per commit date.
+    """Rewrite the many small files of the loads since the last compaction into few, by commit date.
 
-    Rows are sorted by id within each file, so that a lookup through the merged view skips most of it.
+    Earlier compactions' files stay as they are, and loads may go on meanwhile. Only when there are more than
+    ``MAX_PARTS`` are the smaller half of them taken along.
     """
-    if table.has_loads_since_rewrite():
-        columns = table.state().schema.names
-        commit_date = utc_date(F.col(COMMIT_MS) if COMMIT_MS in columns else F.lit(None))
-        table.rewrite("commit_date", commit_date, sort_by=[ID] if ID in columns else [])
+    state = table.seal()
+    rewritten = sorted((part for part in state.parts if part.is_rewritten), key=lambda part: part.n_rows)
+    if parts := [part for part in state.parts if not part.is_rewritten]:
+        parts += rewritten[: MAX_PARTS // 2] if len(rewritten) >= MAX_PARTS else []
+        table.swap(rewrite(table, parts, table.read_parts(parts, state.schema)))
+
+
+def rewrite(table: RawTable, parts: Sequence[Part], rows: DataFrame) -> Swap:
+    """Write ``rows`` as well-sized files that can take the place of ``parts``."""
+    return Swap(parts, table.write_part(partial(_write_by_date, rows), parts))
+
+
+def _write_by_date(rows: DataFrame, folder: Folder, split_by: Sequence[str] = ()) -> None:
+    """Rows are sorted by id within each file, so that a lookup through the merged view skips most of it."""
+    # Folder names aren't read back, so they must not take the place of one of the table's own columns.
+    date = "commit_date"
+    while date in rows.columns:
+        date += "_"
+    dated = rows.withColumn(date, utc_date(F.col(COMMIT_MS) if COMMIT_MS in rows.columns else F.lit(None)))
+    # Unlike a repartition, a rebalance lets Spark split the partitions that are too large.
+    balanced = dated.hint("rebalance", *split_by, date)
+    arranged = balanced.sortWithinPartitions(*split_by, date, *{ID} & set(rows.columns))
+    arranged.write.partitionBy(*split_by, date).parquet(folder.path)
+
+
+def archive_table(table: RawTable, before: datetime) -> None:
+    """Move the changes superseded before ``before`` out of ``table``, which leaves its merged view as it is.
+
+    They stay readable as its archive and still count in the audit. Loads may go on meanwhile.
+    """
+    state = table.seal()
+    if not state.parts:
+        return
+    with table.folder.drafting() as both:
+        _write_by_date(mark_superseded(table.read_parts(state.parts, state.schema), before), both, ["superseded"])
+        halves = ((both / f"superseded={value}").create() for value in ("false", "true"))
+        kept, archived = (table.write_part(half.move_to, state.parts) for half in halves)
+    table.swap(Swap(state.parts, kept), [archived])
+
+
+def compact_logs(lake: Lake, feed: Feed) -> None:
+    """Merge the small parts that cycles add to the feed's logs, where they have become many."""
+    concurrently(lake.spark, [log.compact_small_parts for log in _logs(lake, feed)])
 
 
 def compact_lake(lake: Lake, feed: Feed) -> list[str]:
-    """Compact a feed's raw tables and the shared tables, and return the folders that this made obsolete."""
-    raw_tables = list(lake.raw_tables(feed).values())
-    jobs = [partial(compact, table) for table in raw_tables] + [table.compact for table in lake.shared_tables]
-    concurrently(lake.spark, jobs)
-    return [path for table in raw_tables + lake.shared_tables for path in table.obsolete_folders()]
+    """Compact a feed's raw tables and logs, and return the folders that are no longer read."""
+    raw_tables, logs = list(lake.raw_tables(feed).values()), _logs(lake, feed)
+    concurrently(lake.spark, [partial(compact, table) for table in raw_tables] + [log.compact for log in logs])
+    return [path for table in raw_tables + logs for path in table.obsolete_folders()]
+
+
+def _logs(lake: Lake, feed: Feed) -> list[AppendTable]:
+    of_tables = (log for table in lake.raw_tables(feed).values() for log in (table.listing, table.failed_attempts))
+    return [*lake.of(feed).shared_tables, *of_tables]
 
 
 def daily_control_totals(table: RawTable, amount: str) -> DataFrame:
     """Per commit date, figures that a compaction must leave as they are, and the files that hold the rows."""
     return (
         table.read()
-        .select("*", file_uri())
+        .select("*", F.col("_metadata.file_path").alias("_file"))
         .groupBy(utc_date(F.col(COMMIT_MS)).alias("commit_date"))
         .agg(
             F.count("*").alias("n_rows"),
@@ -58,7 +106,7 @@ def daily_control_totals(table: RawTable, amount: str) -> DataFrame:
             F.min(ARRIVAL).alias("min_arrival_no"),
             F.max(ARRIVAL).alias("max_arrival_no"),
             money_total(amount).alias("total"),
-            F.count_distinct("file_uri").alias("n_files"),
+            F.count_distinct("_file").alias("n_files"),
         )
     )
 

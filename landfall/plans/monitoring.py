@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from landfall.functions.clock import utc_now
-from landfall.functions.runs import SUCCEEDED
+from landfall.functions.runs import SUCCEEDED, is_retryable
 from landfall.operators import monitor
 from landfall.operators.events import monitor_start_events
-from landfall.plans.loading import TaskCheck, run_tasks
+from landfall.plans.tasks import TaskCheck, newest_round, run_tasks
 from landfall.session import concurrently, local_frame
 from landfall.sources.lake import Feed, Lake
 from landfall.sources.storage import materialize
@@ -44,24 +44,31 @@ def monitor_rounds(
     return verdicts
 
 
+def round_verdict(lake: Lake, feed: Feed) -> DataFrame:
+    """The verdict on the feed's newest round in this lake, from storage alone, also while it is under way."""
+    rounds, runs = newest_round(lake, feed)
+    return monitor.verdicts(rounds, lake.catalog(feed), runs)
+
+
 def supervise_round(lake: Lake, feed: Feed, as_of: datetime, check: TaskCheck | None = None) -> Row:
     """Judge a round that ran in this lake, restart its retryable failures, and return the last verdict.
 
-    Tasks are restarted only while no other failure needs an operator, and at most ``MAX_RESTARTS`` times.
+    A task is restarted at most ``MAX_RESTARTS`` times, also while another one's failure waits for an operator.
     Any verdict but success is then reported as an error.
     """
-    feeds = feed.as_frame(lake.spark)
+    lake, feeds = lake.of(feed), feed.as_frame(lake.spark)
     lake.event_log.append(monitor_start_events(feeds, utc_now()))
-    rounds = monitor.newest_rounds(feeds, lake.event_log.read().where(feed.has_id()))
     catalog = lake.catalog(feed)
     for restarts_left in reversed(range(MAX_RESTARTS + 1)):
-        runs = lake.task_history.read().where(feed.has_raw_schema())
+        rounds, runs = newest_round(lake, feed)
         verdicts = monitor.verdicts(rounds, catalog, runs)
         (verdict,) = verdicts.collect()
-        if verdict.status != monitor.RETRY or not restarts_left:
+        if verdict.status == SUCCEEDED or not restarts_left:
+            break
+        failed = monitor.latest_status(rounds, runs).where(is_retryable()).select("name").collect()
+        if not failed:
             break
-        failed = monitor.retryable_tasks(rounds, runs).select("name").collect()
-        run_tasks(lake, feed, {task.name for task in failed}, check)
+        run_tasks(lake, feed, {task.name for task in failed}, check, as_of=as_of)
     if verdict.status != SUCCEEDED:
         lake.report_errors("monitor", _as_errors(local_frame(lake.spark, [verdict], verdicts.schema)), as_of)
     return verdict

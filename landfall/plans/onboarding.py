@@ -17,11 +17,12 @@ from landfall.operators.latest import latest_by
 from landfall.operators.skew import lookup_join
 from landfall.session import concurrently, local_frame
 from landfall.sources.dataset import SCHEMAS
-from landfall.sources.lake import Feed, Lake, is_plain_name
-from landfall.sources.landing import newest_change_file, schema_of_files
+from landfall.sources.lake import Feed, Lake
+from landfall.sources.landing import newest_change_file, schema_of_file
 from landfall.sources.storage import Folder, materialize
 
 _TABLE = ("database_name", "schema_name", "table_name")
+_NOT_A_SUBFOLDER = ("", ".", "..")
 _log = logging.getLogger(__name__)
 
 
@@ -61,9 +62,15 @@ def onboard_feed(lake: Lake, feed: Feed, manifest: DataFrame, as_of: datetime) -
     Only the folders of new tables are listed and only one footer of each is read, however many files
     the landing zone holds.
     """
-    feeds, catalog = feed.as_frame(lake.spark), lake.catalog(feed)
+    lake, feeds, catalog = lake.of(feed), feed.as_frame(lake.spark), lake.catalog(feed)
     discovered = new_tables(feeds, manifest, catalog)
-    new = discovered.collect()
+    new = []
+    for table in discovered.collect():
+        if table.folder in _NOT_A_SUBFOLDER or "\0" in table.folder:
+            message = f"Table {table.table_name} was not created: it names no folder within the landing zone"
+            lake.report_error("onboarding", feed, message, as_of)
+        else:
+            new.append(table)
     if not new:
         return []
     newest_files = concurrently(lake.spark, [partial(_describe_newest_file, lake, feed, row.folder) for row in new])
@@ -75,7 +82,7 @@ def onboard_feed(lake: Lake, feed: Feed, manifest: DataFrame, as_of: datetime) -
 def create_registered_tables(lake: Lake, feed: Feed) -> list[str]:
     """Give storage and a catalog entry to the feed's registered tables that have none; return their names."""
     created = []
-    for definition in lake.table_definitions.read().where(feed.has_raw_schema()).collect():
+    for definition in lake.of(feed).table_definitions.read().where(feed.has_raw_schema()).collect():
         table = lake.raw_table(feed, definition.table_name)
         if not table.exists():
             table.create(StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in definition.columns)))
@@ -85,17 +92,15 @@ def create_registered_tables(lake: Lake, feed: Feed) -> list[str]:
 
 def _describe_newest_file(lake: Lake, feed: Feed, folder: str) -> dict | None:
     """A folder's newest change file as a row of a file listing, without a footer if that is of no use."""
-    if not is_plain_name(folder):
-        _log.warning("Not looking into %r: it can't name a table, and may lead out of the landing zone", folder)
-        return None
-    newest = newest_change_file(Folder(lake.spark, feed.landing_root) / folder)
+    landing = Folder(lake.spark, feed.landing_root) / folder
+    newest = newest_change_file(landing)
     if newest is None:
         return None
     listed = {"feed_id": feed.feed_id, "relative_path": f"{folder}/{newest.relative_path}"}
     try:
-        schema = schema_of_files(lake.spark, [newest.file_uri])
+        schema = schema_of_file(landing, newest)
     except (LoadError, PySparkException, Py4JJavaError):
-        _log.warning("Cannot infer a schema from %s", newest.file_uri, exc_info=True)
+        _log.warning("Cannot infer a schema from %s", listed["relative_path"], exc_info=True)
         return listed
     return listed | {"footer": [{"name": field.name, "type": _type_text(field.dataType)} for field in schema]}
 

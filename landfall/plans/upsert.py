@@ -1,12 +1,16 @@
 """A stored merged table, for consumers who can't afford to merge on every read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.changes import ARRIVAL, ID, delete_flag, sequence
 from landfall.functions.names import quoted
+from landfall.functions.ordering import precedence
 from landfall.operators.latest import latest_by
 from landfall.operators.merge import merged_columns
+from landfall.operators.skew import null_safe_join
 from landfall.sources.keyed_table import KeyedTable
 from landfall.sources.raw_table import RawTable
 from landfall.sources.storage import Folder
@@ -17,27 +21,28 @@ def merged_table(folder: Folder) -> KeyedTable:
     return KeyedTable(folder, [ID])
 
 
-def upsert_changes(table: KeyedTable, changes: DataFrame, version: int | None = None) -> None:
+def upsert_changes(
+    table: KeyedTable, changes: DataFrame, version: int | None = None, remembered: Sequence[str] = ()
+) -> None:
     """Let each id's latest change in the batch replace its stored row, but only if it is later.
 
     Deleted ids keep their row, so an older change that comes late can't revive them, and a batch that
-    is sent again writes no row. ``version`` numbers the batch and defaults to the next number.
+    is sent again writes no row. ``version`` numbers the batch and defaults to the next number. With
+    ``remembered`` columns, each row keeps those of the row that it ``replaced``, or null if it is the first.
     """
     version = table.next_version() if version is None else version
     kept = map(quoted, merged_columns(changes.columns))
     order = ["sequence", ARRIVAL] if ARRIVAL in changes.columns else ["sequence"]
     incoming = changes.select(*kept, sequence().alias("sequence"), delete_flag())
-    candidates = incoming.withColumn("_is_stored", F.lit(False))
     stored = table.rows_for(incoming, before=version)
-    if stored is not None:
-        rivals = stored.select(ID, *order).withColumn("_is_stored", F.lit(True))
-        candidates = candidates.unionByName(rivals, allowMissingColumns=True)
-    winners = latest_by(candidates, [ID], [*order, "_is_stored"])
-    table.upsert(winners.where(~F.col("_is_stored")).drop("_is_stored"), version)
+    rivals = (incoming.limit(0) if stored is None else stored).select(
+        ID, precedence(order).alias("_rival"), *([F.struct(*remembered).alias("replaced")] if remembered else [])
+    )
+    contest = null_safe_join(latest_by(incoming, [ID], order), rivals, [ID], "left")
+    table.upsert(contest.where(F.isnull("_rival") | (precedence(order) > F.col("_rival"))).drop("_rival"), version)
 
 
 def catch_up(table: KeyedTable, raw: RawTable) -> None:
-    """Upsert the loads that ``raw`` got since the last call, reading no others. Load numbers serve as versions."""
+    """Upsert the loads that ``raw`` got since the last call, reading no others. Both tables share their versions."""
     if unseen := raw.read_loads(first=table.next_version()):
-        changes, last_load = unseen
-        upsert_changes(table, changes, version=last_load)
+        upsert_changes(table, *unseen)

@@ -17,8 +17,8 @@ from landfall.sources.lake import Feed, Lake
 def publish_views(lake: Lake, feed: Feed, as_of: datetime) -> list[str]:
     """Create or replace the view of each raw table that has none or was just redefined; return their names.
 
-    A view holds no data, so it shows later loads at once. Tables that can't be merged are named in one
-    error, raised after all other views are published.
+    A view holds no data, so it shows later loads at once, and its columns widen with the table's. Tables that
+    can't be merged are named in one error, raised after all other views are published.
     """
     raw = lake.namespace(feed.database_name, feed.raw_schema)
     due = views_to_rebuild(feed.as_frame(lake.spark), lake.catalog(feed), as_of)
@@ -30,7 +30,8 @@ def publish_views(lake: Lake, feed: Feed, as_of: datetime) -> list[str]:
         except MissingColumnsError as error:
             failures.append(str(error))
         else:
-            lake.spark.sql(f"CREATE OR REPLACE VIEW {view_name(lake, feed, table_name)} AS {query}")
+            view = view_name(lake, feed, table_name)
+            lake.spark.sql(f"CREATE OR REPLACE VIEW {view} WITH SCHEMA TYPE EVOLUTION AS {query}")
             published.append(table_name)
     if failures:
         raise MissingColumnsError("\n".join(failures))

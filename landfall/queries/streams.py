@@ -1,12 +1,14 @@
-"""The streaming jobs, each fed with whole tables in several batches."""
+"""The streaming jobs, each fed with whole tables in several batches; see ``Recording`` for ``in_place``."""
 
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.changes import ARRIVAL, COMMIT_MS, DELETE_FLAG, ID, OPERATION, REQUIRED_COLUMNS, SENT_MS
+from landfall.functions.clock import instant
 from landfall.operators.merge import stack_tables
 from landfall.queries import sql_fragments as sql
 from landfall.sources.dataset import CHANGE_TABLES, PERIOD_END, read_tables
@@ -16,10 +18,10 @@ from landfall.streaming.changes import ChangeWindows, DistinctChanges, LiveTotal
 from landfall.streaming.operations import HeartbeatUptime, LoadedRowCounts, OverdueFiles, TaskBoard
 
 
-def stream_merged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_merged_accounts(spark: SparkSession, data_dir: str, *, in_place: bool = False) -> DataFrame:
     """A stored merged table of the accounts, updated with each batch of changes."""
     job = MergedRecords(Folder.scratch(spark))
-    replay(job.start, Recording(spark, data_dir, "account_changes"))
+    replay(job.start, Recording(spark, data_dir, "account_changes", in_place=in_place))
     values = ["publicid", "createtime", "parentid", "accountname", "segment"]
     return job.read().select(ID, ARRIVAL, OPERATION, *values, DELETE_FLAG)
 
@@ -31,10 +33,10 @@ FROM {sql.latest_changes("account_changes")}
 """
 
 
-def stream_dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_changes(spark: SparkSession, data_dir: str, *, in_place: bool = False) -> DataFrame:
     """Each coverage change exactly once, although the source delivers some again."""
     job = DistinctChanges(Folder.scratch(spark), ["policyid", "patterncode", "limitamount"])
-    replay(job.start, Recording(spark, data_dir, "coverage_changes"))
+    replay(job.start, Recording(spark, data_dir, "coverage_changes", in_place=in_place))
     return job.read()
 
 
@@ -44,7 +46,7 @@ FROM coverage_changes
 """
 
 
-def stream_change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_windows(spark: SparkSession, data_dir: str, *, in_place: bool = False) -> DataFrame:
     """Change volume and delivery delay per table in five-minute periods, from three streams."""
     job = ChangeWindows(Folder.scratch(spark))
 
@@ -52,7 +54,7 @@ def stream_change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         return job.start(stack_tables(dict(zip(CHANGE_TABLES, streams))))
 
     columns = [OPERATION, COMMIT_MS, SENT_MS]
-    replay(start, *[Recording(spark, data_dir, name, columns) for name in CHANGE_TABLES.values()])
+    replay(start, *[Recording(spark, data_dir, name, columns, in_place=in_place) for name in CHANGE_TABLES.values()])
     return job.read()
 
 
@@ -66,10 +68,10 @@ FROM {sql.ALL_CHANGES} WHERE gwcbi___payload_ts_ms IS NOT NULL GROUP BY ALL
 """
 
 
-def stream_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_version_history(spark: SparkSession, data_dir: str, *, in_place: bool = False) -> DataFrame:
     """A stored history of the coverages, with late changes spliced into their validity periods."""
     job = VersionHistory(Folder.scratch(spark), ["policyid", "limitamount"])
-    replay(job.start, Recording(spark, data_dir, "coverage_changes"))
+    replay(job.start, Recording(spark, data_dir, "coverage_changes", in_place=in_place))
     return job.read().drop("sequence")
 
 
@@ -81,11 +83,12 @@ FROM {sql.versions("coverage_changes")} WINDOW w AS (PARTITION BY id ORDER BY se
 """
 
 
-def stream_live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_totals(spark: SparkSession, data_dir: str, *, in_place: bool = False) -> DataFrame:
     """Live policies and their premium per product and status, corrected by each update and delete."""
     groups, amount = ["productcode", "status"], "totalpremium"
     job = LiveTotals(Folder.scratch(spark), groups, amount)
-    replay(job.start, Recording(spark, data_dir, "policy_changes", [ARRIVAL, *REQUIRED_COLUMNS, *groups, amount]))
+    columns = [ARRIVAL, *REQUIRED_COLUMNS, *groups, amount]
+    replay(job.start, Recording(spark, data_dir, "policy_changes", columns, in_place=in_place))
     return job.read().withColumnsRenamed({"n_records": "n_policies", "total": "total_premium"})
 
 
@@ -96,10 +99,10 @@ FROM {sql.live_records("policy_changes")} GROUP BY ALL
 """
 
 
-def stream_heartbeat_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_heartbeat_uptime(spark: SparkSession, data_dir: str, *, in_place: bool = False) -> DataFrame:
     """The unbroken spans in which each feed was alive, tracked from the heartbeat stream."""
     job = HeartbeatUptime(Folder.scratch(spark))
-    replay(job.start, Recording(spark, data_dir, "heartbeat"))
+    replay(job.start, Recording(spark, data_dir, "heartbeat", in_place=in_place))
     return job.read()
 
 
@@ -117,10 +120,10 @@ FROM spans GROUP BY feed_id, span
 """
 
 
-def stream_task_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_task_status(spark: SparkSession, data_dir: str, *, in_place: bool = False) -> DataFrame:
     """A live board of each load task's latest state, from the stream of runs."""
     job = TaskBoard(Folder.scratch(spark))
-    replay(job.start, Recording(spark, data_dir, "task_history"))
+    replay(job.start, Recording(spark, data_dir, "task_history", in_place=in_place))
     return job.read()
 
 
@@ -134,11 +137,11 @@ QUALIFY row_number() OVER (task ORDER BY {sql.LATEST_RUN_FIRST}) = 1
 """
 
 
-def stream_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_audit_counts(spark: SparkSession, data_dir: str, *, in_place: bool = False) -> DataFrame:
     """Running counts of loaded rows per table folder, held against the newest manifest."""
     files, manifests = read_tables(spark, data_dir, "stage_files", "manifests")
     job = LoadedRowCounts(Folder.scratch(spark))
-    replay(partial(job.start, files=files), Recording(spark, data_dir, "load_history"))
+    replay(partial(job.start, files=files), Recording(spark, data_dir, "load_history", in_place=in_place))
     return job.read(manifests)
 
 
@@ -151,12 +154,17 @@ LEFT JOIN {sql.NEWEST_ENTRIES} e ON e.feed_id = c.feed_id AND table_key = folder
 """
 
 
-def stream_overdue_files(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:
+def stream_overdue_files(
+    spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END, *, in_place: bool = False
+) -> DataFrame:
     """Alerts on files not loaded within a day, from the streams of landed files and of loads."""
-    files = Recording(spark, data_dir, "stage_files", ["file_id", "feed_id", "relative_path", "last_modified"])
+    columns = ["file_id", "feed_id", "relative_path", "last_modified"]
+    files = Recording(spark, data_dir, "stage_files", columns, in_place=in_place)
+    loads = Recording(spark, data_dir, "load_history", in_place=in_place)
     job = OverdueFiles(Folder.scratch(spark))
-    replay(job.start, files, Recording(spark, data_dir, "load_history"))
-    job.raise_alerts(as_of)
+    # A replay brings the loads out of order, so the job's clock reaches ``as_of`` only after the last of them.
+    replay(partial(job.start, loads_until=F.lit(None)), files, loads)
+    job.start(files.stream, loads.stream, loads_until=instant(as_of)).awaitTermination()
     return job.read()
 
 

@@ -44,15 +44,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def arrow_table(rows: Iterable[Mapping | Row], schema: StructType | str) -> pa.Table:
+    """A few control rows in Arrow's form; absent fields become null and unknown ones are ignored."""
+    records = [row.asDict() if isinstance(row, Row) else row for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(_parsed(schema)))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Mapping | Row], schema: StructType | str) -> DataFrame:
-    """A few control rows as a DataFrame; absent fields become null.
+    """:func:`arrow_table` as a DataFrame.
 
     Going through Arrow gives the optimizer their exact size and needs no Python worker to read them.
     """
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [row.asDict() if isinstance(row, Row) else row for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    schema = _parsed(schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def _parsed(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -1,67 +1,155 @@
 """Append-only Parquet tables for logs and histories."""
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landfall.errors import ConcurrentWriteError
+from landfall.functions.clock import EPOCH
+from landfall.operators.latest import latest_by
 from landfall.session import local_frame
-from landfall.sources.storage import Folder, store
+from landfall.sources.catalog import forget_files, register_table
+from landfall.sources.commits import commit, latest_state
+from landfall.sources.storage import Folder
 
-_COMPACTED = "compacted-"
-_REPLACED_FILE = "_replaced.txt"
+COMMON_LANE = "all"
+# Beyond this many parts, the small ones are merged: all up to the first that outweighs them by this factor.
+MAX_PARTS = 24
+MERGE_FACTOR = 4
 
+_COMMITS_PER_GROUP = 200
+_ROWS, _REPLACED = "rows", "replaced"
 
+
+@dataclass(frozen=True)
 class AppendTable:
-    """A table that grows by one folder per append, so appends are all or nothing and may run side by side."""
+    """A table that grows by one part per append, so appends are all or nothing and may run side by side.
 
-    def __init__(self, folder: Folder, schema: str):
-        self.folder = folder
-        self.schema = schema
+    Parts lie in lanes. A table with a ``lane`` of its own writes there and reads only that and the common
+    lane; with the common lane it reads all. With ``latest_per``, a row is superseded by any of the same keys
+    that is greater in the SQL expressions ``latest_by``. ``catalog_name`` is its name once it is published.
+    """
 
-    def create(self) -> None:
-        """Create the table empty if it is absent."""
-        self.folder.create()
+    folder: Folder
+    schema: str
+    catalog_name: str | None = None
+    latest_per: Sequence[str] = ()
+    latest_by: Sequence[str] = ()
+    lane: str = COMMON_LANE
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        return self._read(self.folder.names())
+        return self._current(self._read(self._readable_parts()))
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, matching columns by name, and return them as stored."""
-        return store(rows.to(StructType.fromDDL(self.schema)), self.folder / uuid.uuid4().hex)
+        """Add ``rows``, matching columns by name, and return them as stored. No rows leave no trace."""
+        with self._lane.drafting() as draft:
+            _write(rows.to(StructType.fromDDL(self.schema)).withColumn("kind", F.lit(_ROWS)), draft)
+            return self._read([self._commit(draft)] if draft.names() else [])
+
+    def append_records(self, records: Iterable[Mapping]) -> None:
+        """Add a few control rows without a Spark job, so that a busy cluster can't hold them up."""
+        with self._lane.drafting() as draft:
+            draft.write_records(f"kind={_ROWS}/records.parquet", records, self.schema)
+            self._commit(draft)
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add only the ``rows`` whose ``keys`` aren't stored yet, so that a rerun adds nothing."""
-        return self.append(rows.join(self.read(), list(keys), "left_anti") if self.folder.names() else rows)
+        parts = self._readable_parts()
+        return self.append(rows.join(self._read(parts), list(keys), "left_anti") if parts else rows)
 
     def compact(self) -> None:
-        """Rewrite the appends so far as one folder that replaces them. Appends made meanwhile stay valid."""
-        names = self.folder.names()
-        if len(self._live(names)) > 1:
-            newest = _newest_compaction(names)
-            number = int(newest.removeprefix(_COMPACTED)) + 1 if newest else 0
-            with (self.folder / f"{_COMPACTED}{number:08d}").publishing() as draft:
-                self._read(names).hint("rebalance").write.parquet(draft.path)
-                draft.write_text(_REPLACED_FILE, "\n".join(names))
+        """Rewrite the lane's parts as one. Appends made meanwhile stay valid."""
+        self._merge(list(self._sizes(self.lane)))
+
+    def compact_small_parts(self) -> None:
+        """Keep the lane's parts few. Large ones are left alone, so this is cheap enough for every cycle."""
+        sizes = self._sizes(self.lane)
+        if len(sizes) > MAX_PARTS:
+            small = []
+            for part in sorted(sizes, key=sizes.get):
+                if len(small) < MAX_PARTS // 2 or sizes[part] <= MERGE_FACTOR * sum(map(sizes.get, small)):
+                    small.append(part)
+            self._merge(small)
+
+    def publish(self) -> None:
+        """Let SQL reach the rows of all lanes, now and later, as the view ``catalog_name``.
+
+        A compacted part lists the parts that it replaces among its own files, so the view needs no upkeep.
+        """
+        schema = StructType.fromDDL(self.schema)
+        columns, files = ", ".join(schema.names), f"{self.catalog_name}_files"
+        register_table(files, self.folder.create(), schema.add("replaced_part", "string"), defined_at=EPOCH)
+        query = f"""
+            SELECT {columns} FROM (
+                SELECT *, regexp_extract(_metadata.file_path, '([^/]+/[0-9]+/[0-9]+)/kind=[^/]+/[^/]+$') AS part
+                FROM {files} WHERE replaced_part IS NULL)
+            ANTI JOIN (SELECT replaced_part AS part FROM {files}) USING (part)"""
+        if self.latest_per:
+            order = ", ".join(f"{expression} DESC NULLS FIRST" for expression in self.latest_by)
+            place = f"row_number() OVER (PARTITION BY {', '.join(self.latest_per)} ORDER BY {order})"
+            query = f"SELECT {columns} FROM (SELECT *, {place} AS place FROM ({query})) WHERE place = 1"
+        self.folder.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.catalog_name} AS {query}")
 
     def obsolete_folders(self) -> list[str]:
-        """Replaced folders, which a retention job may remove once their readers have finished."""
-        names = self.folder.names()
-        return [f"{self.folder.path}/{name}" for name in sorted(set(names) - set(self._live(names)))]
-
-    def _live(self, names: Sequence[str]) -> list[str]:
-        newest = _newest_compaction(names)
-        replaced = self.folder.read_text(f"{newest}/{_REPLACED_FILE}").splitlines() if newest else []
-        return sorted(set(names) - set(replaced))
-
-    def _read(self, names: Sequence[str]) -> DataFrame:
-        folders = [f"{self.folder.pattern}/{name}" for name in self._live(names)]
-        if not folders:
+        """The rows of the lane's replaced parts, which a retention job may remove once their readers are done."""
+        lane = self._lane
+        written = [f"{group}/{version}" for group in lane.names() for version in (lane / group).names()]
+        live = self._sizes(self.lane)
+        replaced = (lane / f"{part}/kind={_ROWS}" for part in written if part not in live)
+        return [rows.path for rows in replaced if rows.exists()]
+
+    @property
+    def _lane(self) -> Folder:
+        return self.folder / self.lane
+
+    def _sizes(self, lane: str) -> dict[str, int]:
+        """The bytes of each live part of a lane."""
+        state = latest_state(self.folder / lane)
+        return state["parts"] if state else {}
+
+    def _readable_parts(self) -> list[str]:
+        lanes = self.folder.names() if self.lane == COMMON_LANE else [COMMON_LANE, self.lane]
+        return [f"{lane}/{part}" for lane in lanes for part in self._sizes(lane)]
+
+    def _read(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
             return local_frame(self.folder.spark, [], self.schema)
+        folders = [f"{self.folder.pattern}/{part}/kind={_ROWS}" for part in parts]
         return self.folder.spark.read.schema(self.schema).parquet(*folders)
 
-
-def _newest_compaction(names: Sequence[str]) -> str | None:
-    return max((name for name in names if name.startswith(_COMPACTED)), default=None)
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return latest_by(rows, self.latest_per, list(map(F.expr, self.latest_by))) if self.latest_per else rows
+
+    def _merge(self, parts: Sequence[str]) -> None:
+        if len(parts) < 2:
+            return
+        names = [f"{self.lane}/{part}" for part in parts]
+        rows = self._current(self._read(names)).hint("rebalance").withColumn("kind", F.lit(_ROWS))
+        notes = [{"replaced_part": name, "kind": _REPLACED} for name in names]
+        replaced = local_frame(self.folder.spark, notes, "replaced_part string, kind string").coalesce(1)
+        with self._lane.drafting() as draft:
+            _write(rows.unionByName(replaced, allowMissingColumns=True), draft)
+            self._commit(draft, replacing=parts)
+
+    def _commit(self, draft: Folder, replacing: Sequence[str] = ()) -> str:
+        size = draft.size_bytes()
+
+        def update(before: dict | None, name: str) -> dict:
+            parts, n_commits = (before["parts"], before["version"] + 2) if before else ({}, 1)
+            if not parts.keys() >= set(replacing):
+                raise ConcurrentWriteError(f"{self._lane.path} was compacted by someone else")
+            kept = {part: part_size for part, part_size in parts.items() if part not in replacing}
+            return {"group": n_commits // _COMMITS_PER_GROUP, "parts": kept | {name: size}}
+
+        *_, part = commit(self._lane, draft, update)["parts"]
+        if self.catalog_name:
+            forget_files(self.folder.spark, f"{self.catalog_name}_files")
+        return f"{self.lane}/{part}"
+
+
+def _write(rows: DataFrame, draft: Folder) -> None:
+    rows.write.partitionBy("kind").parquet(draft.path)

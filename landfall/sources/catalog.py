@@ -1,6 +1,10 @@
 """Spark's catalog: publishing raw tables in it, and reading it back as a relation."""
 
+import re
+import uuid
+from collections.abc import Sequence
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,44 +17,73 @@ from landfall.sources.storage import Folder
 _DEFINED_AT = "landfall.defined_at"
 _FOLDER = "landfall.folder"
 _ROW_COUNT = "landfall.row_count"
+_ESCAPE = "0X([0-9A-F]{2})"
 
 
-def qualified_name(namespace: str, name: str) -> str:
+def storage_name(table_name: str) -> str:
+    """A table's name as its folder and catalog entry have it: in upper case, other characters as ``0X`` codes."""
+
+    def escaped(found: re.Match) -> str:
+        return "".join(f"0X{byte:02X}" for byte in found[0].encode())
+
+    return re.sub(r"^_|0(?=X)|[^A-Z0-9_]", escaped, table_name.upper())
+
+
+def table_name_of(stored_name: str) -> str:
+    """The inverse of :func:`storage_name`."""
+    return unquote(re.sub(_ESCAPE, r"%\1", stored_name.upper()))
+
+
+def qualified_name(namespace: str, table_name: str) -> str:
     """The name of a table or view as it is written in SQL."""
-    return f"{quoted(namespace)}.{quoted(name)}"
+    return f"{quoted(namespace)}.{quoted(storage_name(table_name))}"
 
 
 def create_namespace(namespace: str, location: Folder) -> None:
     """Create a namespace if it is absent."""
-    location.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION {_text(location.path)}")
+    location.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION {sql_text(location.path)}")
 
 
 def register_table(
-    name: str, location: Folder, schema: StructType, defined_at: datetime, row_count: int | None = None
+    name: str,
+    folder: Folder,
+    schema: StructType,
+    defined_at: datetime,
+    row_count: int | None = None,
+    subfolders: Sequence[str] = (),
 ) -> None:
-    """Make ``name`` an external table over the Parquet files in ``location``, as they are now.
+    """Make ``name`` an external table over the Parquet files in ``folder`` or its ``subfolders``, as they are now.
 
     ``defined_at`` must change whenever ``schema`` does. An entry that is up to date is left alone, because
-    Spark lists all of a table's files whenever it is created, moved or refreshed.
+    Spark lists all of a table's files whenever it is created or moved.
     """
-    spark = location.spark
-    wanted = {_DEFINED_AT: defined_at.isoformat(), _FOLDER: location.path, _ROW_COUNT: str(row_count)}
-    properties = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in wanted.items())
+    spark = folder.spark
+    location = f"{folder.pattern}/{{{','.join(subfolders)}}}" if subfolders else folder.pattern
+    wanted = {_DEFINED_AT: defined_at.isoformat(), _FOLDER: location, _ROW_COUNT: str(row_count)}
+    properties = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in wanted.items())
     stored = _stored_properties(spark, name)
     if stored.get(_DEFINED_AT) != wanted[_DEFINED_AT]:
-        if stored:
-            # Parquet tables can't change a column's type. Dropping an external table leaves its files alone.
-            spark.sql(f"DROP TABLE {name}")
+        # Parquet tables can't change a column's type, so a successor is made ready and then takes the name.
+        created = f"{name.rpartition('.')[0]}.successor_{uuid.uuid4().hex}" if stored else name
         spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup true) "
-            f"LOCATION {_text(location.path)} TBLPROPERTIES ({properties})"
+            f"CREATE TABLE {created} ({schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup true) "
+            f"LOCATION {sql_text(location)} TBLPROPERTIES ({properties})"
         )
+        if stored:
+            # Dropping an external table leaves its files alone.
+            spark.sql(f"DROP TABLE {name}")
+            spark.sql(f"ALTER TABLE {created} RENAME TO {name}")
     elif not wanted.items() <= stored.items():
-        if stored[_FOLDER] == location.path:
-            spark.catalog.refreshTable(name)
-        else:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(location.path)}")
+        if stored[_FOLDER] != location:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({properties})")
+        forget_files(spark, name)
+
+
+def forget_files(spark: SparkSession, name: str) -> None:
+    """Have the session list a table's files anew at its next use. Unlike a refresh, this lists nothing now."""
+    state = spark._jsparkSession.sessionState()
+    state.catalog().invalidateCachedTable(state.sqlParser().parseTableIdentifier(name))
 
 
 def describe_namespace(spark: SparkSession, namespace: str, database: str, schema: str) -> DataFrame:
@@ -67,7 +100,7 @@ def describe_namespace(spark: SparkSession, namespace: str, database: str, schem
         .select(
             F.lit(database).alias("table_catalog"),
             F.lit(schema).alias("table_schema"),
-            F.upper("tableName").alias("table_name"),
+            F.url_decode(F.regexp_replace(F.upper("tableName"), _ESCAPE, "%$1")).alias("table_name"),
             F.when(is_view, VIEW).otherwise(BASE_TABLE).alias("table_type"),
             F.lit("NO").alias("is_temporary"),
             stated(_ROW_COUNT).try_cast("bigint").alias("row_count"),
@@ -87,5 +120,6 @@ def _stored_properties(spark: SparkSession, name: str) -> dict[str, str]:
     return properties
 
 
-def _text(value: str) -> str:
+def sql_text(value: str) -> str:
+    """``value`` as a SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

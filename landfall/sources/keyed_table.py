@@ -1,14 +1,19 @@
-"""Upserts into plain Parquet, at a cost that follows the batch rather than the table."""
+"""Upserts into plain Parquet that write and shuffle only the rows of their batch."""
 
 import json
-from collections.abc import Sequence
+import math
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.operators.skew import null_safe_join
+from landfall.operators.skew import is_small
+from landfall.sources.catalog import sql_text
 from landfall.sources.evolution import evolve
 from landfall.sources.storage import Folder
 
@@ -16,8 +21,13 @@ from landfall.sources.storage import Folder
 MAX_UPDATES = 288
 MAX_UPDATE_SHARE = 0.1
 MIN_FOLD_BYTES = 128 << 20
+BUCKET_BYTES = 256 << 20
+# Up to this many keys are named in the scan of a large snapshot, which then skips other buckets and pages.
+MAX_LISTED_KEYS = 5_000
+MAX_BROADCAST_IDS = 4_000_000
 
-_SCHEMA_FILE = "_schema.json"
+_LAYOUT_FILE = "_layout.json"
+_HASH = "_key_hash"
 _SNAPSHOT = "snapshot"
 _UPDATE = "replacements"
 
@@ -35,7 +45,8 @@ class KeyedTable:
     """A table in which each upsert replaces all rows of the keys that it holds. It takes one writer.
 
     It is stored as a snapshot and the numbered updates since, each published whole or not at all. An
-    upsert writes only its own rows; the snapshot is rewritten when the updates have become heavy.
+    upsert writes only its own rows; the snapshot is rewritten when the updates have become heavy. The
+    snapshot is bucketed by a hash of the keys, so keys are brought to its rows and it is never shuffled.
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str]):
@@ -64,10 +75,31 @@ class KeyedTable:
 
     def rows_for(self, wanted: DataFrame, before: int) -> DataFrame | None:
         """:meth:`read_before` for just the keys that occur in ``wanted``."""
+        parts = self._live_parts(before=before)
+        if not parts:
+            return None
+        snapshot, updates = self._snapshot_and_updates(parts)
+        keys = self._hashed(wanted.select(*self.keys).distinct())
+        if not is_small(snapshot) and len(few := keys.select(_HASH).take(MAX_LISTED_KEYS + 1)) <= MAX_LISTED_KEYS:
+            snapshot = snapshot.where(f"{_HASH} IN ({', '.join(f'{key}L' for (key,) in few)})" if few else "false")
+        if updates is None:
+            return self._matching(snapshot, keys, "left_semi").drop(_HASH)
+        unchanged = self._matching(self._matching(snapshot, keys, "left_semi"), updates, "left_anti")
+        return unchanged.unionByName(self._newest(self._matching(updates, keys, "left_semi"))).drop(_HASH)
+
+    def rows_for_ids(self, wanted: DataFrame, before: int) -> DataFrame | None:
+        """:meth:`read_before` for the values of the first key, a number, that occur in ``wanted``.
+
+        One id may have any number of rows, in all buckets. So the ids are broadcast, a bounded number at a time.
+        """
         rows = self.read_before(before)
         if rows is None:
             return None
-        return null_safe_join(rows, wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        key = self.keys[0]
+        ids = wanted.select(key).distinct()
+        n_shares = max(1, math.ceil(ids.count() / MAX_BROADCAST_IDS))
+        shares = (ids.where(F.pmod(F.xxhash64(key), F.lit(n_shares)) == share) for share in range(n_shares))
+        return reduce(DataFrame.union, (rows.join(F.broadcast(share), key, "left_semi") for share in shares))
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as upsert number ``version``. Repeating a stored version changes nothing."""
@@ -75,7 +107,7 @@ class KeyedTable:
             return
         parts = self._live_parts()
         if not parts:
-            self._write(_Part(version, _SNAPSHOT), rows, rows.schema)
+            self._write(_Part(version, _SNAPSHOT), rows, rows.schema, self._n_buckets(parts))
             return
         if self._is_due_for_folding(parts):
             self.fold()
@@ -90,7 +122,8 @@ class KeyedTable:
         """Write the current rows as a new snapshot, after which reading is a plain scan."""
         parts = self._live_parts()
         if len(parts) > 1:
-            self._write(_Part(parts[-1].version, _SNAPSHOT), self._combine(parts), self._schema(parts[-1]))
+            snapshot = _Part(parts[-1].version, _SNAPSHOT)
+            self._write(snapshot, self._combine(parts), self._schema(parts[-1]), self._n_buckets(parts))
 
     def obsolete_folders(self) -> list[str]:
         """Folders that neither a reader nor a repeat of the latest upsert needs, for a retention job."""
@@ -108,24 +141,69 @@ class KeyedTable:
         return parts[start:]
 
     def _combine(self, parts: Sequence[_Part]) -> DataFrame:
-        schema = self._schema(parts[-1])
-        snapshot = (self.folder / parts[0].name).read_parquet(schema)
-        if len(parts) == 1:
-            return snapshot
-        reader = self.folder.spark.read.schema(StructType(list(schema)).add("_version", "long"))
-        updates = reader.parquet(*[f"{self.folder.pattern}/{part.name}" for part in parts[1:]])
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        newest = updates.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_version")
-        return null_safe_join(snapshot, updates.select(*self.keys), self.keys, "left_anti").unionByName(newest)
+        snapshot, updates = self._snapshot_and_updates(parts)
+        if updates is not None:
+            snapshot = self._matching(snapshot, updates, "left_anti").unionByName(self._newest(updates))
+        return snapshot.drop(_HASH)
+
+    def _snapshot_and_updates(self, parts: Sequence[_Part]) -> tuple[DataFrame, DataFrame | None]:
+        spark, schema = self.folder.spark, self._schema(parts[-1]).toNullable().add(_HASH, "long")
+        with _passing_table_name(spark) as name:
+            spark.sql(
+                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+                f"CLUSTERED BY ({_HASH}) INTO {self._layout(parts[0])['n_buckets']} BUCKETS "
+                f"LOCATION {sql_text((self.folder / parts[0].name).pattern)}"
+            )
+            snapshot = spark.table(name).select("*")
+        updates = [part.name for part in parts[1:]]
+        return snapshot, self.folder.read_parquet(schema.add("_version", "long"), updates) if updates else None
+
+    def _newest(self, updates: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(_HASH, *self.keys).orderBy(F.desc("_version")))
+        return updates.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_version")
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        """Keys are hashed as text, so that a widened column stays in its bucket."""
+        return rows.withColumn(_HASH, F.xxhash64(*(F.col(key).cast("string") for key in self.keys)))
+
+    def _matching(self, rows: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+        """Semi or anti join on the keys, with null equal to null."""
+        own, other = F.struct(*self.keys), F.col("_other_keys")
+        others = keyed.select(F.col(_HASH).alias("_other_hash"), own.alias("_other_keys")).hint("shuffle_hash")
+        # An equality would make the keys part of the join key, for which Spark would shuffle the buckets too.
+        return rows.join(others, (F.col(_HASH) == F.col("_other_hash")) & (own <= other) & (own >= other), how)
+
+    def _n_buckets(self, parts: Sequence[_Part]) -> int:
+        n_bytes = sum((self.folder / part.name).size_bytes() for part in parts)
+        return max(int(self.folder.spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_bytes / BUCKET_BYTES))
 
     def _is_due_for_folding(self, parts: Sequence[_Part]) -> bool:
         snapshot, *updates = ((self.folder / part.name).size_bytes() for part in parts)
         return len(updates) >= MAX_UPDATES or sum(updates) > max(MAX_UPDATE_SHARE * snapshot, MIN_FOLD_BYTES)
 
+    def _layout(self, part: _Part) -> dict:
+        return json.loads(self.folder.read_text(f"{part.name}/{_LAYOUT_FILE}"))
+
     def _schema(self, part: _Part) -> StructType:
-        return StructType.fromJson(json.loads(self.folder.read_text(f"{part.name}/{_SCHEMA_FILE}")))
+        return StructType.fromJson(self._layout(part)["schema"])
 
-    def _write(self, part: _Part, rows: DataFrame, schema: StructType) -> None:
+    def _write(self, part: _Part, rows: DataFrame, schema: StructType, n_buckets: int | None = None) -> None:
+        rows = self._hashed(rows).withColumn("_version", F.lit(part.version).cast("bigint"))
         with (self.folder / part.name).publishing() as draft:
-            rows.withColumn("_version", F.lit(part.version).cast("bigint")).write.parquet(draft.path)
-            draft.write_text(_SCHEMA_FILE, schema.json())
+            if n_buckets is None:
+                rows.write.parquet(draft.path)
+            else:
+                writer = rows.repartition(n_buckets, _HASH).write.bucketBy(n_buckets, _HASH).sortBy(_HASH)
+                with _passing_table_name(rows.sparkSession) as name:
+                    writer.saveAsTable(name, format="parquet", path=draft.path)
+            draft.write_text(_LAYOUT_FILE, json.dumps({"schema": schema.jsonValue(), "n_buckets": n_buckets}))
+
+
+@contextmanager
+def _passing_table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only through its catalog, so a snapshot is an external table for a moment."""
+    name = f"landfall_snapshot_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

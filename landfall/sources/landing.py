@@ -1,23 +1,45 @@
-"""A feed's landing zone: ``manifest.json`` beside one folder of Parquet change files per source table."""
+"""A feed's landing zone: ``manifest.json`` beside one folder of Parquet change files per source table.
 
-from collections.abc import Sequence
+Spark's own listing passes over empty files and names that start with ``_`` or ``.``, and gathers all the rest
+in one process. So folders are listed by tasks here, and the listing stays a DataFrame.
+"""
+
+import re
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
-from urllib.parse import unquote
+from functools import partial
+from itertools import batched
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from landfall.errors import DAMAGED_FILE_CODE, LoadError
 from landfall.functions.clock import epoch_millis, from_epoch_millis, instant
 from landfall.functions.names import INFERABLE_ENDING, LOADABLE_ENDING
+from landfall.session import local_frame
 from landfall.sources.evolution import evolve, fold_case
+from landfall.sources.executors import open_storage, ship_package
 from landfall.sources.storage import Folder, literal_pattern
 
 MANIFEST_FILE = "manifest.json"
-
+# Paths that Spark's readers skip or can't spell.
+HIDDEN_PATH = r"(^|/)[_.]|:"
+
+# The folders in which Spark and Hadoop writers keep files that they haven't committed yet.
+_STAGING_FOLDER = re.compile(r"(^|/)(_temporary|\.spark-staging-[^/]*|__magic[^/]*)/")
+# Subfolders are dealt out to tasks down to this depth: schema fingerprint, then delivery time.
+_SPREAD_DEPTH = 2
+_ENTRY_SCHEMA = "relative_path string, size_bytes bigint, modified_ms bigint"
+_FOOTER_SCHEMA = "row_count bigint, footer array<struct<name: string, type: string, nullable: boolean>>"
 # By default a file stream skips files a week older than its newest one, which would lose late deliveries.
 _ANY_AGE = "36500d"
 
@@ -32,54 +54,93 @@ def read_manifest(root: Folder, feed_id: int, as_of: datetime) -> DataFrame:
     )
 
 
-def file_uri() -> Column:
-    """The file that a row was read from, in the form in which load ledgers record it."""
-    return F.col("_metadata.file_path").alias("file_uri")
+def file_location() -> Column:
+    """The file that a row was read from, spelt like the ``path`` of a :class:`Folder`."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_location")
 
 
 def list_files(folder: Folder, ending: str) -> DataFrame:
-    """The non-empty files at any depth whose names have the given ending. No file is opened."""
-    listing = folder.spark.read.load(
-        folder.pattern, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{ending}"
-    )
-    described = listing.select(
-        file_uri(),
-        F.substr("path", F.lit(len(folder.path.rstrip("/")) + 2)).alias("relative_path"),
-        F.col("length").alias("size_bytes"),
-        from_epoch_millis(F.unix_millis("modificationTime")).alias("last_modified"),
-    )
-    # Spark plans tasks by the files' sizes, which would be far too many for reading only their names.
-    return described.coalesce(folder.spark.sparkContext.defaultParallelism)
+    """``relative_path``, ``size_bytes`` and ``last_modified`` of the files at any depth with the given ending.
+
+    Only a writer's staging folders are left out. No file is opened, and an absent folder has none.
+    """
+    spark = folder.spark
+    ship_package(spark)
+    schema = to_arrow_schema(StructType.fromDDL(_ENTRY_SCHEMA))
+    entries = local_frame(spark, [{"relative_path": ""}], _ENTRY_SCHEMA)
+    for depth in range(_SPREAD_DEPTH + 1):
+        if depth:
+            entries = entries.repartition(spark.sparkContext.defaultParallelism, "relative_path")
+        entries = entries.mapInArrow(partial(_unfold, folder.path, ending, depth == _SPREAD_DEPTH, schema), _ENTRY_SCHEMA)
+    return entries.select("relative_path", "size_bytes", from_epoch_millis(F.col("modified_ms")).alias("last_modified"))
+
+
+def with_footers(files: DataFrame, folder: Folder) -> DataFrame:
+    """Add the ``row_count`` and columns that the file at each ``path`` declares; null if it isn't Parquet."""
+    ship_package(folder.spark)
+    root, added = folder.path, StructType.fromDDL(_FOOTER_SCHEMA)
+    arrow_schema = to_arrow_schema(added)
+
+    def read_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = open_storage(root)
+        for batch in batches:
+            found = [_footer(storage, f"{base}/{path}") for path in batch["path"].to_pylist()]
+            footers = pa.RecordBatch.from_pylist(found, arrow_schema)
+            yield pa.record_batch(batch.columns + footers.columns, batch.column_names + footers.column_names)
+
+    spread = files.repartition(folder.spark.sparkContext.defaultParallelism, "path")
+    return spread.mapInArrow(read_footers, StructType([*files.schema.toNullable(), *added]))
 
 
 def newest_change_file(folder: Folder) -> Row | None:
     """The :func:`list_files` row of the file that a new table is defined from, if there is any."""
-    if not folder.exists():
-        return None
     return list_files(folder, INFERABLE_ENDING).orderBy(F.desc("last_modified"), "relative_path").first()
 
 
-def read_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+def schema_of_file(folder: Folder, file: Row) -> StructType:
+    """The columns of a table that holds one file of :func:`list_files`."""
+    if not file.size_bytes:
+        raise LoadError(DAMAGED_FILE_CODE, f"{folder.path}/{file.relative_path} is empty")
+    return fold_case(read_files(folder.spark, readable_locations(folder, [file.relative_path])).schema)
+
+
+def readable_locations(folder: Folder, paths: Sequence[str]) -> list[str]:
+    """Where Spark can read each of a folder's files: in place, or in a scratch copy if it would skip the name."""
+    copies = {path: f"{uuid.uuid4().hex}.parquet" for path in paths if re.search(HIDDEN_PATH, path)}
+    root, scratch = folder.path, Folder.scratch(folder.spark).path if copies else None
+
+    def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (origin, base), (destination, target) = open_storage(root), open_storage(scratch)
+        for batch in batches:
+            for path, name in zip(batch["path"].to_pylist(), batch["name"].to_pylist()):
+                attempt = f"{target}/_{uuid.uuid4().hex}"
+                fs.copy_files(f"{base}/{path}", attempt, origin, destination)
+                destination.move(attempt, f"{target}/{name}")
+            yield batch
+
+    if copies:
+        ship_package(folder.spark)
+        orders = local_frame(folder.spark, (Row(path=p, name=n) for p, n in copies.items()), "path string, name string")
+        orders.mapInArrow(copy, orders.schema).write.save(format="noop", mode="append")
+    return [f"{scratch}/{copies[path]}" if path in copies else f"{root}/{path}" for path in paths]
+
+
+def read_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """The rows of some Parquet files in a schema that holds them all. The executors read the footers.
 
     Spark merges footers only while their types are equal. Where they aren't, the files are halved until
     they are; sorted paths keep the files of one schema version together, so that takes few steps.
     """
-    uris = sorted(uris)
-    paths = [literal_pattern(unquote(uri)) for uri in uris]
+    locations = sorted(locations)
+    patterns = list(map(literal_pattern, locations))
     try:
-        return spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
+        return spark.read.parquet(*patterns, mergeSchema=True, recursiveFileLookup=True)
     except (Py4JJavaError, PySparkException) as error:
-        if len(uris) == 1 or "CANNOT_MERGE" not in str(error):
+        if len(locations) == 1 or "CANNOT_MERGE" not in str(error):
             raise
-    middle = len(uris) // 2
-    schema = evolve(schema_of_files(spark, uris[:middle]), schema_of_files(spark, uris[middle:]))
-    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-
-
-def schema_of_files(spark: SparkSession, uris: Sequence[str]) -> StructType:
-    """The columns of a table that holds some Parquet files."""
-    return fold_case(read_files(spark, uris).schema)
+    middle = len(locations) // 2
+    schema = evolve(read_files(spark, locations[:middle]).schema, read_files(spark, locations[middle:]).schema)
+    return spark.read.schema(schema).parquet(*patterns, recursiveFileLookup=True)
 
 
 def file_stream_reader(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:
@@ -92,3 +153,43 @@ def stream_files(folder: Folder, schema: StructType, files_per_batch: int | None
     """The rows of a folder's Parquet files at any depth, as a stream."""
     reader = file_stream_reader(folder.spark, schema, files_per_batch)
     return reader.parquet(folder.pattern, recursiveFileLookup=True, pathGlobFilter=f"*{LOADABLE_ENDING}")
+
+
+def _unfold(
+    root: str, ending: str, recursive: bool, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pass on the files among some entries, and replace the folders, which have no size, by their content."""
+    storage, base = open_storage(root)
+
+    def content(folder: str) -> Iterator[dict]:
+        selector = fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
+        for found in storage.get_file_info(selector):
+            path = found.path[len(base) + 1 :]
+            if found.is_file and path.endswith(ending) and not _STAGING_FOLDER.search(path):
+                yield {"relative_path": path, "size_bytes": found.size, "modified_ms": found.mtime_ns // 1_000_000}
+            elif found.type == fs.FileType.Directory and not recursive and not _STAGING_FOLDER.search(f"{path}/"):
+                yield {"relative_path": path}
+
+    for batch in batches:
+        is_file = batch["size_bytes"].is_valid()
+        yield batch.filter(is_file).cast(schema)
+        folders = batch.filter(batch["size_bytes"].is_null())["relative_path"].to_pylist()
+        for entries in batched((entry for folder in folders for entry in content(folder)), 10_000):
+            yield pa.RecordBatch.from_pylist(entries, schema)
+
+
+def _footer(storage: fs.FileSystem, path: str) -> dict:
+    with storage.open_input_file(path) as file:
+        try:
+            metadata = pq.read_metadata(file)
+        except pa.ArrowInvalid:
+            return {}
+    columns = [(column.name, _type_name(column.type), column.nullable) for column in metadata.schema.to_arrow_schema()]
+    return {"row_count": metadata.num_rows, "footer": columns}
+
+
+def _type_name(arrow_type: pa.DataType) -> str:
+    try:
+        return from_arrow_type(arrow_type, prefer_timestamp_ntz=True).simpleString()
+    except PySparkException:
+        return str(arrow_type)

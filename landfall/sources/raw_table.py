@@ -1,193 +1,312 @@
 """Raw tables: the append-only history of all changes delivered for a source table."""
 
-import json
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.errors import ConcurrentWriteError, RowCountError
 from landfall.functions.clock import utc_now
+from landfall.operators.files import successful_loads
+from landfall.session import local_frame
+from landfall.sources.append_table import AppendTable
 from landfall.sources.catalog import register_table
+from landfall.sources.commits import commit, group_name, latest_state
+from landfall.sources.dataset import SCHEMAS
 from landfall.sources.evolution import evolve, fold_case
 from landfall.sources.storage import Folder
 
 type LoadCheck = Callable[[DataFrame], None]
 
-_STATE_FILE = "_state.json"
+# ``path`` leads from the table's landing folder to the file, however that folder is reached.
+LISTING_SCHEMA = f"{SCHEMAS['stage_files']}, path string, was_loaded boolean, listed_at timestamp_ntz"
+LEDGER_SCHEMA = f"""
+    {SCHEMAS["load_history"]}, path string, size_bytes bigint, last_modified timestamp_ntz, load_no int,
+    first_arrival_no bigint"""
+# The status that a file's load gets once a repair has loaded the file anew.
+SUPERSEDED = "SUPERSEDED"
+MAX_LEDGER_PARTS = 16
+
+_LEDGER = "ledger"
 _ROWS = "rows"
-_LEDGER = "_ledger/files"
 
 
 class Delivery(NamedTuple):
-    """Rows to append, and the ``file_uri`` of each file that they exhaust."""
+    """Rows to append, the ledger rows of the files that they exhaust, and how many they must be if known."""
 
     rows: DataFrame
-    files: DataFrame
+    files: Sequence[Mapping] = ()
+    n_rows: int | None = None
+
+
+class Part(NamedTuple):
+    """A folder of rows that no longer changes. None of them came after the table's ``version``."""
+
+    name: str
+    n_rows: int
+    version: int
+
+    @property
+    def is_rewritten(self) -> bool:
+        """Whether its files are a rewrite's rather than those of single loads."""
+        return not self.name.isdigit()
+
+
+class Swap(NamedTuple):
+    """Parts to take out of a table, and the part that comes in their place."""
+
+    old: Sequence[Part]
+    new: Part
 
 
 @dataclass(frozen=True)
 class TableState:
-    """A raw table as of its latest load."""
+    """A raw table as of one commit. Its rows are those of ``parts`` and of the loads in the open ``group``."""
 
-    generation: int
-    load_no: int
     schema: StructType
-    row_count: int
     defined_at: datetime
+    version: int = 0
+    group: int = 0
+    load_no: int = 0
+    row_count: int = 0
+    next_arrival_no: int = 1
+    parts: list[Part] = field(default_factory=list)
+    archives: list[Part] = field(default_factory=list)
+    ledger_parts: list[str] = field(default_factory=list)
+    replaced: list[str] = field(default_factory=list)
+
+    @property
+    def open_part(self) -> Part:
+        """The loads since the table was last sealed."""
+        return Part(group_name(self.group), self.row_count - sum(part.n_rows for part in self.parts), self.version)
+
+    @property
+    def audited_rows(self) -> int:
+        """What the source's count is held against: the table's rows and those archived from it."""
+        return self.row_count + sum(part.n_rows for part in self.archives)
 
 
 class RawTable:
-    """Parquet files in ``<generation>/<load number>/``; a rewrite starts a new generation.
+    """Parquet files in one folder per load, until a rewrite puts larger files in their place.
 
-    A load's rows, its part of the ledger of loaded files and the evolved schema lie in one folder that
-    is published by one rename. So no stop can leave rows without their ledger entry, or the reverse.
+    A load's rows, its ledger rows and the evolved schema take effect by one rename. So no stop can leave rows
+    without their ledger entry, or the reverse. A rewrite first seals the loads so far and then replaces only
+    these, so loads go on beside it.
 
     With a ``catalog_name``, the table is kept registered under that name in Spark's catalog.
     """
 
-    def __init__(self, folder: Folder, catalog_name: str | None = None):
+    def __init__(self, folder: Folder, catalog_name: str | None = None, feed_id: int = 0):
         self.folder = folder
         self.catalog_name = catalog_name
+        self.feed_id = feed_id
+        self.listing = AppendTable(folder / "listing", LISTING_SCHEMA, latest_per=["file_id"], latest_by=["listed_at"])
+        self.failed_attempts = AppendTable(folder / "failed_attempts", LEDGER_SCHEMA)
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return bool(self.folder.names())
+        return latest_state(self.folder) is not None
 
     def state(self) -> TableState:
         """The current schema and row count, read without touching any data file."""
-        generation = self.folder.names()[-1]
-        load = (self.folder / generation).names()[-1]
-        stored = json.loads(self.folder.read_text(f"{generation}/{load}/{_STATE_FILE}"))
-        return TableState(
-            int(generation),
-            int(load),
-            StructType.fromJson(stored["schema"]),
-            stored["row_count"],
-            datetime.fromisoformat(stored["defined_at"]),
-        )
+        return _decoded(latest_state(self.folder))
 
     def read(self) -> DataFrame:
         """All rows in the current schema."""
         state = self.state()
-        return self._generation(state).read_parquet(state.schema)
+        return self.read_parts([*state.parts, state.open_part], state.schema)
+
+    def read_archive(self) -> DataFrame:
+        """The rows that were moved out of the table."""
+        state = self.state()
+        return self.read_parts(state.archives, state.schema)
+
+    def read_parts(self, parts: Iterable[Part], schema: StructType) -> DataFrame:
+        """The rows of some parts."""
+        return self._read([part.name for part in parts], schema)
 
     def read_loads(self, first: int) -> tuple[DataFrame, int] | None:
-        """The rows of the loads from number ``first`` on, and the last one's number; ``None`` without any.
+        """The rows added from version ``first`` on, and the table's version; ``None`` if it is an earlier one.
 
-        A rewrite unites all loads before it under the last one's number, so earlier rows may come along.
+        A rewritten part no longer tells its loads apart, so earlier rows may come along.
         """
         state = self.state()
-        if state.load_no < max(first, 1):
+        if state.version < max(first, 1):
             return None
-        generation = self._generation(state)
-        loads = [f"{generation.pattern}/{load}" for load in generation.names() if first <= int(load) <= state.load_no]
-        return self.folder.spark.read.schema(state.schema).parquet(*loads, recursiveFileLookup=True), state.load_no
+        folders = []
+        for part in (part for part in [*state.parts, state.open_part] if part.version >= first):
+            versions = [] if part.is_rewritten else (self.folder / part.name).names()
+            loads = [f"{part.name}/{version}" for version in versions if first <= int(version) <= state.version]
+            folders += [part.name] if part.is_rewritten else loads
+        return self._read(folders, state.schema), state.version
+
+    def stage_files(self) -> DataFrame:
+        """Every file that a load has found, as it was last listed."""
+        return self.listing.read().to(StructType.fromDDL(SCHEMAS["stage_files"]))
+
+    def load_history(self) -> DataFrame:
+        """The ledger: one row per attempt to load a file."""
+        return self._ledger(self.state().ledger_parts).unionByName(self.failed_attempts.read())
 
     def loaded_files(self) -> DataFrame:
-        """The ledger: the ``file_uri`` of every file whose rows the table holds."""
-        return self._ledger(self.state())
+        """The ledger row of every file whose rows the table holds."""
+        return successful_loads(self._ledger(self.state().ledger_parts))
 
     def create(self, schema: StructType) -> None:
         """Create the table empty, with case-folded column names. An existing table is left as it is."""
         if not self.exists():
-            state = TableState(0, 0, fold_case(schema), 0, utc_now())
-            with self._generation(state).publishing() as draft:
-                _write_state(draft / _numbered(0), state)
+            with self.folder.drafting() as draft:
+                commit(self.folder, draft, lambda found, _: found or _encoded(TableState(fold_case(schema), utc_now())))
         self.register()
 
-    def append(self, deliveries: Iterable[Delivery], check: LoadCheck | None = None) -> int:
+    def append(
+        self,
+        deliveries: Iterable[Delivery],
+        check: LoadCheck | None = None,
+        *,
+        planned_on: TableState | None = None,
+        swap: Swap | None = None,
+    ) -> int:
         """Add all ``deliveries`` as one load, evolving the schema, and return the number of rows added.
 
-        ``check`` sees the written rows before any reader does; by raising, it abandons the load.
+        ``check`` sees the written rows before any reader does; by raising, it abandons the load. So does any
+        other load since the state that this one was ``planned_on``. ``swap`` takes effect with the load.
         """
-        before = self.state()
+        before = planned_on or self.state()
         deliveries = iter(deliveries)
         first = next(deliveries, None)
         if first is None:
             return 0
-        after = replace(before, load_no=before.load_no + 1)
-        with (self._generation(after) / _numbered(after.load_no)).publishing() as draft:
-            for rows, files in chain([first], deliveries):
-                schema = evolve(after.schema, rows.schema)
-                if schema != after.schema:
-                    after = replace(after, schema=schema, defined_at=utc_now())
+        load_no, schema, next_arrival_no, declared = before.load_no + 1, before.schema, before.next_arrival_no, []
+        new_ledger, reloads = self._new_ledger_part(load_no).create(), False
+        with self.folder.drafting() as draft:
+            for number, (rows, files, n_rows) in enumerate(chain([first], deliveries)):
+                schema = evolve(schema, rows.schema)
                 rows.to(schema).write.mode("append").parquet((draft / _ROWS).path)
-                files.write.mode("append").parquet((draft / _LEDGER).path)
-            written = (draft / _ROWS).read_parquet(after.schema)
+                entries = [{**file, "load_no": load_no, "load_time": utc_now()} for file in files]
+                new_ledger.write_records(f"{number}.parquet", entries, LEDGER_SCHEMA)
+                next_arrival_no = max([next_arrival_no, *(f["first_arrival_no"] + f["rows_loaded"] for f in files)])
+                reloads |= any(file["was_loaded"] for file in files)
+                declared.append(n_rows)
+            written = (draft / _ROWS).read_parquet(schema)
+            added = written.count()
+            if None not in declared and added != sum(declared):
+                raise RowCountError(f"Loading {self.folder.path} gave {added} rows; its files declare {sum(declared)}")
             if check:
                 check(written)
-            added = written.count()
-            _write_state(draft, replace(after, row_count=before.row_count + added))
-            self._require_unchanged(before)
-        self.register()
+            ledger_parts = [*before.ledger_parts, new_ledger.name]
+            if reloads or len(ledger_parts) > MAX_LEDGER_PARTS:
+                ledger_parts = [self._merge_ledger(ledger_parts, load_no)]
+
+            def update(state: TableState) -> TableState:
+                if state.load_no != before.load_no:
+                    raise ConcurrentWriteError(f"{self.folder.path} was loaded by someone else")
+                state = self._swapped(state, swap) if swap else state
+                return replace(
+                    state,
+                    schema=schema,
+                    defined_at=state.defined_at if schema == state.schema else utc_now(),
+                    load_no=load_no,
+                    row_count=state.row_count + added,
+                    next_arrival_no=next_arrival_no,
+                    ledger_parts=ledger_parts,
+                )
+
+            self._commit(draft, update)
         return added
 
-    def rewrite(self, folder_name: str, folder_value: Column, sort_by: Sequence[str] = ()) -> None:
-        """Replace the files by well-sized ones, in folders called ``<folder_name>=<folder_value>``.
+    def seal(self) -> TableState:
+        """Turn the loads so far into a part that can be rewritten, and send later loads to a new folder."""
 
-        Readers get the old generation until the new one is complete and has the same number of rows.
-        """
-        before = self.state()
-        after = replace(before, generation=before.generation + 1)
-        # Folder names aren't read back, so they must not take the place of one of the table's own columns.
-        while folder_name in before.schema.names:
-            folder_name += "_"
-        rows = self._generation(before).read_parquet(before.schema).withColumn(folder_name, folder_value)
-        with self._generation(after).publishing() as draft:
-            load = draft / _numbered(after.load_no)
-            # Unlike a repartition, a rebalance lets Spark split the partitions that are too large.
-            arranged = rows.hint("rebalance", folder_name).sortWithinPartitions(folder_name, *sort_by)
-            arranged.write.partitionBy(folder_name).parquet((load / _ROWS).path)
-            self._ledger(before).hint("rebalance").write.parquet((load / _LEDGER).path)
-            found = (load / _ROWS).read_parquet(after.schema).count()
-            if found != before.row_count:
-                raise RowCountError(f"Rewriting {self.folder.path} gave {found} rows, not {before.row_count}")
-            _write_state(load, after)
-            self._require_unchanged(before)
-        self.register()
+        def update(state: TableState) -> TableState:
+            (self.folder / group_name(state.group + 1)).create()
+            return replace(state, parts=[*state.parts, state.open_part], group=state.group + 1)
 
-    def has_loads_since_rewrite(self) -> bool:
-        """Whether anything was appended since the table was created or last rewritten."""
-        return len(self._generation(self.state()).names()) > 1
+        state = self.state()
+        if not state.open_part.n_rows:
+            return state
+        with self.folder.drafting() as draft:
+            return self._commit(draft, update)
+
+    def write_part(self, write: Callable[[Folder], None], made_from: Sequence[Part]) -> Part:
+        """Have ``write`` fill a new part, which stays outside of the table until it is swapped in."""
+        folder = self.folder / f"part-{uuid.uuid4().hex[:12]}"
+        with folder.publishing() as draft:
+            write(draft)
+        n_rows = folder.read_parquet(self.state().schema).count()
+        return Part(folder.name, n_rows, max(part.version for part in made_from))
+
+    def swap(self, swap: Swap, archived: Sequence[Part] = ()) -> None:
+        """Replace parts, provided that the new one and those ``archived`` hold the same number of rows."""
+        expected, found = (sum(part.n_rows for part in parts) for parts in (swap.old, [swap.new, *archived]))
+        if found != expected:
+            raise RowCountError(f"Rewriting {self.folder.path} gave {found} rows, not {expected}")
+        with self.folder.drafting() as draft:
+            self._commit(draft, lambda now: replace(self._swapped(now, swap), archives=[*now.archives, *archived]))
 
     def register(self) -> None:
         """Bring the table's entry in Spark's catalog up to date, if it has a name there."""
-        if self.catalog_name:
-            state = self.state()
-            location = self._generation(state)
-            register_table(self.catalog_name, location, state.schema, state.defined_at, state.row_count)
+        registered = None
+        # Another writer may commit meanwhile, and its newer entry must not be the one that is overwritten.
+        while self.catalog_name and (state := self.state()) != registered:
+            parts = [part.name for part in [*state.parts, state.open_part]]
+            register_table(self.catalog_name, self.folder, state.schema, state.defined_at, state.audited_rows, parts)
+            registered = state
 
     def obsolete_folders(self) -> list[str]:
-        """Replaced generations, which a retention job may remove once their readers have finished."""
-        return [(self.folder / name).path for name in self.folder.names()[:-1]]
+        """Replaced rows and ledger parts, which a retention job may remove once their readers have finished."""
+        state = self.state()
+        ledgers = (name for name in (self.folder / _LEDGER).names() if int(name.partition("-")[0]) <= state.load_no)
+        names = [*state.replaced, *(f"{_LEDGER}/{name}" for name in ledgers if name not in state.ledger_parts)]
+        return [folder.path for name in names if (folder := self.folder / name).exists()]
+
+    def _commit(self, draft: Folder, update: Callable[[TableState], TableState]) -> TableState:
+        after = commit(self.folder, draft, lambda before, _: _encoded(update(_decoded(before))))
+        self.register()
+        return _decoded(after)
+
+    def _swapped(self, state: TableState, swap: Swap) -> TableState:
+        if not set(swap.old) <= set(state.parts):
+            raise ConcurrentWriteError(f"{self.folder.path} was rewritten by someone else")
+        still_stored = sorted(set(state.replaced) & set(self.folder.names()))
+        return replace(
+            state,
+            parts=[*(part for part in state.parts if part not in swap.old), swap.new],
+            row_count=state.row_count + swap.new.n_rows - sum(part.n_rows for part in swap.old),
+            replaced=[*still_stored, *(part.name for part in swap.old)],
+        )
+
+    def _read(self, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+        return self.folder.read_parquet(schema, folders) if folders else local_frame(self.folder.spark, [], schema)
 
-    def _generation(self, state: TableState) -> Folder:
-        return self.folder / _numbered(state.generation)
+    def _ledger(self, parts: Sequence[str]) -> DataFrame:
+        return self._read([f"{_LEDGER}/{part}" for part in parts], LEDGER_SCHEMA)
 
-    def _ledger(self, state: TableState) -> DataFrame:
-        generation = self._generation(state)
-        parts = [f"{generation.pattern}/{load}/{_LEDGER}" for load in generation.names()]
-        return self.folder.spark.read.schema("file_uri string").parquet(*parts)
+    def _new_ledger_part(self, load_no: int) -> Folder:
+        return self.folder / f"{_LEDGER}/{load_no:08d}-{uuid.uuid4().hex[:12]}"
 
-    def _require_unchanged(self, state: TableState) -> None:
-        if self.state() != state:
-            raise ConcurrentWriteError(f"{self.folder.path} was changed by someone else")
+    def _merge_ledger(self, parts: Sequence[str], load_no: int) -> str:
+        """Write ``parts`` as one, in which the loads of the last supersede earlier ones of the same files."""
+        newest = self._ledger(parts[-1:])
+        reloaded = newest.select("path", F.lit(SUPERSEDED).alias("new_status"))
+        earlier = self._ledger(parts[:-1]).join(reloaded, "path", "left")
+        earlier = earlier.withColumn("status", F.coalesce("new_status", "status")).drop("new_status")
+        merged = self._new_ledger_part(load_no)
+        earlier.unionByName(newest).hint("rebalance").write.parquet(merged.path)
+        return merged.name
 
 
-def _numbered(number: int) -> str:
-    return f"{number:08d}"
+def _encoded(state: TableState) -> dict:
+    return vars(state) | {"schema": state.schema.jsonValue(), "defined_at": state.defined_at.isoformat()}
 
 
-def _write_state(load: Folder, state: TableState) -> None:
-    (load / _LEDGER).create()
-    stored = {
-        "schema": state.schema.jsonValue(),
-        "row_count": state.row_count,
-        "defined_at": state.defined_at.isoformat(),
-    }
-    load.write_text(_STATE_FILE, json.dumps(stored))
+def _decoded(stored: dict) -> TableState:
+    typed = {name: [Part(*part) for part in stored[name]] for name in ("parts", "archives")}
+    typed |= {"schema": StructType.fromJson(stored["schema"]), "defined_at": datetime.fromisoformat(stored["defined_at"])}
+    return TableState(**stored | typed)

@@ -17,18 +17,19 @@ BATCHES = 3
 class Recording:
     """All rows of an exported table, or some of its ``columns``, as a ``stream`` of several batches.
 
-    A table of enough files is streamed where it lies. The rows of any other are dealt by hash, hence out
-    of order, to deliveries in scratch space that reach the stream one by one.
+    The rows are dealt by hash, hence out of order, to deliveries in scratch space that reach the stream one
+    by one. ``in_place`` saves that copy and streams the table's own files, in as many batches as they allow.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",), *, in_place: bool = False
+    ):
         table = read_table(spark, data_dir, name)
-        n_files = len(table.inputFiles())
-        self._copy = None if n_files >= BATCHES else _deal(table.select(*columns))
+        self._copy = None if in_place else _deal(table.select(*columns))
         if self._copy:
             self.stream = stream_files(self._copy / "arrived", table.select(*columns).schema)
         else:
-            reader = file_stream_reader(spark, table.schema, files_per_batch=math.ceil(n_files / BATCHES))
+            reader = file_stream_reader(spark, table.schema, files_per_batch=math.ceil(len(table.inputFiles()) / BATCHES))
             self.stream = reader.parquet(table_path(data_dir, name)).select(*columns)
 
     def deliver(self, number: int) -> bool:

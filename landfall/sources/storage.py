@@ -1,17 +1,20 @@
 """Folders on any file system that Spark can reach, and the shared scratch space."""
 
+import io
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
+import pyarrow.parquet as pq
 from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from landfall.errors import ConcurrentWriteError, LandfallError
+from landfall.session import arrow_table
 
 _scratch_in_scope: ContextVar[list["Folder"] | None] = ContextVar("scratch_in_scope", default=None)
 
@@ -34,6 +37,7 @@ class Folder:
         self._location = self._files.makeQualified(location)
         self.path: str = self._location.toString()
         self.pattern = literal_pattern(self.path)
+        self.name = self.path.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -78,19 +82,39 @@ class Folder:
         with closing(self._files.create(self._location.suffix(f"/{name}"), False)) as stream:
             stream.write(content)
 
-    def read_parquet(self, schema: StructType | str) -> DataFrame:
-        """The rows of the Parquet files that are visible now, at any depth."""
+    def write_records(self, name: str, records: Iterable[Mapping], schema: str) -> None:
+        """Write a few control rows as a new Parquet file in the folder, without a Spark job."""
+        content = io.BytesIO()
+        pq.write_table(arrow_table(records, schema), content)
+        self.write_bytes(name, content.getvalue())
+
+    def read_parquet(self, schema: StructType | str, subfolders: Sequence[str] = ("",)) -> DataFrame:
+        """The rows of the Parquet files that are visible now, at any depth, in the folder or some ``subfolders``."""
         # Spark takes scans with equal paths and options for the same data, even if files came in between.
         reader = self.spark.read.schema(schema).option("listing", uuid.uuid4().hex)
-        return reader.parquet(self.pattern, recursiveFileLookup=True)
+        return reader.parquet(*(f"{self.pattern}/{name}" for name in subfolders), recursiveFileLookup=True)
 
     def move_to(self, target: "Folder") -> None:
-        """Rename the folder to ``target``, which must not exist yet."""
+        """Rename the folder to ``target``. If that exists already, raise and stay in place."""
         moved = not target.exists() and self._files.rename(self._location, target._location)
         # Hadoop moves a folder into a target that appeared meanwhile, instead of refusing.
-        if not moved or (target / self._location.getName()).exists():
+        if moved and (nested := target / self.name).exists():
+            moved = False
+            self._files.rename(nested._location, self._location)
+        if not moved:
             raise ConcurrentWriteError(f"{target.path} was written by someone else")
 
+    @contextmanager
+    def drafting(self) -> Iterator["Folder"]:
+        """Yield a new hidden subfolder, which is removed again unless the block moves it elsewhere."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield draft
+        except Exception:
+            draft._discard()
+            raise
+        draft._discard()
+
     @contextmanager
     def publishing(self) -> Iterator["Folder"]:
         """Yield a hidden draft that becomes this folder, in one rename, if the block ends without error.
@@ -99,13 +123,9 @@ class Folder:
         """
         if self.exists():
             raise ConcurrentWriteError(f"{self.path} exists already")
-        draft = Folder(self.spark, f"{self._location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
-        try:
+        with Folder(self.spark, self._location.getParent().toString()).drafting() as draft:
             yield draft
             draft.move_to(self)
-        except Exception:
-            draft._discard()
-            raise
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Folder":
@@ -113,7 +133,7 @@ class Folder:
 
         It is removed when the enclosing :func:`scratch_scope` ends, or else with the application.
         """
-        folder = cls(spark, f"{_checkpoint_root(spark)}/landfall-{uuid.uuid4().hex}").create()
+        folder = cls(spark, f"{checkpoint_root(spark)}/landfall-{uuid.uuid4().hex}").create()
         in_scope = _scratch_in_scope.get()
         if in_scope is None:
             folder._files.deleteOnExit(folder._location)
@@ -143,7 +163,8 @@ def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared folder. A local session that names none gets a temporary one; a cluster is refused."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:

@@ -20,7 +20,7 @@ from landfall.functions.changes import (
 )
 from landfall.functions.ordering import nulls_greatest
 from landfall.operators.ordered import next_row, scan_groups
-from landfall.operators.skew import computed_once, lookup_join
+from landfall.operators.skew import computed_once
 from landfall.operators.volume import change_windows
 from landfall.plans.upsert import merged_table, upsert_changes
 from landfall.sources.keyed_table import KeyedTable
@@ -115,10 +115,8 @@ class VersionHistory:
             delete_flag(),
             *self.columns,
         )
-        stored = self.table.read_before(batch_no)
-        if stored is not None:
-            ids = changes.select(ID).distinct()
-            touched = lookup_join(stored, ids, [ID], spread_by=[ARRIVAL], how="left_semi")
+        touched = self.table.rows_for_ids(changes, before=batch_no)
+        if touched is not None:
             versions = versions.unionByName(computed_once(touched))
         is_stored = F.isnotnull("is_current")
         successor = {"successor": next_row("valid_from_ms")}
@@ -155,12 +153,10 @@ class LiveTotals:
 
     def apply(self, changes: DataFrame, batch_no: int) -> None:
         """Update both tables. After a stop between the two, a repeat finds the same rows and completes."""
-        upsert_changes(self.records, changes, batch_no)
+        upsert_changes(self.records, changes, batch_no, remembered=[*self.totals.keys, self.amount, DELETE_FLAG])
         replacements = self.records.upserted(batch_no)
-        replaced = self.records.rows_for(replacements, before=batch_no)
-        entries = self._contributions(replacements, 1)
-        if replaced is not None:
-            entries = entries.unionByName(self._contributions(replaced, -1))
+        taken_back = self._contributions(replacements.select("replaced.*"), -1)
+        entries = self._contributions(replacements, 1).unionByName(taken_back)
         accumulate(self.totals, self._add_up(entries), self._add_up, batch_no)
 
     def _contributions(self, records: DataFrame, sign: int) -> DataFrame:

@@ -1,10 +1,11 @@
 """Streaming landed files into a raw table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.plans.loading import FILES_PER_SCAN, create_from_newest_file, load_files
-from landfall.sources.landing import file_uri, stream_files
+from landfall.plans.loading import load_new_files
+from landfall.sources.landing import HIDDEN_PATH, stream_files
 from landfall.sources.raw_table import LoadCheck, RawTable
 from landfall.sources.storage import Folder
 from landfall.streaming.sinks import for_each_batch
@@ -18,14 +19,15 @@ def start_ingest(
     """Append the files in ``landing`` to ``table``, once over those waiting or ``every=LOAD_INTERVAL``.
 
     The folder is streamed with the table's schema, but a stream's schema is fixed at its start and would
-    silently drop columns that the source adds later. So a batch yields only the names of its files, and
-    these go through the ordinary load: it evolves the schema, and its ledger makes a repeated batch, or
-    a load task that got there first, harmless.
+    silently drop columns that the source adds later. So a batch only tells that files have come, and they go
+    through the ordinary load: it evolves the schema, and its ledger makes a repeated batch, or a load task
+    that got there first, harmless. Files that Spark's stream doesn't notice, those with a hidden name or no
+    content, are taken at the start and with every batch.
     """
-    create_from_newest_file(table, landing)
+    load_new_files(table, landing, check, among=F.col("relative_path").rlike(HIDDEN_PATH) | (F.col("size_bytes") == 0))
 
-    def load(batch: DataFrame, _batch_no: int) -> None:
-        load_files(table, batch.distinct(), check)
+    def load(_arrivals: DataFrame, _batch_no: int) -> None:
+        load_new_files(table, landing, check)
+        table.listing.compact_small_parts()
 
-    arrivals = stream_files(landing, table.state().schema, FILES_PER_SCAN).select(file_uri())
-    return for_each_batch(arrivals, load, table.folder, every)
+    return for_each_batch(stream_files(landing, table.state().schema), load, table.folder, every)

@@ -1,12 +1,12 @@
 """Live views of the landing zone's health, in place of polling."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.functions.clock import instant
+from landfall.functions.clock import from_epoch_millis, instant
 from landfall.functions.names import LOADABLE_ENDING, is_table_file, top_folder
 from landfall.functions.runs import TASK_KEY
 from landfall.operators.files import successful_loads
@@ -15,10 +15,12 @@ from landfall.operators.manifests import source_counts
 from landfall.operators.reliability import status_board
 from landfall.sources.append_table import AppendTable
 from landfall.sources.keyed_table import KeyedTable
-from landfall.sources.storage import Folder
-from landfall.streaming.sinks import accumulate, for_each_batch, upsert_aggregate
+from landfall.sources.storage import Folder, materialize
+from landfall.streaming.sinks import Backlog, accumulate, for_each_batch, upsert_aggregate
 
 LOAD_DEADLINE = timedelta(hours=24)
+# How long a load may take to show up in the stream of loads.
+LEDGER_DELAY = timedelta(minutes=10)
 
 
 class HeartbeatUptime:
@@ -59,23 +61,38 @@ class LoadedRowCounts:
     """Running counts of loads and loaded rows per table folder, for a continuous audit."""
 
     def __init__(self, folder: Folder):
-        self.table = KeyedTable(folder, ["feed_id", "folder"])
+        self.table = KeyedTable(folder / "counts", ["feed_id", "folder"])
+        self.places = KeyedTable(folder / "places", ["file_id"])
+        self.unplaced = Backlog(folder / "unplaced", "file_id bigint, n_loads bigint, loaded_rows bigint")
 
     def start(self, loads: DataFrame, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Add each batch of the ledger ``loads`` to the folders that the listing ``files`` puts it in.
 
-        The listing stands still while the query runs, so restart it to take in newly landed files.
+        A batch looks its files up in a narrow, bucketed copy of the listing. Loads of files that it lacks wait
+        until :meth:`add_files` or a restart brings them.
         """
-        places = files.where(is_table_file()).select("file_id", "feed_id", top_folder().alias("folder"))
+        self.add_files(files)
 
         def apply(batch: DataFrame, batch_no: int) -> None:
             per_file = batch.groupBy("file_id").agg(
                 F.count("*").alias("n_loads"), F.sum("rows_loaded").alias("loaded_rows")
             )
-            accumulate(self.table, self._add_up(per_file.join(places, "file_id")), self._add_up, batch_no)
+            per_file = per_file.unionByName(self.unplaced.before(batch_no))
+            places = self.places.rows_for(per_file, before=self.places.next_version())
+            placed = materialize(per_file.join(places, "file_id", "left"))
+            self.unplaced.hand_on(placed.where(F.isnull("folder")), batch_no)
+            accumulate(self.table, self._add_up(placed.where(F.isnotnull("folder"))), self._add_up, batch_no)
 
         return for_each_batch(successful_loads(loads).select("file_id", "rows_loaded"), apply, self.table.folder, every)
 
+    def add_files(self, files: DataFrame) -> None:
+        """Take in those of the listed ``files`` that are new. This may be called while the job runs."""
+        places = files.where(is_table_file()).select("file_id", "feed_id", top_folder().alias("folder"))
+        version = self.places.next_version()
+        new = places.join(self.places.read(), "file_id", "left_anti") if version else places
+        if not version or not new.isEmpty():
+            self.places.upsert(new, version)
+
     def read(self, manifests: DataFrame) -> DataFrame:
         """The counts against the newest of ``manifests``, so that a folder without loads falls behind too."""
         source = source_counts(manifests).withColumnRenamed("table_key", "folder")
@@ -90,33 +107,51 @@ class OverdueFiles:
     """Alerts on landed files that weren't loaded within a day.
 
     An outer join of two streams needs watermarks and drops late rows. Here both streams feed one
-    aggregate per file instead, which comes out the same however they interleave.
+    aggregate per file instead, which comes out the same however they interleave. Only the files whose
+    deadline is still open are looked at again in each batch.
     """
 
     def __init__(self, folder: Folder):
-        self.waits = KeyedTable(folder / "waits", ["file_id"])
-        self.alerts = AppendTable(
-            folder / "alerts", "file_id bigint, feed_id bigint, relative_path string, deadline timestamp_ntz"
-        )
-
-    def start(self, files: DataFrame, loads: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Track each file's deadline and first load from the streams ``files`` and ``loads``."""
+        self.folder = folder
+        schema = "file_id bigint, feed_id bigint, relative_path string, deadline timestamp_ntz"
+        self.open = Backlog(folder / "open", schema)
+        self.alerts = AppendTable(folder / "alerts", schema)
+
+    def start(
+        self, files: DataFrame, loads: DataFrame, every: str | None = None, loads_until: Column | None = None
+    ) -> StreamingQuery:
+        """Track the streams ``files`` and ``loads``, and store an alert once a deadline has passed.
+
+        Every trigger makes a batch, also without new rows. ``loads_until`` is the time up to which a batch has
+        seen all loads. By default it is the batch's own time less ``LEDGER_DELAY``, which is right for streams
+        that deliver all they have. While streams are still catching up, give a null.
+        """
+        if loads_until is None:
+            loads_until = from_epoch_millis(F.unix_millis(F.current_timestamp())) - F.lit(LEDGER_DELAY)
+        ticks = files.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
         deadline = (F.col("last_modified") + F.lit(LOAD_DEADLINE)).alias("deadline")
         landed = files.where(is_table_file(LOADABLE_ENDING) & F.isnotnull("last_modified"))
         waits = (
             landed.select("file_id", F.struct("feed_id", "relative_path", deadline).alias("file"))
             .unionByName(successful_loads(loads).select("file_id", "load_time"), allowMissingColumns=True)
+            .unionByName(ticks.select(loads_until.cast("timestamp_ntz").alias("now")), allowMissingColumns=True)
             .groupBy("file_id")
-            .agg(F.max("file").alias("file"), F.min("load_time").alias("first_load_time"))
+            .agg(F.max("file").alias("file"), F.min("load_time").alias("first_load_time"), F.max("now").alias("now"))
         )
-        return upsert_aggregate(waits.select("file_id", "file.*", "first_load_time"), self.waits, every)
-
-    def raise_alerts(self, as_of: datetime) -> DataFrame:
-        """Store and return the alerts not raised before. Call it once the loads up to ``as_of`` are in."""
-        deadline, first_load = F.col("deadline"), F.col("first_load_time")
-        overdue = self.waits.read().where((deadline < instant(as_of)) & (first_load.isNull() | (first_load > deadline)))
-        return self.alerts.append_unseen(overdue, ["file_id"])
+        return for_each_batch(waits.select("file_id", "file.*", "first_load_time", "now"), self._judge, self.folder, every)
 
     def read(self) -> DataFrame:
         """All alerts raised so far."""
         return self.alerts.read()
+
+    def _judge(self, changed: DataFrame, batch_no: int) -> None:
+        changed = materialize(changed)
+        (now,) = changed.agg(F.max("now")).first()
+        is_due = F.col("deadline") < instant(now) if now else F.lit(False)
+        unchanged = self.open.before(batch_no).join(changed, "file_id", "left_anti")
+        unmet = changed.where("deadline IS NOT NULL AND (first_load_time IS NULL OR first_load_time > deadline)")
+        waiting = unchanged.unionByName(unmet.select(unchanged.columns))
+        if now:
+            self.alerts.append_unseen(waiting.where(is_due), ["file_id"])
+            self.alerts.compact_small_parts()
+        self.open.hand_on(waiting.where(~is_due), batch_no)

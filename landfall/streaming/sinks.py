@@ -6,10 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators.skew import computed_once
+from landfall.session import local_frame
 from landfall.sources.keyed_table import KeyedTable
 from landfall.sources.storage import Folder, scratch_scope, store
 
 
+class Backlog:
+    """The rows that each batch leaves for the next, in one numbered folder per batch."""
+
+    def __init__(self, folder: Folder, schema: str):
+        self.folder = folder
+        self.schema = schema
+
+    def before(self, batch_no: int) -> DataFrame:
+        """What the batch before that one left."""
+        if batch_no == 0:
+            return local_frame(self.folder.spark, [], self.schema)
+        return (self.folder / f"{batch_no - 1:012d}").read_parquet(self.schema)
+
+    def hand_on(self, rows: DataFrame, batch_no: int) -> None:
+        """Leave ``rows`` for the next batch. A repeated batch changes nothing."""
+        if not (target := self.folder / f"{batch_no:012d}").exists():
+            store(rows, target)
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders that not even a repeat of the latest batch needs, for a retention job."""
+        return [(self.folder / name).path for name in self.folder.names()[:-2]]
+
+
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: Folder, every: str | None
 ) -> StreamingQuery:
