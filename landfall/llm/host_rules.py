@@ -52,6 +52,7 @@ class HostRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     max_symbols_per_100_words: int = 25
+    max_exclamations_per_100_words: int = 50
     max_dup_line_percent: int = 50
     max_host_failure_rate: float = 0.5
 
@@ -68,6 +69,7 @@ class HostRules:
         }
         rules = base | {
             "symbols": 100 * F.col("n_symbols") > self.max_symbols_per_100_words * F.col("n_words"),
+            "exclamations": 100 * F.col("n_exclamations") > self.max_exclamations_per_100_words * F.col("n_words"),
             "duplicate_lines": 100 * F.col("n_dup_lines") > self.max_dup_line_percent * F.col("n_lines"),
         }
         counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

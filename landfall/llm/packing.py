@@ -43,7 +43,7 @@ def minimum_slack_bins(lengths: Sequence[int], capacity: int) -> list[list[int]]
         room = capacity - sizes[-1]
         longest = take(sizes[-1])
         stock = ((size, len(waiting[size])) for size in reversed(sizes[: bisect_right(sizes, room)]))
-        bins.append([longest, *map(take, fullest_subset(stock, room).elements())])
+        bins.append([longest, *map(take, sorted(fullest_subset(stock, room).elements(), reverse=True))])
     return bins
 
 

@@ -1,12 +1,7 @@
 """How the operators meet Spark: their input, batches of bounded size, stored steps and sums of vectors."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from contextvars import Context
-from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall.llm.arrays import list_column, offsets_of, run_starts
-from landfall.sources.storage import Folder, materialize
+from landfall.sources.executors import ship_package
+from landfall.sources.storage import materialize
 
 type Columns = Mapping[str, np.ndarray | pa.Array | pa.ChunkedArray | list]
 
@@ -25,7 +21,6 @@ BATCH_BYTES = 1 << 20
 VECTOR_SCHEMA = "chunk int, cells array<double>"
 
 _CELLS_PER_CHUNK = 32
-_ARCHIVE = "landfall-modules.zip"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -73,26 +68,10 @@ def map_texts(
 
 def task_schema(spark: SparkSession, schema: str) -> pa.Schema:
     """The Arrow form of the schema that a task returns. Also sends this package to the executors, once."""
-    context = spark.sparkContext
-    if not any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            _add_modules(archive, files("landfall"), "landfall")
-        # Executors that start later fetch the archive too, so it lies outside of any scratch scope.
-        folder = Context().run(Folder.scratch, spark)
-        folder.write_bytes(_ARCHIVE, content.getvalue())
-        context.addPyFile(f"{folder.path}/{_ARCHIVE}")
+    ship_package(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def _add_modules(archive: zipfile.ZipFile, package: Traversable, path: str) -> None:
-    for entry in package.iterdir():
-        if entry.is_dir():
-            _add_modules(archive, entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            archive.writestr(f"{path}/{entry.name}", entry.read_bytes())
-
-
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files as it ends instead of at some later garbage collection."""

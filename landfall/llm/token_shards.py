@@ -6,7 +6,6 @@ into memory. ``NAME.npz`` holds ``position_ids``, a matrix that restarts at 0 wi
 input take them. A row's padding is a segment of its own there; ``n_tokens`` tells where it begins.
 """
 
-import re
 import uuid
 import zlib
 from collections.abc import Callable, Sequence
@@ -14,12 +13,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from landfall.llm.arrays import distinct, list_column, offsets_of, owners_of, ranges
 from landfall.llm.runtime import Columns
 from landfall.llm.tokens import Pool, Tokenization
+from landfall.sources.executors import open_storage
 from landfall.sources.storage import Folder
 
 INDEX_SCHEMA = """
@@ -44,7 +43,7 @@ def write_shards(documents: DataFrame, folder: Folder, tokenization: Tokenizatio
 
 def read_shard(folder: str, shard: str) -> dict[str, np.ndarray]:
     """One shard's ``input_ids``, ``position_ids``, ``cu_seqlens`` and ``n_tokens``. Needs no Spark session."""
-    files, path = _open(folder)
+    files, path = open_storage(folder)
     with files.open_input_file(f"{path}/{shard}.npy") as ids, files.open_input_file(f"{path}/{shard}.npz") as rest:
         return {"input_ids": np.load(ids), **np.load(rest)}
 
@@ -126,15 +125,8 @@ def _write_shard(folder: str, capacity: int, pad_id: int, pool: Pool) -> Columns
 
 def _write_file(folder: str, name: str, write: Callable[[pa.NativeFile], None]) -> None:
     """Write under a hidden name first, so that two attempts of one task never write into the same file."""
-    files, path = _open(folder)
+    files, path = open_storage(folder)
     attempt = f"{path}/_{name}.{uuid.uuid4().hex}"
     with files.open_output_stream(attempt, compression=None) as stream:
         write(stream)
     files.move(attempt, f"{path}/{name}")
-
-
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a folder as Hadoop spells it."""
-    if folder.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), re.sub("^file:/*", "/", folder)
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
