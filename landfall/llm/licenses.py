@@ -113,16 +113,26 @@ class LicenseScan:
             "nearby", lambda hit: hit["place"].between(first, last) & F.array_contains("shingles", hit["shingle"])
         )
         n_found = F.size(F.array_distinct("matched.shingle"))
-        scored = candidates.withColumn("matched", matched).select(
-            "doc_id",
-            "row_key",
-            "template",
-            "license",
-            n_found.alias("n_found"),
-            (n_found / F.size(F.array_distinct("shingles"))).alias("containment"),
-            F.col("matched.place").alias("places"),
-        )
-        return scored.where(F.col("containment") >= self.min_containment).distinct()
+        scores = {"n_found": n_found, "containment": n_found / F.size(F.array_distinct("shingles"))}
+        scored = candidates.withColumn("matched", matched).withColumns(scores)
+        located = _with_places(scored.where(F.col("containment") >= self.min_containment))
+        return located.select("doc_id", "row_key", "template", "license", *scores, "places").distinct()
+
+
+def _with_places(matches: DataFrame) -> DataFrame:
+    """Add the ``places`` of the template's shingles. One that a neighbouring notice has too counts where it fits."""
+    shifts = F.transform("matched", lambda hit: hit["place"] - F.array_position("shingles", hit["shingle"]) + 1)
+
+    def place(shingle: Column, index: Column) -> Column:
+        def by_distance(hit: Column) -> Column:
+            return F.struct(F.abs(hit["place"] - F.col("shift") - index), hit["place"].alias("place"))
+
+        return F.array_min(F.transform(F.filter("matched", lambda hit: hit["shingle"] == shingle), by_distance))["place"]
+
+    # Through a generator the median is computed once, where a plain column would be inlined for every shingle.
+    median = F.explode(F.slice(F.sort_array(shifts), F.ceil(F.size("matched") / 2).cast("int"), 1))
+    places = F.array_distinct(F.array_compact(F.transform("shingles", place)))
+    return matches.withColumn("shift", median).withColumn("places", places)
 
 
 def _with_shingles(rows: DataFrame) -> DataFrame:
