@@ -24,6 +24,7 @@ from landfall.llm.words import Words
 # passage begins with it, as it opens a text or follows different words.
 _EARLIER_ELSEWHERE, _OPENS_PASSAGE = 1, 2
 _VARIOUS_WORDS = 0
+_INVERSE = np.uint64(pow(int(GOLDEN_GAMMA), -1, 1 << 64))
 _LAST_ID = np.iinfo(np.int64).max
 
 _CUT_SCHEMA = """
@@ -148,9 +149,9 @@ class SubstringDedup:
         begins = starts[owners_of(n_levels)]
         ends = begins + (self.window_words << ranges(0, n_levels))
         # A polynomial hash over pairs of adjacent words, which gives any span from two prefix sums.
-        powers = np.cumprod(np.full(len(words), GOLDEN_GAMMA)).view(np.int64)
+        powers, inverses = (np.cumprod(np.full(len(words), base)).view(np.int64) for base in (GOLDEN_GAMMA, _INVERSE))
         sums = offsets_of(combine(words.hashes[:-1], words.hashes[1:]).view(np.int64) * powers[:-1])
-        hashes = (sums[ends - 1] - sums[begins]) * powers[len(words) - 1 - begins]
+        hashes = (sums[ends - 1] - sums[begins]) * inverses[begins]
         return list_column(list_column(hashes, n_levels), np.bincount(texts, minlength=len(words.counts)))
 
     def _longest_windows(self, cut: DataFrame) -> DataFrame:
