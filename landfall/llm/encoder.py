@@ -2,7 +2,7 @@
 
 import json
 import os
-from functools import cache
+from functools import cache, cached_property
 from itertools import chain
 
 import numpy as np
@@ -47,7 +47,6 @@ class Encoder:
             and tokenizer.normalizer is None
             and not any(token.rstrip or any(map(str.isspace, token.content)) for token in added)
         )
-        self._merger = _equivalent_merger(tokenizer) if self._word_by_word else None
         self._words = pa.array([], pa.large_binary())
         self._offsets, self._ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
@@ -68,6 +67,10 @@ class Encoder:
         ids = self._ids.take(ranges(starts.take(places), counts))
         return ids, offsets_of(counts)[np.searchsorted(word_offsets, text_offsets)]
 
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding | None:
+        return _equivalent_merger(self._tokenizer) if self._word_by_word else None
+
     def _entries(self, words: pa.Array) -> np.ndarray:
         """The places of distinct ``words`` in the memo, after encoding those that it lacks."""
         if self._words.nbytes + self._offsets.nbytes + self._ids.nbytes > _MEMO_BYTES:

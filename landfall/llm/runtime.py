@@ -75,12 +75,14 @@ def task_schema(spark: SparkSession, schema: str) -> pa.Schema:
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files as it ends instead of at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    was_off = spark.conf.get(_RELEASE_SHUFFLES) != "true"
+    if was_off:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
 
 
 def stored(rows: DataFrame) -> DataFrame:
