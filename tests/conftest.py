@@ -1,11 +1,15 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from landfall.session import build_session
 from landfall.sources.lake import Lake
+from landfall.sources.raw_table import RawTable
 from landfall.sources.storage import Folder
 from tests.odd_export import write_odd_export
 from tests.support import AS_IF_LARGE, AWAY_FROM_UTC, settings
@@ -62,3 +66,26 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture
 def lake(spark) -> Lake:
     return Lake.scratch(spark)
+
+
+@pytest.fixture
+def land(tmp_path):
+    def write(name: str, modified: int | None = None, **columns) -> Path:
+        path = tmp_path / "landing" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table(columns), path)
+        if modified is not None:
+            os.utime(path, (modified, modified))
+        return path
+
+    return write
+
+
+@pytest.fixture
+def landing(folder):
+    return (folder / "landing").create()
+
+
+@pytest.fixture
+def table(folder):
+    return RawTable(folder / "raw")

@@ -42,6 +42,11 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, collected), key=lambda row: [(value is None, value) for value in row])
 
 
+def stop(*_arguments) -> None:
+    """Stands in for a crash."""
+    raise RuntimeError("stopped")
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):

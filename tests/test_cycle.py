@@ -3,6 +3,7 @@
 import json
 import uuid
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,19 +11,22 @@ from pyspark.sql import functions as F
 from landfall.cli import main
 from landfall.errors import RETRYABLE_CODE, LandfallError, LoadError, MissingColumnsError
 from landfall.functions.clock import instant, utc_now
+from landfall.operators import files as file_operators
+from landfall.operators import history, reconciliation
 from landfall.operators.discovery import new_tables
 from landfall.operators.events import event_field
 from landfall.plans.cycle import fetch_manifest, run_cycle
-from landfall.plans.loading import load_new_files, run_load_round
-from landfall.plans.maintenance import compact
-from landfall.plans.monitoring import MAX_RESTARTS, supervise_round
+from landfall.plans.loading import load_new_files
+from landfall.plans.maintenance import compact, compact_lake
+from landfall.plans.monitoring import MAX_RESTARTS, round_verdict, supervise_round
 from landfall.plans.onboarding import onboard, onboard_feed
+from landfall.plans.tasks import recover_round, run_load_round
 from landfall.plans.upsert import merged_table
 from landfall.plans.views import publish_views, view_name
 from landfall.queries.history import policies_as_of
 from landfall.sources.dataset import read_tables
 from landfall.sources.lake import Feed, Lake
-from tests.support import changes, rows
+from tests.support import changes, rows, stop
 
 
 class Source:
@@ -46,6 +50,12 @@ class Source:
         now = utc_now()
         return onboard_feed(lake, self.feed, fetch_manifest(lake, self.feed, now), now)
 
+    def onboard_tables(self, lake, *tables):
+        for table in tables:
+            self.deliver(table, changes(lake.spark, (1, "1", "2")))
+        self.state_counts(**dict.fromkeys(tables, 1))
+        self.onboard_into(lake)
+
 
 @pytest.fixture
 def source(tmp_path):
@@ -78,7 +88,7 @@ def test_tables_that_cannot_be_defined_are_reported_and_the_others_created(spark
 
     assert source.onboard_into(lake) == ["PC_GOOD"]
     assert rows(lake.errors.read(), "message") == [
-        ("Table .. was not created: NO_FILE",),
+        ("Table .. was not created: it names no folder within the landing zone",),
         ("Table PC_ABSENT was not created: NO_FILE",),
         ("Table PC_DAMAGED was not created: BAD_SCHEMA",),
     ]
@@ -92,10 +102,7 @@ def test_tables_that_cannot_be_defined_are_reported_and_the_others_created(spark
     [([RETRYABLE_CODE], "SUCCEEDED", 2), (["305009"], "FAILED", 1), ([RETRYABLE_CODE] * 9, "RETRY", MAX_RESTARTS + 1)],
 )
 def test_only_retryable_failures_are_restarted_and_not_forever(spark, lake, source, codes, verdict, attempts):
-    for table in ("pc_flaky", "pc_sound"):
-        source.deliver(table, changes(spark, (1, "1", "2")))
-    source.state_counts(pc_flaky=1, pc_sound=1)
-    source.onboard_into(lake)
+    source.onboard_tables(lake, "pc_flaky", "pc_sound")
     remaining = list(codes)
 
     def fail_flaky(task, _written):
@@ -106,8 +113,8 @@ def test_only_retryable_failures_are_restarted_and_not_forever(spark, lake, sour
     assert supervise_round(lake, source.feed, utc_now(), fail_flaky).status == verdict
 
     recovered = verdict == "SUCCEEDED"
-    history = lake.task_history.read().groupBy("name").agg(F.count("*"), F.sum("rows_loaded"))
-    assert rows(history) == [("PC_FLAKY_COPY_TASK", attempts, recovered), ("PC_SOUND_COPY_TASK", 1, 1)]
+    runs = lake.task_history.read().groupBy("name").agg(F.count("*"), F.sum("rows_loaded"))
+    assert rows(runs) == [("PC_FLAKY_COPY_TASK", attempts, recovered), ("PC_SOUND_COPY_TASK", 1, 1)]
     assert lake.raw_table(source.feed, "PC_FLAKY").read().count() == recovered
     assert rows(lake.errors.read(), "message") == ([] if recovered else [("Load task PC_FLAKY_COPY_TASK failed",)])
     assert rows(lake.event_log.read().select(event_field("SP_NAME"), event_field("ENV"))) == [
@@ -116,6 +123,113 @@ def test_only_retryable_failures_are_restarted_and_not_forever(spark, lake, sour
     ]
 
 
+def test_a_retryable_failure_is_restarted_beside_one_that_needs_an_operator(spark, lake, source):
+    source.onboard_tables(lake, "pc_denied", "pc_flaky")
+    codes = {"PC_DENIED_COPY_TASK": "305009", "PC_FLAKY_COPY_TASK": RETRYABLE_CODE}
+
+    def fail_once(task, _written):
+        if task in codes:
+            raise LoadError(codes.pop(task), "made to fail")
+
+    run_load_round(lake, source.feed, fail_once)
+    verdict = supervise_round(lake, source.feed, utc_now(), fail_once)
+    assert (verdict.status, verdict.task_name) == ("FAILED", "PC_DENIED_COPY_TASK")
+    assert rows(lake.task_history.read(), "name", "state") == [
+        ("PC_DENIED_COPY_TASK", "FAILED"),
+        ("PC_FLAKY_COPY_TASK", "FAILED"),
+        ("PC_FLAKY_COPY_TASK", "SUCCEEDED"),
+    ]
+
+
+def test_a_crashed_round_shows_as_under_way_and_is_finished_without_loading_anything_twice(lake, source):
+    source.onboard_tables(lake, "after", "before", "sound")
+
+    def crash_in(wanted):
+        def crash(task, *_written):
+            if task == wanted:
+                raise KeyboardInterrupt
+
+        return crash
+
+    def runs():
+        return rows(lake.task_history.read(), "name", "state", "rows_loaded")
+
+    with pytest.raises(KeyboardInterrupt):
+        run_load_round(lake, source.feed, crash_in("BEFORE_COPY_TASK"), on_loaded=crash_in("AFTER_COPY_TASK"))
+    assert [state for _, state, _ in runs()] == ["EXECUTING", "EXECUTING", "SUCCEEDED"]
+    assert rows(round_verdict(lake, source.feed), "status") == [("EXECUTING",)]
+
+    for _ in range(2):
+        recover_round(Lake(lake.root, lake.namespace_prefix), source.feed)
+        assert runs() == [
+            ("AFTER_COPY_TASK", "SUCCEEDED", 1),
+            ("BEFORE_COPY_TASK", "FAILED", 0),
+            ("BEFORE_COPY_TASK", "SUCCEEDED", 1),
+            ("SOUND_COPY_TASK", "SUCCEEDED", 1),
+        ]
+    assert rows(round_verdict(lake, source.feed), "status") == [("SUCCEEDED",)]
+    assert lake.event_log.read().count() == 1
+
+
+def test_the_lakes_own_listing_and_ledger_serve_the_operators_on_files_without_lineage(spark, lake, source):
+    feed = source.feed
+    source.deliver("pc_policy", changes(spark, (1, "1", "2", "draft"), (1, "2", "4", "first")).drop("arrival_no"))
+    source.state_counts(pc_policy=2)
+    source.onboard_into(lake)
+    run_load_round(lake, feed)
+    source.deliver("pc_policy", changes(spark, (1, "2", "4", "corrected")).drop("arrival_no"))
+    run_load_round(lake, feed, stop)
+    listing, ledger = lake.stage_files(feed), lake.load_history(feed)
+    assert rows(file_operators.pending(listing, ledger, utc_now()), "table_name", "n_failed") == [("PC_POLICY", 1)]
+    balance = reconciliation.ledger_balance(feed.as_frame(spark), lake.catalog(feed), listing, ledger)
+    assert rows(balance) == [(7, "PC_POLICY", 3, 1, 0, 2, 0)]
+
+    run_load_round(lake, feed)
+    versions = history.version_history(lake.raw_table(feed, "PC_POLICY").read(), ["status"])
+    assert rows(versions, "version_no", "status") == [(1, "draft"), (2, "corrected")]
+
+
+def test_a_view_serves_exact_values_after_its_columns_widen_without_being_rebuilt(spark, lake, source, folder):
+    table = lake.raw_table(source.feed, "PC_POLICY")
+
+    def load(record, *values):
+        source.deliver("pc_policy", changes(spark, (record, "1", "2")).selectExpr("*", *values))
+        load_new_files(table, folder / "pc_policy")
+
+    load(1, "1 AS term", "0.5F AS rate", "1.5 AS price")
+    publish_views(lake, source.feed, utc_now())
+    load(2, f"{2**40} AS term", "0.1D AS rate", "2.26 AS price")
+    served = rows(spark.table(view_name(lake, source.feed, "PC_POLICY")), "term", "rate", "price")
+    assert served == [(1, 0.5, Decimal("1.50")), (2**40, 0.1, Decimal("2.26"))]
+
+
+def test_sql_sees_the_control_tables_grow_and_a_cycle_opens_no_other_feeds_files(spark, lake, source):
+    other = Feed(str(source.root), "PRD_MAIN", "SRC_CC_RAW", "SRC_CC_MERGED", feed_id=8)
+    lake.report_error("load", other, "another feed's trouble", utc_now())
+    source.deliver("pc_x$ext", changes(spark, (1, "1", "2")))
+    source.beat(spark)
+    source.state_counts(heartbeat=1, **{"pc_x$ext": 4})
+    names = ["PC_CDA_LOGGING", "PC_CDA_AUDIT_METRIC_RAW_ABC", "OTHER_CDA_LOGGING", "task_history", "errors"]
+
+    def published():
+        return [rows(spark.sql(f"SELECT to_json(struct(*)) FROM {lake.shared_namespace}.{name}")) for name in names]
+
+    report = run_cycle(lake, source.feed)
+    assert (report.created_tables, report.load_verdict.status) == (["HEARTBEAT", "PC_X$EXT"], "SUCCEEDED")
+    assert spark.table(view_name(lake, source.feed, "PC_X$EXT")).count() == 1
+    assert not any("feed-8" in path for path in report.errors.inputFiles())
+    ((message,),) = rows(report.errors, "message")
+    assert "PC_CDA_AUDIT_METRIC_RAW_ABC" in message
+    assert rows(spark.sql(message.partition("run: ")[2])) == [("PC_X$EXT", 3, 75)]
+    assert list(map(len, published())) == [2, 2, 0, 2, 2]
+
+    assert run_cycle(lake, source.feed).created_tables == []
+    grown = published()
+    assert list(map(len, grown)) == [4, 4, 0, 4, 3]
+    assert compact_lake(lake, source.feed)
+    assert published() == grown
+
+
 def test_a_view_follows_loads_and_compaction_and_shows_new_columns_once_rebuilt(spark, lake, source, folder):
     feed, next_week = source.feed, utc_now() + timedelta(weeks=1)
     table, view = lake.raw_table(feed, "PC_POLICY"), view_name(lake, feed, "PC_POLICY")
@@ -194,6 +308,10 @@ def test_the_command_line_runs_the_jobs_and_exits_with_their_errors(spark, lake,
     assert merged_table(lake.root / "beats").read().count() == 1
     assert main(["compact", *feed]) == 0
     assert "HEARTBEAT/00000000" in capsys.readouterr().out
+    assert main(["recover", *feed]) == 0
+    assert main(["archive", "heartbeat", "--before", "2025-01-01", *feed]) == 0
+    assert main(["repair", "heartbeat", *feed]) == 0
+    assert "KEPT: 2" in capsys.readouterr().out
     assert spark.table("cli__raw.heartbeat").count() == 2
 
 

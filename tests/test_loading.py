@@ -1,11 +1,8 @@
 """Raw tables: loading each file once, evolving the schema and surviving stops."""
 
-import os
 from decimal import Decimal
-from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,38 +10,11 @@ from pyspark.sql import functions as F
 from landfall import errors
 from landfall.errors import ConcurrentWriteError, LoadError
 from landfall.plans import loading
-from landfall.plans.loading import load_new_files
+from landfall.plans.loading import load_new_files, trace_rows
+from landfall.sources import raw_table
 from landfall.sources.landing import list_files
-from landfall.sources.raw_table import RawTable
 from landfall.streaming.ingest import start_ingest
-from tests.support import physical_plan, rows
-
-
-@pytest.fixture
-def land(tmp_path):
-    def write(name: str, modified: int | None = None, **columns) -> Path:
-        path = tmp_path / "landing" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.table(columns), path)
-        if modified is not None:
-            os.utime(path, (modified, modified))
-        return path
-
-    return write
-
-
-@pytest.fixture
-def landing(folder):
-    return (folder / "landing").create()
-
-
-@pytest.fixture
-def table(folder):
-    return RawTable(folder / "raw")
-
-
-def stop(_written):
-    raise RuntimeError("stopped")
+from tests.support import rows, stop
 
 
 def test_each_file_is_loaded_once_at_any_depth_and_only_parquet_counts(land, landing, table):
@@ -56,7 +26,7 @@ def test_each_file_is_loaded_once_at_any_depth_and_only_parquet_counts(land, lan
     assert load_new_files(table, landing) == 0
     land("e.parquet", modified=1, id=[3])
     assert load_new_files(table, landing) == 1
-    assert rows(table.read()) == [(1,), (1,), (2,), (3,)]
+    assert rows(table.read(), "id") == [(1,), (1,), (2,), (3,)]
     assert (table.state().row_count, table.loaded_files().count()) == (4, 3)
 
 
@@ -90,7 +60,7 @@ def test_columns_match_by_name_and_are_added_and_widened(land, landing, table, m
         (1, 0.5, Decimal("1.50"), "x", None),
         (2**40, None, Decimal("100.25"), None, None),
     ]
-    assert sorted(table.read().columns) == ["added", "gone", "n", "price", "rate"]
+    assert sorted(table.read().columns) == ["added", "arrival_no", "file_id", "gone", "n", "price", "rate"]
 
 
 def test_files_that_differ_only_in_the_case_of_their_columns_load_together(land, landing, table):
@@ -122,7 +92,7 @@ def test_a_type_conflict_or_a_damaged_file_fails_the_whole_load_until_it_is_mend
     assert failure_code() == errors.SCHEMA_CONFLICT_CODE
     culprit.write_text("made up for the test: not Parquet")
     assert failure_code() == errors.DAMAGED_FILE_CODE
-    assert rows(table.read()) == [(1,)]
+    assert rows(table.read(), "id") == [(1,)]
     land("c.parquet", id=[3])
     assert load_new_files(table, landing) == 2
 
@@ -153,14 +123,14 @@ def test_readers_never_see_an_unfinished_load_even_if_its_files_stay_behind(land
         load_new_files(table, landing, die_without_cleaning_up)
     assert (table.read().count(), table.loaded_files().count()) == (0, 0)
     load_new_files(table, landing)
-    assert rows(table.read()) == [(1,)]
+    assert rows(table.read(), "id") == [(1,)]
 
 
 def test_of_two_overlapping_loads_only_one_is_published(land, landing, table):
     land("a.snappy.parquet", id=[1])
     with pytest.raises(ConcurrentWriteError):
         load_new_files(table, landing, lambda _written: load_new_files(table, landing))
-    assert rows(table.read()) == [(1,)]
+    assert rows(table.read(), "id") == [(1,)]
 
 
 def test_a_dataframe_keeps_the_loads_that_it_was_read_with(land, landing, table):
@@ -180,21 +150,81 @@ def test_the_stream_resumes_after_a_stop_and_shares_the_ledger_with_load_tasks(l
     land("c.snappy.parquet", id=[3])
     with pytest.raises(StreamingQueryException, match="stopped"):
         start_ingest(table, landing, check=stop).awaitTermination()
-    assert rows(table.read()) == [(1,), (2,)]
+    assert rows(table.read(), "id") == [(1,), (2,)]
 
     land("years_old.snappy.parquet", modified=1, id=[4], added=["new"])
     query = start_ingest(table, landing, every="1 second")
     query.processAllAvailable()
     query.stop()
-    assert rows(table.read()) == [(1, None), (2, None), (3, None), (4, "new")]
+    assert rows(table.read(), "id", "added") == [(1, None), (2, None), (3, None), (4, "new")]
+
+    land("_hidden.snappy.parquet", id=[5])
+    start_ingest(table, landing).awaitTermination()
+    assert table.state().row_count == 5
 
 
 @pytest.mark.usefixtures("away_from_utc")
 def test_listing_reports_what_the_storage_says_without_reading_content(land, landing):
     size = land("f1/a.snappy.parquet", modified=90, id=[1]).stat().st_size
     land("f1/a.snappy.parquet.tmp", id=[1])
-    listing = list_files(landing, ".snappy.parquet").drop("file_uri")
-    assert [(*file[:2], file[2].isoformat()) for file in rows(listing)] == [
-        ("f1/a.snappy.parquet", size, "1970-01-01T00:01:30")
+    land("f1/2/3/4/_empty.snappy.parquet", id=[1]).write_bytes(b"")
+    empty, sound = rows(list_files(landing, ".snappy.parquet"))
+    assert empty[:2] == ("f1/2/3/4/_empty.snappy.parquet", 0)
+    assert (*sound[:2], sound[2].isoformat()) == ("f1/a.snappy.parquet", size, "1970-01-01T00:01:30")
+
+
+def test_hidden_names_are_loaded_and_only_a_writers_staging_folder_is_skipped(land, landing, table):
+    for number, name in enumerate(["a", "_b", "_fp/c", ".d", "12:00/e+f%20"]):
+        land(f"{name}.snappy.parquet", id=[number])
+    for folder in ("_temporary/0", "a/b/c/_temporary"):
+        land(f"{folder}/uncommitted.snappy.parquet", id=[99])
+    load_new_files(table, landing)
+    assert rows(table.read(), "id") == [(number,) for number in range(5)]
+    assert load_new_files(table, landing) == 0
+
+
+def test_an_empty_file_fails_the_load_by_name_and_the_attempt_enters_the_ledger(land, landing, table):
+    land("zero.parquet", id=[1]).write_bytes(b"")
+    land("a.snappy.parquet", id=[1])
+    with pytest.raises(LoadError, match="zero.parquet"):
+        load_new_files(table, landing, run_id=7)
+    assert rows(table.load_history(), "path", "run_id", "status", "rows_loaded") == [
+        ("a.snappy.parquet", 7, "LOAD_FAILED", 0),
+        ("zero.parquet", 7, "LOAD_FAILED", 0),
+    ]
+    assert rows(table.stage_files(), "relative_path", "row_count", "footer") == [
+        ("landing/a.snappy.parquet", 1, [("id", "bigint", True)]),
+        ("landing/zero.parquet", None, None),
+    ]
+
+
+def test_another_way_to_the_same_folder_adds_no_row_and_a_rewritten_file_is_reported(land, folder, table, tmp_path):
+    land("a.snappy.parquet", modified=1, id=[1])
+    load_new_files(table, folder / "landing")
+    (tmp_path / "mount").symlink_to(tmp_path / "landing")
+    assert load_new_files(table, folder / "mount", report=pytest.fail) == 0
+
+    land("a.snappy.parquet", modified=2, id=[2])
+    land("b.snappy.parquet", id=[3])
+    reports = []
+    assert load_new_files(table, folder / "landing", report=reports.append) == 1
+    assert reports == ["Changed after they were loaded: landing/a.snappy.parquet"]
+
+
+def test_rows_are_stamped_by_load_file_and_position_and_the_ledger_stays_in_few_parts(land, landing, table, monkeypatch):
+    monkeypatch.setattr(loading, "FILES_PER_SCAN", 1)
+    monkeypatch.setattr(raw_table, "MAX_LEDGER_PARTS", 2)
+    land("y.snappy.parquet", modified=1, id=[7, 7])
+    for name, ids in [("z", [3]), ("b", [2, 1]), ("a", [0])]:
+        land(f"{name}.snappy.parquet", id=ids)
+        load_new_files(table, landing)
+    traced = trace_rows(table).withColumn("name", F.substring("relative_path", 9, 1))
+    assert rows(traced, "arrival_no", "id", "name", "row_no", "load_no", "rows_loaded") == [
+        (1, 7, "y", 1, 1, 2),
+        (2, 7, "y", 2, 1, 2),
+        (3, 3, "z", 1, 1, 1),
+        (4, 2, "b", 1, 2, 2),
+        (5, 1, "b", 2, 2, 2),
+        (6, 0, "a", 1, 3, 1),
     ]
-    assert "content" not in physical_plan(listing)
+    assert (len(table.loaded_files().inputFiles()), load_new_files(table, landing)) == (1, 0)

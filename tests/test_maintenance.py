@@ -1,13 +1,18 @@
 """Compaction, archiving and quarantine keep every row."""
 
 from datetime import datetime
+from functools import partial
+from unittest.mock import patch
 
 import pytest
 
 from landfall.errors import ConcurrentWriteError, RowCountError
 from landfall.operators.merge import merged
 from landfall.plans.loading import load_new_files
-from landfall.plans.maintenance import archive, compact, daily_control_totals, quarantine
+from landfall.plans.maintenance import archive, archive_table, compact, daily_control_totals, quarantine
+from landfall.plans.repair import repair
+from landfall.session import concurrently
+from landfall.sources import append_table
 from landfall.sources.append_table import AppendTable
 from landfall.sources.dataset import read_table
 from landfall.sources.raw_table import RawTable
@@ -47,11 +52,11 @@ def test_compaction_keeps_a_column_that_is_named_like_its_folders(spark, folder)
     load_new_files(raw, folder / "landing")
     compact(raw)
     assert raw.obsolete_folders()
-    assert rows(raw.read()) == [("someday",)]
+    assert rows(raw.read(), "commit_date") == [("someday",)]
 
 
 def test_a_compaction_that_would_change_the_row_count_replaces_nothing(table, coverages):
-    coverages.limit(1).write.mode("append").parquet(f"{table.folder.path}/00000000/00000001")
+    coverages.limit(1).write.mode("append").parquet(f"{table.folder.path}/00000000/0000000001")
     files = table.read().inputFiles()
     with pytest.raises(RowCountError):
         compact(table)
@@ -67,7 +72,48 @@ def test_a_compacted_log_has_the_same_rows_in_one_folder_and_takes_further_appen
     assert rows(log.read()) == [(no,) for no in range(6)]
     (only_file,) = log.read().inputFiles()
     assert len(log.obsolete_folders()) == 4
-    assert only_file.split("/")[-2] not in [path.split("/")[-1] for path in log.obsolete_folders()]
+    assert only_file.split("/")[-3] not in [path.split("/")[-2] for path in log.obsolete_folders()]
+
+
+def test_an_empty_append_leaves_no_file(spark, folder, tmp_path):
+    assert AppendTable(folder, "id bigint").append(spark.range(0)).isEmpty()
+    assert not [path for path in tmp_path.rglob("*") if path.is_file()]
+
+
+def test_appends_side_by_side_all_arrive_and_merging_small_parts_leaves_a_large_one_alone(spark, folder, monkeypatch):
+    monkeypatch.setattr(append_table, "_COMMITS_PER_GROUP", 7)
+    log = AppendTable(folder, "id bigint")
+    (large,) = log.append(spark.range(30, 100_000, numPartitions=1)).inputFiles()
+    concurrently(spark, [partial(log.append_records, [{"id": number}]) for number in range(30)])
+    log.compact_small_parts()
+    assert large in log.read().inputFiles() and len(log.read().inputFiles()) == 2
+    assert rows(log.read()) == [(number,) for number in range(100_000)]
+
+
+def test_a_load_during_a_compaction_survives_and_the_next_compaction_takes_only_that(folder, table, coverages):
+    def load_more():
+        coverages.limit(1).write.mode("append").parquet((folder / "landing").path)
+        return load_new_files(table, folder / "landing")
+
+    n_rows, swap = coverages.count(), table.swap
+    with patch.object(table, "swap", lambda *arguments: (load_more(), swap(*arguments))):
+        compact(table)
+    compacted = {path for path in table.read().inputFiles() if "/commit_date=" in path}
+    assert (table.read().count(), len(table.read().inputFiles())) == (n_rows + 1, len(compacted) + 1)
+
+    coverages.limit(1).write.mode("append").parquet((folder / "landing").path)
+    assert load_new_files(table, folder / "landing", check=lambda _written: compact(table)) == 1
+    assert compacted < set(table.read().inputFiles())
+    assert table.read().count() == table.state().row_count == n_rows + 2
+
+
+def test_archiving_shrinks_a_raw_table_but_neither_its_view_nor_its_audited_count(folder, table, coverages):
+    archive_table(table, CUTOFF)
+    state = table.state()
+    assert table.read().count() == state.row_count < state.audited_rows == coverages.count()
+    assert rows(table.read().union(table.read_archive())) == rows(coverages)
+    assert rows(merged(table.read())) == rows(merged(coverages))
+    assert set(rows(repair(table, folder / "landing"), "action")) == {("KEPT",)}
 
 
 def test_archiving_loses_no_row_keeps_the_merged_view_and_moves_nothing_twice(folder, coverages):

@@ -30,7 +30,7 @@ def flaky_numbers(spark):
 def test_a_load_holds_each_row_once(spark, folder, flaky_numbers):
     table = RawTable(folder)
     table.create(flaky_numbers.schema)
-    assert table.append([Delivery(flaky_numbers, frame(spark, "file_uri string", ("a",)))]) == ROWS
+    assert table.append([Delivery(flaky_numbers)]) == ROWS
     assert table.read().distinct().count() == ROWS
 
 

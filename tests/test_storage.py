@@ -1,11 +1,15 @@
 """Scratch space and all-or-nothing publishing."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from landfall.errors import ConcurrentWriteError, LandfallError
 from landfall.session import concurrently
+from landfall.sources.catalog import storage_name, table_name_of
 from landfall.sources.storage import Folder, scratch_scope
 
 
@@ -20,6 +24,12 @@ def test_a_draft_is_invisible_until_published_and_gone_if_another_came_first(fol
     assert [path.name for path in tmp_path.iterdir()] == ["result"]
 
 
+@given(st.text(min_size=1) | st.text("0X24_$", min_size=1))
+def test_any_table_name_is_stored_under_a_plain_one_that_leads_back_to_it(name):
+    assert re.fullmatch("[A-Z0-9][A-Z0-9_]*", storage_name(name))
+    assert table_name_of(storage_name(name)) == name.upper()
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
     outside = Folder.scratch(spark)
     with scratch_scope():

@@ -1,21 +1,25 @@
 """Streaming jobs on late input, and after a stop between storing a batch and recording it."""
 
+import time
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from landfall.sources.dataset import SCHEMAS
+from landfall.functions.clock import instant, utc_now
+from landfall.queries import streams
+from landfall.sources.dataset import SCHEMAS, read_table, table_path
 from landfall.sources.keyed_table import KeyedTable
 from landfall.sources.landing import stream_files
 from landfall.sources.replay import BATCHES, Recording, replay
 from landfall.sources.storage import Folder, store
-from landfall.streaming import sinks
-from landfall.streaming.changes import DistinctChanges, LiveTotals, MergedRecords, VersionHistory
+from landfall.streaming import operations, sinks
+from landfall.streaming.changes import ChangeWindows, DistinctChanges, LiveTotals, MergedRecords, VersionHistory
 from landfall.streaming.operations import HeartbeatUptime, LoadedRowCounts, OverdueFiles, TaskBoard
-from tests.support import CHANGE_SCHEMA, changes, frame, rows
+from tests.support import CHANGE_SCHEMA, assert_matches_sql, changes, frame, rows, stop
 
 NOON = datetime(2025, 3, 10, 12)
 
@@ -45,28 +49,48 @@ def run_with_stop(monkeypatch):
         upsert(*arguments)
         raise RuntimeError("stopped")
 
-    def run(start, *streams):
+    def run(start, *inputs):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
             patch.setattr(KeyedTable, "upsert", upsert_and_stop)
-            start(*streams).awaitTermination()
-        start(*streams).awaitTermination()
+            start(*inputs).awaitTermination()
+        start(*inputs).awaitTermination()
 
     return run
 
 
-@pytest.mark.parametrize("n_files", [1, 6])
-def test_a_replay_sends_every_row_once_in_several_batches(spark, folder, n_files):
+@pytest.mark.parametrize(("n_files", "in_place"), [(1, False), (6, False), (6, True)])
+def test_a_replay_sends_every_row_once_in_several_batches(spark, folder, n_files, in_place):
     spark.range(0, 90, 1, n_files).write.parquet((folder / "numbers.parquet").path)
     batches = []
 
     def start(stream):
         return sinks.for_each_batch(stream, lambda batch, _: batches.append(rows(batch)), folder / "out", None)
 
-    replay(start, Recording(spark, folder.path, "numbers"))
+    replay(start, Recording(spark, folder.path, "numbers", in_place=in_place))
     assert len(batches) == BATCHES
     assert sorted(row for batch in batches for row in batch) == [(number,) for number in range(90)]
 
 
+@pytest.mark.parametrize("name", ["stream_live_totals", "stream_version_history", "stream_overdue_files"])
+def test_a_table_of_many_files_gives_the_same_rows_when_it_is_streamed_in_place(spark, odd_export, folder, name):
+    for table in ("policy_changes", "coverage_changes", "stage_files", "load_history"):
+        read_table(spark, odd_export, table).repartition(4).write.parquet(table_path(folder.path, table))
+    result = getattr(streams, name)(spark, folder.path, in_place=True)
+    assert_matches_sql(result, getattr(streams, f"{name.upper()}_SQL"), odd_export)
+
+
+def test_change_windows_count_each_change_once_after_a_stop_in_the_middle_of_a_batch(folder, run_with_stop):
+    inbox, job = Inbox(folder / "in", CHANGE_SCHEMA), ChangeWindows(folder / "out")
+    stream = inbox.stream.withColumn("table_name", F.lit("T"))
+    for delivery in ([(1, "1", "2", None, 0, 299_999), (2, "1", "4", None, 0, 300_000)], [(3, "1", "1", None, 0, 0)]):
+        inbox.send(*delivery)
+        run_with_stop(job.start, stream)
+    assert rows(job.read(), "window_start", "n_changes", "n_inserts", "n_updates", "n_deletes") == [
+        (datetime(1970, 1, 1), 2, 1, 0, 1),
+        (datetime(1970, 1, 1, 0, 5), 1, 0, 1, 0),
+    ]
+
+
 def test_merged_records_ignore_a_late_lower_sequence(folder, run_with_stop):
     inbox, job = Inbox(folder / "in", CHANGE_SCHEMA), MergedRecords(folder / "out")
     inbox.send((1, "9", "1"), (2, "1", "2", "old"))
@@ -148,15 +172,45 @@ def test_loaded_rows_are_added_once_per_load(spark, folder, run_with_stop):
     assert rows(job.read(manifest)) == [(1, "t", 2, 8, 10, 2)]
 
 
-def test_each_overdue_file_is_alerted_once_whichever_stream_comes_first(folder):
+def test_the_load_of_a_file_that_is_listed_only_later_is_still_counted(spark, folder, run_with_stop):
+    inbox, job = Inbox(folder / "in", SCHEMAS["load_history"]), LoadedRowCounts(folder / "out")
+    start = partial(job.start, files=frame(spark, SCHEMAS["stage_files"], (5, 1, "t/a.parquet")))
+    inbox.send((1, 6, None, "LOADED", 30, NOON))
+    start(inbox.stream).awaitTermination()
+    job.add_files(frame(spark, SCHEMAS["stage_files"], (6, 1, "t/b.parquet")))
+    inbox.send((2, 5, None, "LOADED", 4, NOON))
+    run_with_stop(start, inbox.stream)
+    assert rows(job.table.read()) == [(1, "t", 2, 34)]
+
+
+def test_each_overdue_file_is_alerted_once_whichever_stream_comes_first(folder, monkeypatch):
     files, loads = Inbox(folder / "files", SCHEMAS["stage_files"]), Inbox(folder / "loads", SCHEMAS["load_history"])
     job, deadline = OverdueFiles(folder / "out"), NOON + timedelta(hours=24)
-    loads.send((1, 1, None, "LOADED", 0, deadline), (2, 2, None, "LOADED", 0, deadline + timedelta(seconds=1)))
-    job.start(files.stream, loads.stream).awaitTermination()
-    files.send(*[(no, 1, f"t/{no}.parquet", 1, NOON) for no in (1, 2, 3)])
-    job.start(files.stream, loads.stream).awaitTermination()
 
-    assert job.raise_alerts(deadline).isEmpty()
-    assert rows(job.raise_alerts(deadline + timedelta(hours=1)), "file_id") == [(2,), (3,)]
-    assert OverdueFiles(folder / "out").raise_alerts(deadline + timedelta(hours=2)).isEmpty()
+    def run_until(now):
+        job.start(files.stream, loads.stream, loads_until=instant(now)).awaitTermination()
+
+    loads.send((1, 1, None, "LOADED", 0, deadline), (2, 2, None, "LOADED", 0, deadline + timedelta(seconds=1)))
+    run_until(NOON)
+    files.send(*[(no, 1, f"t/{no}.parquet", 1, NOON) for no in (1, 2, 3, 4)])
+    run_until(deadline)
+    assert job.read().isEmpty()
+
+    loads.send((3, 4, None, "LOADED", 0, NOON))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(sinks.Backlog, "hand_on", stop)
+        run_until(deadline + timedelta(hours=1))
+    run_until(deadline + timedelta(hours=2))
     assert rows(job.read(), "file_id", "deadline") == [(2, deadline), (3, deadline)]
+    assert job.open.before(3).isEmpty()
+
+
+def test_a_running_job_alerts_when_a_deadline_passes_without_any_new_row(folder):
+    files, loads = Inbox(folder / "files", SCHEMAS["stage_files"]), Inbox(folder / "loads", SCHEMAS["load_history"])
+    job, due = OverdueFiles(folder / "out"), utc_now() + timedelta(seconds=3)
+    files.send((1, 1, "t/1.parquet", 1, due - operations.LOAD_DEADLINE - operations.LEDGER_DELAY))
+    query = job.start(files.stream, loads.stream, every="1 second")
+    while job.read().isEmpty() and query.isActive and utc_now() < due + timedelta(minutes=2):
+        time.sleep(0.5)
+    query.stop()
+    assert rows(job.read(), "file_id") == [(1,)]

@@ -1,5 +1,7 @@
 """Keyed tables and the stored merged table."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from landfall.plans.upsert import catch_up, merged_table, upsert_changes
 from landfall.sources import keyed_table
 from landfall.sources.keyed_table import KeyedTable
 from landfall.sources.raw_table import RawTable
-from tests.support import changes, frame, physical_plan, rows
+from tests.support import changes, frame, physical_plan, rows, settings
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys_and_folding_changes_nothing(spark, folder, monkeypatch):
@@ -30,6 +32,28 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_folding_changes_nothing(spa
     assert "Join" not in physical_plan(table.read())
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_snapshot_is_never_shuffled_and_few_keys_skip_most_of_it(spark, folder):
+    table = KeyedTable(folder, ["id"])
+    table.upsert(spark.range(50_000).withColumn("value", F.lit("old")), 0)
+    table.upsert(spark.range(3).withColumn("value", F.lit("new")), 1)
+
+    def steps_above_snapshot(plan, above=()):
+        children = [plan.children().apply(index) for index in range(plan.children().size())]
+        if plan.nodeName().startswith("Scan") and plan.bucketedScan():
+            yield above
+        for child in children:
+            yield from steps_above_snapshot(child, (*above, plan.nodeName()))
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for result in (table.rows_for(spark.range(10_000), before=2), table.read()):
+            (steps,) = steps_above_snapshot(result._jdf.queryExecution().executedPlan())
+            assert not {"Exchange", "Sort"} & set(steps)
+        few = table.rows_for(spark.range(2, 4), before=2)
+        assert re.search("SelectedBucketsCount: [12] out of 8", physical_plan(few))
+    assert rows(few) == [(2, "new"), (3, "old")]
+
+
 def test_a_repeated_or_stopped_upsert_leaves_the_table_as_it_was(spark, folder):
     table = KeyedTable(folder, ["id"])
     table.upsert(spark.range(2), 0)
