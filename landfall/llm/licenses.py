@@ -127,7 +127,8 @@ def _with_places(matches: DataFrame) -> DataFrame:
         def by_distance(hit: Column) -> Column:
             return F.struct(F.abs(hit["place"] - F.col("shift") - index), hit["place"].alias("place"))
 
-        return F.array_min(F.transform(F.filter("matched", lambda hit: hit["shingle"] == shingle), by_distance))["place"]
+        hits = F.filter("matched", lambda hit: hit["shingle"] == shingle)
+        return F.array_min(F.transform(hits, by_distance))["place"]
 
     # Through a generator the median is computed once, where a plain column would be inlined for every shingle.
     median = F.explode(F.slice(F.sort_array(shifts), F.ceil(F.size("matched") / 2).cast("int"), 1))

@@ -58,11 +58,11 @@ def test_counts_and_base_scores_equal_the_definition_whatever_the_partitioning(s
     model, given = LanguageModel(turns=2, min_steps=5, block_bytes=30_000), documents(spark, values)
     found = rows(model.score(given, F.col("doc_id") % 3 == 0))
 
-    tokens = [(doc_id, doc_id is not None and doc_id % 3 == 0, [*lower_words_of(text), None]) for doc_id, text in values]
+    tokens = [(n, n is not None and n % 3 == 0, [*lower_words_of(text), None]) for n, text in values]
     counts = Counter(token for _, held_out, text in tokens if not held_out for token in text)
     total = counts.total()
     assert [row[:5] for row in found] == [
-        (doc_id, held_out, len(text), sum(token in counts for token in text), total) for doc_id, held_out, text in tokens
+        (n, held_out, len(text), sum(token in counts for token in text), total) for n, held_out, text in tokens
     ]
     base = [sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in text) for *_, text in tokens]
     assert [row[5] for row in found] == pytest.approx(base)

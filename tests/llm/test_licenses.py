@@ -13,7 +13,8 @@ from tests.support import physical_plan, rows
 def test_every_template_is_found_at_every_alignment_and_beats_its_relatives(spark):
     writer = Writer(0)
     planted = [(name, text, n_before) for name, text in TEMPLATES for n_before in (0, 9, 10, 11, 12)]
-    texts = [f"{writer.prose(n)}\n# {text.upper().replace(' ', '\n# ', 2)}.\n{writer.prose(n)}" for _, text, n in planted]
+    comments = [(text.upper().replace(" ", "\n# ", 2), n_before) for _, text, n_before in planted]
+    texts = [f"{writer.prose(n_before)}\n# {comment}.\n{writer.prose(n_before)}" for comment, n_before in comments]
     clean = [*ODD_TEXTS, "licensed under the old oak tree", "the Apache License is a license", writer.prose(5000)]
     found = LicenseScan().find(documents(spark, numbered(texts + clean)))
     assert not re.search("Python|Arrow|Pandas|CartesianProduct|NestedLoop", physical_plan(found))
@@ -48,7 +49,7 @@ def test_each_notice_of_a_document_is_reported_but_not_shingles_that_lie_far_apa
 def test_bands_are_as_long_as_the_guarantee_allows_and_too_few_are_refused():
     scan = LicenseScan()
     for size in range(1, PROBE_SHINGLES + 1):
-        chosen = scan.band_rows(size)
-        assert scan.miss_probability(size, chosen) <= scan.max_miss_probability < scan.miss_probability(size, chosen + 1)
+        n = scan.band_rows(size)
+        assert scan.miss_probability(size, n) <= scan.max_miss_probability < scan.miss_probability(size, n + 1)
     with pytest.raises(ValueError, match="bands"):
         LicenseScan(bands=20)

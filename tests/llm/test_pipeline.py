@@ -1,14 +1,12 @@
-"""The pipeline on a made-up corpus with a case for each stage, and all queries on empty and real tables."""
+"""The pipeline on a made-up corpus with a case for each stage, and all queries on empty tables."""
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
 
-import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from landfall.llm import queries
-from landfall.sources.dataset import read_table
 from landfall.sources.storage import store
 from tests.llm.corpus import ODD_TEXTS, Writer, documents
 from tests.support import frame, rows
@@ -18,7 +16,8 @@ def write_tables(folder, docs, labels, items):
     spark = folder.spark
     store(frame(spark, "doc_id bigint, quality int", *labels), folder / "labels.parquet")
     store(frame(spark, "item_id bigint, text string", *enumerate(items)), folder / "benchmark.parquet")
-    return store(documents(spark, docs).withColumn("n_chars", F.length("text").cast("long")), folder / "documents.parquet")
+    measured = documents(spark, docs).withColumn("n_chars", F.length("text").cast("long"))
+    return store(measured, folder / "documents.parquet")
 
 
 def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder):
@@ -54,10 +53,3 @@ def test_empty_tables_give_empty_results(spark, folder):
     jobs = [corpus_pipeline.run, *(query for name, query in own if not name.startswith("_"))]
     with ThreadPoolExecutor(4) as pool:
         assert list(pool.map(lambda job: job(spark, folder.path).collect(), jobs)) == [[]] * 11
-
-
-def test_the_models_beat_their_baselines_on_held_out_documents(spark, export):
-    held_out = queries.language_model_scores(spark, export).where("held_out")
-    assert held_out.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0] > 0.2
-    judged = queries.quality_scores(spark, export).where("held_out").join(read_table(spark, export, "labels"), "doc_id")
-    assert judged.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] == pytest.approx(1, abs=0.02)

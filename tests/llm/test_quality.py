@@ -69,7 +69,8 @@ def test_base_rules_hold_exactly_at_their_limits(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_a_large_bad_host_loses_its_clean_pages_but_an_unlucky_small_one_does_not(spark):
     writer = Writer(1)
-    pages = {f"good{n}": (45 - n % 4, 5 + n % 4) for n in range(20)} | {"spam": (10, 40), "small": (1, 2), None: (1, 30)}
+    pages = {f"good{n}": (45 - n % 4, 5 + n % 4) for n in range(20)}
+    pages |= {"spam": (10, 40), "small": (1, 2), None: (1, 30)}
     values = [
         (writer.prose(30) if is_clean else junk(writer), host)
         for host, (n_clean, n_junk) in pages.items()

@@ -18,18 +18,27 @@ def owners_of_windows(values, width):
     return owners
 
 
+def longest_shared_windows(values, width):
+    longest = {}
+    while values:
+        owners = owners_of_windows(values, width)
+        values = [row for row in values if any(len(owners[each]) > 1 for each in windows_of(words_of(row[1]), width))]
+        longest |= dict.fromkeys(values, width)
+        width *= 2
+    return longest
+
+
 def by_definition(values, width):
-    lengths = [width << level for level in range(8)]
-    owners = {length: owners_of_windows(values, length) for length in lengths}
+    owners, longest = owners_of_windows(values, width), longest_shared_windows(values, width)
     for doc_id, text in values:
         words, removed = words_of(text), set()
         for start, window in enumerate(windows_of(words, width)):
-            if min(owners[width][window]) < (float("inf") if doc_id is None else doc_id):
+            if min(owners[window]) < (float("inf") if doc_id is None else doc_id):
                 removed.update(range(start, start + width))
         runs = (list(run) for gone, run in groupby(range(len(words)), removed.__contains__) if gone)
-        shared = [n for n in lengths if any(len(owners[n][window]) > 1 for window in windows_of(words, n))]
+        spans = [(run[0], len(run)) for run in runs]
         kept = " ".join(word for place, word in enumerate(words) if place not in removed)
-        yield doc_id, kept, len(words), len(removed), [(run[0], len(run)) for run in runs], max(shared, default=0)
+        yield doc_id, kept, len(words), len(removed), spans, longest.get((doc_id, text), 0)
 
 
 @pytest.mark.parametrize(("width", "first_level", "block_bytes"), [(13, 4, 9_000), (5, 1, 10**6), (8, 7, 40_000)])
