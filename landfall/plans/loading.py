@@ -97,7 +97,8 @@ def deliveries(files: DataFrame, landing: Folder, state: TableState, run_id: int
     next_arrival_no = state.next_arrival_no
     for scan in batched(files.select(*needed).hint("rebalance").toLocalIterator(), FILES_PER_SCAN):
         if damaged := sorted(file.path for file in scan if file.row_count is None):
-            raise LoadError(DAMAGED_FILE_CODE, f"Not Parquet, in {landing.path}: {', '.join(damaged[:FILES_IN_REPORT])}")
+            names = ", ".join(damaged[:FILES_IN_REPORT])
+            raise LoadError(DAMAGED_FILE_CODE, f"Not Parquet, in {landing.path}: {names}")
         entries = []
         for file in sorted(scan, key=lambda file: (file.last_modified, file.path)):
             outcome = {"load_id": secrets.randbits(63), "run_id": run_id, "status": LOADED}

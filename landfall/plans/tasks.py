@@ -125,4 +125,5 @@ def _succeeded(n_rows: int) -> dict:
 
 
 def _failed(code: str, message: str) -> dict:
-    return {"state": FAILED, "rows_loaded": 0, "completed_time": utc_now(), "error_code": code, "error_message": message}
+    error = {"error_code": code, "error_message": message}
+    return {"state": FAILED, "rows_loaded": 0, "completed_time": utc_now(), **error}

@@ -71,7 +71,8 @@ def list_files(folder: Folder, ending: str) -> DataFrame:
     for depth in range(_SPREAD_DEPTH + 1):
         if depth:
             entries = entries.repartition(spark.sparkContext.defaultParallelism, "relative_path")
-        entries = entries.mapInArrow(partial(_unfold, folder.path, ending, depth == _SPREAD_DEPTH, schema), _ENTRY_SCHEMA)
+        unfold = partial(_unfold, folder.path, ending, depth == _SPREAD_DEPTH, schema)
+        entries = entries.mapInArrow(unfold, _ENTRY_SCHEMA)
     return entries.select("relative_path", "size_bytes", from_epoch_millis(F.col("modified_ms")).alias("last_modified"))
 
 

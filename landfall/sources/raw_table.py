@@ -307,6 +307,6 @@ def _encoded(state: TableState) -> dict:
 
 
 def _decoded(stored: dict) -> TableState:
-    typed = {name: [Part(*part) for part in stored[name]] for name in ("parts", "archives")}
-    typed |= {"schema": StructType.fromJson(stored["schema"]), "defined_at": datetime.fromisoformat(stored["defined_at"])}
-    return TableState(**stored | typed)
+    parts = {name: [Part(*part) for part in stored[name]] for name in ("parts", "archives")}
+    schema, defined_at = StructType.fromJson(stored["schema"]), datetime.fromisoformat(stored["defined_at"])
+    return TableState(**stored | parts | {"schema": schema, "defined_at": defined_at})

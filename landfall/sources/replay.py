@@ -29,7 +29,7 @@ class Recording:
         if self._copy:
             self.stream = stream_files(self._copy / "arrived", table.select(*columns).schema)
         else:
-            reader = file_stream_reader(spark, table.schema, files_per_batch=math.ceil(len(table.inputFiles()) / BATCHES))
+            reader = file_stream_reader(spark, table.schema, math.ceil(len(table.inputFiles()) / BATCHES))
             self.stream = reader.parquet(table_path(data_dir, name)).select(*columns)
 
     def deliver(self, number: int) -> bool:

@@ -137,8 +137,9 @@ class OverdueFiles:
             .unionByName(ticks.select(loads_until.cast("timestamp_ntz").alias("now")), allowMissingColumns=True)
             .groupBy("file_id")
             .agg(F.max("file").alias("file"), F.min("load_time").alias("first_load_time"), F.max("now").alias("now"))
+            .select("file_id", "file.*", "first_load_time", "now")
         )
-        return for_each_batch(waits.select("file_id", "file.*", "first_load_time", "now"), self._judge, self.folder, every)
+        return for_each_batch(waits, self._judge, self.folder, every)
 
     def read(self) -> DataFrame:
         """All alerts raised so far."""

@@ -67,9 +67,10 @@ def reading(table: str, source: int | None, target: int | None, time: datetime |
 FEED = {"feeds": [(1, "DB", "RAW", "MERGED", "ALL", Decimal(10))]}
 LOAD, MONITOR = '{"SP_NAME": "SP_EXECUTE_ALL_RAW_TASKS"}', '{"SP_NAME": "SP_MONITOR_CDA_TASKS"}'
 
+CHANGE = ("file_id", "id", SEQUENCE_HEX, OPERATION)
 CHANGES = {
     "policy_changes": named(
-        ("file_id", "id", SEQUENCE_HEX, OPERATION, "status", "totalpremium", COMMIT_MS, "accountid", SENT_MS, TRANSACTION),
+        (*CHANGE, "status", "totalpremium", COMMIT_MS, "accountid", SENT_MS, TRANSACTION),
         (1, 1, "9", "2", "draft", Decimal(10), MID - 2 * DAY, 1, None, "a"),
         (1, 1, "10", "4", "bound", Decimal(20), MID, 1, MID + 10, "b"),
         (2, 1, "a", "4", "quoted", Decimal(10), MID - 1, 1, MID + 4),
@@ -83,7 +84,7 @@ CHANGES = {
         (2, 1, "10", "4", "bound", Decimal(20), MID, 1, MID + 40, "b"),
     ),
     "account_changes": named(
-        ("file_id", "id", SEQUENCE_HEX, OPERATION, "parentid", TRANSACTION),
+        (*CHANGE, "parentid", TRANSACTION),
         (3, 1, "1", "2", None, "a"),
         (3, 1, "2", "2", 2),
         (3, 2, "1", "0"),
@@ -91,7 +92,7 @@ CHANGES = {
         (3, 2, "3", "1"),
     ),
     "coverage_changes": named(
-        ("file_id", "id", SEQUENCE_HEX, OPERATION, "policyid", "limitamount", COMMIT_MS, SENT_MS),
+        (*CHANGE, "policyid", "limitamount", COMMIT_MS, SENT_MS),
         (4, 1, "1", "2", 1, Decimal(100), MID - 1, MID - 3),
         (4, 2, "1", "0", 1, Decimal(50), MID),
         (4, 3, "1", "2", 2, Decimal(7), MID + DAY),
@@ -215,7 +216,9 @@ EXAMPLES = {
         [("t", 4, 2, 3, 2**21, 60, 2, 0, at(2, 59)), ("u", 2, 2, 2, 2, 1, 2, 1, at(4))],
     ),
     "newest_file_per_folder": Example(FILES, "folder subfolder file_id", [("t", "f", 2), ("u", "f", 6)]),
-    "pending_files": Example(FILES, "file_id table_name n_failed waiting_minutes", [(3, "T", 1, 1438), (6, "U", 0, None)]),
+    "pending_files": Example(
+        FILES, "file_id table_name n_failed waiting_minutes", [(3, "T", 1, 1438), (6, "U", 0, None)]
+    ),
     "files_loaded_twice": Example(
         FILES,
         "file_id feed_id n_loads first_load_time last_load_time surplus_rows",
@@ -329,7 +332,11 @@ EXAMPLES = {
     "raw_table_profile": Example(
         CHANGES,
         "table_name row_count n_files n_ids n_deletes last_commit_ms",
-        [("PC_ACCOUNT", 5, 1, 2, 2, None), ("PC_COVERAGE", 4, 1, 4, 0, MID + DAY), ("PC_POLICY", 11, 2, 4, 2, MID + DAY)],
+        [
+            ("PC_ACCOUNT", 5, 1, 2, 2, None),
+            ("PC_COVERAGE", 4, 1, 4, 0, MID + DAY),
+            ("PC_POLICY", 11, 2, 4, 2, MID + DAY),
+        ],
     ),
     "audit_delivered_rows": Example(
         CHANGES,
@@ -341,7 +348,9 @@ EXAMPLES = {
         "file_id declared_rows found_rows fault",
         [(2, 10, 9, "SHORT"), (3, 4, 5, "SURPLUS"), (4, None, 4, "UNLISTED"), (5, None, 0, "UNREADABLE")],
     ),
-    "policies_as_of": Example(CHANGES, "id arrival_no status", [(1, 4, "Quoted"), (2, 5, "draft"), (None, 9, "nameless")]),
+    "policies_as_of": Example(
+        CHANGES, "id arrival_no status", [(1, 4, "Quoted"), (2, 5, "draft"), (None, 9, "nameless")]
+    ),
     "policy_version_history": Example(
         CHANGES,
         "id version_no arrival_no valid_from_ms valid_to_ms is_current etl_del_fl",
@@ -396,7 +405,9 @@ EXAMPLES = {
     "merge_order_disagreements": Example(
         CHANGES, "id merged_arrival_no merged_commit_ms newest_commit_ms n_hidden", [(3, 7, MID + 1, MID + 2, 1)]
     ),
-    "late_changes": Example(CHANGES, "arrival_no overtaken_by delay_ms", [(3, padded("10"), 5), (4, padded("10"), None)]),
+    "late_changes": Example(
+        CHANGES, "arrival_no overtaken_by delay_ms", [(3, padded("10"), 5), (4, padded("10"), None)]
+    ),
     "operation_order_faults": Example(
         CHANGES,
         "table_name arrival_no previous_operation fault",
@@ -424,7 +435,11 @@ EXAMPLES = {
     "stream_change_windows": Example(
         CHANGES,
         "window_start n_changes n_inserts max_delay_ms",
-        [(datetime(2025, 3, 7, 23, 55), 1, 1, -2), (datetime(2025, 3, 8), 1, 1, None), (datetime(2025, 3, 9), 1, 1, None)],
+        [
+            (datetime(2025, 3, 7, 23, 55), 1, 1, -2),
+            (datetime(2025, 3, 8), 1, 1, None),
+            (datetime(2025, 3, 9), 1, 1, None),
+        ],
         "table_name = 'PC_COVERAGE'",
     ),
 }

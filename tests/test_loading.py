@@ -211,7 +211,7 @@ def test_another_way_to_the_same_folder_adds_no_row_and_a_rewritten_file_is_repo
     assert reports == ["Changed after they were loaded: landing/a.snappy.parquet"]
 
 
-def test_rows_are_stamped_by_load_file_and_position_and_the_ledger_stays_in_few_parts(land, landing, table, monkeypatch):
+def test_rows_are_stamped_by_load_file_and_position_and_the_ledger_is_merged(land, landing, table, monkeypatch):
     monkeypatch.setattr(loading, "FILES_PER_SCAN", 1)
     monkeypatch.setattr(raw_table, "MAX_LEDGER_PARTS", 2)
     land("y.snappy.parquet", modified=1, id=[7, 7])

@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.operators import ordered
+from landfall.operators import ordered, skew
 from tests.support import frame, rows, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -24,7 +24,7 @@ def skewed_rows(count: int) -> list[tuple]:
 @pytest.mark.parametrize(("descending", "carries_fit"), [(False, True), (True, True), (False, False)])
 def test_every_scan_equals_a_walk_through_the_whole_group(spark, monkeypatch, descending, carries_fit):
     if not carries_fit:
-        monkeypatch.setattr(ordered, "MAX_BROADCAST_CARRY_BYTES", 0)
+        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     data = skewed_rows(3000)
     scans = {
         "position": ordered.position(),

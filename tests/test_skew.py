@@ -45,7 +45,7 @@ def test_only_a_lookup_within_the_threshold_is_broadcast(spark, facts, lookup):
 
 
 def test_a_lookup_that_is_small_only_while_compressed_is_not_broadcast(spark, folder):
-    bloated = store(spark.range(1000).select(F.col("id").alias("key"), F.lit("x" * 100_000).alias("text")), folder / "t")
+    bloated = store(spark.range(1000).toDF("key").withColumn("text", F.lit("x" * 100_000)), folder / "lookup")
     many = spark.range(5_000_000).withColumn("key", F.col("id"))
     assert is_small(bloated)
     assert "BroadcastHashJoin" not in physical_plan(lookup_join(many, bloated, ["key"], ["id"], "left"))

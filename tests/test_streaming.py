@@ -164,7 +164,9 @@ def test_the_task_board_keeps_its_state_through_a_repeated_batch(folder, run_wit
 
 def test_loaded_rows_are_added_once_per_load(spark, folder, run_with_stop):
     inbox, job = Inbox(folder / "in", SCHEMAS["load_history"]), LoadedRowCounts(folder / "out")
-    start = partial(job.start, files=frame(spark, SCHEMAS["stage_files"], (5, 1, "t/a.parquet")))
+    listing = frame(spark, SCHEMAS["stage_files"], (5, 1, "t/a.parquet"))
+    job.add_files(listing)
+    start = partial(job.start, files=listing)
     for load_id in (1, 2):
         inbox.send((load_id, 5, None, "LOADED", 4, NOON), (-load_id, 5, None, "LOAD_FAILED", 9, NOON))
         run_with_stop(start, inbox.stream)
