@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.runtime import VECTOR_SCHEMA, keyed_rows, row_key, stored, sum_vectors, task_schema, vector_chunks
+from landfall.llm.runtime import VECTOR_SCHEMA, join_back, row_key, stored, sum_vectors, task_schema, vector_chunks
 from landfall.llm.statistics import text_statistics
 
 # The model's inputs besides the length: the share of the first count in the second, and the size of a unit.
@@ -105,7 +105,7 @@ class QualityClassifier:
     def filter(self, documents: DataFrame, labels: DataFrame) -> DataFrame:
         """Fit, and return ``documents`` without the rows that are predicted to be of low quality."""
         rejected = self._classified(documents, labels).where("predicted = 0").select("row_key")
-        return keyed_rows(documents).join(stored(rejected), "row_key", "left_anti").select("row.*")
+        return join_back(documents, rejected, "left_anti").select("row.*")
 
     def _classified(self, documents: DataFrame, labels: DataFrame) -> DataFrame:
         inputs = stored(_inputs(documents))

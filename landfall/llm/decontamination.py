@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import distinct, offsets_of, owners_of, ranges
-from landfall.llm.runtime import Columns, keyed_rows, map_texts, measure, row_key, stored, texts_of
+from landfall.llm.runtime import Columns, join_back, map_texts, measure, row_key, stored, texts_of
 
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _MAX_HITS = 1 << 21
@@ -73,8 +73,7 @@ class Decontamination:
 
     def filter(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """``documents`` without the contaminated rows. Null and empty texts are clean."""
-        contaminated = stored(self._leaks(documents, benchmark).select("row_key").distinct())
-        return keyed_rows(documents).join(contaminated, "row_key", "left_anti").select("row.*")
+        return join_back(documents, self._leaks(documents, benchmark), "left_anti").select("row.*")
 
     def _leaks(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         texts = texts_of(documents, row_key())

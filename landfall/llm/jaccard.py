@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from landfall.llm.arrays import Groups, distinct, list_column, mix, offsets_of, ranges
 from landfall.llm.blocks import BLOCK_BYTES, Block, Blocks, Values
 from landfall.llm.components import connected_components, relabel
-from landfall.llm.runtime import Columns, keyed_rows, row_key, stored, texts_of
+from landfall.llm.runtime import Columns, join_back, row_key, stored, texts_of
 from landfall.llm.words import Words
 
 # Sort keys of shared shingles, from their hashes and frequency levels; ties go by hash. Texts that meet
@@ -61,7 +61,7 @@ class JaccardJoin:
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """``documents`` with one row left of each component: that with the smallest id, null ids last."""
         leaders = self._grouped(documents).where(F.col("row_key") == F.col("leader_key"))
-        kept = keyed_rows(documents).join(leaders, "row_key", "left_semi")
+        kept = join_back(documents, leaders, "left_semi")
         copy_no = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
         return kept.withColumn("copy_no", copy_no).where("copy_no = 1").select("row.*")
 

@@ -40,6 +40,11 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(F.struct("*").alias("row"), row_key())
 
 
+def join_back(documents: DataFrame, results: DataFrame, how: str) -> DataFrame:
+    """Join :func:`keyed_rows` with per-document ``results``. These grow with the corpus, so never by broadcast."""
+    return keyed_rows(documents).join(results.hint("merge"), "row_key", how)
+
+
 def measure(texts: DataFrame) -> tuple[int, int]:
     """The number of rows and of bytes of text."""
     n_rows, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
