@@ -12,6 +12,8 @@ has its whole word sequence as one. A null or blank text has none and links with
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import and_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -187,9 +189,9 @@ class JaccardJoin:
         """The ``pairs`` that pass the filter of every further order and then the exact count."""
         sets = nodes.select("node", F.struct("n_shingles", "shared", *_FILTER_ORDERS))
         candidates = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-        for order in _FILTER_ORDERS:
-            candidates = candidates.where(F.arrays_overlap(f"x.{order}", f"y.{order}"))
-        overlap = F.size(F.array_intersect("x.shared", "y.shared")).cast("long")
+        passes_all = reduce(and_, (F.arrays_overlap(f"x.{order}", f"y.{order}") for order in _FILTER_ORDERS))
+        # As a branch the count comes after the filters; plain conditions may be evaluated in any order.
+        overlap = F.when(passes_all, F.size(F.array_intersect("x.shared", "y.shared")).cast("long"))
         total = F.col("x.n_shingles") + F.col("y.n_shingles")
         similarity = (overlap / (total - overlap)).alias("similarity")
         return candidates.where(self._reaches(overlap, total)).select("a", "b", similarity)
@@ -200,7 +202,7 @@ class JaccardJoin:
 
     def _reaches(self, overlap: Column, total_size: Column) -> Column:
         """Whether two sets of ``total_size`` together reach the threshold with ``overlap``, in whole numbers."""
-        return overlap * self._ratio.denominator >= (total_size - overlap) * self._ratio.numerator
+        return overlap * (self._ratio.denominator + self._ratio.numerator) >= total_size * self._ratio.numerator
 
 
 def _frequency_levels(shingles: Groups, values: Values) -> np.ndarray:
