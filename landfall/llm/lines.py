@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.hosts import host_of
-from landfall.llm.runtime import keyed_rows, row_key, stored
+from landfall.llm.runtime import join_back, row_key, stored
 from landfall.operators.skew import lookup_join
 
 # An estimate decides only if it is this many standard errors, and one site, away from the threshold.
@@ -50,7 +50,7 @@ class LineDedup:
             found = found.where(~F.equal_null("doc_id", "first_id"))
         removals = stored(found.groupBy("row_key").agg(F.collect_set("line_no").alias("removed")))
 
-        marked = keyed_rows(documents).join(removals, "row_key", "left")
+        marked = join_back(documents, removals, "left")
         affected = F.col("removed").isNotNull()
         marked = marked.withColumn("lines", F.when(affected, F.split("row.text", "\n")))
         kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")

@@ -35,14 +35,12 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row_key")
 
 
-def keyed_rows(documents: DataFrame) -> DataFrame:
-    """Each document as a struct ``row`` beside its ``row_key``, so that none of its columns can clash."""
-    return documents.select(F.struct("*").alias("row"), row_key())
-
-
 def join_back(documents: DataFrame, results: DataFrame, how: str) -> DataFrame:
-    """Join :func:`keyed_rows` with per-document ``results``. These grow with the corpus, so never by broadcast."""
-    return keyed_rows(documents).join(results.hint("merge"), "row_key", how)
+    """Join each document, as a struct ``row`` so that none of its columns can clash, with its ``results``.
+
+    Results grow with the corpus, so they are never broadcast.
+    """
+    return documents.select(F.struct("*").alias("row"), row_key()).join(results.hint("merge"), "row_key", how)
 
 
 def measure(texts: DataFrame) -> tuple[int, int]:
