@@ -22,6 +22,8 @@ _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # Characters of three bytes and more are left to ``tokenizers``: the libraries may know different Unicode versions.
 _FIRST_THREE_BYTE_LEAD = 0xE0
+# So are longer words, on which the pattern may exhaust the stack of ``tiktoken``.
+_MAX_PLAIN_BYTES = 1000
 _SEPARATOR, _SEPARATOR_ID = chr(0xFFFF), (1 << 32) - 1
 
 
@@ -95,7 +97,8 @@ class Encoder:
 
     def _is_plain(self, words: pa.Array) -> np.ndarray:
         data, offsets = flatten_binary(words)
-        plain = (np.maximum.reduceat(data, offsets[:-1]) < _FIRST_THREE_BYTE_LEAD) & (self._merger is not None)
+        plain = (np.diff(offsets) <= _MAX_PLAIN_BYTES) & (self._merger is not None)
+        plain &= np.maximum.reduceat(data, offsets[:-1]) < _FIRST_THREE_BYTE_LEAD
         for token in self._added:
             plain &= ~pc.match_substring(words, token).to_numpy(zero_copy_only=False)
         return plain

@@ -65,6 +65,11 @@ def test_every_character_of_up_to_two_bytes_encodes_alike_also_when_the_memo_ove
         assert encoded(DEFINITION, texts) == [TOKENIZER.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_a_huge_run_of_white_space_is_encoded():
+    text = "a" + " " * 1_500_000 + "b"
+    assert encoded(DEFINITION, [text]) == [TOKENIZER.encode(text, add_special_tokens=False).ids]
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     tokenizer, texts = Tokenizer.from_str(definition), ODD_TEXTS[1:]
