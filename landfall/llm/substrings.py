@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import GOLDEN_GAMMA, Groups, combine, covered, list_column, offsets_of, owners_of, ranges
+from landfall.llm.arrays import GOLDEN_GAMMA, Groups, combine, covered, list_column, offsets_of, ranges
 from landfall.llm.blocks import BLOCK_BYTES, Block, Blocks, Values
 from landfall.llm.runtime import Columns, row_key, stored, texts_of
 from landfall.llm.words import Words
@@ -144,15 +144,21 @@ class SubstringDedup:
         Two documents that share a long window also share one of that length where their common passage
         begins, so only these few starts have to be followed further.
         """
-        texts = words.text_numbers[starts]
-        _, n_levels = np.frexp((words.offsets[texts + 1] - starts) // self.window_words)
-        begins = starts[owners_of(n_levels)]
-        ends = begins + (self.window_words << ranges(0, n_levels))
         # A polynomial hash over pairs of adjacent words, which gives any span from two prefix sums.
         powers, inverses = (np.cumprod(np.full(len(words), base)).view(np.int64) for base in (GOLDEN_GAMMA, _INVERSE))
         sums = offsets_of(combine(words.hashes[:-1], words.hashes[1:]).view(np.int64) * powers[:-1])
-        hashes = (sums[ends - 1] - sums[begins]) * inverses[begins]
-        return list_column(list_column(hashes, n_levels), np.bincount(texts, minlength=len(words.counts)))
+
+        def hashes(begins: np.ndarray, levels: np.ndarray) -> np.ndarray:
+            return (sums[begins + (self.window_words << levels) - 1] - sums[begins]) * inverses[begins]
+
+        texts = words.text_numbers[starts]
+        _, n_levels = np.frexp((words.offsets[texts + 1] - starts) // self.window_words)
+        # In a text that repeats itself, starts with the same longest window have all the same ones.
+        alike = Groups(combine(texts.astype(np.uint64), hashes(starts, n_levels - 1).view(np.uint64)))
+        chosen = np.sort(alike.reduce(np.minimum, np.arange(len(starts))))
+        starts, texts, n_levels = starts[chosen], texts[chosen], n_levels[chosen]
+        per_start = list_column(hashes(starts.repeat(n_levels), ranges(0, n_levels)), n_levels)
+        return list_column(per_start, np.bincount(texts, minlength=len(words.counts)))
 
     def _longest_windows(self, cut: DataFrame) -> DataFrame:
         doc_id = F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id")
