@@ -31,7 +31,7 @@ def publish_control_tables(lake: Lake, feeds: DataFrame) -> list[str]:
 
 def center_table(lake: Lake, center: str, suffix: str) -> str:
     """The name under which a center's log or audit table is queried."""
-    return f"{lake.shared_namespace}.{center}{suffix}"
+    return f"{lake.shared_namespace}.`{center}{suffix}`"
 
 
 def breach_query(lake: Lake) -> Column:

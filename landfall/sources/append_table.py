@@ -83,6 +83,9 @@ class AppendTable:
         schema = StructType.fromDDL(self.schema)
         columns, files = ", ".join(schema.names), f"{self.catalog_name}_files"
         register_table(files, self.folder.create(), schema.add("replaced_part", "string"), defined_at=EPOCH)
+        # Even a statement that ends up creating nothing would list the files of all lanes.
+        if self.folder.spark.catalog.tableExists(self.catalog_name):
+            return
         query = f"""
             SELECT {columns} FROM (
                 SELECT *, regexp_extract(_metadata.file_path, '([^/]+/[0-9]+/[0-9]+)/kind=[^/]+/[^/]+$') AS part
@@ -95,12 +98,11 @@ class AppendTable:
         self.folder.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.catalog_name} AS {query}")
 
     def obsolete_folders(self) -> list[str]:
-        """The rows of the lane's replaced parts, which a retention job may remove once their readers are done."""
+        """The lane's replaced parts, which a retention job may remove, in this order, once their readers are done."""
         lane = self._lane
         written = [f"{group}/{version}" for group in lane.names() for version in (lane / group).names()]
         live = self._sizes(self.lane)
-        replaced = (lane / f"{part}/kind={_ROWS}" for part in written if part not in live)
-        return [rows.path for rows in replaced if rows.exists()]
+        return [f"{lane.path}/{part}" for part in written if part not in live]
 
     @property
     def _lane(self) -> Folder:

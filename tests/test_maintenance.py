@@ -72,7 +72,7 @@ def test_a_compacted_log_has_the_same_rows_in_one_folder_and_takes_further_appen
     assert rows(log.read()) == [(no,) for no in range(6)]
     (only_file,) = log.read().inputFiles()
     assert len(log.obsolete_folders()) == 4
-    assert only_file.split("/")[-3] not in [path.split("/")[-2] for path in log.obsolete_folders()]
+    assert only_file.split("/")[-3] not in [path.split("/")[-1] for path in log.obsolete_folders()]
 
 
 def test_an_empty_append_leaves_no_file(spark, folder, tmp_path):
