@@ -25,7 +25,9 @@ from landfall.operators.volume import change_windows
 from landfall.plans.upsert import merged_table, upsert_changes
 from landfall.sources.keyed_table import KeyedTable
 from landfall.sources.storage import Folder
-from landfall.streaming.sinks import accumulate, append_aggregate, for_each_batch, upsert_aggregate
+from landfall.streaming.sinks import accumulate, append_batches, for_each_batch, upsert_aggregate
+
+COPY_SALTS = 1024
 
 
 class MergedRecords:
@@ -49,9 +51,8 @@ class DistinctChanges:
     A change is identified by its id, padded sequence, operation and ``columns``. Spark's state store
     remembers every one of them, so large tables need the RocksDB provider.
 
-    A stream's ``dropDuplicates`` would send all copies of a change to one task, whereas an aggregate
-    combines them before the shuffle. A change is new while it has been seen in only one batch, which
-    shows in the batch time: Spark fixes it per batch and keeps it when a batch is repeated.
+    One ``dropDuplicates`` would send all copies of a change to one task. So copies are first dealt to
+    ``COPY_SALTS`` tasks by their arrival, and only the first of each meets the others.
     """
 
     def __init__(self, folder: Folder, columns: Sequence[str]):
@@ -60,13 +61,9 @@ class DistinctChanges:
 
     def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Append each of ``changes`` when it is first seen."""
-        first_sightings = (
-            changes.withColumn("_batch_time", F.current_timestamp())
-            .groupBy(ID, sequence().alias("sequence"), OPERATION, *self.columns)
-            .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_in_one_batch"))
-            .where("_in_one_batch")
-        )
-        return append_aggregate(first_sightings.drop("_in_one_batch"), self.folder, every)
+        salt = F.pmod(F.xxhash64(ARRIVAL), F.lit(COPY_SALTS)).alias("_salt")
+        salted = changes.select(ID, sequence().alias("sequence"), OPERATION, *self.columns, salt)
+        return append_batches(salted.dropDuplicates().drop("_salt").dropDuplicates(), self.folder, every)
 
     def read(self) -> DataFrame:
         """The changes passed on so far."""

@@ -68,8 +68,8 @@ def upsert_aggregate(aggregate: DataFrame, table: KeyedTable, every: str | None)
     return for_each_batch(aggregate, apply, table.folder, every)
 
 
-def append_aggregate(aggregate: DataFrame, folder: Folder, every: str | None) -> StreamingQuery:
-    """Store what a streaming aggregate emits in one numbered subfolder of ``folder`` per batch."""
+def append_batches(stream: DataFrame, folder: Folder, every: str | None) -> StreamingQuery:
+    """Store what a stateful stream emits in one numbered subfolder of ``folder`` per batch."""
 
     def apply(emitted: DataFrame, batch_no: int) -> None:
         target = folder / f"{batch_no:012d}"
@@ -78,7 +78,7 @@ def append_aggregate(aggregate: DataFrame, folder: Folder, every: str | None) ->
         else:
             store(emitted, target)
 
-    return for_each_batch(aggregate, apply, folder, every)
+    return for_each_batch(stream, apply, folder, every)
 
 
 def accumulate(
