@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from landfall.functions.clock import from_epoch_millis
 
+MEMBERS = "map<string,variant>"
+
 _DIGITS = r"\A[0-9]+\z"
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
 _NUMBER_MARK = "number-5f0c9a7e41d3:"
@@ -41,7 +43,7 @@ def members(text: Column) -> Column:
     Unlike the pieces of an exploded variant, these values don't each carry the keys of the whole
     document, so unfolding a long document takes linear time.
     """
-    return F.from_json(F.when(is_document(text), text), "map<string,variant>")
+    return F.from_json(F.when(is_document(text), text), MEMBERS)
 
 
 def members_as_text(text: Column) -> Column:
@@ -51,7 +53,7 @@ def members_as_text(text: Column) -> Column:
     """
     marked = F.regexp_replace(F.when(is_document(text), text), _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     return F.transform_values(
-        F.from_json(marked, "map<string,variant>"),
+        F.from_json(marked, MEMBERS),
         lambda _, value: F.regexp_replace(F.to_json(value), f'"{_NUMBER_MARK}([^"]*)"', "$1"),
     )
 
