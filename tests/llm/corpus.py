@@ -17,8 +17,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "one",
     "ONE",
-    "Ünï cödé no break 日本語 🙂 ΑΣ",
-    "ünï cödé no break 日本語 🙂 ΑΣ",
+    "Ünï cödé\u00a0no break 日本語 🙂 ΑΣ",
+    "ünï cödé\u00a0no break 日本語 🙂 ΑΣ",
     "\n\nnul\x00byte and\x1cseparator\r\n\r\n",
     "x" * 70_000 + " tail",
     "again " * 40,

@@ -26,7 +26,7 @@ from tests.support import rows
 DEFINITION = Path(default_tokenizer_file()).read_text(encoding="utf-8")
 TOKENIZER = Tokenizer.from_str(DEFINITION)
 SMALL_POOLS = Tokenization(sequence_length=64, pool_pieces=1500)
-FRAGMENTS = [" ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "'s", "a", "7", "<|endoftext|>", "日本"]
+FRAGMENTS = [" ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "'s", "a", "7", "<|endoftext|>", "日本"]
 
 
 def encoded(definition, texts):
