@@ -94,8 +94,10 @@ def compare_with_ledger(table: RawTable, landing: Folder, among: Column | None =
 def deliveries(files: DataFrame, landing: Folder, state: TableState, run_id: int | None = None) -> Iterator[Delivery]:
     """The stamped rows and the ledger rows of listed ``files``. Those with a ``first_arrival_no`` keep it."""
     needed = [FILE_ID, "path", "size_bytes", "last_modified", "row_count", "first_arrival_no", "was_loaded"]
+    columns = F.transform("footer", lambda column: F.lower(column["name"]))
+    own_lineage = F.array_intersect(columns, F.lit([FILE_ID, ARRIVAL])).alias("own_lineage")
     next_arrival_no = state.next_arrival_no
-    for scan in batched(files.select(*needed).hint("rebalance").toLocalIterator(), FILES_PER_SCAN):
+    for scan in batched(files.select(*needed, own_lineage).hint("rebalance").toLocalIterator(), FILES_PER_SCAN):
         if damaged := sorted(file.path for file in scan if file.row_count is None):
             names = ", ".join(damaged[:FILES_IN_REPORT])
             raise LoadError(DAMAGED_FILE_CODE, f"Not Parquet, in {landing.path}: {names}")
@@ -120,22 +122,23 @@ def trace_rows(table: RawTable) -> DataFrame:
 def _stamped_rows(landing: Folder, entries: Sequence[dict]) -> DataFrame:
     locations = landing_zone.readable_locations(landing, [entry["path"] for entry in entries])
     rows = landing_zone.read_files(landing.spark, locations)
-    per_file = (
-        {"_location": location, SOURCE_FILE: entry[FILE_ID], "_first": entry["first_arrival_no"]}
-        for location, entry in zip(locations, entries)
-    )
+    per_file = ({"_location": location, "_file": entry} for location, entry in zip(locations, entries))
+    fields = f"{FILE_ID}: bigint, first_arrival_no: bigint, own_lineage: array<string>"
     # At most FILES_PER_SCAN rows.
-    stamps = F.broadcast(local_frame(landing.spark, per_file, f"_location string, {SOURCE_FILE} long, _first long"))
+    files = F.broadcast(local_frame(landing.spark, per_file, f"_location string, _file struct<{fields}>"))
     origin = landing_zone.file_location().alias("_location"), F.col("_metadata.row_index").alias("_index")
-    source = F.coalesce(SOURCE_FILE, F.raise_error(F.concat(F.lit("Read an unlisted file: "), "_location")))
-    lineage = {FILE_ID: source, ARRIVAL: F.col("_first") + F.col("_index")}
-    brought = {name.lower() for name in rows.columns}
-    return (
-        rows.select("*", *origin)
-        .join(stamps, "_location", "left")
-        .withColumns({name: F.coalesce(name, stamp) if name in brought else stamp for name, stamp in lineage.items()})
-        .drop("_location", "_index", "_first")
-    )
+
+    file = F.col("_file")
+    source = F.coalesce(file[FILE_ID], F.raise_error(F.concat(F.lit("Read an unlisted file: "), "_location")))
+    stamps = {SOURCE_FILE: source}
+    for name, stamp in {FILE_ID: source, ARRIVAL: file["first_arrival_no"] + F.col("_index")}.items():
+        brought = [name in entry["own_lineage"] for entry in entries]
+        if not any(brought):
+            stamps[name] = stamp
+        elif not all(brought):
+            stamps[name] = F.when(F.array_contains(file["own_lineage"], name), F.col(name)).otherwise(stamp)
+    stamped = rows.select("*", *origin).join(files, "_location", "left").withColumns(stamps)
+    return stamped.drop("_location", "_index", "_file")
 
 
 def _record_failure(table: RawTable, waiting: DataFrame, run_id: int | None) -> None:

@@ -31,8 +31,9 @@ from landfall.sources.executors import open_storage, ship_package
 from landfall.sources.storage import Folder, literal_pattern
 
 MANIFEST_FILE = "manifest.json"
-# Paths that Spark's readers skip or can't spell.
+# Paths that Spark's listing skips or can't spell, and those that it won't read even when they are named.
 HIDDEN_PATH = r"(^|/)[_.]|:"
+_UNREADABLE_PATH = re.compile(r"(^|/)[_.][^/]*$|:")
 
 # The folders in which Spark and Hadoop writers keep files that they haven't committed yet.
 _STAGING_FOLDER = re.compile(r"(^|/)(_temporary|\.spark-staging-[^/]*|__magic[^/]*)/")
@@ -107,7 +108,7 @@ def schema_of_file(folder: Folder, file: Row) -> StructType:
 
 def readable_locations(folder: Folder, paths: Sequence[str]) -> list[str]:
     """Where Spark can read each of a folder's files: in place, or in a scratch copy if it would skip the name."""
-    copies = {path: f"{uuid.uuid4().hex}.parquet" for path in paths if re.search(HIDDEN_PATH, path)}
+    copies = {path: f"{uuid.uuid4().hex}.parquet" for path in paths if _UNREADABLE_PATH.search(path)}
     root, scratch = folder.path, Folder.scratch(folder.spark).path if copies else None
 
     def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

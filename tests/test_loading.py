@@ -211,6 +211,13 @@ def test_another_way_to_the_same_folder_adds_no_row_and_a_rewritten_file_is_repo
     assert reports == ["Changed after they were loaded: landing/a.snappy.parquet"]
 
 
+def test_a_file_keeps_its_own_lineage_columns_even_where_they_are_null(land, landing, table):
+    land("a.snappy.parquet", modified=1, id=[1])
+    land("b.snappy.parquet", modified=2, id=[2, 3], ARRIVAL_NO=[70, None])
+    load_new_files(table, landing)
+    assert rows(table.read(), "id", "arrival_no") == [(1, 1), (2, 70), (3, None)]
+
+
 def test_rows_are_stamped_by_load_file_and_position_and_the_ledger_is_merged(land, landing, table, monkeypatch):
     monkeypatch.setattr(loading, "FILES_PER_SCAN", 1)
     monkeypatch.setattr(raw_table, "MAX_LEDGER_PARTS", 2)
