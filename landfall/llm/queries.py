@@ -39,9 +39,9 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier documents, with a digest of the text that is left."""
-    cleaned = SubstringDedup().remove_repeats(read_table(spark, data_dir, "documents"))
-    digest = F.sha2("text", 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_words", "n_removed", digest, "longest_shared_window")
+    cleaned, longest = SubstringDedup().remove_repeats(read_table(spark, data_dir, "documents"))
+    digests = cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return digests.join(longest, "doc_id", "left").fillna({"longest_shared_window": 0})
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ each document's longest shared passage is.
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.arrays import GOLDEN_GAMMA, Groups, combine, covered, list_column, offsets_of, ranges
 from landfall.llm.blocks import BLOCK_BYTES, Block, Blocks, Values
-from landfall.llm.runtime import Columns, row_key, stored, texts_of
+from landfall.llm.runtime import Columns, stored, texts_of
 from landfall.llm.words import Words
 
 # Flags in the answer about a window: an earlier document than all of the asking block has it; a shared
@@ -28,10 +29,24 @@ _INVERSE = np.uint64(pow(int(GOLDEN_GAMMA), -1, 1 << 64))
 _LAST_ID = np.iinfo(np.int64).max
 
 _CUT_SCHEMA = """
-    doc_id long, row_key long, text binary, n_words long, n_removed long,
+    doc_id long, text binary, n_words long, n_removed long,
     removed_spans array<struct<first_word: long, n_words: long>>, extensions array<array<long>>"""
 
 
+class Repeats(NamedTuple):
+    """What substring dedup found.
+
+    Attributes:
+        cleaned: per row, ``doc_id``, the kept words joined by one space as ``text``, ``n_words``, ``n_removed``
+            and the ``removed_spans``.
+        longest: per ``doc_id`` that shares a window with any other, the ``longest_shared_window`` among the
+            doublings of the window length.
+    """
+
+    cleaned: DataFrame
+    longest: DataFrame
+
+
 @dataclass(frozen=True)
 class _Level:
     """The candidate windows of one block at one length."""
@@ -54,15 +69,13 @@ class SubstringDedup:
         if not 1 <= self.first_level_words < self.window_words:
             raise ValueError("The first level needs at least one word, and fewer than a window")
 
-    def remove_repeats(self, documents: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``text``, ``n_words``, ``n_removed``, ``removed_spans``, ``longest_shared_window``.
+    def remove_repeats(self, documents: DataFrame) -> Repeats:
+        """Clean every row; a null text comes out empty.
 
-        ``text`` is the kept words joined by one space, empty for a null text. Windows are judged on the
-        input, and repeats within one document stay. Rows with the same id don't count against each other,
-        and a null id comes after all others. ``longest_shared_window`` is the greatest doubling of
-        ``window_words`` at which the row shares a window with any other document, or 0.
+        Windows are judged on the input, and repeats within one document stay. Rows with the same id don't
+        count against each other, and a null id comes after all others.
         """
-        blocks = Blocks.of(texts_of(documents, row_key()), self.block_bytes)
+        blocks = Blocks.of(texts_of(documents), self.block_bytes)
         known = None
         for length in self._lengths[:-1]:
             questions = blocks.ask(partial(self._ask_if_shared, length), {"key": "u4", "shared": "?"}, known)
@@ -74,14 +87,8 @@ class SubstringDedup:
         fields = {"key": "u8", "shared": "?", "first_id": "i8", "word_before": "u4"}
         verdicts = blocks.ask(self._ask_who_is_first, fields, known).answer(_verdicts, self.window_words, "u1")
         cut = stored(blocks.map(self._cut, _CUT_SCHEMA, known.union(verdicts)))
-        return cut.join(self._longest_windows(cut), "row_key", "left").select(
-            "doc_id",
-            F.col("text").cast("string"),
-            "n_words",
-            "n_removed",
-            "removed_spans",
-            F.coalesce("length", F.lit(0)).cast("long").alias("longest_shared_window"),
-        )
+        cleaned = cut.drop("extensions").withColumn("text", F.col("text").cast("string"))
+        return Repeats(cleaned, self._longest_windows(cut))
 
     @property
     def _lengths(self) -> list[int]:
@@ -130,7 +137,6 @@ class SubstringDedup:
         removed = covered(level.starts[earlier_here | (flags & _EARLIER_ELSEWHERE > 0)], self.window_words, len(words))
         return {
             "doc_id": block.rows["doc_id"],
-            "row_key": block.rows["row_key"],
             "text": words.joined(~removed),
             "n_words": words.counts,
             "n_removed": words.per_text(removed),
@@ -161,17 +167,18 @@ class SubstringDedup:
         return list_column(per_start, np.bincount(texts, minlength=len(words.counts)))
 
     def _longest_windows(self, cut: DataFrame) -> DataFrame:
-        doc_id = F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id")
-        survivors = cut.select("row_key", doc_id, F.explode("extensions").alias("hashes"))
-        reached = survivors.select("row_key", F.lit(self.window_words).alias("length"))
+        owner = F.coalesce("doc_id", F.lit(_LAST_ID))
+        survivors = cut.select("doc_id", F.explode("extensions").alias("hashes"))
+        reached = survivors.select("doc_id", F.lit(self.window_words).cast("long").alias("length"))
         level = 0
         while not survivors.isEmpty():
             level += 1
             candidates = survivors.where(F.size("hashes") > level).withColumn("window", F.get("hashes", level))
-            spread = candidates.groupBy("window").agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
-            survivors = stored(candidates.join(stored(spread.where("shared")), "window", "left_semi"))
-            reached = reached.union(survivors.select("row_key", F.lit(self.window_words << level)))
-        return stored(reached.groupBy("row_key").agg(F.max("length").alias("length")))
+            spread = candidates.groupBy("window").agg((F.min(owner) < F.max(owner)).alias("shared"))
+            # The shared windows grow with the corpus, so they are never broadcast.
+            survivors = stored(candidates.join(stored(spread.where("shared")).hint("merge"), "window", "left_semi"))
+            reached = reached.union(survivors.select("doc_id", F.lit(self.window_words << level)))
+        return reached.groupBy("doc_id").agg(F.max("length").alias("longest_shared_window"))
 
 
 def _is_shared(windows: Groups, values: Values) -> np.ndarray:

@@ -27,9 +27,10 @@ def test_jaccard_components(spark, export, texts):
 
 
 def test_substring_dedup(spark, export, texts):
+    longest = test_substrings.longest_shared_windows(texts.items(), 13)
     assert rows(queries.substring_dedup(spark, export)) == [
-        (doc_id, n_words, n_removed, hashlib.sha256(kept.encode()).hexdigest(), longest)
-        for doc_id, kept, n_words, n_removed, _, longest in test_substrings.by_definition(texts.items(), 13)
+        (doc_id, n_words, n_removed, hashlib.sha256(kept.encode()).hexdigest(), longest.get(doc_id, 0))
+        for doc_id, kept, n_words, n_removed, _ in test_substrings.by_definition(texts.items(), 13)
     ]
 
 

@@ -23,13 +23,13 @@ def longest_shared_windows(values, width):
     while values:
         owners = owners_of_windows(values, width)
         values = [row for row in values if any(len(owners[each]) > 1 for each in windows_of(words_of(row[1]), width))]
-        longest |= dict.fromkeys(values, width)
+        longest |= {doc_id: width for doc_id, _ in values}
         width *= 2
     return longest
 
 
 def by_definition(values, width):
-    owners, longest = owners_of_windows(values, width), longest_shared_windows(values, width)
+    owners = owners_of_windows(values, width)
     for doc_id, text in values:
         words, removed = words_of(text), set()
         for start, window in enumerate(windows_of(words, width)):
@@ -38,7 +38,7 @@ def by_definition(values, width):
         runs = (list(run) for gone, run in groupby(range(len(words)), removed.__contains__) if gone)
         spans = [(run[0], len(run)) for run in runs]
         kept = " ".join(word for place, word in enumerate(words) if place not in removed)
-        yield doc_id, kept, len(words), len(removed), spans, longest.get((doc_id, text), 0)
+        yield doc_id, kept, len(words), len(removed), spans
 
 
 @pytest.mark.parametrize(("width", "first_level", "block_bytes"), [(13, 4, 9_000), (5, 1, 10**6), (8, 7, 40_000)])
@@ -54,12 +54,13 @@ def test_removed_words_and_longest_windows_equal_the_definition(spark, width, fi
     twin, nameless = writer.prose(30), writer.prose(30)
     values = [*numbered(texts), (500, twin), (500, twin), (None, passages[-2]), (None, nameless), (None, nameless)]
 
-    found = SubstringDedup(width, first_level, block_bytes).remove_repeats(documents(spark, values))
-    assert rows(found) == in_order(by_definition(values, width))
+    cleaned, longest = SubstringDedup(width, first_level, block_bytes).remove_repeats(documents(spark, values))
+    assert rows(cleaned) == in_order(by_definition(values, width))
+    assert dict(rows(longest)) == longest_shared_windows(values, width)
 
 
 def test_a_window_never_spans_two_documents(spark):
     words = [f"w{number}" for number in range(14)]
     texts = [" ".join(words[:7]), " ".join(words[7:]), " ".join(words)]
     found = SubstringDedup().remove_repeats(documents(spark, numbered(texts)).coalesce(1).sort("doc_id"))
-    assert rows(found, "doc_id", "text") == numbered(texts)
+    assert rows(found.cleaned, "doc_id", "text") == numbered(texts)
