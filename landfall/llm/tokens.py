@@ -63,7 +63,7 @@ class Tokenization:
             raise ValueError("Sequences and pools need a positive size, and ids can't be negative")
 
     def map_pools(self, documents: DataFrame, function: Callable[[Pool], Columns], schema: str) -> DataFrame:
-        """The rows that ``function`` makes of each pool.
+        """The rows that ``function`` makes of each pool, in a task of its own.
 
         Pieces are dealt by hash into as many pools as keep them at about ``pool_pieces`` even if every byte
         became an id. A pool doesn't depend on the order or partitioning of the input, so a retried task
@@ -89,8 +89,8 @@ class Tokenization:
 
         piece_schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
         pieces = map_texts(texts, cut, piece_schema, _ENCODE_BYTES)
-        pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_pools)))
-        return pooled.groupBy("pool").applyInArrow(apply, schema)
+        pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_pools)).cast("int"))
+        return pooled.repartitionById(n_pools, "pool").groupBy("pool").applyInArrow(apply, schema)
 
     def _pieces(self, doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> Columns:
         doc_tokens = np.diff(offsets) + 1
