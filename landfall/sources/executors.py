@@ -7,6 +7,7 @@ import zipfile
 from contextvars import Context
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from weakref import WeakSet
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -15,12 +16,13 @@ from landfall.sources.storage import Folder
 
 _ARCHIVE = "landfall-modules.zip"
 _shipping = threading.Lock()
+_supplied = WeakSet()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that it needn't be installed there."""
     with _shipping:
-        if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+        if spark.sparkContext in _supplied:
             return
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
@@ -29,6 +31,7 @@ def ship_package(spark: SparkSession) -> None:
         folder = Context().run(Folder.scratch, spark)
         folder.write_bytes(_ARCHIVE, content.getvalue())
         spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
+        _supplied.add(spark.sparkContext)
 
 
 def open_storage(path: str) -> tuple[fs.FileSystem, str]:
