@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import Groups, binary_column, flatten_binary, run_starts
-from landfall.llm.runtime import Columns, measure, stored, task_schema
+from landfall.llm.census import Census
+from landfall.llm.runtime import Columns, stored, task_schema
 
 BLOCK_BYTES = 6 << 20
 _SMALLEST_BLOCK_BYTES = 1 << 19
@@ -76,11 +77,12 @@ class Questions:
 
 
 class Blocks:
-    """Rows of ``doc_id`` and binary ``text``, dealt into ``count`` blocks by their content."""
+    """The ``texts`` of a :class:`Census`, dealt into ``count`` blocks by their content."""
 
     def __init__(self, texts: DataFrame, count: int):
-        self.count = count
-        self._rows = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
+        self.texts, self.count = texts, count
+        block = F.pmod(F.xxhash64("doc_id", "text", "copy_no"), F.lit(count)).cast("int")
+        self._rows = texts.withColumn("block", block).drop("copy_no")
 
     @classmethod
     def of(cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
@@ -89,9 +91,9 @@ class Blocks:
         A task needs about 30 times ``block_bytes`` of memory. Larger blocks pack more hashes into each
         shuffled row, so give a large corpus the largest blocks that its executors can hold.
         """
-        _, n_bytes = measure(texts)
-        for_all_cores = min(4 * texts.sparkSession.sparkContext.defaultParallelism, n_bytes // _SMALLEST_BLOCK_BYTES)
-        return cls(texts, max(1, for_all_cores, math.ceil(n_bytes / block_bytes)))
+        census, n_cores = Census.of(texts), texts.sparkSession.sparkContext.defaultParallelism
+        for_all_cores = min(4 * n_cores, census.n_bytes // _SMALLEST_BLOCK_BYTES)
+        return cls(census.texts, max(1, for_all_cores, math.ceil(census.n_bytes / block_bytes)))
 
     def map(self, function: Callable[[Block], Columns], schema: str, answers: DataFrame | None = None) -> DataFrame:
         """The rows that ``function`` makes of each block and its ``answers``."""

@@ -16,7 +16,7 @@ from functools import reduce
 from operator import and_
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import Groups, distinct, list_column, mix, offsets_of, ranges
@@ -61,11 +61,14 @@ class JaccardJoin:
         return self._grouped(documents).select("doc_id", "n_shingles", "component_id", "component_size")
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
-        """``documents`` with one row left of each component: that with the smallest id, null ids last."""
-        leaders = self._grouped(documents).where(F.col("row_key") == F.col("leader_key"))
-        kept = join_back(documents, leaders, "left_semi")
-        copy_no = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-        return kept.withColumn("copy_no", copy_no).where("copy_no = 1").select("row.*")
+        """``documents`` with one row left of each component: that with the smallest id, null ids last.
+
+        Among rows with the same id a hash of their content decides, so every run keeps the same row.
+        """
+        leading = self._grouped(documents).where(F.col("row_key") == F.col("leader_key"))
+        leaders = stored(leading.groupBy("row_key").count())
+        any_repeated = not leaders.where(F.col("count") > 1).isEmpty()
+        return join_back(documents, leaders, "left_semi", drop_repeats=any_repeated).select("row.*")
 
     def links(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between different sets, and the documents that have each set.

@@ -106,7 +106,7 @@ class LanguageModel:
         blocks = Blocks.of(texts, self.block_bytes)
         tallies = blocks.ask(self._tally, {"key": "u8", "count": "u4", "ending": "u4"}).stored()
         vocabulary = self._vocabulary(stored(tallies.summarize(_word_counts, "word long, ending int, n long")))
-        network = self._train(texts.where(~F.col("held_out")), vocabulary)
+        network = self._train(blocks.texts.where(~F.col("held_out")), vocabulary)
         model = texts.sparkSession.sparkContext.broadcast((vocabulary, network.layout, network.parameters))
         counts = tallies.answer(lambda words, asked: words.reduce(np.add, asked["count"])[words.index], _COUNTS, "i8")
         return blocks.map(lambda block: self._score(block, *model.value), _SCORE_SCHEMA, counts)
@@ -148,7 +148,7 @@ class LanguageModel:
         parameters = Network.initial(layout, vocabulary.symbol_counts, self.seed).parameters
         n_blocks = max(1, math.ceil(vocabulary.n_tokens * _BYTES_PER_TOKEN / self.block_bytes / self.turns))
         for turn in range(self.turns):
-            share = Blocks(texts.where(F.pmod(F.hash("doc_id"), F.lit(self.turns)) == turn), n_blocks)
+            share = Blocks(texts.where(F.pmod(F.hash("doc_id", "copy_no"), F.lit(self.turns)) == turn), n_blocks)
             parameters = self._train_turn(share, turn, vocabulary, layout, parameters)
         return Network(layout, parameters)
 

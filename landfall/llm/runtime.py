@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,12 +35,17 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row_key")
 
 
-def join_back(documents: DataFrame, results: DataFrame, how: str) -> DataFrame:
+def join_back(documents: DataFrame, results: DataFrame, how: str, drop_repeats: bool = False) -> DataFrame:
     """Join each document, as a struct ``row`` so that none of its columns can clash, with its ``results``.
 
-    Results grow with the corpus, so they are never broadcast.
+    Results grow with the corpus, so they are never broadcast. With ``drop_repeats``, rows that repeat both id
+    and text are reduced to one, always the same, and each task does so for its own rows before the shuffle.
     """
-    return documents.select(F.struct("*").alias("row"), row_key()).join(results.hint("merge"), "row_key", how)
+    keyed = documents.select(F.struct("*").alias("row"), row_key())
+    if drop_repeats:
+        by_content = Window.partitionBy("row_key").orderBy(F.xxhash64(F.col("row").cast("string")))
+        keyed = keyed.withColumn("place", F.row_number().over(by_content)).where("place = 1").drop("place")
+    return keyed.join(results.hint("merge"), "row_key", how)
 
 
 def measure(texts: DataFrame) -> tuple[int, int]:

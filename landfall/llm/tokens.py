@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import binary_column, flatten_binary, offsets_of, owners_of, ranges
+from landfall.llm.census import Census
 from landfall.llm.encoder import shared_encoder
-from landfall.llm.runtime import Columns, map_texts, measure, task_schema, texts_of
+from landfall.llm.runtime import Columns, map_texts, task_schema, texts_of
 from landfall.sources.storage import Folder
 
 _ENCODE_BYTES = 4 << 20
@@ -67,38 +68,39 @@ class Tokenization:
 
         Pieces are dealt by hash into as many pools as keep them at about ``pool_pieces`` even if every byte
         became an id. A pool doesn't depend on the order or partitioning of the input, so a retried task
-        packs alike, and a huge document or a hot source spreads over all pools.
+        packs alike, and a huge document, a hot source or a much repeated row spreads over all pools.
         """
-        spark, texts = documents.sparkSession, texts_of(documents)
+        spark = documents.sparkSession
         folder, name = os.path.split(self.tokenizer_file)
         location = folder if "://" in folder else f"file://{os.path.abspath(folder)}"
         definition = spark.sparkContext.broadcast(Folder(spark, location).read_text(name))
         id_type = "<u2" if max(shared_encoder(definition.value).largest_id, self.end_id) < 1 << 16 else "<u4"
-        n_documents, n_bytes = measure(texts)
-        n_pools = max(1, math.ceil((n_documents + n_bytes / self.sequence_length) / self.pool_pieces))
+        census = Census.of(texts_of(documents))
+        n_pools = max(1, math.ceil((census.n_rows + census.n_bytes / self.sequence_length) / self.pool_pieces))
         arrow_schema = task_schema(spark, schema)
 
         def cut(batch: pa.RecordBatch) -> Columns:
             ids, offsets = shared_encoder(definition.value).encode(batch["text"])
-            return self._pieces(batch["doc_id"], ids.astype(id_type), offsets)
+            return self._pieces(batch, ids.astype(id_type), offsets)
 
         def apply(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by([("length", "descending"), *((key, "ascending") for key in ("doc_id", "start", "ids"))])
             pool = Pool(rows["pool"][0].as_py(), rows.drop_columns("ids"), *flatten_binary(rows["ids"], id_type))
             return pa.table(function(pool), arrow_schema)
 
-        piece_schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-        pieces = map_texts(texts, cut, piece_schema, _ENCODE_BYTES)
-        pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_pools)).cast("int"))
+        piece_schema = "doc_id long, copy_no long, start long, length long, doc_tokens long, ids binary"
+        pieces = map_texts(census.texts, cut, piece_schema, _ENCODE_BYTES)
+        pool_no = F.pmod(F.xxhash64("doc_id", "start", "ids", "copy_no"), F.lit(n_pools)).cast("int")
+        pooled = pieces.withColumn("pool", pool_no).drop("copy_no")
         return pooled.repartitionById(n_pools, "pool").groupBy("pool").applyInArrow(apply, schema)
 
-    def _pieces(self, doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> Columns:
+    def _pieces(self, batch: pa.RecordBatch, ids: np.ndarray, offsets: np.ndarray) -> Columns:
         doc_tokens = np.diff(offsets) + 1
         n_pieces = -(-doc_tokens // self.sequence_length)
         texts, starts = owners_of(n_pieces), ranges(0, n_pieces) * self.sequence_length
         lengths = np.minimum(doc_tokens[texts] - starts, self.sequence_length)
         return {
-            "doc_id": doc_ids.take(texts),
+            **{name: batch[name].take(texts) for name in ("doc_id", "copy_no")},
             "start": starts,
             "length": lengths,
             "doc_tokens": doc_tokens[texts],
