@@ -10,11 +10,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.runtime import VECTOR_SCHEMA, join_back, row_key, stored, sum_vectors, task_schema, vector_chunks
-from landfall.llm.statistics import text_statistics
+from landfall.llm.arrays import list_column
+from landfall.llm.runtime import (
+    VECTOR_SCHEMA,
+    filter_texts,
+    map_texts,
+    stored,
+    sum_vectors,
+    task_schema,
+    texts_of,
+    vector_chunks,
+)
+from landfall.llm.statistics import count_texts
 
 # The model's inputs besides the length: the share of the first count in the second, and the size of a unit.
 _SHARES = (
@@ -33,6 +43,8 @@ _SIZES = (("word_chars", "n_words"), ("n_words", "n_lines"))
 _N_INPUTS = 1 + len(_SHARES) + len(_SIZES)
 _LEAST_SPREAD = 0.05
 _BINS_PER_UNIT = 200
+_LABEL_BUCKETS = 1 << 20
+_LEAST_GOOD_SCORE = 0.5
 
 
 @dataclass(frozen=True)
@@ -69,16 +81,22 @@ class QualityModel:
 
         Only the text enters a score; a null text scores like an empty one.
         """
-        return self._scored(_inputs(documents)).drop("row_key")
+        return self._scored(_inputs(documents))
+
+    def filter(self, documents: DataFrame) -> DataFrame:
+        """``documents``, a table or a stream, without the rows predicted to be of low quality. Shuffles nothing."""
+        return filter_texts(documents, lambda texts: self._scores(_text_inputs(texts)) >= _LEAST_GOOD_SCORE)
+
+    def _scores(self, inputs: pa.Array) -> np.ndarray:
+        return np.interp(self.features(inputs) @ self.weights, self.knots, self.probabilities).clip(0, 1)
 
     def _scored(self, inputs: DataFrame) -> DataFrame:
         def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                scores = np.interp(self.features(batch["inputs"]) @ self.weights, self.knots, self.probabilities)
-                yield batch.drop_columns("inputs").append_column("score", pa.array(scores.clip(0, 1)))
+                yield batch.drop_columns("inputs").append_column("score", pa.array(self._scores(batch["inputs"])))
 
-        scored = inputs.mapInArrow(apply, "doc_id long, row_key long, score double")
-        return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+        scored = inputs.mapInArrow(apply, "doc_id long, score double")
+        return scored.withColumn("predicted", (F.col("score") >= _LEAST_GOOD_SCORE).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -96,20 +114,16 @@ class QualityClassifier:
 
     def fit(self, documents: DataFrame, labels: DataFrame) -> QualityModel:
         """A model from the labelled ``documents``, for use on any others."""
-        return self._fit(_inputs(documents), labels)
+        return self._fit(_inputs(_possibly_labelled(documents, labels)), labels)
 
     def classify(self, documents: DataFrame, labels: DataFrame) -> DataFrame:
         """Fit, and return :meth:`QualityModel.score` of the same ``documents``, reading their texts once."""
-        return self._classified(documents, labels).drop("row_key")
+        inputs = stored(_inputs(documents))
+        return self._fit(inputs, labels)._scored(inputs)
 
     def filter(self, documents: DataFrame, labels: DataFrame) -> DataFrame:
         """Fit, and return ``documents`` without the rows that are predicted to be of low quality."""
-        rejected = self._classified(documents, labels).where("predicted = 0").select("row_key")
-        return join_back(documents, rejected, "left_anti").select("row.*")
-
-    def _classified(self, documents: DataFrame, labels: DataFrame) -> DataFrame:
-        inputs = stored(_inputs(documents))
-        return self._fit(inputs, labels)._scored(inputs)
+        return self.fit(documents, labels).filter(documents)
 
     def _fit(self, inputs: DataFrame, labels: DataFrame) -> QualityModel:
         quality = F.col("quality").cast("double")
@@ -140,13 +154,29 @@ def isotonic_curve(bins: Iterable[tuple[float, float, int]]) -> tuple[np.ndarray
     return scores / n_rows, targets / n_rows
 
 
+def _possibly_labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """All labelled documents and some others, found without shuffling a text.
+
+    Only the hash buckets that hold a label are broadcast, and there is a fixed number of buckets.
+    """
+    bucket = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(_LABEL_BUCKETS)).alias("bucket")
+    return documents.select("doc_id", "text", bucket).join(F.broadcast(labels.select(bucket).distinct()), "bucket")
+
+
 def _inputs(documents: DataFrame) -> DataFrame:
-    def ratio(part: str, whole: str) -> Column:
-        return F.col(part) / F.greatest(whole, F.lit(1))
+    schema = "doc_id long, inputs array<double>"
+    return map_texts(texts_of(documents), lambda batch: {"inputs": _text_inputs(batch["text"])}, schema)
+
+
+def _text_inputs(texts: pa.Array) -> pa.Array:
+    counts = count_texts(texts)
+
+    def ratio(part: str, whole: str) -> np.ndarray:
+        return counts[part] / np.maximum(counts[whole], 1)
 
-    shares, sizes = (F.sqrt(ratio(*pair)) for pair in _SHARES), (F.log1p(ratio(*pair)) for pair in _SIZES)
-    inputs = F.array(F.log1p("n_words"), *shares, *sizes).alias("inputs")
-    return text_statistics(documents, row_key()).select("doc_id", "row_key", inputs)
+    shares, sizes = (np.sqrt(ratio(*pair)) for pair in _SHARES), (np.log1p(ratio(*pair)) for pair in _SIZES)
+    matrix = np.column_stack([np.log1p(counts["n_words"]), *shares, *sizes])
+    return list_column(matrix.ravel(), np.full(len(texts), _N_INPUTS))
 
 
 def _normal_equations(examples: DataFrame, features: FourierFeatures) -> tuple[np.ndarray, np.ndarray]:

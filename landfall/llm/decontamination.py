@@ -10,24 +10,42 @@ The benchmark goes to the executors in blocks of bounded size; documents are sca
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import distinct, offsets_of, owners_of, ranges
-from landfall.llm.runtime import Columns, join_back, map_texts, measure, row_key, stored, texts_of
+from landfall.llm.runtime import Columns, filter_texts, join_back, map_texts, measure, row_key, stored, texts_of
 
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _MAX_HITS = 1 << 21
 _MAX_ALIGNMENTS = 1 << 12
 # Neighbouring bands that reach the bound are aligned together, this many diagonals at a time.
 _DIAGONAL_STEP = 16
+# A task may hold the indexes of this many blocks of the benchmark at once.
+_BLOCKS_IN_MEMORY = 4
 _LEAK_SCHEMA = "doc_id long, row_key long, item_id long, passage int, edits int, passage_chars int"
 
 
+@dataclass(frozen=True)
+class _BlockIndex:
+    """One block of the benchmark: an index for each q-gram size, and the item and length of each passage."""
+
+    indexes: list["PassageIndex"]
+    item_ids: pa.ChunkedArray
+    passage_chars: np.ndarray
+
+    def search(self, texts: pa.Array) -> np.ndarray:
+        """A matrix whose columns are the text, passage and edit distance of every match in a binary column."""
+        normalized = normalize(texts)
+        matches = [found for index in self.indexes for found in index.search(*normalized)]
+        return np.concatenate([np.zeros((3, 0), np.int64), *matches], axis=1)
+
+
 @dataclass(frozen=True)
 class Decontamination:
     """Finds the documents that hold a passage of a benchmark item with at most ``edit_percent`` edits.
@@ -54,11 +72,11 @@ class Decontamination:
 
         Null ids are carried as they are. Rows that repeat both id and text are reported once.
         """
-        return self._leaks(documents, benchmark).drop("row_key")
+        return self._leaks(documents, self._blocks(benchmark)).drop("row_key")
 
     def flag(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``contaminated``, the sorted ``item_ids`` and the least ``edit_rate``, or null."""
-        found = self._leaks(documents, benchmark).groupBy("row_key")
+        found = self._leaks(documents, self._blocks(benchmark)).groupBy("row_key")
         found = found.agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.min("edit_rate").alias("edit_rate"))
         return (
             documents.select("doc_id", row_key())
@@ -72,15 +90,27 @@ class Decontamination:
         )
 
     def filter(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """``documents`` without the contaminated rows. Null and empty texts are clean."""
-        return join_back(documents, self._leaks(documents, benchmark), "left_anti").select("row.*")
+        """``documents`` without the contaminated rows. Null and empty texts are clean.
 
-    def _leaks(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        texts = texts_of(documents, row_key())
+        A benchmark of a few blocks is applied in one pass without a shuffle. The leaks of a larger one are
+        found block by block and joined back.
+        """
+        blocks = self._blocks(benchmark)
+        if len(blocks) > _BLOCKS_IN_MEMORY:
+            return join_back(documents, self._leaks(documents, blocks), "left_anti").select("row.*")
+        for items in blocks:
+            documents = filter_texts(documents, partial(_are_clean, self._shared_index(items)))
+        return documents
+
+    def _blocks(self, benchmark: DataFrame) -> list[DataFrame]:
         items = texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
         n_blocks = max(1, math.ceil(measure(items)[1] / self.block_bytes))
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
-        found = reduce(DataFrame.union, (self._scan(texts, items.where(block == each)) for each in range(n_blocks)))
+        return [items.where(block == each) for each in range(n_blocks)]
+
+    def _leaks(self, documents: DataFrame, blocks: list[DataFrame]) -> DataFrame:
+        texts = texts_of(documents, row_key())
+        found = reduce(DataFrame.union, (self._scan(texts, items) for items in blocks))
         return found.groupBy("doc_id", "row_key", "item_id").agg(
             F.count_distinct("passage").alias("n_passages"),
             F.min(F.col("edits") / F.col("passage_chars")).alias("edit_rate"),
@@ -88,6 +118,12 @@ class Decontamination:
 
     def _scan(self, texts: DataFrame, items: DataFrame) -> DataFrame:
         """The passages of one block of ``items`` in all ``texts``."""
+        shared = self._shared_index(items)
+        found = stored(map_texts(texts, partial(_passages_in, shared), _LEAK_SCHEMA))
+        shared.unpersist()
+        return found
+
+    def _shared_index(self, items: DataFrame) -> Broadcast[_BlockIndex]:
         block = items.toArrow()
         codes, offsets = normalize(block["text"])
         owners, starts, lengths = self._passages(offsets)
@@ -98,25 +134,7 @@ class Decontamination:
             PassageIndex(codes, np.flatnonzero(gram_sizes == size), starts, lengths, budgets, int(size))
             for size in distinct(gram_sizes)
         ]
-        shared = texts.sparkSession.sparkContext.broadcast((indexes, block["doc_id"].take(owners), lengths))
-
-        def search(batch: pa.RecordBatch) -> Columns:
-            indexes, item_ids, passage_chars = shared.value
-            normalized = normalize(batch["text"])
-            matches = [found for index in indexes for found in index.search(*normalized)]
-            rows, passages, edits = np.concatenate([np.zeros((3, 0), np.int64), *matches], axis=1)
-            return {
-                "doc_id": batch["doc_id"].take(rows),
-                "row_key": batch["row_key"].take(rows),
-                "item_id": item_ids.take(passages).combine_chunks(),
-                "passage": passages,
-                "edits": edits,
-                "passage_chars": passage_chars[passages],
-            }
-
-        found = stored(map_texts(texts, search, _LEAK_SCHEMA))
-        shared.unpersist()
-        return found
+        return items.sparkSession.sparkContext.broadcast(_BlockIndex(indexes, block["doc_id"].take(owners), lengths))
 
     def _passages(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The item, start and length of every passage."""
@@ -128,6 +146,24 @@ class Decontamination:
         return items, starts, np.minimum(sizes[items], self.passage_chars)
 
 
+def _passages_in(shared: Broadcast[_BlockIndex], batch: pa.RecordBatch) -> Columns:
+    index = shared.value
+    rows, passages, edits = index.search(batch["text"])
+    return {
+        "doc_id": batch["doc_id"].take(rows),
+        "row_key": batch["row_key"].take(rows),
+        "item_id": index.item_ids.take(passages).combine_chunks(),
+        "passage": passages,
+        "edits": edits,
+        "passage_chars": index.passage_chars[passages],
+    }
+
+
+def _are_clean(shared: Broadcast[_BlockIndex], texts: pa.Array) -> np.ndarray:
+    rows, _, _ = shared.value.search(texts)
+    return np.bincount(rows, minlength=len(texts)) == 0
+
+
 @cache
 def _folding() -> np.ndarray:
     """For every code point: its lower case if it is a letter or digit, else a space."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,11 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
     """``doc_id``, the UTF-8 bytes of ``text`` (empty for null) and ``more``."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), _text_bytes().alias("text"), *more)
+
+
+def _text_bytes() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
 def row_key() -> Column:
@@ -65,15 +69,32 @@ def map_texts(
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bytes_before = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-            cuts = np.flatnonzero(run_starts(bytes_before // batch_bytes))
-            for start, end in zip(cuts, [*cuts[1:], len(batch)]):
-                part = batch.slice(start, end - start)
+            for start, end in _bounded_runs(batch["text"], batch_bytes):
+                part = batch[start:end]
                 yield pa.record_batch({**dict(zip(part.column_names, part.columns)), **function(part)}, arrow_schema)
 
     return texts.mapInArrow(apply, schema)
 
 
+def filter_texts(documents: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The ``documents`` whose binary text ``keeps`` accepts, judged in batches like those of :func:`map_texts`.
+
+    Nothing is shuffled, and no other column passes through Python.
+    """
+    ship_package(documents.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_kept(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([keeps(texts[start:end]) for start, end in _bounded_runs(texts, BATCH_BYTES)]))
+
+    return documents.where(is_kept(_text_bytes()))
+
+
+def _bounded_runs(texts: pa.Array, n_bytes: int) -> Iterator[tuple[int, int]]:
+    bytes_before = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+    return pairwise([*np.flatnonzero(run_starts(bytes_before // n_bytes)), len(texts)])
+
+
 def task_schema(spark: SparkSession, schema: str) -> pa.Schema:
     """The Arrow form of the schema that a task returns. Also sends this package to the executors, once."""
     ship_package(spark)

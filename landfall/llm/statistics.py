@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from landfall.llm.arrays import Groups, combine, covered, span_hashes
-from landfall.llm.runtime import Columns, map_texts, texts_of
+from landfall.llm.runtime import map_texts, texts_of
 from landfall.llm.words import Words
 
 REPEAT_WINDOW_WORDS = 5
@@ -47,11 +47,12 @@ def text_statistics(documents: DataFrame, *carried: Column) -> DataFrame:
     """Per row: ``doc_id``, the ``carried`` columns and the ``COUNTS``, all 0 for a null or blank text."""
     texts = texts_of(documents, *carried)
     columns = [f"{name} {kind}" for name, kind in texts.dtypes if name != "text"] + [f"{n} long" for n in COUNTS]
-    return map_texts(texts, _count, ", ".join(columns))
+    return map_texts(texts, lambda batch: count_texts(batch["text"]), ", ".join(columns))
 
 
-def _count(batch: pa.RecordBatch) -> Columns:
-    words = Words(batch["text"])
+def count_texts(batch: pa.Array) -> dict[str, np.ndarray]:
+    """The ``COUNTS`` of each text of a binary column."""
+    words = Words(batch)
     counts = _count_bytes(words)
     texts = words.text_numbers.astype(np.uint64)
     own_words = combine(texts, words.hashes)

@@ -9,7 +9,7 @@ import pytest
 from landfall.llm import decontamination
 from landfall.llm.decontamination import Decontamination, PassageIndex, normalize
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, numbered
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -69,6 +69,19 @@ def test_case_punctuation_and_odd_rows_neither_hide_a_leak_nor_make_one(spark):
     assert rows(Decontamination().filter(given, benchmark)) == rows(documents(spark, numbered(ODD_TEXTS)))
 
 
+@pytest.mark.parametrize(("n_blocks", "shuffles"), [(1, False), (3, False), (6, True)])
+def test_filtering_keeps_the_same_rows_and_shuffles_only_for_a_large_benchmark(spark, n_blocks, shuffles):
+    writer = Writer(5)
+    items = [writer.prose(12) for _ in range(12)]
+    texts = [f"{writer.prose(5)} {misspelt(writer, item, writer.randint(0, 20))}" for item in items * 4]
+    given = frame(spark, "doc_id bigint, text string", *numbered(texts))
+    scan = Decontamination(block_bytes=len("".join(items).encode()) // n_blocks + 1)
+    kept = scan.filter(given, frame(spark, BENCHMARK, *numbered(items)))
+    leaked = {doc_id for doc_id, *_ in by_definition(texts, items, scan.passage_chars)}
+    assert leaked and rows(kept) == [row for row in numbered(texts) if row[0] not in leaked] != []
+    assert ("Exchange" in physical_plan(kept)) == shuffles
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     flagged = Decontamination().flag(documents(spark, numbered(ODD_TEXTS)), frame(spark, BENCHMARK))
     assert rows(flagged, "contaminated") == [(False,)] * len(ODD_TEXTS)

@@ -6,12 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from landfall.llm import classifier
 from landfall.llm.classifier import FourierFeatures, QualityClassifier, isotonic_curve
 from landfall.llm.host_rules import BetaPrior, HostRules
 from landfall.llm.hosts import host_of
 from landfall.llm.statistics import COUNTS, text_statistics
+from landfall.sources.storage import store
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, numbered, windows_of, words_of
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 
 LABELS = "doc_id bigint, quality int"
 
@@ -125,6 +127,24 @@ def test_a_fitted_model_scores_other_documents(spark):
     assert rows(scored, "doc_id", "predicted") == [(1, 0), (None, 1)]
 
 
+def test_a_model_filters_tables_and_streams_in_place_as_its_scores_say(spark, folder, monkeypatch):
+    monkeypatch.setattr(classifier, "_LABEL_BUCKETS", 64)
+    writer = Writer(4)
+    texts = [writer.prose(writer.randint(20, 200)) if n % 2 else junk(writer) for n in range(150)]
+    given = store(documents(spark, numbered(texts + ODD_TEXTS)), folder / "documents")
+    labels = frame(spark, "doc_id int, quality int", *[(n, n % 2) for n in range(60)])
+    model, scored = QualityClassifier().fit(given, labels), rows(QualityClassifier().classify(given, labels))
+    assert np.array(rows(model.score(given))) == pytest.approx(np.array(scored))
+
+    good = [row for row, (_, _, predicted) in zip(rows(given), scored) if predicted]
+    assert 0 < len(good) < len(scored)
+    assert rows(model.filter(given)) == good and "Exchange" not in physical_plan(model.filter(given))
+    arriving = spark.readStream.schema(given.schema).parquet((folder / "documents").pattern)
+    stream = model.filter(arriving).writeStream.trigger(availableNow=True)
+    stream.start((folder / "kept").path, checkpointLocation=(folder / "state").path).awaitTermination()
+    assert rows(spark.read.parquet((folder / "kept").pattern)) == good
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(3, 1)], 1.0), ([(3, 0), (5, 0)], 0.0)])
 def test_with_labels_of_one_kind_or_none_all_documents_score_alike(spark, labels, score):
     scored = QualityClassifier().classify(documents(spark, numbered(ODD_TEXTS)), frame(spark, LABELS, *labels))
