@@ -25,6 +25,7 @@ from landfall.functions.clock import epoch_millis
 from landfall.functions.names import quoted
 from landfall.functions.ordering import latest_row
 from landfall.operators.latest import latest_by
+from landfall.operators.skew import computed_once, lookup_join
 
 
 def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -119,13 +120,18 @@ def last_values_of_deleted(changes: DataFrame, columns: Sequence[str]) -> DataFr
 def mark_superseded(changes: DataFrame, before: datetime) -> DataFrame:
     """Add ``superseded``: committed before ``before`` and not the latest such change of its id.
 
-    Without those rows, the merged view is the same now and as of any time from ``before`` on. The latest
-    changes are found on a few narrow columns and matched by their unique arrival, so no key is hot, and
-    newer rows aren't shuffled at all.
+    Without those rows, the merged view is the same now and as of any time from ``before`` on. A change that
+    its arrival can't tell from a latest one, being null or the same, is never superseded.
+
+    The latest changes are found on a few narrow columns and noted as one bit per arrival. While that bitmap
+    is measured to fit a broadcast, no whole row is shuffled; beyond that, the old ones are.
     """
     is_old = committed_before(before)
-    old = changes.where(is_old)
-    latest_old = latest_changes(old).select(ARRIVAL, F.lit(False).alias("superseded"))
-    marked = old.join(latest_old, ARRIVAL, "left").fillna({"superseded": True})
-    recent = changes.where(~is_old | F.isnull(COMMIT_MS))
-    return recent.withColumn("superseded", F.lit(False)).unionByName(marked)
+    word, bit = F.shiftright(ARRIVAL, 6).alias("_word"), F.expr(f"shiftleft(1L, int({ARRIVAL} & 63))")
+    bitmap = latest_changes(changes.where(is_old)).groupBy(word).agg(F.bit_or(bit).alias("_latest_bits"))
+
+    old = changes.where(is_old & F.isnotnull(ARRIVAL)).select("*", word)
+    matched = lookup_join(old, computed_once(bitmap), ["_word"], [ID, ARRIVAL], "left")
+    marked = matched.withColumn("superseded", F.zeroifnull("_latest_bits").bitwiseAND(bit) == 0)
+    staying = changes.where(~is_old | F.isnull(COMMIT_MS) | F.isnull(ARRIVAL)).withColumn("superseded", F.lit(False))
+    return staying.unionByName(marked.drop("_word", "_latest_bits"))

@@ -1,13 +1,15 @@
 """Which change wins, and what the merged view shows of it."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.errors import MissingColumnsError
-from landfall.operators.merge import merged, merged_view_query
+from landfall.operators.merge import mark_superseded, merged, merged_view_query
 from landfall.queries.merged import merged_policies
 from landfall.sources.dataset import read_table
-from tests.support import changes, physical_plan, rows
+from tests.support import changes, physical_plan, rows, settings
 
 
 @pytest.mark.parametrize(
@@ -51,3 +53,37 @@ def test_merging_reduces_before_its_only_shuffle_and_lets_filters_reach_the_scan
     assert "row_number(), 1, Partial" in plan
     assert "EqualTo(id,5)" in plan
     assert "description" not in plan
+
+
+@pytest.mark.parametrize("first_arrival", [-70, 0, 2**63 - 200])
+def test_all_but_the_latest_old_change_of_each_id_are_superseded(spark, first_arrival):
+    table = changes(spark, *[(n // 3, f"{n:x}", "4", None, n, 0) for n in range(198)], first_arrival=first_arrival)
+    marked = mark_superseded(table, datetime(2000, 1, 1))
+    assert marked.columns == [*table.columns, "superseded"]
+    assert rows(marked, "amount", "superseded") == [(n, n % 3 != 2) for n in range(198)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_null_and_repeated_arrivals_neither_lose_a_record_nor_double_a_row(spark):
+    table = changes(
+        spark,
+        (1, "1", "2", "replaced", 1, 0),
+        (1, "2", "4", "no arrival", None, 0),
+        (2, "1", "2", "same arrival", 2, 0),
+        (3, "1", "2", "same arrival", 2, 0),
+        (3, "0", "2", "undated", 3, None),
+    ).withColumn("arrival_no", F.col("amount"))
+    assert rows(mark_superseded(table, datetime(2000, 1, 1)), "id", "status", "superseded") == [
+        (1, "no arrival", False),
+        (1, "replaced", True),
+        (2, "same arrival", False),
+        (3, "same arrival", False),
+        (3, "undated", False),
+    ]
+
+
+def test_a_table_too_large_to_broadcast_is_marked_without_a_shuffle_of_its_rows(spark, export):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        plan = physical_plan(mark_superseded(read_table(spark, export, "policy_changes"), datetime(2025, 3, 8)))
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
