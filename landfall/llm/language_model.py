@@ -25,7 +25,6 @@ from landfall.llm.words import Words
 _END_HASH = 0
 _COUNTS = 0
 _ENDING_BYTES = 3
-_BYTES_PER_TOKEN = 6
 # A rare word gives up part of its count, and each unseen word gets a little of that.
 _DISCOUNT, _UNSEEN_COUNT = 0.5, 0.25
 
@@ -146,12 +145,22 @@ class LanguageModel:
     def _train(self, texts: DataFrame, vocabulary: Vocabulary) -> Network:
         layout = Layout(self.hidden, vocabulary.class_offsets(self.n_classes))
         parameters = Network.initial(layout, vocabulary.symbol_counts, self.seed).parameters
-        n_blocks = max(1, math.ceil(vocabulary.n_tokens * _BYTES_PER_TOKEN / self.block_bytes / self.turns))
-        for turn in range(self.turns):
-            share = Blocks(texts.where(F.pmod(F.hash("doc_id", "copy_no"), F.lit(self.turns)) == turn), n_blocks)
-            parameters = self._train_turn(share, turn, vocabulary, layout, parameters)
+        for turn, blocks in self._deal_turns(texts).items():
+            parameters = self._train_turn(blocks, turn, vocabulary, layout, parameters)
         return Network(layout, parameters)
 
+    def _deal_turns(self, texts: DataFrame) -> dict[int, Blocks]:
+        """The blocks of each turn that has rows, in order.
+
+        Their number follows the turn's measured bytes: in a script without spaces one token is a whole line.
+        """
+        turn_no = F.pmod(F.hash("doc_id", "copy_no"), F.lit(self.turns))
+        sizes = texts.groupBy(turn_no).agg(F.sum(F.octet_length("text") + 1)).collect()
+        return {
+            turn: Blocks(texts.where(turn_no == turn), math.ceil(n_bytes / self.block_bytes))
+            for turn, n_bytes in sorted(sizes)
+        }
+
     def _train_turn(
         self, blocks: Blocks, turn: int, vocabulary: Vocabulary, layout: Layout, parameters: np.ndarray
     ) -> np.ndarray:

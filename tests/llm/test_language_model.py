@@ -83,6 +83,23 @@ def test_held_out_texts_score_far_better_in_their_order_than_shuffled(spark):
         assert shuffled < base < 3 * ordered
 
 
+def test_training_blocks_keep_their_size_for_texts_without_spaces_or_ids(spark, monkeypatch):
+    writer, sizes = Writer(4), []
+    values = [(n if n % 3 else None, writer.prose(100).replace(" ", "")) for n in range(900)]
+
+    def weigh(block):
+        return {"size": [sum(map(len, block.rows["text"].to_pylist()))]}
+
+    def weigh_turn(_model, blocks, _turn, _vocabulary, _layout, parameters):
+        sizes.extend(size for (size,) in rows(blocks.map(weigh, "size long")))
+        return parameters
+
+    monkeypatch.setattr(LanguageModel, "_train_turn", weigh_turn)
+    LanguageModel(block_bytes=40_000).score(documents(spark, values), F.lit(False))
+    assert sum(sizes) == sum(len(text.encode()) for _, text in values)
+    assert max(sizes) < 1.5 * 40_000
+
+
 def test_without_training_rows_every_text_still_gets_a_finite_score(spark):
     scored = LanguageModel(turns=1).score(documents(spark, numbered(ODD_TEXTS)), F.lit(True))
     assert set(rows(scored, "n_known", "train_tokens", "base_score")) == {(0, 0, 0.0)}
