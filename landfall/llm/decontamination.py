@@ -2,7 +2,8 @@
 
 By the q-gram lemma, a text within ``k`` edits of a passage of ``m`` characters shares at least
 ``m + 1 - q * (k + 1)`` of its q-grams, all within ``k + 1`` neighbouring diagonals of the alignment matrix.
-Every such band is counted, and only those that reach the bound are aligned, so no match is lost.
+An item's q-grams are indexed once, by position. A window of one passage slides along every such band, and
+is aligned wherever it reaches the bound, so no match is lost, whichever character of the item it starts at.
 
 The benchmark goes to the executors in blocks of bounded size; documents are scanned where they lie.
 """
@@ -18,25 +19,27 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import distinct, offsets_of, owners_of, ranges
+from landfall.llm.arrays import Groups, distinct, offsets_of, owners_of, ranges
 from landfall.llm.runtime import Columns, filter_texts, join_back, map_texts, measure, row_key, stored, texts_of
 
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
+_LOW_HALF = 0xFFFFFFFF
 _MAX_HITS = 1 << 21
 _MAX_ALIGNMENTS = 1 << 12
 # Neighbouring bands that reach the bound are aligned together, this many diagonals at a time.
 _DIAGONAL_STEP = 16
 # A task may hold the indexes of this many blocks of the benchmark at once.
 _BLOCKS_IN_MEMORY = 4
-_LEAK_SCHEMA = "doc_id long, row_key long, item_id long, passage int, edits int, passage_chars int"
+_LEAK_SCHEMA = "doc_id long, row_key long, item_id long, item long, n_passages long, edit_rate double"
 
 
 @dataclass(frozen=True)
 class _BlockIndex:
-    """One block of the benchmark: an index for each q-gram size, and the item and length of each passage."""
+    """One block of the benchmark: an index for each q-gram size, and each item's id, start and passage length."""
 
     indexes: list["PassageIndex"]
     item_ids: pa.ChunkedArray
+    starts: np.ndarray
     passage_chars: np.ndarray
 
     def search(self, texts: pa.Array) -> np.ndarray:
@@ -51,8 +54,8 @@ class Decontamination:
     """Finds the documents that hold a passage of a benchmark item with at most ``edit_percent`` edits.
 
     Texts are compared in lower case, with every run of characters other than letters and digits as one space.
-    An item is one passage if it has at most ``passage_chars``; a longer one is cut into passages of that
-    length which overlap by half, so that quoting a part of it counts too. Items under ``min_chars``, null and
+    An item is one passage if it has at most ``passage_chars``; in a longer one every stretch of that length is
+    a passage, wherever it starts, so that quoting a part of it counts too. Items under ``min_chars``, null and
     blank ones among them, are no evidence of a leak and match nothing. ``benchmark`` has ``item_id`` and
     ``text``; the documents are read once for every ``block_bytes`` of it.
     """
@@ -112,50 +115,45 @@ class Decontamination:
         texts = texts_of(documents, row_key())
         found = reduce(DataFrame.union, (self._scan(texts, items) for items in blocks))
         return found.groupBy("doc_id", "row_key", "item_id").agg(
-            F.count_distinct("passage").alias("n_passages"),
-            F.min(F.col("edits") / F.col("passage_chars")).alias("edit_rate"),
+            F.sum("n_passages").alias("n_passages"), F.min("edit_rate").alias("edit_rate")
         )
 
     def _scan(self, texts: DataFrame, items: DataFrame) -> DataFrame:
-        """The passages of one block of ``items`` in all ``texts``."""
+        """The leaks of one block of ``items`` in all ``texts``, once for rows that repeat both id and text."""
         shared = self._shared_index(items)
-        found = stored(map_texts(texts, partial(_passages_in, shared), _LEAK_SCHEMA))
+        found = stored(map_texts(texts, partial(_leaks_in, shared), _LEAK_SCHEMA))
         shared.unpersist()
-        return found
+        return found.distinct()
 
     def _shared_index(self, items: DataFrame) -> Broadcast[_BlockIndex]:
         block = items.toArrow()
         codes, offsets = normalize(block["text"])
-        owners, starts, lengths = self._passages(offsets)
+        starts, sizes = offsets[:-1], np.maximum(np.diff(offsets) - 1, 0)
+        lengths = np.minimum(sizes, self.passage_chars)
         budgets = lengths * self.edit_percent // 100
+        numbers = np.flatnonzero(sizes >= self.min_chars)
         # Short passages need shorter q-grams, for at least one to be sure to survive the edits.
-        gram_sizes = np.minimum(self.gram_chars, lengths // (budgets + 1))
+        gram_sizes = np.minimum(self.gram_chars, lengths // (budgets + 1))[numbers]
         indexes = [
-            PassageIndex(codes, np.flatnonzero(gram_sizes == size), starts, lengths, budgets, int(size))
+            PassageIndex(codes, numbers[gram_sizes == size], starts, sizes, budgets, int(size), self.passage_chars)
             for size in distinct(gram_sizes)
         ]
-        return items.sparkSession.sparkContext.broadcast(_BlockIndex(indexes, block["doc_id"].take(owners), lengths))
+        return items.sparkSession.sparkContext.broadcast(_BlockIndex(indexes, block["doc_id"], starts, lengths))
 
-    def _passages(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The item, start and length of every passage."""
-        sizes, stride = np.diff(offsets) - 1, max(1, self.passage_chars // 2)
-        excess = np.maximum(sizes - self.passage_chars, 0)
-        n_passages = (1 - (-excess // stride)) * (sizes >= self.min_chars)
-        items = owners_of(n_passages)
-        starts = offsets[items] + np.minimum(ranges(0, n_passages) * stride, excess[items])
-        return items, starts, np.minimum(sizes[items], self.passage_chars)
 
-
-def _passages_in(shared: Broadcast[_BlockIndex], batch: pa.RecordBatch) -> Columns:
+def _leaks_in(shared: Broadcast[_BlockIndex], batch: pa.RecordBatch) -> Columns:
+    """One row per text and item in it. ``item`` tells apart the items of a block that share an id."""
     index = shared.value
     rows, passages, edits = index.search(batch["text"])
+    leaks = Groups((rows << 32) + np.searchsorted(index.starts, passages, side="right") - 1)
+    rows, items = leaks.keys >> 32, leaks.keys & _LOW_HALF
     return {
         "doc_id": batch["doc_id"].take(rows),
         "row_key": batch["row_key"].take(rows),
-        "item_id": index.item_ids.take(passages).combine_chunks(),
-        "passage": passages,
-        "edits": edits,
-        "passage_chars": index.passage_chars[passages],
+        "item_id": index.item_ids.take(items).combine_chunks(),
+        "item": items,
+        "n_passages": np.bincount(distinct((leaks.index.astype(np.int64) << 32) + passages) >> 32),
+        "edit_rate": leaks.reduce(np.minimum, edits) / index.passage_chars[items],
     }
 
 
@@ -187,45 +185,53 @@ def normalize(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
 
 
 class PassageIndex:
-    """The q-grams of the passages with the given ``numbers``, in a hash table. Collisions only add hits."""
+    """The q-grams of the items with the given ``numbers``, in a hash table. Collisions only add hits.
+
+    A passage is known by the place in ``codes`` where it starts.
+    """
 
     def __init__(
         self,
         codes: np.ndarray,
         numbers: np.ndarray,
         starts: np.ndarray,
-        lengths: np.ndarray,
+        sizes: np.ndarray,
         budgets: np.ndarray,
         gram_chars: int,
+        passage_chars: int = Decontamination.passage_chars,
     ):
-        self._codes, self._starts, self._lengths, self._budgets = codes, starts, lengths, budgets
-        self._gram_chars = gram_chars
-        self._bounds = lengths + 1 - gram_chars * (budgets + 1)
+        self._codes, self._starts, self._sizes, self._budgets = codes, starts, sizes, budgets
+        self._gram_chars, self._lengths = gram_chars, np.minimum(sizes, passage_chars)
+        self._bounds = self._lengths + 1 - gram_chars * (budgets + 1)
         self._least_bound, self._most_edits = int(self._bounds[numbers].min()), int(budgets[numbers].max())
-        self._longest = int(lengths[numbers].max())
+        self._longest, self._longest_item = int(self._lengths[numbers].max()), int(sizes[numbers].max())
 
-        n_grams = lengths[numbers] - gram_chars + 1
-        passages, places = np.repeat(numbers, n_grams), ranges(0, n_grams)
+        n_grams = sizes[numbers] - gram_chars + 1
+        items, places = np.repeat(numbers, n_grams), ranges(0, n_grams)
         self._slot_bits = min(23, len(places).bit_length() + 3)
-        slots = self._slots(codes)[starts[passages] + places]
-        sizes = np.bincount(slots, minlength=1 << self._slot_bits)
-        self._occupied, self._slot_offsets = sizes > 0, offsets_of(sizes).astype(np.int32)
-        # Adding a place in the text to an entry gives the passage in the high half and the diagonal in the low.
-        self._entries = ((passages << 32) + self._longest - places)[np.argsort(slots)]
+        slots = self._slots(codes)[starts[items] + places]
+        n_entries = np.bincount(slots, minlength=1 << self._slot_bits)
+        self._occupied, self._slot_offsets = n_entries > 0, offsets_of(n_entries).astype(np.int32)
+        # Adding a place in the text to an entry gives the item in the high half and the diagonal in the low.
+        self._entries = ((items << 32) + self._longest_item - places)[np.argsort(slots)]
 
     def search(self, codes: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """Matrices whose columns are the text, passage and edit distance of matches in normalized texts."""
-        bands = distinct(self._dense_bands(self._slots(codes), 0))
-        passages, diagonals = bands >> 32, (bands & 0xFFFFFFFF) - self._longest
-        # A band may cross the ends of texts; it is aligned within each text that it touches.
-        first = np.searchsorted(offsets[1:], diagonals, side="right")
-        ends = diagonals + _DIAGONAL_STEP + self._lengths[passages]
-        n_texts = np.searchsorted(offsets[:-1], ends) - first
-        texts, passages, diagonals = ranges(first, n_texts), passages.repeat(n_texts), diagonals.repeat(n_texts)
-        for begin in range(0, len(texts), _MAX_ALIGNMENTS):
-            text, passage, diagonal = (each[begin : begin + _MAX_ALIGNMENTS] for each in (texts, passages, diagonals))
-            edits = self._align(codes, offsets[text], offsets[text + 1] - 1, passage, diagonal)
-            yield np.stack([text, passage, edits])[:, edits <= self._budgets[passage]]
+        for hits, places in self._hits(self._slots(codes), 0):
+            items, passages, diagonals = self._dense_windows(self._dense_bands(hits), hits, places)
+            # A window may cross the ends of texts; it is aligned within each text that it touches.
+            first = np.searchsorted(offsets[1:], diagonals, side="right")
+            n_texts = np.searchsorted(offsets[:-1], diagonals + _DIAGONAL_STEP + self._lengths[items]) - first
+            texts, windows = ranges(first, n_texts), owners_of(n_texts)
+            edits = np.zeros(len(texts), np.int64)
+            for begin in range(0, len(texts), _MAX_ALIGNMENTS):
+                part = slice(begin, begin + _MAX_ALIGNMENTS)
+                text, window = texts[part], windows[part]
+                begins, ends, lengths = offsets[text], offsets[text + 1] - 1, self._lengths[items[window]]
+                edits[part] = self._align(codes, begins, ends, passages[window], lengths, diagonals[window])
+            close = edits <= self._budgets[items[windows]]
+            matches = Groups((texts[close] << 32) + passages[windows[close]])
+            yield np.stack([matches.keys >> 32, matches.keys & _LOW_HALF, matches.reduce(np.minimum, edits[close])])
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(0, len(codes) - self._gram_chars + 1), np.uint32)
@@ -235,42 +241,82 @@ class PassageIndex:
         hashes >>= 32 - self._slot_bits
         return hashes
 
-    def _dense_bands(self, slots: np.ndarray, origin: int) -> np.ndarray:
-        """The passage and rounded first diagonal of every band that reaches its bound, as one number each."""
+    def _hits(self, slots: np.ndarray, origin: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The hits and their places in the text, in slices that overlap so that every match lies whole in one."""
         places = np.flatnonzero(self._occupied.take(slots))
         found = slots[places].astype(np.int64)
         firsts = self._slot_offsets[found]
         n_entries = self._slot_offsets[1:][found] - firsts
         half, overlap = len(slots) // 2, self._longest + self._most_edits
         if n_entries.sum() > _MAX_HITS and half > 2 * overlap:
-            halves = self._dense_bands(slots[: half + overlap], origin), self._dense_bands(slots[half:], origin + half)
-            return distinct(np.concatenate(halves))
-
-        hits = self._entries[ranges(firsts, n_entries)]
-        hits += np.repeat(places + origin, n_entries)
-        hits.sort()
+            yield from self._hits(slots[: half + overlap], origin)
+            yield from self._hits(slots[half:], origin + half)
+        else:
+            places = np.repeat(places + origin, n_entries)
+            yield self._entries[ranges(firsts, n_entries)] + places, places
+
+    def _dense_bands(self, hits: np.ndarray) -> np.ndarray:
+        """The item and rounded first diagonal of every band that reaches its bound, as one number each."""
+        hits = np.sort(hits)
         # In sorted hits, a band holds n of them if the n-th from its first is near enough.
         later = hits[self._least_bound - 1 :]
         first = np.flatnonzero(later - hits[: len(later)] <= self._most_edits)
-        passages = hits[first] >> 32
-        last = first + self._bounds[passages] - 1
-        dense = (last < len(hits)) & (hits.take(last, mode="clip") - hits[first] <= self._budgets[passages])
-        return hits[first[dense]] // _DIAGONAL_STEP * _DIAGONAL_STEP
+        items = hits[first] >> 32
+        last = first + self._bounds[items] - 1
+        dense = (last < len(hits)) & (hits.take(last, mode="clip") - hits[first] <= self._budgets[items])
+        return distinct(hits[first[dense]] // _DIAGONAL_STEP * _DIAGONAL_STEP)
+
+    def _grams_in(self, bands: np.ndarray, hits: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The band's index and the place in its item of every q-gram hit in a band, as one number each, sorted."""
+        first = np.searchsorted(bands + _DIAGONAL_STEP + self._most_edits, hits, side="right")
+        inside = np.flatnonzero(np.append(bands, np.iinfo(np.int64).max)[first] <= hits)
+        first, hits = first[inside], hits[inside]
+        n_bands = np.searchsorted(bands, hits, side="right") - first
+        in_item = places[inside] + self._longest_item - (hits & _LOW_HALF)
+        return distinct((ranges(first, n_bands) << 32) + in_item.repeat(n_bands))
+
+    def _dense_windows(
+        self, bands: np.ndarray, hits: np.ndarray, places: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The item, passage and first diagonal of every window of ``bands`` that reaches the bound by itself."""
+        grams = self._grams_in(bands, hits, places)
+        items = bands[grams >> 32] >> 32
+        last = np.arange(len(grams)) + self._bounds[items] - 1
+        # The windows whose first hit is this q-gram start after the one before it, and must hold the n-th from it.
+        origins, lengths = grams >> 32 << 32, self._lengths[items]
+        earliest = np.maximum(origins, grams.take(last, mode="clip") + self._gram_chars - lengths)
+        np.maximum(earliest[1:], grams[:-1] + 1, out=earliest[1:])
+        latest = np.minimum(grams, origins + self._sizes[items] - lengths)
+        windows = ranges(earliest, np.maximum(latest - earliest + 1, 0) * (last < len(grams)))
+        bands, shifts = bands[windows >> 32], windows & _LOW_HALF
+        return bands >> 32, self._starts[bands >> 32] + shifts, (bands & _LOW_HALF) - self._longest_item + shifts
 
     def _align(
-        self, codes: np.ndarray, begins: np.ndarray, ends: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+        self,
+        codes: np.ndarray,
+        begins: np.ndarray,
+        ends: np.ndarray,
+        passages: np.ndarray,
+        lengths: np.ndarray,
+        diagonals: np.ndarray,
     ) -> np.ndarray:
-        """The least edit distance of each passage to a part of ``codes[begin:end]`` near its diagonal."""
+        """The least edit distance of each passage to a part of ``codes[begin:end]`` near its diagonal.
+
+        A distance beyond every budget may be overstated.
+        """
         width = _DIAGONAL_STEP + 2 * self._most_edits
-        places = np.arange(self._longest + width)[:, None] + diagonals - self._most_edits
+        places = np.arange(self._longest + width)[:, None] + (diagonals - self._most_edits)
         texts = np.where((places >= begins) & (places < ends), codes.take(places, mode="clip"), 0)
-        patterns = self._codes.take(np.arange(self._longest)[:, None] + self._starts[passages], mode="clip")
-        lengths, steps = self._lengths[passages], np.arange(width, dtype=np.int32)[:, None]
-        costs, edits = np.zeros((width, len(passages)), np.int32), np.zeros(len(passages), np.int64)
+        patterns = self._codes.take(np.arange(self._longest)[:, None] + passages, mode="clip")
+        # Any run of insertions within the budget is a sum of these.
+        gaps = [1 << power for power in range(self._most_edits.bit_length())]
+        costs = np.zeros((width, len(passages)), np.min_scalar_type(self._longest + width))
+        edits = np.zeros(len(passages), np.int64)
         for row, characters in enumerate(patterns):
             reached = costs + (texts[row : row + width] != characters)
             np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
-            costs = np.minimum.accumulate(reached - steps) + steps
-            finished = lengths == row + 1
+            for gap in gaps:
+                np.minimum(reached[gap:], reached[:-gap] + gap, out=reached[gap:])
+            costs, finished = reached, lengths == row + 1
             edits[finished] = costs[:, finished].min(axis=0)
         return edits

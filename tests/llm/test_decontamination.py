@@ -14,23 +14,24 @@ from tests.support import frame, physical_plan, rows
 BENCHMARK = "item_id bigint, text string"
 
 
-def least_edits(passage, text):
-    """The edit distance from ``passage`` to the closest part of ``text``."""
+def least_edits(passages, text):
+    """The edit distance from each of ``passages``, which are equally long, to the closest part of ``text``."""
     codes, places = np.array([ord(character) for character in text]), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for character in passage:
+    costs = np.zeros((len(passages), len(text) + 1), int)
+    for characters in zip(*passages):
+        differs = codes != np.array([ord(character) for character in characters])[:, None]
         reached = costs + 1
-        reached[1:] = np.minimum(reached[1:], costs[:-1] + (codes != ord(character)))
-        costs = np.minimum.accumulate(reached - places) + places
-    return costs.min()
+        reached[:, 1:] = np.minimum(reached[:, 1:], costs[:, :-1] + differs)
+        costs = np.minimum.accumulate(reached - places, axis=1) + places
+    return costs.min(axis=1)
 
 
 def by_definition(texts, items, size):
     texts, items = ([" ".join(re.findall(r"[^\W_]+", text.lower())) for text in each] for each in (texts, items))
     for doc_id, text in enumerate(texts):
         for item_id, item in enumerate(items):
-            starts = {*range(0, len(item) - size, size // 2), max(0, len(item) - size)}
-            edits = [least_edits(item[start : start + size], text) for start in starts]
+            starts = range(max(0, len(item) - size) + 1)
+            edits = least_edits([item[start : start + size] for start in starts], text)
             length = min(size, len(item))
             if length >= 20 and (found := [n for n in edits if n <= length // 10]):
                 yield doc_id, item_id, len(found), min(found) / length
@@ -59,6 +60,28 @@ def test_leaks_equal_those_of_full_alignments(spark, block_bytes):
     assert rows(found) == list(by_definition(texts, items, 80)) != []
 
 
+def test_a_partial_quote_is_found_wherever_in_the_item_it_starts(spark):
+    item = Writer(1).prose(50)
+    texts = [f"{'x' * 30} {item[start : start + 120]} {'y' * 30}" for start in range(len(item) - 119)]
+    given, benchmark = documents(spark, numbered(texts)), frame(spark, BENCHMARK, (7, item))
+    assert rows(Decontamination().flag(given, benchmark)) == [(n, True, [7], 0.0) for n in range(len(texts))]
+    assert Decontamination().filter(given, benchmark).isEmpty()
+
+
+@pytest.mark.parametrize("size", [30, 120])
+def test_edited_partial_quotes_equal_full_alignments_from_every_start(spark, size):
+    writer = Writer(size)
+    items = [writer.prose(25), writer.prose(40), "ha " * 50]
+    texts = []
+    for item in writer.choices(items, k=60):
+        start = writer.randrange(len(item) - size)
+        quoted = misspelt(writer, item[start : start + size + writer.randint(-5, 20)], writer.randint(0, size // 6))
+        texts.append(" ".join([writer.prose(writer.choice([0, 5])), quoted, writer.prose(writer.choice([0, 5]))]))
+    given, benchmark = documents(spark, numbered(texts) * 2), frame(spark, BENCHMARK, *numbered(items))
+    found = Decontamination(passage_chars=size).leaks(given, benchmark)
+    assert rows(found) == list(by_definition(texts, items, size)) != []
+
+
 def test_case_punctuation_and_odd_rows_neither_hide_a_leak_nor_make_one(spark):
     item = "Which of the streets, if any, is called Große Straße? Answer: the third one."
     benchmark = frame(spark, BENCHMARK, (1, item), (1, item), (2, item), (3, None), (4, ""), (5, "one"))
