@@ -3,7 +3,6 @@
 import logging
 import secrets
 from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +12,12 @@ from landfall.functions.changes import ARRIVAL, FILE_ID
 from landfall.functions.clock import instant, utc_now
 from landfall.functions.names import INFERABLE_ENDING, LOADABLE_ENDING
 from landfall.operators.files import LOAD_FAILED, LOADED
+from landfall.operators.ordered import position, running_sum, scan_groups
 from landfall.operators.skew import computed_once, lookup_join
 from landfall.session import local_frame
 from landfall.sources import landing as landing_zone
 from landfall.sources.raw_table import Delivery, LoadCheck, RawTable, TableState
-from landfall.sources.storage import Folder, scratch_scope
+from landfall.sources.storage import Folder, materialize, scratch_scope
 
 # Spark plans a scan from a list of paths, so a backlog is read in scans of at most this many files.
 FILES_PER_SCAN = 20_000
@@ -92,23 +92,18 @@ def compare_with_ledger(table: RawTable, landing: Folder, among: Column | None =
 
 
 def deliveries(files: DataFrame, landing: Folder, state: TableState, run_id: int | None = None) -> Iterator[Delivery]:
-    """The stamped rows and the ledger rows of listed ``files``. Those with a ``first_arrival_no`` keep it."""
-    needed = [FILE_ID, "path", "size_bytes", "last_modified", "row_count", "first_arrival_no", "was_loaded"]
-    columns = F.transform("footer", lambda column: F.lower(column["name"]))
-    own_lineage = F.array_intersect(columns, F.lit([FILE_ID, ARRIVAL])).alias("own_lineage")
-    next_arrival_no = state.next_arrival_no
-    for scan in batched(files.select(*needed, own_lineage).hint("rebalance").toLocalIterator(), FILES_PER_SCAN):
-        if damaged := sorted(file.path for file in scan if file.row_count is None):
-            names = ", ".join(damaged[:FILES_IN_REPORT])
-            raise LoadError(DAMAGED_FILE_CODE, f"Not Parquet, in {landing.path}: {names}")
-        entries = []
-        for file in sorted(scan, key=lambda file: (file.last_modified, file.path)):
-            outcome = {"load_id": secrets.randbits(63), "run_id": run_id, "status": LOADED}
-            entries.append(file.asDict() | outcome | {"rows_loaded": file.row_count})
-            if file.first_arrival_no is None:
-                entries[-1]["first_arrival_no"] = next_arrival_no
-                next_arrival_no += file.row_count
-        yield Delivery(_stamped_rows(landing, entries), entries, sum(file.row_count for file in scan))
+    """The stamped rows and the ledger rows of listed ``files``. Those with a ``first_arrival_no`` keep it.
+
+    The ledger rows stay on the cluster. Only each scan's totals and, one scan at a time, its paths are fetched.
+    """
+    if damaged := files.where(F.isnull("row_count")).select("path").orderBy("path").take(FILES_IN_REPORT):
+        names = ", ".join(path for (path,) in damaged)
+        raise LoadError(DAMAGED_FILE_CODE, f"Not Parquet, in {landing.path}: {names}")
+    ledger = materialize(_ledger_rows(files, state.next_arrival_no, run_id))
+    scans = ledger.groupBy("scan_no").agg(F.sum("rows_loaded"), F.collect_set("own_lineage"))
+    for scan_no, n_rows, own_lineages in sorted(scans.collect()):
+        entries = ledger.where(F.col("scan_no") == scan_no)
+        yield Delivery(_stamped_rows(landing, entries, own_lineages), entries, n_rows)
 
 
 def trace_rows(table: RawTable) -> DataFrame:
@@ -119,20 +114,44 @@ def trace_rows(table: RawTable) -> DataFrame:
     return traced.withColumn("row_no", F.col(ARRIVAL) - F.col("first_arrival_no") + 1).drop("first_arrival_no")
 
 
-def _stamped_rows(landing: Folder, entries: Sequence[dict]) -> DataFrame:
-    locations = landing_zone.readable_locations(landing, [entry["path"] for entry in entries])
+def _ledger_rows(files: DataFrame, next_arrival_no: int, run_id: int | None) -> DataFrame:
+    """One row per file, with arrival numbers and a ``scan_no`` that rise by time and path over all ``files``."""
+    columns = F.transform("footer", lambda column: F.lower(column["name"]))
+    own_lineage = F.array_intersect(columns, F.lit([FILE_ID, ARRIVAL])).alias("own_lineage")
+    new_rows = F.when(F.isnull("first_arrival_no"), F.col("row_count")).alias("new_rows")
+    kept = [FILE_ID, "path", "size_bytes", "last_modified", "was_loaded"]
+    narrow = files.select(*kept, "feed_id", "row_count", "first_arrival_no", own_lineage, new_rows)
+    # All files are of one feed, so a long list is a hot group, which is summed in ranges side by side.
+    sums = {"place": position(), "new_rows_so_far": running_sum("new_rows")}
+    first_free = F.lit(next_arrival_no) + F.col("new_rows_so_far") - F.col("new_rows")
+    return scan_groups(narrow, ["feed_id"], ["last_modified", "path"], sums).select(
+        *kept,
+        "own_lineage",
+        F.expr(f"(place - 1) DIV {FILES_PER_SCAN}").alias("scan_no"),
+        F.coalesce("first_arrival_no", first_free).alias("first_arrival_no"),
+        F.shiftrightunsigned(F.xxhash64(FILE_ID, F.lit(secrets.randbits(63))), 1).alias("load_id"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.lit(LOADED).alias("status"),
+        F.col("row_count").alias("rows_loaded"),
+    )
+
+
+def _stamped_rows(landing: Folder, entries: DataFrame, own_lineages: Sequence[Sequence[str]]) -> DataFrame:
+    # At most FILES_PER_SCAN rows are fetched and broadcast.
+    paths = [path for (path,) in entries.select("path").collect()]
+    locations = landing_zone.readable_locations(landing, paths)
     rows = landing_zone.read_files(landing.spark, locations)
-    per_file = ({"_location": location, "_file": entry} for location, entry in zip(locations, entries))
-    fields = f"{FILE_ID}: bigint, first_arrival_no: bigint, own_lineage: array<string>"
-    # At most FILES_PER_SCAN rows.
-    files = F.broadcast(local_frame(landing.spark, per_file, f"_location string, _file struct<{fields}>"))
+    per_file = ({"path": path, "_location": location} for path, location in zip(paths, locations))
+    located = entries.join(F.broadcast(local_frame(landing.spark, per_file, "path string, _location string")), "path")
+    fields = F.struct(FILE_ID, "first_arrival_no", "own_lineage")
+    files = F.broadcast(located.select("_location", fields.alias("_file")))
     origin = landing_zone.file_location().alias("_location"), F.col("_metadata.row_index").alias("_index")
 
     file = F.col("_file")
     source = F.coalesce(file[FILE_ID], F.raise_error(F.concat(F.lit("Read an unlisted file: "), "_location")))
     stamps = {SOURCE_FILE: source}
     for name, stamp in {FILE_ID: source, ARRIVAL: file["first_arrival_no"] + F.col("_index")}.items():
-        brought = [name in entry["own_lineage"] for entry in entries]
+        brought = [name in own_lineage for own_lineage in own_lineages]
         if not any(brought):
             stamps[name] = stamp
         elif not all(brought):

@@ -1,7 +1,7 @@
 """Raw tables: the append-only history of all changes delivered for a source table."""
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from itertools import chain
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.errors import ConcurrentWriteError, RowCountError
-from landfall.functions.clock import utc_now
+from landfall.functions.clock import instant, utc_now
 from landfall.operators.files import successful_loads
 from landfall.session import local_frame
 from landfall.sources.append_table import AppendTable
@@ -41,7 +41,7 @@ class Delivery(NamedTuple):
     """Rows to append, the ledger rows of the files that they exhaust, and how many they must be if known."""
 
     rows: DataFrame
-    files: Sequence[Mapping] = ()
+    files: DataFrame | None = None
     n_rows: int | None = None
 
 
@@ -189,10 +189,9 @@ class RawTable:
             for number, (rows, files, n_rows) in enumerate(chain([first], deliveries)):
                 schema = evolve(schema, rows.schema)
                 rows.to(schema).write.mode("append").parquet((draft / _ROWS).path)
-                entries = [{**file, "load_no": load_no, "load_time": utc_now()} for file in files]
-                new_ledger.write_records(f"{number}.parquet", entries, LEDGER_SCHEMA)
-                next_arrival_no = max([next_arrival_no, *(f["first_arrival_no"] + f["rows_loaded"] for f in files)])
-                reloads |= any(file["was_loaded"] for file in files)
+                if files is not None:
+                    end, has_reloads = _write_ledger(files, new_ledger, load_no)
+                    next_arrival_no, reloads = max(next_arrival_no, end), reloads or has_reloads
                 declared.append(n_rows)
             written = (draft / _ROWS).read_parquet(schema)
             added = written.count()
@@ -302,6 +301,14 @@ class RawTable:
         return merged.name
 
 
+def _write_ledger(files: DataFrame, part: Folder, load_no: int) -> tuple[int, bool]:
+    """Add ``files`` to a ledger part; return the arrival number after theirs and whether any was loaded before."""
+    entries = files.withColumns({"load_no": F.lit(load_no), "load_time": instant(utc_now())})
+    entries.to(StructType.fromDDL(LEDGER_SCHEMA)).write.mode("append").parquet(part.path)
+    end, reloads = files.agg(F.max(F.col("first_arrival_no") + F.col("rows_loaded")), F.bool_or("was_loaded")).first()
+    return end or 0, bool(reloads)
+
+
 def _encoded(state: TableState) -> dict:
     return vars(state) | {"schema": state.schema.jsonValue(), "defined_at": state.defined_at.isoformat()}
 

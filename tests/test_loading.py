@@ -14,7 +14,7 @@ from landfall.plans.loading import load_new_files, trace_rows
 from landfall.sources import raw_table
 from landfall.sources.landing import list_files
 from landfall.streaming.ingest import start_ingest
-from tests.support import rows, stop
+from tests.support import AS_IF_LARGE, rows, settings, stop
 
 
 def test_each_file_is_loaded_once_at_any_depth_and_only_parquet_counts(land, landing, table):
@@ -235,3 +235,19 @@ def test_rows_are_stamped_by_load_file_and_position_and_the_ledger_is_merged(lan
         (6, 0, "a", 1, 3, 1),
     ]
     assert (len(table.loaded_files().inputFiles()), load_new_files(table, landing)) == (1, 0)
+
+
+@pytest.mark.parametrize("plans", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_a_backlog_is_numbered_by_time_and_path_across_its_scans(spark, land, landing, table, monkeypatch, plans):
+    monkeypatch.setattr(loading, "FILES_PER_SCAN", 40)
+    expected, next_no = [], 1
+    for modified, path, n_rows in sorted((1 + n * 7 % 10, f"{n}.snappy.parquet", n % 3) for n in range(70)):
+        land(path, modified=modified, id=pa.array(range(next_no, next_no + n_rows), pa.int64()))
+        expected.append((path, next_no, n_rows))
+        next_no += n_rows
+    with settings(spark, plans):
+        load_new_files(table, landing)
+    assert rows(table.loaded_files(), "path", "first_arrival_no", "rows_loaded") == sorted(expected)
+    assert rows(table.read(), "id", "arrival_no") == [(no, no) for no in range(1, next_no)]
+    assert table.state().next_arrival_no == next_no
+    assert len(set(rows(table.load_history(), "load_id"))) == len(expected)
