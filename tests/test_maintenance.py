@@ -16,7 +16,7 @@ from landfall.sources import append_table
 from landfall.sources.append_table import AppendTable
 from landfall.sources.dataset import read_table
 from landfall.sources.raw_table import RawTable
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 
 CUTOFF = datetime(2025, 3, 8)
 
@@ -75,6 +75,19 @@ def test_a_compacted_log_has_the_same_rows_in_one_folder_and_takes_further_appen
     assert only_file.split("/")[-3] not in [path.split("/")[-1] for path in log.obsolete_folders()]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_published_log_hides_replaced_parts_without_shuffling_its_rows(spark, folder, lake):
+    name = f"{lake.namespace('db', 'logs')}.log"
+    compacted, other = (AppendTable(folder, "id bigint", name, lane=lane) for lane in ("feed-1", "feed-11"))
+    compacted.append(spark.range(2))
+    compacted.publish()
+    compacted.append_records([{"id": 1}])
+    other.append(spark.range(2, 4))
+    compacted.compact()
+    assert rows(spark.table(name)) == [(0,), (1,), (1,), (2,), (3,)]
+    assert "hashpartitioning" not in physical_plan(spark.table(name))
+
+
 def test_an_empty_append_leaves_no_file(spark, folder, tmp_path):
     assert AppendTable(folder, "id bigint").append(spark.range(0)).isEmpty()
     assert not [path for path in tmp_path.rglob("*") if path.is_file()]
