@@ -12,7 +12,7 @@ from landfall.functions.changes import ARRIVAL, FILE_ID
 from landfall.functions.clock import instant, utc_now
 from landfall.functions.names import INFERABLE_ENDING, LOADABLE_ENDING
 from landfall.operators.files import LOAD_FAILED, LOADED
-from landfall.operators.ordered import position, running_sum, scan_groups
+from landfall.operators.ordered import running_sum, scan_groups
 from landfall.operators.skew import computed_once, lookup_join
 from landfall.session import local_frame
 from landfall.sources import landing as landing_zone
@@ -25,6 +25,8 @@ FILES_IN_REPORT = 10
 # A column of each delivery that isn't stored: the listed file that the row was read from.
 SOURCE_FILE = "_source_file_id"
 
+_NO_SCAN = -1
+
 _log = logging.getLogger(__name__)
 
 
@@ -91,19 +93,26 @@ def compare_with_ledger(table: RawTable, landing: Folder, among: Column | None =
     return compared.withColumns(described).drop("recorded")
 
 
-def deliveries(files: DataFrame, landing: Folder, state: TableState, run_id: int | None = None) -> Iterator[Delivery]:
+def deliveries(
+    files: DataFrame, landing: Folder, state: TableState, run_id: int | None = None, *, to_read: Column | None = None
+) -> Iterator[Delivery]:
     """The stamped rows and the ledger rows of listed ``files``. Those with a ``first_arrival_no`` keep it.
 
     The ledger rows stay on the cluster. Only each scan's totals and, one scan at a time, its paths are fetched.
+    Files that aren't ``to_read`` stay unopened: their delivery has ledger rows, and no rows in the schema of ``state``.
     """
     if damaged := files.where(F.isnull("row_count")).select("path").orderBy("path").take(FILES_IN_REPORT):
         names = ", ".join(path for (path,) in damaged)
         raise LoadError(DAMAGED_FILE_CODE, f"Not Parquet, in {landing.path}: {names}")
-    ledger = materialize(_ledger_rows(files, state.next_arrival_no, run_id))
+    to_read = F.lit(True) if to_read is None else to_read
+    ledger = materialize(_ledger_rows(files.withColumn("to_read", to_read), state.next_arrival_no, run_id))
     scans = ledger.groupBy("scan_no").agg(F.sum("rows_loaded"), F.collect_set("own_lineage"))
     for scan_no, n_rows, own_lineages in sorted(scans.collect()):
         entries = ledger.where(F.col("scan_no") == scan_no)
-        yield Delivery(_stamped_rows(landing, entries, own_lineages), entries, n_rows)
+        if scan_no == _NO_SCAN:
+            yield Delivery(local_frame(landing.spark, [], state.schema), entries, 0)
+        else:
+            yield Delivery(_stamped_rows(landing, entries, own_lineages), entries, n_rows)
 
 
 def trace_rows(table: RawTable) -> DataFrame:
@@ -120,14 +129,14 @@ def _ledger_rows(files: DataFrame, next_arrival_no: int, run_id: int | None) ->
     own_lineage = F.array_intersect(columns, F.lit([FILE_ID, ARRIVAL])).alias("own_lineage")
     new_rows = F.when(F.isnull("first_arrival_no"), F.col("row_count")).alias("new_rows")
     kept = [FILE_ID, "path", "size_bytes", "last_modified", "was_loaded"]
-    narrow = files.select(*kept, "feed_id", "row_count", "first_arrival_no", own_lineage, new_rows)
+    narrow = files.select(*kept, "feed_id", "row_count", "first_arrival_no", "to_read", own_lineage, new_rows)
     # All files are of one feed, so a long list is a hot group, which is summed in ranges side by side.
-    sums = {"place": position(), "new_rows_so_far": running_sum("new_rows")}
+    sums = {"place": running_sum(F.col("to_read").cast("int")), "new_rows_so_far": running_sum("new_rows")}
     first_free = F.lit(next_arrival_no) + F.col("new_rows_so_far") - F.col("new_rows")
     return scan_groups(narrow, ["feed_id"], ["last_modified", "path"], sums).select(
         *kept,
         "own_lineage",
-        F.expr(f"(place - 1) DIV {FILES_PER_SCAN}").alias("scan_no"),
+        F.when(F.col("to_read"), F.expr(f"(place - 1) DIV {FILES_PER_SCAN}")).otherwise(_NO_SCAN).alias("scan_no"),
         F.coalesce("first_arrival_no", first_free).alias("first_arrival_no"),
         F.shiftrightunsigned(F.xxhash64(FILE_ID, F.lit(secrets.randbits(63))), 1).alias("load_id"),
         F.lit(run_id).cast("bigint").alias("run_id"),

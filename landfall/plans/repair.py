@@ -1,9 +1,12 @@
 """Repair: bring a raw table back in line with the files in its landing folder."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.functions.changes import ARRIVAL, FILE_ID
 from landfall.functions.names import quoted
@@ -31,6 +34,7 @@ def repair(table: RawTable, landing: Folder, check: LoadCheck | None = None) ->
     shuffled. Missing files are loaded. Faulty ones are loaded anew, and only the parts that hold their old
     rows are rewritten. Rows without a stored file stay. All of it, with the ledger, takes effect at once or
     not at all; ``check`` sees the rows to add first. Archived rows count as held, and are never changed.
+    A sound file is read once, even if the ledger lacks it.
 
     Returns per ``file_id`` the ``action``, ``file_rows`` and ``rows_before``.
     """
@@ -39,7 +43,7 @@ def repair(table: RawTable, landing: Folder, check: LoadCheck | None = None) ->
     first_arrival_no = F.when(F.col("row_count") <= F.col("rows_loaded"), F.col("first_arrival_no"))
     listed = with_footers(compare_with_ledger(table, landing), landing)
     files = materialize(listed.withColumn("first_arrival_no", first_arrival_no))
-    in_storage = _stored_digests(files, landing, state)
+    in_storage, schema = _stored_digests(files, landing, state)
     in_table = _held_digests(table, state)
     actions = materialize(_actions(in_storage, in_table))
 
@@ -47,15 +51,21 @@ def repair(table: RawTable, landing: Folder, check: LoadCheck | None = None) ->
     sources = in_storage.join(to_load, FILE_ID).select(F.col(SOURCE_FILE).alias(FILE_ID), F.lit(True).alias("faulty"))
     touched = files.join(sources.distinct(), FILE_ID, "left").where("faulty OR NOT is_recorded")
     table.listing.append(touched)
+    # A file that brings its own ids may hold rows of a sound id beside those of a faulty one.
+    of_sources = in_storage.join(sources.withColumnRenamed(FILE_ID, SOURCE_FILE), SOURCE_FILE, "left_semi")
+    has_mixed_files = not of_sources.join(to_load, FILE_ID, "left_anti").isEmpty()
 
     def needed(delivery: Delivery) -> Delivery:
-        rows = lookup_join(delivery.rows, to_load, [FILE_ID], spread_by=[ARRIVAL], how="left_semi")
+        rows = delivery.rows
+        if has_mixed_files:
+            rows = lookup_join(rows, to_load, [FILE_ID], spread_by=[ARRIVAL], how="left_semi")
         if state.archives:
             rows = rows.join(table.read_archive(), [FILE_ID, ARRIVAL], "left_anti")
         return Delivery(rows.drop(SOURCE_FILE), delivery.files)
 
     swap = _without_rows_of(table, actions.where(F.col("action") == REPLACED).select(FILE_ID), in_table)
-    table.append(map(needed, deliveries(touched, landing, state)), check, planned_on=state, swap=swap)
+    planned = deliveries(touched, landing, replace(state, schema=schema), to_read=F.isnotnull("faulty"))
+    table.append(map(needed, planned), check, planned_on=state, swap=swap)
     return actions
 
 
@@ -73,10 +83,17 @@ def _gathered(folder: Folder, digests: Iterable[DataFrame], schema: str) -> Data
     return folder.read_parquet(schema)
 
 
-def _stored_digests(files: DataFrame, landing: Folder, state: TableState) -> DataFrame:
-    scans = (rows.to(evolve(state.schema, rows.schema)) for rows, *_ in deliveries(files, landing, state))
-    digests = (_digests(rows, [SOURCE_FILE, FILE_ID]) for rows in scans)
-    return _gathered(Folder.scratch(landing.spark), digests, f"{SOURCE_FILE} bigint, {_DIGEST_SCHEMA}")
+def _stored_digests(files: DataFrame, landing: Folder, state: TableState) -> tuple[DataFrame, StructType]:
+    """The digests of ``files``, and the table's schema once it has all their columns."""
+    schemas = []
+
+    def digests() -> Iterator[DataFrame]:
+        for rows, *_ in deliveries(files, landing, state):
+            schemas.append(rows.drop(SOURCE_FILE).schema)
+            yield _digests(rows.to(evolve(state.schema, rows.schema)), [SOURCE_FILE, FILE_ID])
+
+    gathered = _gathered(Folder.scratch(landing.spark), digests(), f"{SOURCE_FILE} bigint, {_DIGEST_SCHEMA}")
+    return gathered, reduce(evolve, schemas, state.schema)
 
 
 def _held_digests(table: RawTable, state: TableState) -> DataFrame:

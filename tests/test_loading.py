@@ -1,6 +1,7 @@
 """Raw tables: loading each file once, evolving the schema and surviving stops."""
 
 from decimal import Decimal
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -11,8 +12,9 @@ from landfall import errors
 from landfall.errors import ConcurrentWriteError, LoadError
 from landfall.plans import loading
 from landfall.plans.loading import load_new_files, trace_rows
+from landfall.session import concurrently
 from landfall.sources import raw_table
-from landfall.sources.landing import list_files
+from landfall.sources.landing import list_files, read_files
 from landfall.streaming.ingest import start_ingest
 from tests.support import AS_IF_LARGE, rows, settings, stop
 
@@ -251,3 +253,24 @@ def test_a_backlog_is_numbered_by_time_and_path_across_its_scans(spark, land, la
     assert rows(table.read(), "id", "arrival_no") == [(no, no) for no in range(1, next_no)]
     assert table.state().next_arrival_no == next_no
     assert len(set(rows(table.load_history(), "load_id"))) == len(expected)
+
+
+def test_many_files_are_looked_up_by_one_task_per_core_and_the_session_keeps_its_settings(spark, land):
+    context, setting = spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    locations = [str(land(f"{number}.parquet", id=[number])) for number in range(context.defaultParallelism + 40)]
+
+    def read_as(job_group):
+        context.setJobGroup(job_group, "")
+        return read_files(spark, locations)
+
+    with settings(spark, {setting: "3"}):
+        read_files(spark, locations)
+        assert spark.conf.get(setting) == "3"
+        spark.conf.unset(setting)
+        scans = concurrently(spark, [partial(read_as, "lookups")] * 3)
+        assert spark.conf.get(setting, None) is None
+
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("lookups") for stage in tracker.getJobInfo(job).stageIds]
+    assert [scan.count() for scan in scans] == [len(locations)] * 3
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) == context.defaultParallelism

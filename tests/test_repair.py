@@ -1,11 +1,16 @@
 """Repairing a raw table from its files."""
 
+from collections import Counter
+from unittest.mock import patch
+
+import pyarrow as pa
 import pytest
 
 from landfall.operators.files import loaded_twice
 from landfall.plans.loading import load_new_files
 from landfall.plans.maintenance import compact
 from landfall.plans.repair import repair
+from landfall.sources import landing as landing_zone
 from landfall.sources.raw_table import Delivery
 from tests.support import frame, rows, stop
 
@@ -52,3 +57,29 @@ def test_a_rewritten_file_replaces_its_rows_and_leaves_other_parts_and_stamps_al
     assert untouched <= set(table.read().inputFiles())
     assert load_new_files(table, landing, report=pytest.fail) == 0
     assert loaded_twice(table.stage_files(), table.load_history()).isEmpty()
+
+
+def test_a_sound_file_that_the_ledger_lacks_is_recorded_without_a_second_read(spark, land, landing, table):
+    held = frame(spark, "file_id bigint, arrival_no bigint", (1, 1))
+    table.create(held.schema)
+    table.append([Delivery(held)])
+    land("sound.parquet", modified=1, file_id=[1], arrival_no=[1], unused=pa.array([None], pa.string()))
+    land("missed.parquet", modified=2, file_id=[2], arrival_no=[2])
+
+    with patch.object(landing_zone, "read_files", wraps=landing_zone.read_files) as read_files:
+        assert rows(repair(table, landing), "file_id", "action") == [(1, "KEPT"), (2, "LOADED")]
+    reads = Counter(location.rpartition("/")[2] for call in read_files.call_args_list for location in call.args[1])
+    assert rows(table.read(), "file_id", "arrival_no", "unused") == [(1, 1, None), (2, 2, None)]
+    assert rows(table.loaded_files(), "first_arrival_no", "path") == [(1, "sound.parquet"), (2, "missed.parquet")]
+    assert load_new_files(table, landing) == 0
+    assert reads == {"sound.parquet": 1, "missed.parquet": 2}
+
+
+def test_a_file_with_a_sound_and_a_missed_id_adds_only_the_missed_rows(spark, land, landing, table):
+    held = frame(spark, "file_id bigint, arrival_no bigint", (1, 1), (3, 3))
+    table.create(held.schema)
+    table.append([Delivery(held)])
+    land("mixed.parquet", file_id=[1, 2], arrival_no=[1, 2])
+    land("sound.parquet", file_id=[3], arrival_no=[3])
+    repair(table, landing)
+    assert rows(table.read()) == [(1, 1), (2, 2), (3, 3)]
